@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from datetime import date, timedelta
 
 
@@ -65,6 +66,17 @@ class Rules:
         if self.top_diagnoses < 1:
             raise ValueError("top_diagnoses must be at least 1")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, object]) -> Rules:
+        """Rules from JSON values: lists for the label sets and two ISO dates for the period."""
+        unknown = settings.keys() - {field.name for field in fields(cls)}
+        if unknown:
+            raise ValueError(f"unknown rule(s): {', '.join(sorted(unknown))}")
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        if "period" in values:
+            values["period"] = Period(*map(date.fromisoformat, values["period"]))
+        return cls(**values)
+
 
 STANDARD_RULES = Rules()
 

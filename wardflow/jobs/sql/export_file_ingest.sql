@@ -12,8 +12,8 @@ WITH split AS (
     FROM split WHERE line_no = 1
 ), judged AS (
     SELECT *,
-           CASE WHEN list_sort([name FOR name IN names IF list_contains(required, name)])
-                     IS DISTINCT FROM list_sort(required) THEN 'bad_file'
+           CASE WHEN names IS NULL
+                  OR list_sort([name FOR name IN names IF name IN required]) <> list_sort(required) THEN 'bad_file'
                 WHEN line_text = header_text THEN 'header'
                 WHEN coalesce(line_text, '') = '' THEN 'blank'
                 WHEN len(fields) IS DISTINCT FROM len(names) THEN 'malformed'

@@ -2,40 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardflow.analytics.length_of_stay import PATHWAY, bed_days_by_case
-from wardflow.models.regression import linear_model, with_levels
 from wardflow.session import materialize
 
 FACTORS = (*PATHWAY, "severity_level")
 
-# Factors can trade off against each other. A penalty of this many bed days per unit of log-factor
-# picks one of the equally good solutions without visibly moving any total.
-_PENALTY_DAYS = 1e-4
+# The fit is done when every label's bed days are met to this share, or to this many days.
+RELATIVE_TOLERANCE = 5e-5
+TOLERANCE_DAYS = 5e-3
 
+# The standard dictionaries give 400 cases.
+MAX_FETCHED_CASES = 5_000
 
-def fit_stay_factors(gold: DataFrame) -> DataFrame:
-    """Observed and fitted bed days per department, diagnosis and severity.
 
-    A Poisson regression with the stays as exposure has exactly the wanted property: for each single
-    department, diagnosis and severity, the fitted days add up to the observed ones. A case far from
-    its fitted value is out of line in a way that none of the three explains.
+def fit_stay_factors(gold: DataFrame, max_fetched: int = MAX_FETCHED_CASES) -> DataFrame:
+    """Observed and fitted bed days per case: a department, diagnosis and severity.
+
+    Iterative proportional fitting scales each label in turn until, for every single one, the fitted
+    days add up to the observed ones. A case far from its fitted value is out of line in a way that
+    none of its three labels explains.
+
+    The stays are read once. If they make no more than ``max_fetched`` cases, the sweeps over those
+    sums are not worth a Spark job each and run in memory.
     """
-    # A label without any bed days has the factor 0, which a logarithm can only approach.
-    emptiest = F.least(*[F.sum("observed_bed_days").over(Window.partitionBy(name)) for name in FACTORS])
-    cases = materialize(bed_days_by_case(gold).withColumn("has_days", emptiest > 0))
-    columns = [*FACTORS, "stays", "observed_bed_days"]
-    unfitted = cases.where("NOT has_days").selectExpr(*columns, "0D AS fitted_bed_days")
-
-    (all_days,) = cases.agg(F.sum("observed_bed_days")).first()
-    if not all_days:
-        return unfitted
-    exposed = cases.where("has_days").selectExpr(*columns, "observed_bed_days AS target", "ln(stays) AS exposure")
-    exposed, levels = with_levels(exposed, FACTORS)
-    model = linear_model(
-        levels, [], family="poisson", offsetCol="exposure", regParam=_PENALTY_DAYS / all_days, maxIter=100, tol=1e-4
+    cases = materialize(bed_days_by_case(gold))
+    fetched = cases.take(max_fetched + 1)
+    if len(fetched) <= max_fetched:
+        return cases.withColumn("fitted_bed_days", _fitted_in_memory(fetched))
+
+    fitted = cases.withColumn("fitted_bed_days", F.col("stays").cast("double"))
+    while _has_unmet_total(fitted):
+        for name in FACTORS:
+            label = Window.partitionBy(name)
+            ratio = F.try_divide(F.sum("observed_bed_days").over(label), F.sum("fitted_bed_days").over(label))
+            fitted = fitted.withColumn("fitted_bed_days", F.col("fitted_bed_days") * F.coalesce(ratio, F.lit(0)))
+        fitted = materialize(fitted)
+    return fitted
+
+
+def _has_unmet_total(fitted: DataFrame) -> bool:
+    totals = fitted.groupingSets([[name] for name in FACTORS], *FACTORS).agg(
+        F.sum("observed_bed_days").alias("wanted"), F.sum("fitted_bed_days").alias("reached")
     )
-    fitted = model.fit(exposed).transform(exposed)
-    return fitted.selectExpr(*columns, "prediction AS fitted_bed_days").unionByName(unfitted)
+    allowed = F.greatest(F.col("wanted") * RELATIVE_TOLERANCE, F.lit(TOLERANCE_DAYS))
+    return not totals.where(F.expr("abs(reached - wanted)") > allowed).isEmpty()
+
+
+def _fitted_in_memory(cases: list[Row]) -> Column:
+    """The stays of a case times its three factors."""
+    product = F.col("stays").cast("double")
+    if not cases:
+        return product
+    labels, members = zip(*[np.unique([case[name] for case in cases], return_inverse=True) for name in FACTORS])
+    wanted = [np.bincount(member, [case.observed_bed_days for case in cases]) for member in members]
+    factors = [np.ones(len(values)) for values in labels]
+    fitted = np.array([case.stays for case in cases], dtype=float)
+
+    def is_met(member: np.ndarray, days: np.ndarray) -> bool:
+        return (abs(np.bincount(member, fitted) - days) <= np.maximum(days * RELATIVE_TOLERANCE, TOLERANCE_DAYS)).all()
+
+    while not all(map(is_met, members, wanted)):
+        for member, days, factor in zip(members, wanted, factors):
+            ratio = np.divide(days, np.bincount(member, fitted), out=np.zeros(len(days)), where=days > 0)
+            factor *= ratio
+            fitted *= ratio[member]
+
+    for name, values, factor in zip(FACTORS, labels, factors):
+        product *= F.map_from_arrays(F.lit(values.tolist()), F.lit(factor.tolist()))[F.col(name)]
+    return product

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardflow.analytics.returns import age_band
 from wardflow.config import PLACEHOLDERS
 from wardflow.models.features import HISTORY_COUNTS, LOOK_BACK_DAYS
-from wardflow.models.regression import linear_model, load_model, save_model
+from wardflow.models.regression import linear_model, load_model, save_model, with_levels
 from wardflow.operators.cleaning import stay_days
 from wardflow.schemas import LABEL_COLUMNS
 from wardflow.session import materialize

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +22,22 @@ def segment_patients(patients: DataFrame, means_path: str, segments: int = 5, se
     points, weighted by their patients. Segments are numbered from the lightest use to the heaviest.
     """
     patients = materialize(patients.select("patient_id", *USAGE))
-    point = array_to_vector(F.array(*[F.log1p(name) for name in USAGE]))
     points = materialize(patients.groupBy(*USAGE).count())
+    clusters = min(segments, points.count())
+    model = KMeans(k=clusters, seed=seed, weightCol="count").fit(_located(points)) if clusters > 1 else None
 
-    model = None
-    if not points.isEmpty():
-        model = KMeans(k=segments, seed=seed, weightCol="count").fit(points.withColumn("features", point))
+    means = [tally_mean(F.log1p(name)).alias(f"mean_log_{name}") for name in USAGE]
+    publish(_assigned(points, model).groupBy("segment").agg(F.sum("count").alias("patients"), *means), means_path)
+    return _assigned(patients, model)
 
-    def assign(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("segment", F.lit(0))
-        weights = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
-        numbers = F.lit([sorted(weights).index(weight) for weight in weights])
-        nearest = model.transform(rows.withColumn("features", point))
-        return nearest.select(*rows.columns, F.get(numbers, "prediction").alias("segment"))
 
-    means = [tally_mean(F.log1p(name)).alias(f"mean_log_{name}") for name in USAGE]
-    publish(assign(points).groupBy("segment").agg(F.sum("count").alias("patients"), *means), means_path)
-    return assign(patients)
+def _located(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*[F.log1p(name) for name in USAGE])))
+
+
+def _assigned(rows: DataFrame, model: KMeansModel | None) -> DataFrame:
+    if model is None:
+        return rows.withColumn("segment", F.lit(0))
+    by_use = np.argsort([centre.sum() for centre in model.clusterCenters()])
+    segment = F.get(F.lit(np.argsort(by_use).tolist()), "prediction")
+    return model.transform(_located(rows)).select(*rows.columns, segment.alias("segment"))
