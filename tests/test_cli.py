@@ -15,7 +15,7 @@ from wardflow.sources.extract import write_csv
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -42,7 +42,10 @@ def test_appending_can_swap_partitions_in_the_same_step(spark, tmp_path):
     assert {Path(folder).name for folder in table.unused_folders(1)} == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
     assert table.unused_folders(2) == []
 
-    assert_same_rows(table.compact(), expected)
+    table.compact(max_writes=2)
+    assert table.version().number == 2
+    table.compact(max_writes=1)
+    assert_same_rows(table.read(), expected)
     assert len(table.version().folders) == 2
     assert table.version().marks == {"first": 1, "second": 2}
 
@@ -52,6 +55,15 @@ def test_reading_an_unpublished_table_fails_clearly(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(2).write.saveAsTable("owned_elsewhere")
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(5))
+    with pytest.raises(ValueError, match="managed table"):
+        table.register("owned_elsewhere")
+    assert spark.table("owned_elsewhere").count() == 2
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "första")

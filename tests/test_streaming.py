@@ -9,12 +9,11 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import arrow_table, encounter, settings, stop_before_publishing, write_tables
+from tests.tables import arrow_table, encounter, stop_before_publishing, write_tables
 from wardflow.jobs import sql
 from wardflow.jobs.catalog import STREAM_JOBS
 from wardflow.plans.continuous import ContinuousWarehouse
 from wardflow.schemas import GOLD_COLUMNS
-from wardflow.session import STREAMING_SETTINGS
 from wardflow.sources.extract import read_stream
 
 
@@ -39,11 +38,10 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_bronze_drops_redeliveries_but_not_equal_content(spark, deliver):
+def test_bronze_drops_redeliveries_but_not_equal_content(deliver):
     first, second = (1, at(-0.5), "add", *encounter()), (2, at(0), "add", *encounter())
-    with settings(spark, STREAMING_SETTINGS):
-        deliver("stream_bronze_ingest", [second, second])
-        stored = deliver("stream_bronze_ingest", [first, second])
+    deliver("stream_bronze_ingest", [second, second])
+    stored = deliver("stream_bronze_ingest", [first, second])
     assert_same_rows(stored, [(*first, date(2025, 3, 1)), (*second, date(2025, 4, 1))])
 
 

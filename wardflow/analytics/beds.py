@@ -11,6 +11,7 @@ from wardflow.operators.calendar import days_of, sum_per_step
 from wardflow.operators.cleaning import filter_period, is_stay
 from wardflow.operators.joins import lookup
 from wardflow.operators.readmissions import SPAN
+from wardflow.session import materialize
 
 
 def patient_stays(encounters: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def overlapping_stays(silver: DataFrame) -> DataFrame:
     No pairs are formed. The overlaps of a stay are the stays admitted before its discharge, less
     those already over at its admission; both are running counts along the patient's calendar.
     """
-    stays = patient_stays(silver)
+    stays = materialize(patient_stays(silver).select("encounter_id", *SPAN))
     # On one day, discharges come first, then same-day stays, then admissions.
     ends = """if(admission_date = discharge_date,
         array((admission_date AS day, 1 AS turn, count AS begun, count AS ended)),
@@ -60,7 +61,7 @@ def overlapping_stays(silver: DataFrame) -> DataFrame:
         .agg(F.sum("part").alias("overlap_count"))
         .where("overlap_count > 0")
     )
-    return lookup(stays.select("encounter_id", *SPAN), overlaps, SPAN, "inner")
+    return lookup(stays, overlaps, SPAN, "inner")
 
 
 def continuous_spells(silver: DataFrame) -> DataFrame:

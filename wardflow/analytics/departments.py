@@ -13,6 +13,7 @@ from wardflow.operators.calendar import days_of, sum_per_step
 from wardflow.operators.cleaning import filter_period, stay_days
 from wardflow.operators.joins import lookup
 from wardflow.operators.readmissions import flag_readmissions
+from wardflow.session import materialize
 
 CUBE_DIMENSIONS = ("encounter_quarter", "department", "encounter_type", "severity_level")
 
@@ -80,7 +81,7 @@ def monthly_scorecard(gold: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
 
 def dashboard_cube(gold: DataFrame) -> DataFrame:
     """Figures for every combination of quarter, department, type and severity; a null means all."""
-    tally = (
+    tally = materialize(
         gold.withColumns({"encounter_quarter": F.quarter("encounter_date"), "days": stay_days()})
         .groupBy("patient_id", *CUBE_DIMENSIONS, "is_admitted", "days")
         .count()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.analytics.flow import WAITS
-from wardflow.functions.columns import row_hash
+from wardflow.functions.columns import constant_array, row_hash
 from wardflow.functions.dates import month_start, utc_date
 from wardflow.functions.text import standardized
 from wardflow.schemas import SILVER_COLUMNS
@@ -80,7 +80,7 @@ def heavy_patient_ids(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
     ids = raw.select(standardized("patient_id").alias("patient_id")).where("patient_id IS NOT NULL")
     (candidates,) = ids.freqItems(["patient_id"], support=min_share / 2).first()
     # At most 2 / min_share rows.
-    shortlist = raw.sparkSession.range(1).select(F.explode(F.lit(candidates).cast("array<string>")).alias("candidate"))
+    shortlist = raw.sparkSession.range(1).select(F.explode(constant_array(candidates)).alias("candidate"))
     return (
         ids.join(F.broadcast(shortlist), F.col("patient_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("patient_id"))

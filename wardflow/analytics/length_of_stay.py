@@ -10,6 +10,7 @@ from wardflow.functions.tallies import tally_mean, tally_percentile, tally_sum
 from wardflow.operators.cleaning import is_stay
 from wardflow.operators.joins import lookup
 from wardflow.operators.tracking import with_visit
+from wardflow.session import materialize
 
 PATHWAY = ("department", "primary_diagnosis")
 
@@ -61,24 +62,21 @@ def profile_lengths(gold: DataFrame, visits: DataFrame) -> DataFrame:
 
 def long_stays(gold: DataFrame, percent: int = 95) -> DataFrame:
     """The stays that exceed the length within which ``percent`` of their department's stays end."""
+    shown = ("encounter_id", "patient_id", "admission_date", "discharge_date", "department", "length_of_stay_days")
+    stays = materialize(gold.where(is_stay()).select(*shown, "is_admitted"))
     lengths = Window.partitionBy("department").orderBy("days")
     covers = 100 * F.sum("count").over(up_to_row(lengths)) >= percent * F.sum("count").over(whole_partition(lengths))
     thresholds = (
-        tally_lengths(gold, "department")
+        tally_lengths(stays, "department")
         .withColumn("covering_days", F.when(covers, F.col("days")))
         .groupBy("department")
         .agg(F.min("covering_days").alias("threshold_days"), tally_sum("days").alias("department_days"))
     )
     return (
-        lookup(gold.where(is_stay()), thresholds, ["department"])
+        lookup(stays, thresholds, ["department"])
         .where("length_of_stay_days > threshold_days")
         .selectExpr(
-            "encounter_id",
-            "patient_id",
-            "admission_date",
-            "discharge_date",
-            "department",
-            "length_of_stay_days",
+            *shown,
             "threshold_days",
             "length_of_stay_days - threshold_days AS excess_days",
             "length_of_stay_days / department_days AS bed_day_share",

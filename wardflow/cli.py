@@ -16,7 +16,7 @@ from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Period, Rules
 from wardflow.jobs.catalog import BATCH_JOBS, STREAM_JOBS
 from wardflow.operators.labels import Dictionaries, load_dictionaries
 from wardflow.plans.refresh import LAYERS, write_layers
-from wardflow.session import STREAMING_SETTINGS, build_session
+from wardflow.session import build_session
 from wardflow.sources.extract import SOURCE_KINDS, read_encounters, read_stream
 
 _LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
@@ -114,7 +114,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     table, build = STREAM_JOBS[args.job]
-    rules, spark = _rules(args), build_session(settings=STREAMING_SETTINGS)
+    rules, spark = _rules(args), build_session()
     options = _options(args.job, build, rules=rules, dictionaries=_dictionaries(spark, args))
     job = build(read_stream(spark, args.landing, table, args.files_per_batch), args.out, **options)
     if args.every:

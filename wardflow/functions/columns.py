@@ -1,7 +1,8 @@
-"""Small building blocks for flags and orderings."""
+"""Small building blocks for constants, flags and orderings."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -14,6 +15,17 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant_array(values: Iterable, element_type: str = "string") -> Column:
+    """An array literal. Spark folds the one JSON text, which plans much faster than a literal per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>", {"mode": "FAILFAST"})
+
+
+def mapped_value(key: ColumnOrName, entries: Mapping[str, object], value_type: str = "string") -> Column:
+    """The value of ``key`` in a short, constant mapping; null if it is not there."""
+    table = F.map_from_arrays(constant_array(entries), constant_array(entries.values(), value_type))
+    return F.try_element_at(table, as_column(key))
+
+
 def flag(condition: Column | str) -> Column:
     """1 where ``condition`` (a column or SQL text) holds, otherwise 0; never null."""
     return F.when(F.expr(condition) if isinstance(condition, str) else condition, 1).otherwise(0)

@@ -12,8 +12,7 @@ from wardflow.config import Period
 from wardflow.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _DIGITS = {"d": 2, "M": 2, "y": 4}

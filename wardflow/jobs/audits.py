@@ -25,12 +25,12 @@ def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _traced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return stages.traced_rows(inputs.table("raw_encounters"), inputs.dictionaries)
+    return stages.traced_rows(inputs.raw, inputs.dictionaries)
 
 
 def bronze_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw row its dense, repeatable tracer number."""
-    return identity.add_row_id(Inputs(spark, data_dir).table("raw_encounters"))
+    return identity.add_row_id(Inputs(spark, data_dir).raw)
 
 
 def spell_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def spell_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that fail spell validation, divided by reason."""
-    rejected = layers.rejected_rows(Inputs(spark, data_dir).table("raw_encounters"))
+    rejected = layers.rejected_rows(Inputs(spark, data_dir).raw)
     return publish(rejected, f"{output_folder(spark, out_dir)}/rejected_spells", ["reason"])
 
 

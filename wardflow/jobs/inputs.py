@@ -11,7 +11,7 @@ from wardflow.config import STANDARD_RULES, Rules
 from wardflow.operators.labels import Dictionaries, load_dictionaries
 from wardflow.operators.tracking import visit_times
 from wardflow.plans import layers
-from wardflow.sources.extract import read_table, spread_small_extract
+from wardflow.sources.extract import read_table
 
 
 class Inputs:
@@ -27,7 +27,7 @@ class Inputs:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return spread_small_extract(self.table("raw_encounters"))
+        return self.table("raw_encounters")
 
     @cached_property
     def dictionaries(self) -> Dictionaries:

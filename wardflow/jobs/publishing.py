@@ -56,7 +56,8 @@ def full_refresh(
 def stage_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every cleaning stage as a temporary view and count the rows of the main ones."""
     inputs = Inputs(spark, data_dir)
-    stages.register_stages(stages.build_stages(inputs.table("raw_encounters"), inputs.dictionaries))
+    stages.register_stages(stages.build_stages(inputs.raw, inputs.dictionaries))
+    stages.register_stages(stages.dictionary_views(inputs.table("label_mappings")))
     views = [stages.BRONZE_VIEW, *map(stages.view_name, MILESTONES), SILVER_NAME, GOLD_NAME]
     counts = [f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views]
     return spark.sql(" UNION ALL ".join(counts))

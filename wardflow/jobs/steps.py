@@ -18,7 +18,7 @@ _SPELL = ("encounter_id", "admission_date", "discharge_date")
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the extract trimmed, lower-cased where it is matched, and with blanks as null."""
-    return cleaning.standardize_text(Inputs(spark, data_dir).table("raw_encounters"))
+    return cleaning.standardize_text(Inputs(spark, data_dir).raw)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def flag_kpi_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first row of every set of duplicates, with its tracer number."""
     inputs = Inputs(spark, data_dir)
-    traced = stages.traced_rows(inputs.table("raw_encounters"), inputs.dictionaries)
+    traced = stages.traced_rows(inputs.raw, inputs.dictionaries)
     return identity.deduplicate(traced.where("is_valid")).select(ROW_ID, *ENCOUNTER_KEY)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardflow.analytics.length_of_stay import PATHWAY, bed_days_by_case
+from wardflow.functions.columns import mapped_value
 from wardflow.session import materialize
 
 FACTORS = (*PATHWAY, "severity_level")
@@ -57,7 +58,8 @@ def _fitted_in_memory(cases: list[Row]) -> Column:
     product = F.col("stays").cast("double")
     if not cases:
         return product
-    labels, members = zip(*[np.unique([case[name] for case in cases], return_inverse=True) for name in FACTORS])
+    columns = [np.array([case[name] for case in cases], dtype=object) for name in FACTORS]
+    labels, members = zip(*[np.unique(column, return_inverse=True) for column in columns])
     wanted = [np.bincount(member, [case.observed_bed_days for case in cases]) for member in members]
     factors = [np.ones(len(values)) for values in labels]
     fitted = np.array([case.stays for case in cases], dtype=float)
@@ -72,5 +74,5 @@ def _fitted_in_memory(cases: list[Row]) -> Column:
             fitted *= ratio[member]
 
     for name, values, factor in zip(FACTORS, labels, factors):
-        product *= F.map_from_arrays(F.lit(values.tolist()), F.lit(factor.tolist()))[F.col(name)]
+        product *= mapped_value(name, dict(zip(values, factor)), "double")
     return product

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.config import PLACEHOLDERS, STANDARD_DICTIONARIES
-from wardflow.functions.columns import flag
+from wardflow.functions.columns import flag, mapped_value
 from wardflow.schemas import DICTIONARY_FIELDS, LABEL_COLUMNS
 
 # Spelling to label: a Python mapping, or a table of ``raw_value`` and ``canonical_value``.
@@ -66,8 +66,7 @@ def map_categories(df: DataFrame, col: str, mapping: Dictionary, out: str | None
         entries = mapping.selectExpr("raw_value AS _spelling", "canonical_value AS _label")
         joined = df.join(entries, F.col(col) == F.col("_spelling"), "left")
         return joined.withColumn(out, F.col("_label")).drop("_spelling", "_label")
-    literal = F.create_map(*[F.lit(text) for entry in mapping.items() for text in entry])
-    return df.withColumn(out, F.try_element_at(literal.cast("map<string,string>"), F.col(col)))
+    return df.withColumn(out, mapped_value(col, mapping))
 
 
 def canonical_labels(mapping: Dictionary) -> Dictionary:

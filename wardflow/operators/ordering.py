@@ -30,7 +30,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str, copies: bool =
     bounds. Each partition then adds the number of rows in the partitions before it.
 
     Rows that tie in ``order_by`` are numbered in any order. Set ``copies`` if there may be very
-    many of them: their place in the input then spreads them over several partitions.
+    many of them: their place in the input then spreads them over several partitions. ``df`` must in
+    that case be read from files or a checkpoint, where a retried task finds each row in the same place.
     """
     order = ascending(order_by)
     ranges = order

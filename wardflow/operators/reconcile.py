@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import constant_array
 from wardflow.operators.joins import lookup
 from wardflow.session import materialize
 
@@ -44,7 +45,7 @@ def reconcile_kpis(actual: DataFrame, expected: DataFrame, tolerance: Decimal |
     if len(keys) > MAX_KPI_ROWS:
         raise ValueError("the computed figures must be a single KPI table")
 
-    every_kpi = F.arrays_zip(*[F.lit([key[name] for key in keys]).cast("array<string>").alias(name) for name in KPI_KEY])
+    every_kpi = constant_array([key.asDict() for key in keys], "struct<kpi_name:string,kpi_key:string>")
     due = expected.select("report_id").distinct().select("report_id", F.inline(every_kpi))
     missing = lookup(due, expected.select("report_id", *KPI_KEY).distinct(), ["report_id", *KPI_KEY], "left_anti")
     entries = lookup(expected.unionByName(missing, allowMissingColumns=True), F.broadcast(computed), KPI_KEY)

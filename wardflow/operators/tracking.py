@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div
+from wardflow.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
 from wardflow.functions.frames import before_row, up_to_row
 from wardflow.operators.cleaning import standardize_text
 from wardflow.operators.joins import lookup
 
 EVENT_KINDS = ("arrival", "admission", "departure")
-MAX_WAIT_HOURS = 24
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -55,37 +54,40 @@ def with_visit(encounters: DataFrame, visits: DataFrame) -> DataFrame:
     return lookup(encounters, visits.withColumn("is_tracked", F.lit(True)), ["encounter_id"])
 
 
-def arrival_outcomes(events: DataFrame, max_wait_hours: int = MAX_WAIT_HOURS) -> DataFrame:
-    """Pair each arrival with the first admission or departure of its encounter within ``max_wait_hours``.
+def arrival_outcomes(events: DataFrame) -> DataFrame:
+    """Pair each arrival with the first admission or departure of its encounter within 24 hours.
 
     ``events`` are usable and free of redeliveries. Arrivals are never joined to all their candidates.
-    The next end is found within the arrival's minute and among the first ends of later minutes, so
-    a task sees one minute of an encounter, or one row per minute.
+    Events are reduced to instants, and the next end is sought within the instant's hour and among the
+    first ends of later hours. A task thus sees one hour of an encounter, or one row per hour.
     """
-    # The smallest end is the earliest; on equal times "admission" sorts before "departure".
-    end = F.when(F.col("event_kind") != "arrival", F.struct("event_at", "event_kind"))
-    minute = floor_div(F.unix_micros("event_at"), MICROS_PER_MINUTE)
-    timed = events.withColumns({"end": end, "minute": minute})
-
-    backwards = Window.partitionBy("encounter_id").orderBy(F.desc("minute"))
-    later = (
-        timed.groupBy("encounter_id", "minute")
+    # On equal times an admission wins, and "admission" sorts before "departure".
+    instants = (
+        events.groupBy("encounter_id", "event_at")
+        .agg(F.min(F.nullif("event_kind", F.lit("arrival"))).alias("kind"))
+        .withColumns(
+            {
+                "end": F.when(F.isnotnull("kind"), F.struct("event_at", "kind")),
+                "hour": floor_div(F.unix_micros("event_at"), MICROS_PER_HOUR),
+            }
+        )
+    )
+    later_hours = before_row(Window.partitionBy("encounter_id").orderBy(F.desc("hour")))
+    beyond_hour = (
+        instants.groupBy("encounter_id", "hour")
         .agg(F.min("end").alias("first_end"))
-        .select("encounter_id", "minute", F.min("first_end").over(before_row(backwards)).alias("later_end"))
+        .select("encounter_id", "hour", F.min("first_end").over(later_hours).alias("later_end"))
     )
-    within = Window.partitionBy("encounter_id", "minute").orderBy(F.desc("event_at"), F.isnull("end"))
-    next_end = F.coalesce("near_end", "later_end")
-    wait = F.unix_micros(next_end["event_at"]) - F.unix_micros("event_at")
-    return (
-        timed.withColumn("near_end", F.min("end").over(up_to_row(within)))
-        .where("event_kind = 'arrival'")
-        .join(later, ["encounter_id", "minute"])
-        .withColumn("outcome", F.when(wait <= max_wait_hours * MICROS_PER_HOUR, next_end))
-        .selectExpr(
-            "event_id",
-            "encounter_id",
-            "event_at AS arrived_at",
-            "coalesce(outcome.event_kind, 'unresolved') AS outcome",
-            "outcome.event_at AS outcome_at",
-        )
+    rest_of_hour = up_to_row(Window.partitionBy("encounter_id", "hour").orderBy(F.desc("event_at")))
+    resolved = (
+        instants.join(beyond_hour, ["encounter_id", "hour"])
+        .select("encounter_id", "event_at", F.coalesce(F.min("end").over(rest_of_hour), "later_end").alias("next_end"))
+        .where(F.unix_micros("next_end.event_at") - F.unix_micros("event_at") <= MICROS_PER_DAY)
+    )
+    return lookup(events.where("event_kind = 'arrival'"), resolved, ["encounter_id", "event_at"]).selectExpr(
+        "event_id",
+        "encounter_id",
+        "event_at AS arrived_at",
+        "coalesce(next_end.kind, 'unresolved') AS outcome",
+        "next_end.event_at AS outcome_at",
     )

@@ -82,8 +82,7 @@ def apply_corrections(
     log.append(latest)
 
     withdrawn = deciding.select(F.col(SOURCE_ID).alias("encounter_id"))
-    marks = {"decisions": log.version().number}
-    silver.merge(layers.clean_rows(_entering(deciding, feed), dictionaries, rules), withdrawn, marks)
+    silver.merge(layers.clean_rows(_entering(deciding, feed), dictionaries, rules), withdrawn)
 
 
 def _entering(deciding: DataFrame, feed: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def restate_kpis(
     dates = sorted(set(as_of))
     for first in range(0, len(dates), _DATES_PER_PASS):
         days = dates[first : first + _DATES_PER_PASS]
-        cleaned = layers.clean_rows(_rows_with_lifetimes(raw, feed, days), dictionaries, rules)
+        cleaned = layers.clean_rows(_rows_with_lifetimes(raw, feed, days), dictionaries, rules, carry=["counts_on"])
         states = (
             filter_period(cleaned, period=rules.period)
             .groupBy(*SILVER_COLUMNS)

@@ -15,7 +15,7 @@ from wardflow.plans.layers import SOURCE_ORDER, to_gold
 from wardflow.plans.publishing import KPI_TABLE
 from wardflow.plans.stages import GOLD_NAME, SILVER_NAME
 from wardflow.plans.stored import MADE_UP, YEAR, SilverTable
-from wardflow.sources.store import Marks, Table
+from wardflow.sources.store import MAX_WRITES, Marks, Table
 
 
 class ContinuousWarehouse:
@@ -25,8 +25,9 @@ class ContinuousWarehouse:
     skips the tables it had reached and finishes the others.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules: Rules = STANDARD_RULES):
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = STANDARD_RULES, max_writes: int = MAX_WRITES):
         self.rules = rules
+        self.max_writes = max_writes
         self.silver = SilverTable(spark, f"{root}/{SILVER_NAME}")
         self.gold = Table(spark, f"{root}/{GOLD_NAME}", partition_by=(YEAR, MADE_UP))
         self.tallies = Table(spark, f"{root}/kpi_tallies")
@@ -49,6 +50,8 @@ class ContinuousWarehouse:
             tallies = self.tallies.read()
             activity, readmissions = tallies.where("count IS NOT NULL"), tallies.where("stays IS NOT NULL")
             self.kpis.replace(kpis_from_tallies(activity, readmissions, self.rules), marks)
+        for table in (self.silver.table, self.gold):
+            table.compact(self.max_writes)
 
     def _update_gold(self, marks: Marks) -> None:
         added, dropped = self.silver.table.read_last_change()

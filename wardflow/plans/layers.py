@@ -7,6 +7,8 @@ so those rows alone carry their raw values along as a sort key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,13 @@ def map_labels(df: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES
 
 
 def clean_rows(
-    raw: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
+    raw: DataFrame,
+    dictionaries: Dictionaries = STANDARD_DICTIONARIES,
+    rules: Rules = STANDARD_RULES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The valid spells with their cleaned values, duplicates included. Other columns pass through."""
-    require_columns(raw, RAW_COLUMNS)
+    """The valid spells with their cleaned values, duplicates included. Extra columns but ``carry`` are dropped."""
+    raw = require_columns(raw, [*RAW_COLUMNS, *carry])
     order = F.struct(sort_key(identity.SPELL_ORDER).alias("spell"), sort_key(identity.DETAIL_ORDER).alias("detail"))
     return (
         check_spells(raw.withColumn(SOURCE_ORDER, order), rules)

@@ -21,6 +21,14 @@ BRONZE_VIEW = "encounters_bronze_rowid"
 SILVER_NAME = "silver_encounters_final"
 GOLD_NAME = "gold_encounters_final"
 
+_DICTIONARY_NAMES = {
+    "encounter_type": "encounter_type",
+    "department": "department",
+    "primary_diagnosis": "primary_diagnosis",
+    "severity_level": "severity",
+    "is_admitted": "admitted",
+}
+
 
 def view_name(step: str) -> str:
     """The name of the view that shows the rows after a cleaning step."""
@@ -30,7 +38,7 @@ def view_name(step: str) -> str:
 def build_stages(
     raw: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
 ) -> dict[str, DataFrame]:
-    """Every stage from numbered raw rows to gold, by view name, in order. Only the numbering runs at once."""
+    """Every stage from numbered raw rows to gold, by view name. Only the numbering runs at once."""
     steps = {
         "standard_txt": cleaning.standardize_text,
         "parsed_dates_flagged": lambda df: cleaning.flag_spells(cleaning.parse_dates(df, fmt=rules.date_layout)),
@@ -42,11 +50,13 @@ def build_stages(
         "norm_admitted": lambda df: labels.normalize_admitted_flag(df, dictionaries["is_admitted"]),
         "flagged_categoricals": labels.flag_missing_categoricals,
         "impute_categoricals": labels.impute_categoricals,
+        "core": lambda df: df.select(ROW_ID, *RAW_COLUMNS, "source_is_admitted"),
         "los": lambda df: cleaning.flag_los_mismatch(cleaning.recompute_los(df)),
         "is_admitted_clean": lambda df: cleaning.flag_admission_conflict(
             cleaning.derive_is_admitted(df, rules.admitted_types), rules.same_day_types
         ),
         "kpi_eligibility_flags": cleaning.flag_kpi_eligibility,
+        "for_ids": lambda df: df.select(ROW_ID, *SILVER_COLUMNS, "los_eligible_flag", "readmission_eligible_flag"),
         "dedup_flagged": identity.flag_duplicates,
         "dedup": lambda df: df.where("duplicate_row_flag = 0"),
         "id_flags": identity.flag_missing_ids,
@@ -57,10 +67,19 @@ def build_stages(
     stages = {BRONZE_VIEW: rows}
     for step, apply in steps.items():
         stages[view_name(step)] = rows = apply(rows)
+    stages[view_name("id_null_seq")] = stages[view_name("id_seq_joined")].where("needs_synth_id_flag = 1")
     silver = rows.select(*SILVER_COLUMNS)
     return stages | {SILVER_NAME: silver, GOLD_NAME: layers.to_gold(silver, rules)}
 
 
+def dictionary_views(label_mappings: DataFrame) -> dict[str, DataFrame]:
+    """Each dictionary of a mapping table by view name, to look at beside the stages."""
+    return {
+        f"map_{name}": label_mappings.where(F.col("label_field") == field).drop("label_field")
+        for field, name in _DICTIONARY_NAMES.items()
+    }
+
+
 def register_stages(stages: Mapping[str, DataFrame]) -> None:
     """Publish each stage as a temporary view, replacing any earlier one of that name."""
     for name, stage in stages.items():

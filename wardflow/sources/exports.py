@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import standardized
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, narrow_to
 from wardflow.schemas import RAW_COLUMNS
 from wardflow.session import materialize
 from wardflow.sources.store import Table
@@ -85,4 +85,8 @@ def ingest_exports(lines: DataFrame, bronze: Table, quarantine: Table) -> DataFr
 
 
 def _add_unseen(table: Table, lines: DataFrame) -> None:
-    table.append(lines.join(table.read(), list(LINE_KEY), "left_anti") if table.exists() else lines)
+    if table.exists():
+        files = materialize(lines.select("file_name").distinct())
+        loaded = narrow_to(table.read().select(*LINE_KEY), files, ["file_name"], files.count())
+        lines = lines.join(loaded, list(LINE_KEY), "left_anti")
+    table.append(lines)

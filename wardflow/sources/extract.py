@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardflow.schemas import ENCOUNTER_KEY, INPUT_SCHEMAS, RAW_COLUMNS, input_columns, require_columns
-from wardflow.sources.files import Folder
+from wardflow.schemas import INPUT_SCHEMAS, RAW_COLUMNS, input_columns, require_columns
 
 SOURCE_KINDS = ("table", "parquet", "csv")
 
@@ -19,8 +18,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_encounters(spark: SparkSession, source: str, kind: str = "parquet", line_end: str = "\n") -> DataFrame:
     """Read the eleven extract columns from a catalog table, a Parquet folder or CSV files with headers.
@@ -57,15 +54,6 @@ def as_text(extract: DataFrame) -> DataFrame:
     return extract.select(*[F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in RAW_COLUMNS])
 
 
-def spread_small_extract(extract: DataFrame) -> DataFrame:
-    """Share out an extract that is too small to give every core a Parquet row group to clean."""
-    spark = extract.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, extract.inputFiles()
-    if len(files) != 1 or cores == 1 or Folder(spark, files[0]).size() > _ROW_GROUP_BYTES:
-        return extract
-    return extract.repartition(cores, *ENCOUNTER_KEY)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of the input table ``name`` from ``<data_dir>/<name>.parquet``."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"

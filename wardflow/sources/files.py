@@ -25,10 +25,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The number of bytes stored under the path."""
-        return self._system.getContentSummary(self._at("")).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -23,6 +23,9 @@ from wardflow.sources.files import Folder
 Marks = Mapping[str, object]
 Partition = Mapping[str, int | bool | date | None]
 
+# Streaming jobs tidy a table up when it consists of more writes than this.
+MAX_WRITES = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -88,9 +91,11 @@ class Table:
         kept = [folder for folder in current.folders if not any(names <= set(folder.split("/")) for names in dropped)]
         return self._publish(current, rows, kept, {**current.marks, **(marks or {})})
 
-    def compact(self) -> DataFrame:
-        """Rewrite the small files that many appends leave behind. The rows and marks stay the same."""
-        return self.replace(self.read().hint("rebalance", *self.partition_by), self.version().marks)
+    def compact(self, max_writes: int = 0) -> None:
+        """Rewrite the table in one piece if it is spread over more than ``max_writes``. Rows and marks stay."""
+        current = self.version()
+        if len({folder.split("/")[0] for folder in current.folders}) > max_writes:
+            self.replace(self.read().hint("rebalance", *self.partition_by), current.marks)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that only versions before the last ``keep_versions`` need, for a retention job."""
@@ -111,12 +116,13 @@ class Table:
 
     def register(self, name: str) -> None:
         """Create or replace the external catalog table ``name`` over the rows last given to :meth:`replace`."""
-        state = self.version()
+        state, catalog = self.version(), self.spark.catalog
         if self.partition_by or len(state.folders) != 1:
             raise ValueError("only an undivided table that was written in one piece can be registered")
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table, and replacing it would delete its files")
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-        location = f"{self._data.path}/{state.folders[0]}"
-        self.spark.catalog.createTable(name, location, "parquet", StructType.fromJson(state.schema))
+        catalog.createTable(name, f"{self._data.path}/{state.folders[0]}", "parquet", StructType.fromJson(state.schema))
 
 
 def _folder_name(column: str, value: int | bool | date | None) -> str:
@@ -135,7 +141,7 @@ class KeyedTable:
     take the newest row of each key. Every ``fold_after`` upserts the changes are folded into one piece.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = MAX_WRITES):
         self.keys = tuple(keys)
         self._changes = Table(spark, path)
         self._fold_after = fold_after

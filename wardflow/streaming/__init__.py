@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Hospital messages come weeks or months late and must still count, so no job sets a watermark and
-state is kept for good. Run them with the RocksDB state store, which keeps that state off the heap.
+state is kept for good. ``build_session`` selects the RocksDB state store, which keeps it off the heap.
 """

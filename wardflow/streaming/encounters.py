@@ -15,9 +15,8 @@ from wardflow.operators.labels import Dictionaries
 from wardflow.operators.readmissions import SPAN
 from wardflow.plans import layers
 from wardflow.plans.continuous import ContinuousWarehouse
-from wardflow.session import materialize
 from wardflow.sources.store import KeyedTable, Table
-from wardflow.streaming.job import StreamJob, append_to_folder, for_each_batch, upsert_into_table
+from wardflow.streaming.job import StreamJob, append_to_folder, for_each_batch, log_batch, upsert_into_table
 
 
 def _in_period(raw: DataFrame, dictionaries: Dictionaries, rules: Rules) -> DataFrame:
@@ -66,9 +65,7 @@ def track_readmissions(
     alerts = KeyedTable(raw.sparkSession, path, ["patient_id", "admission_date"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = materialize(batch)
-        if log.version().marks.get("batch") != number:
-            log.append(arrived, {"batch": number})
+        arrived = log_batch(log, batch, number)
         histories = narrow_to(log.read(), arrived, ["patient_id"], arrived.count())
         alerts.upsert(readmission_alerts(histories, rules), delete=F.col("readmissions") == 0)
 

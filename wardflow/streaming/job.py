@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardflow.sources.store import KeyedTable
+from wardflow.session import materialize
+from wardflow.sources.store import MAX_WRITES, KeyedTable, Table
 
 
 @dataclass(frozen=True)
@@ -58,3 +59,12 @@ def for_each_batch(
 ) -> StreamJob:
     """Hand each batch and its number to ``apply``, which must tolerate seeing the last one again."""
     return StreamJob([_writer(rows, path).foreachBatch(apply)], read)
+
+
+def log_batch(log: Table, batch: DataFrame, number: int) -> DataFrame:
+    """Add a batch to ``log`` unless it is there already, and return its rows for repeated use."""
+    rows = materialize(batch)
+    if log.version().marks.get("batch") != number:
+        log.append(rows, {"batch": number})
+        log.compact(MAX_WRITES)
+    return rows

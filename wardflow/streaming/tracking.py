@@ -2,37 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import narrow_to
+from wardflow.functions.dates import MICROS_PER_DAY, floor_div
+from wardflow.operators.joins import lookup, narrow_to
 from wardflow.operators.tracking import EVENT_KINDS, arrival_outcomes, usable_events
 from wardflow.session import materialize
 from wardflow.sources.store import KeyedTable, Table
-from wardflow.streaming.job import StreamJob, for_each_batch, upsert_into_table
+from wardflow.streaming.job import StreamJob, for_each_batch, log_batch, upsert_into_table
 
 
 def _first_deliveries(events: DataFrame) -> DataFrame:
     return usable_events(events).drop("discharge_destination").dropDuplicates(["event_id"])
 
 
+def _day(instant: str) -> Column:
+    return floor_div(F.unix_micros(instant), MICROS_PER_DAY)
+
+
 def track_arrival_outcomes(events: DataFrame, out_dir: str) -> StreamJob:
     """Keep every arrival paired with the event that ended its wait, in whichever order they are read.
 
     A stream-to-stream join could not revise a pair when an earlier end turns up late. So events are
-    logged in a table, and each batch pairs the arrivals of its own encounters again.
+    logged in a table, and each batch pairs the arrivals of its own encounters and days again.
     """
-    path = f"{out_dir}/arrival_outcomes"
+    path, keys = f"{out_dir}/arrival_outcomes", ["encounter_id", "day"]
     log = Table(events.sparkSession, f"{path}.events")
     outcomes = KeyedTable(events.sparkSession, path, ["event_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = materialize(batch)
-        if log.version().marks.get("batch") != number:
-            log.append(arrived, {"batch": number})
-        outcomes.upsert(arrival_outcomes(narrow_to(log.read(), arrived, ["encounter_id"], arrived.count())))
+        arrived = log_batch(log, batch, number)
+        count, first_day, last_day = arrived.agg(F.count("*"), F.min("day"), F.max("day")).first()
+
+        def days_around(*shifts: int) -> DataFrame:
+            days = F.array(*[F.col("day") + shift for shift in shifts])
+            return arrived.select("encounter_id", F.explode(days).alias("day"))
+
+        # An event can end a wait begun that day or the day before, which in turn may end the day after.
+        recent = log.read().where(F.col("day").between(F.lit(first_day) - 1, F.lit(last_day) + 1))
+        pairs = arrival_outcomes(materialize(narrow_to(recent, days_around(-1, 0, 1), keys, 3 * count)))
+        affected = days_around(-1, 0).distinct()
+        outcomes.upsert(lookup(pairs.withColumn("day", _day("arrived_at")), affected, keys, "left_semi").drop("day"))
 
-    return for_each_batch(_first_deliveries(events), path, apply, outcomes.read)
+    return for_each_batch(_first_deliveries(events).withColumn("day", _day("event_at")), path, apply, outcomes.read)
 
 
 def track_front_door(events: DataFrame, out_dir: str, span: str = "3 hours", step: str = "1 hour") -> StreamJob:
