@@ -14,9 +14,34 @@ from wardflow.schemas import LABEL_COLUMNS, RAW_COLUMNS
 
 BUSY_DAYS = [date(2024, 3, 29), date(2024, 12, 28), date(2025, 1, 28), date(2025, 2, 26), date(2025, 12, 27)]
 BAD_DATES = [None, "", " ", "31-02-2025", "2025-01-01", "1/2/2025", "01-01-0000", "01-01-20255", "soon", "1-1-25"]
-BAD_LABELS = [None, "", "\N{IDEOGRAPHIC SPACE}", "icu\t", "in  patient", "ströke", "lo\N{HOSPITAL}", "gout", 'said "ow", left', "x" * 300]
+BAD_LABELS = [
+    None,
+    "",
+    "\N{IDEOGRAPHIC SPACE}",
+    "icu\t",
+    "in  patient",
+    "ströke",
+    "lo\N{HOSPITAL}",
+    "gout",
+    'said "ow", left',
+    "x" * 300,
+]
 PADS = ["", "", "", "", " ", "\N{NO-BREAK SPACE}", " \N{EM SPACE}"]
-STAY_TEXTS = [None, "0", "1", "+2", "2.5", "-0.5", "1.", ".5", "3 days", "1e1", "\t3\n", "2147483647.5", "0.4" + "9" * 60]
+STAY_TEXTS = [
+    None,
+    "0",
+    "1",
+    "+2",
+    "2.5",
+    "-0.5",
+    "1.",
+    ".5",
+    "3 days",
+    "1e1",
+    "\t3\n",
+    "2147483647.5",
+    "0.4" + "9" * 60,
+]
 
 
 class _Maker(Random):
@@ -32,7 +57,11 @@ class _Maker(Random):
         return self.choice(BUSY_DAYS) + timedelta(self.randrange(6))
 
     def date_text(self, day: date) -> str:
-        forms = [f"{day.day}-{day.month}-{day.year}", f"\N{NO-BREAK SPACE}{day:%d-%m-%Y}\t ", f"\t\N{NO-BREAK SPACE}{day:%d-%m-%Y}"]
+        forms = [
+            f"{day.day}-{day.month}-{day.year}",
+            f"\N{NO-BREAK SPACE}{day:%d-%m-%Y}\t ",
+            f"\t\N{NO-BREAK SPACE}{day:%d-%m-%Y}",
+        ]
         return self.sometimes(0.05, BAD_DATES, self.sometimes(0.12, forms, f"{day:%d-%m-%Y}"))
 
     def instant(self) -> datetime:
@@ -45,7 +74,9 @@ class _Maker(Random):
         return self.sometimes(0.25, [None, None, "", " ", looks_made_up], self.retyped(f"E{self.randrange(400)}"))
 
     def patient_id(self, patients: int = 30) -> str | None:
-        return self.sometimes(0.06, [None, " "], self.retyped(f"P{self.choice([0, 1, *[self.randrange(patients)] * 3])}"))
+        return self.sometimes(
+            0.06, [None, " "], self.retyped(f"P{self.choice([0, 1, *[self.randrange(patients)] * 3])}")
+        )
 
     def label(self, field: str) -> str | None:
         spellings = list(STANDARD_DICTIONARIES[field])
@@ -81,9 +112,12 @@ def _feed(make: _Maker, extract: list[tuple]) -> list[tuple]:
     month_starts = [(2024, 6), (2025, 1), (2025, 7), (2026, 1), (2026, 2), (2026, 3), (2026, 4)]
     messages = []
     for message_id in range(300):
-        received = datetime(*make.choice(month_starts), 1, tzinfo=timezone.utc) + timedelta(microseconds=make.choice([0, -1]))
+        midnight = datetime(*make.choice(month_starts), 1, tzinfo=timezone.utc)
+        received = midnight + timedelta(microseconds=make.choice([0, -1]))
         kind = make.choice(["add", "add", "add", "amend", "amend", "void", "VOID"])
-        messages.append((message_id, received, kind, *make.as_text(make.choice([make.encounter(), make.choice(extract)]))))
+        messages.append(
+            (message_id, received, kind, *make.as_text(make.choice([make.encounter(), make.choice(extract)])))
+        )
     return messages + make.choices(messages, k=40)
 
 
@@ -98,7 +132,11 @@ def _export_lines(make: _Maker) -> list[tuple]:
         "short.csv": list(RAW_COLUMNS[1:]),
         "doubled.csv": [*RAW_COLUMNS, "department"],
     }
-    lines = [("headless.csv", 2, ",".join(RAW_COLUMNS)), ("null.csv", 1, None), ("open.csv", 1, '"' + ",".join(RAW_COLUMNS))]
+    lines = [
+        ("headless.csv", 2, ",".join(RAW_COLUMNS)),
+        ("null.csv", 1, None),
+        ("open.csv", 1, '"' + ",".join(RAW_COLUMNS)),
+    ]
     for file_name, names in headers.items():
         header = line(map(make.retyped, names))
         rows = [dict(zip(RAW_COLUMNS, make.as_text(make.encounter()))) for _ in range(80)]
@@ -125,11 +163,27 @@ def _flow_events(make: _Maker) -> list[tuple]:
 
 
 def _patient_records(make: _Maker) -> list[tuple]:
-    births = ["29-02-1960", "01-03-1960", "28-02-2007", "1-1-1900", "01-01-2030", "1960-01-01", " 27-12-1945\N{NO-BREAK SPACE}", None]
+    births = [
+        "29-02-1960",
+        "01-03-1960",
+        "28-02-2007",
+        "1-1-1900",
+        "01-01-2030",
+        "1960-01-01",
+        " 27-12-1945\N{NO-BREAK SPACE}",
+        None,
+    ]
     people = [(make.patient_id(), make.sometimes(0.15, [make.patient_id(60)], None)) for _ in range(70)]
     chain = [f"C{number}" for number in make.sample(range(99), 40)]
     return [
-        (record_id, patient, make.choice(births), make.choice(["F", " m", None]), link, make.choice([None, make.instant()]))
+        (
+            record_id,
+            patient,
+            make.choice(births),
+            make.choice(["F", " m", None]),
+            link,
+            make.choice([None, make.instant()]),
+        )
         for record_id, (patient, link) in enumerate([*people, *zip(chain, chain[1:]), ("S", "s")])
     ]
 

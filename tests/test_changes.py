@@ -23,7 +23,12 @@ def message(message_id, month, kind, row):
 @pytest.fixture
 def silver(spark, tmp_path):
     table = SilverTable(spark, f"{tmp_path}/silver")
-    rows = [encounter("E1", admitted="01-03-2024"), encounter(None, admitted="01-03-2024"), encounter("E2"), encounter(None)]
+    rows = [
+        encounter("E1", admitted="01-03-2024"),
+        encounter(None, admitted="01-03-2024"),
+        encounter("E2"),
+        encounter(None),
+    ]
     table.rebuild(layers.clean_rows(frame(spark, "raw_encounters", rows)))
     return table
 

@@ -56,7 +56,9 @@ def ids(rows):
 
 def test_funnel_of_the_example(example):
     funnel = quality_funnel(layers.audit_rows(example)).select("step_name", "records", "row_change")
-    assert_same_rows(funnel, [("raw", 19, None), ("valid_spells", 16, -3), ("deduplicated", 14, -2), ("in_period", 11, -3)])
+    assert_same_rows(
+        funnel, [("raw", 19, None), ("valid_spells", 16, -3), ("deduplicated", 14, -2), ("in_period", 11, -3)]
+    )
 
 
 def test_rejections_of_the_example(example):
@@ -81,7 +83,12 @@ def test_made_up_identifiers_of_the_example(example):
     silver = layers.build_silver(example).where("encounter_id IS NULL OR encounter_id LIKE 'p%'")
     assert_same_rows(
         silver.select("encounter_id", "primary_diagnosis"),
-        [("p22025060101", "Chest_Pain"), ("p22025060102", "Other"), ("p320251231", "Unknown_Diagnosis"), (None, "Other")],
+        [
+            ("p22025060101", "Chest_Pain"),
+            ("p22025060102", "Other"),
+            ("p320251231", "Unknown_Diagnosis"),
+            (None, "Other"),
+        ],
     )
 
 
@@ -115,14 +122,18 @@ def test_kpis_of_the_example(example):
 def test_the_hundredth_made_up_identifier_keeps_two_digits(spark):
     labels = itertools.islice(itertools.product(*[KNOWN_SPELLINGS[name] for name in LABEL_COLUMNS]), 100)
     rows = [encounter(None, kind=a, department=b, diagnosis=c, severity=d) for a, b, c, d in labels]
-    suffixes = [made_up.removeprefix("p120250301") for made_up in ids(layers.build_silver(frame(spark, "raw_encounters", rows)))]
+    suffixes = [
+        made_up.removeprefix("p120250301") for made_up in ids(layers.build_silver(frame(spark, "raw_encounters", rows)))
+    ]
     assert suffixes == sorted([f"{position:02d}" for position in range(1, 100)] + ["10"])
 
 
 def test_unlisted_labels_merge_but_shared_identifiers_do_not(spark):
     rows = [encounter(diagnosis="gout"), encounter(diagnosis="mumps"), encounter(diagnosis="cva")]
     silver = layers.build_silver(frame(spark, "raw_encounters", rows))
-    assert_same_rows(silver.select("encounter_id", "primary_diagnosis"), [("e1", "Unknown_Diagnosis"), ("e1", "Stroke")])
+    assert_same_rows(
+        silver.select("encounter_id", "primary_diagnosis"), [("e1", "Unknown_Diagnosis"), ("e1", "Stroke")]
+    )
 
 
 def test_layout_copies_types_and_extra_columns_do_not_change_silver(spark, awkward_dir):
@@ -152,7 +163,9 @@ def test_dictionaries_too_long_to_inline_are_joined_with_the_same_result(spark,
     joined = load_dictionaries(frame(spark, "label_mappings", STANDARD_MAPPINGS), max_inline=10)
     assert not any(isinstance(dictionary, dict) for dictionary in joined.values())
     assert_same_rows(layers.audit_rows(example, joined), layers.audit_rows(example))
-    assert_same_rows(check_contract(layers.build_gold(example, joined), joined), check_contract(layers.build_gold(example)))
+    assert_same_rows(
+        check_contract(layers.build_gold(example, joined), joined), check_contract(layers.build_gold(example))
+    )
 
 
 @pytest.mark.parametrize("max_inline", [10, 500])

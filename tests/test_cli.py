@@ -34,7 +34,9 @@ def test_a_job_runs_under_rules_from_a_file(spark, small_dir, tmp_path):
         "top_diagnoses": 5,
     }
     (tmp_path / "rules.json").write_text(json.dumps(rules))
-    cli.main(["run", "kpi_results", "--data", small_dir, "--rules", f"{tmp_path}/rules.json", "--save", f"{tmp_path}/kpis"])
+    cli.main(
+        ["run", "kpi_results", "--data", small_dir, "--rules", f"{tmp_path}/rules.json", "--save", f"{tmp_path}/kpis"]
+    )
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/kpis"), small_dir, sql.statement("kpis_with_custom_rules"))
 
 
@@ -54,6 +56,19 @@ def test_refreshing_from_csv_for_another_period(spark, tmp_path):
 def test_a_stream_catches_up_file_by_file(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for number in range(2):
-        pq.write_table(arrow_table("raw_encounters", [encounter("E0"), encounter(f"E{number}")]), tmp_path / f"in/{number}")
-    cli.main(["stream", "stream_clean_dedup", "--landing", f"{tmp_path}/in", "--out", str(tmp_path), "--files-per-batch", "1"])
+        pq.write_table(
+            arrow_table("raw_encounters", [encounter("E0"), encounter(f"E{number}")]), tmp_path / f"in/{number}"
+        )
+    cli.main(
+        [
+            "stream",
+            "stream_clean_dedup",
+            "--landing",
+            f"{tmp_path}/in",
+            "--out",
+            str(tmp_path),
+            "--files-per-batch",
+            "1",
+        ]
+    )
     assert spark.read.parquet(f"{tmp_path}/cleaned_encounters").count() == 2

@@ -28,7 +28,9 @@ def is_close(estimate, truth):
 
 
 def test_cardinalities(spark, data_dir):
-    (truth,) = exact(data_dir, "SELECT *, (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_encounters)) FROM $profile_cardinality")
+    (truth,) = exact(
+        data_dir, "SELECT *, (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_encounters)) FROM $profile_cardinality"
+    )
     (estimate,) = profiling.approx_cardinality_profile(spark, data_dir).collect()
     assert estimate.total_rows == truth[0]
     assert all(map(is_close, estimate, truth))
@@ -47,7 +49,8 @@ def test_patient_totals_count_each_patient_once(spark, data_dir):
 def test_wait_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
     query = """
         SELECT measure, date_trunc('month', timezone('UTC', arrived_at))::DATE, list(seconds ORDER BY seconds)
-        FROM $visit_flow_times UNPIVOT (seconds FOR measure IN (seconds_to_admission, seconds_to_departure)) GROUP BY ALL"""
+        FROM $visit_flow_times UNPIVOT (seconds FOR measure IN (seconds_to_admission, seconds_to_departure))
+        GROUP BY ALL"""
     truth = {row[:2]: row[2] for row in exact(data_dir, query)}
     estimates = reports.approx_flow_percentiles(spark, data_dir).collect()
     assert {row[:3] for row in estimates} == {(*key, percent) for key in truth for percent in (50, 90, 95, 99)}

@@ -46,7 +46,14 @@ def test_dates_at_the_edges(spark):
         "10-10-1582": date(1582, 10, 10),
     }
     unreadable = ["29-02-2025", "01-02-0000", "1-2-0", "01/02/2025", "2025-02-01", "01-02-20255", "01-02-2025 10:00"]
-    unreadable += ["01-02-2025\N{LINE SEPARATOR}", "\N{ARABIC-INDIC DIGIT ONE}-02-2025", "1T-02-2025", "epoch", "", None]
+    unreadable += [
+        "01-02-2025\N{LINE SEPARATOR}",
+        "\N{ARABIC-INDIC DIGIT ONE}-02-2025",
+        "1T-02-2025",
+        "epoch",
+        "",
+        None,
+    ]
     assert_gives(spark, parse_date, expected | dict.fromkeys(unreadable))
 
 
@@ -84,7 +91,9 @@ def test_whole_numbers_are_taken_half_away_from_zero(spark, texts):
 
 
 def test_figures_are_written_without_exponent_or_padding(spark):
-    assert_gives(spark, lambda value: decimal_text(value, 3), {8001 / 2000: "4.0", 100.0: "100.0", 0.0625: "0.063"}, "double")
+    assert_gives(
+        spark, lambda value: decimal_text(value, 3), {8001 / 2000: "4.0", 100.0: "100.0", 0.0625: "0.063"}, "double"
+    )
     expected = {429 / 2000: "0.2145", 123e-6: "0.000123", 1e-6: "0.000001", 0.0: "0.0", None: None}
     assert_gives(spark, lambda value: decimal_text(value, 6), expected, "double")
 

@@ -31,7 +31,9 @@ def test_empty_gold_gives_seven_rows(spark):
 
 
 def test_without_stays_only_the_stay_figures_are_missing(spark):
-    results = {row.kpi_name: row.kpi_value for row in kpis.kpi_results(gold_of(spark, [encounter(kind="Emergency")])).collect()}
+    results = {
+        row.kpi_name: row.kpi_value for row in kpis.kpi_results(gold_of(spark, [encounter(kind="Emergency")])).collect()
+    }
     measured = {"kpi_1": "1", "kpi_2": "0.0", "kpi_5": "0.0", "kpi_6": "1.0", "kpi_8": "1.0", "kpi_9": "1"}
     assert results == measured | dict.fromkeys(["kpi_3", "kpi_4", "kpi_10"])
 
@@ -55,7 +57,11 @@ def test_departments_are_ranked_on_the_exact_mean(spark):
 
 
 def test_stays_without_a_patient_form_one_history(spark):
-    rows = [encounter("E1", None, "01-03-2025"), encounter("E2", None, "09-03-2025"), encounter("E3", None, "09-03-2025")]
+    rows = [
+        encounter("E1", None, "01-03-2025"),
+        encounter("E2", None, "09-03-2025"),
+        encounter("E3", None, "09-03-2025"),
+    ]
     assert_same_rows(kpis.kpi_readmission_rate(gold_of(spark, rows)), [("kpi_10", "0.666667", None)])
 
 
@@ -99,8 +105,8 @@ def test_reports_are_judged_in_exact_decimal_arithmetic(spark):
         ".3": "not_comparable",
     }
     computed = frame(spark, KPI_SCHEMA, [("kpi_2", "0.3", None), ("kpi_8", "0.5", "ICU")])
-    entries = [(number, 1, "kpi_2", text, None) for number, text in enumerate(verdicts)] + [(99, 1, "kpi_8", "0.5", "icu")]
-    reports = frame(spark, "reported_kpis", entries)
+    entries = [(number, 1, "kpi_2", text, None) for number, text in enumerate(verdicts)]
+    reports = frame(spark, "reported_kpis", [*entries, (99, 1, "kpi_8", "0.5", "icu")])
     judged = reconcile_kpis(computed, reports).select("entry_id", "status")
     assert_same_rows(judged, [*enumerate(verdicts.values()), (99, "unexpected"), (None, "missing")])
     assert reconcile_kpis(computed, reports, tolerance=0.02).where("status = 'match'").count() == 5

@@ -37,7 +37,8 @@ def training_stays(features):
 
 
 def test_readmission_risk_beats_the_base_rate(features, tmp_path):
-    scored, training = predictions.score_readmission_risk(features, TRAIN_BEFORE, str(tmp_path)).toPandas(), training_stays(features)
+    scored = predictions.score_readmission_risk(features, TRAIN_BEFORE, str(tmp_path)).toPandas()
+    training = training_stays(features)
     assert len(scored) + len(training) == features.count()
     assert scored.risk.between(0, 1).all()
 
@@ -53,7 +54,9 @@ def test_predicted_stays_beat_the_median_and_ignore_held_out_outcomes(features,
     assert (scored.predicted_los - scored.length_of_stay_days).abs().mean() <= 0.9 * baseline
 
     held_out = F.col("discharge_date") >= TRAIN_BEFORE
-    altered = features.withColumns({name: F.when(held_out, 1).otherwise(F.col(name)) for name in ("length_of_stay_days", "returned_30d")})
+    altered = features.withColumns(
+        {name: F.when(held_out, 1).otherwise(F.col(name)) for name in ("length_of_stay_days", "returned_30d")}
+    )
     again = predictions.predict_length_of_stay(altered, TRAIN_BEFORE, str(tmp_path)).toPandas()
     assert sorted(again.predicted_los) == pytest.approx(sorted(scored.predicted_los))
 
@@ -66,7 +69,8 @@ def test_imputed_acuity_beats_the_base_rate(spark, medium_dir, silver):
 
     known = scored[scored.severity_level != "Unknown_Severity"]
     truth = known.severity_level.isin(["High", "Critical"])
-    assert ((known.high_acuity_probability - truth) ** 2).mean() <= 0.9 * ((training.is_high_acuity.mean() - truth) ** 2).mean()
+    baseline = ((training.is_high_acuity.mean() - truth) ** 2).mean()
+    assert ((known.high_acuity_probability - truth) ** 2).mean() <= 0.9 * baseline
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
@@ -107,17 +111,22 @@ def test_segments_explain_most_of_the_variation(spark, medium_dir, tmp_path):
 def test_two_kinds_of_patient_make_two_segments(spark, tmp_path):
     schema = "patient_id string, " + ", ".join(f"{name} bigint" for name in USAGE)
     patients = frame(spark, schema, [("a", 9, 3, 2, 30), ("b", 1, 0, 0, 0), ("c", 1, 0, 0, 0)])
-    assert_same_rows(segment_patients(patients, str(tmp_path)).select("patient_id", "segment"), [("a", 1), ("b", 0), ("c", 0)])
+    assert_same_rows(
+        segment_patients(patients, str(tmp_path)).select("patient_id", "segment"), [("a", 1), ("b", 0), ("c", 0)]
+    )
 
 
 def test_the_forecast_beats_the_recent_mean_and_cannot_see_ahead(silver):
     forecast = forecast_demand(silver, FORECAST_ORIGIN)
     days = forecast.toPandas()
     past = silver.where(F.col("encounter_date") < FORECAST_ORIGIN)
-    recent = dict(past.where(F.col("encounter_date") >= FORECAST_ORIGIN - timedelta(28)).groupBy("department").count().collect())
+    recent = dict(
+        past.where(F.col("encounter_date") >= FORECAST_ORIGIN - timedelta(28)).groupBy("department").count().collect()
+    )
     assert len(days) == 28 * past.select("department").distinct().count()
     assert days.actual.sum() == silver.where("encounter_date BETWEEN '2025-12-04' AND '2025-12-31'").count()
-    assert (days.forecast - days.actual).abs().sum() <= 0.95 * (days.department.map(recent) / 28 - days.actual).abs().sum()
+    baseline = (days.department.map(recent) / 28 - days.actual).abs().sum()
+    assert (days.forecast - days.actual).abs().sum() <= 0.95 * baseline
     assert_same_rows(forecast_demand(past, FORECAST_ORIGIN).drop("actual"), forecast.drop("actual"))
 
 
@@ -142,7 +151,9 @@ def test_factors_are_found_when_some_must_vanish_or_explode(spark, awkward_dir):
     rows = [
         encounter(department="ICU", diagnosis="cva", discharged="09-03-2025"),
         encounter(department="ICU", diagnosis="copd"),
-        encounter(department="Surgery", diagnosis="copd", admitted="01-03-25", discharged="01-03-2025", on="01-03-2025"),
+        encounter(
+            department="Surgery", diagnosis="copd", admitted="01-03-25", discharged="01-03-2025", on="01-03-2025"
+        ),
         encounter(department="paeds", diagnosis="copd"),
     ]
     assert_totals_are_met(fit_stay_factors(layers.build_gold(frame(spark, "raw_encounters", rows))))

@@ -27,7 +27,8 @@ def nulls_last(row):
 def rows():
     random = Random(5)
     keys = ["hot"] * 4 + [None, "a", "\N{HOSPITAL}", "\N{FULLWIDTH LATIN SMALL LETTER A}"]
-    return [(random.choice(keys), random.choice([None, 7, 7, random.randrange(99)])) for _ in range(400)] + [("solo", 1)]
+    drawn = [(random.choice(keys), random.choice([None, 7, 7, random.randrange(99)])) for _ in range(400)]
+    return [*drawn, ("solo", 1)]
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,9 @@ def test_percentiles_are_exact_across_blocks(spark):
     tally = [(random.choice("aab"), random.randrange(-50, 200) * 1000, random.randrange(1, 4)) for _ in range(300)]
     tally += [("single", 5, 1), ("unmeasured", None, 3)]
     fractions = {"low": 0.0, "median": 0.5, "p90": 0.9, "p997": 0.997, "high": 1.0}
-    result = exact_percentiles(frame(spark, "key string, value bigint, count bigint", tally), ["key"], "value", fractions)
+    result = exact_percentiles(
+        frame(spark, "key string, value bigint, count bigint", tally), ["key"], "value", fractions
+    )
     values = {key: [v for k, v, n in tally if k == key for _ in range(n)] for key in ("a", "b", "single")}
     assert_same_rows(result, [(key, *np.quantile(found, list(fractions.values()))) for key, found in values.items()])
 
@@ -110,7 +113,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [f"c{number}" for number in Random(3).sample(range(1000), 300)]
     star, loop = [f"s{number}" for number in range(100)], ["x", "y", "z"]
     links = [*zip(chain, chain[1:]), *[(leaf, star[7]) for leaf in star], *zip(loop, [*loop[1:], loop[0]]), ("y", "x")]
+    links += [("o", "o"), ("n", None)]
     members = defaultdict(set)
-    for node, component in connected_components(frame(spark, "a string, b string", [*links, ("o", "o"), ("n", None)])).collect():
+    for node, component in connected_components(frame(spark, "a string, b string", links)).collect():
         members[component].add(node)
     assert sorted(members.values(), key=len) == [set(loop), set(star), set(chain)]

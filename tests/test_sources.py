@@ -14,7 +14,8 @@ from wardflow.sources.store import Table
 
 # Made-up values that a careless CSV reader or writer would change.
 FRAGILE = [" padded ", "a,b", 'say "ow"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "\r", "NULL"]
-FRAGILE += ["#note", "\N{ZERO WIDTH NO-BREAK SPACE}mark", "nul\x00", "\t", " ", "", None, "\N{HOSPITAL}\N{LINE SEPARATOR}", "long " * 40_000]
+FRAGILE += ["#note", "\N{ZERO WIDTH NO-BREAK SPACE}mark", "nul\x00", "\t", " ", "", None]
+FRAGILE += ["\N{HOSPITAL}\N{LINE SEPARATOR}", "long " * 40_000]
 
 
 def store(rows, kind, folder):
@@ -48,7 +49,8 @@ def test_a_source_without_a_column_is_refused(spark, tmp_path, kind):
 
 
 def test_profiling_refuses_an_extract_without_a_column(spark, tmp_path):
-    frame(spark, "raw_encounters", [encounter()]).drop("encounter_type").write.parquet(f"{tmp_path}/raw_encounters.parquet")
+    lacking = frame(spark, "raw_encounters", [encounter()]).drop("encounter_type")
+    lacking.write.parquet(f"{tmp_path}/raw_encounters.parquet")
     with pytest.raises(ValueError, match="encounter_type"):
         profile_extract(spark, str(tmp_path))
 

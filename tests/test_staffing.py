@@ -9,7 +9,9 @@ from wardflow.jobs.reports import staffing_alignment
 
 def test_a_roster_that_ignores_a_sick_night_shift_is_found_out(spark, tmp_path):
     # Equally many arrive at 03:00 and at 10:00, but nine in ten of the sickest come at night.
-    arrivals = [(hour, "High" if number < sick else "Low") for hour, sick in ((3, 90), (10, 10)) for number in range(100)]
+    arrivals = [
+        (hour, "High" if number < sick else "Low") for hour, sick in ((3, 90), (10, 10)) for number in range(100)
+    ]
     data_dir = write_tables(
         tmp_path,
         raw_encounters=[encounter(f"E{number}", severity=level) for number, (_, level) in enumerate(arrivals)],

@@ -29,7 +29,9 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(0, 100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('disk on fire')) AS id"))
+        table.replace(
+            spark.range(0, 100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('disk on fire')) AS id")
+        )
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 

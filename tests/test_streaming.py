@@ -72,7 +72,9 @@ def test_respelled_copies_are_dropped_and_bad_spells_quarantined(spark, deliver,
     deliver("stream_clean_dedup", [encounter("E1"), encounter(None, on="undated"), backwards])
     stored = deliver("stream_clean_dedup", [encounter("e1 ", kind="IN-PATIENT"), encounter("", on="?"), backwards])
     assert_same_rows(stored.select("encounter_id", "encounter_date"), [("e1", date(2025, 3, 1)), (None, None)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantined_spells"), [(*backwards, "discharge_before_admission")] * 2)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/out/quarantined_spells"), [(*backwards, "discharge_before_admission")] * 2
+    )
 
 
 def test_a_late_row_updates_its_own_day(deliver):

@@ -28,7 +28,9 @@ def bed_census(silver: DataFrame, period: Period = STANDARD_RULES.period) -> Dat
     eve = F.date_sub(F.lit(period.start), 1)
     events = (
         silver.where(is_stay())
-        .selectExpr("department", "stack(2, admission_date, 1, 0, discharge_date, 0, 1) AS (day, admissions, discharges)")
+        .selectExpr(
+            "department", "stack(2, admission_date, 1, 0, discharge_date, 0, 1) AS (day, admissions, discharges)"
+        )
         .withColumn("census_date", F.when(F.col("day") < F.lit(period.end), F.greatest("day", eve)))
     )
     daily = sum_per_step(events, ["department"], "census_date", days_of(period), ["admissions", "discharges"])

@@ -11,8 +11,9 @@ from wardflow.functions.frames import up_to_row, whole_partition
 from wardflow.functions.tallies import tally_mean, tally_percentile
 from wardflow.operators.calendar import days_of, sum_per_step
 from wardflow.operators.cleaning import filter_period, stay_days
+from wardflow.operators.fences import fence
 from wardflow.operators.joins import lookup
-from wardflow.operators.readmissions import flag_readmissions
+from wardflow.operators.readmissions import SPAN_DATES, flag_readmissions
 from wardflow.session import materialize
 
 CUBE_DIMENSIONS = ("encounter_quarter", "department", "encounter_type", "severity_level")
@@ -57,7 +58,7 @@ def monthly_top_diagnoses(gold: DataFrame, k: int = STANDARD_RULES.top_diagnoses
 def monthly_scorecard(gold: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Volume, admissions, acuity, stays and readmissions per department and month, and the change in volume."""
     keys = ["department", "month_start"]
-    dated = gold.withColumn("month_start", month_start("encounter_date"))
+    dated = fence(gold, ["is_admitted", *SPAN_DATES]).withColumn("month_start", month_start("encounter_date"))
     activity = (
         dated.groupBy(*keys, "is_admitted", "is_high_acuity", stay_days().alias("days"))
         .count()
@@ -76,7 +77,7 @@ def monthly_scorecard(gold: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     month_before = Window.partitionBy("department").orderBy(month_number).rangeBetween(-1, -1)
     change = F.col("encounters") - F.coalesce(F.sum("encounters").over(month_before), F.lit(0))
     has_month_before = F.col("month_start") > F.lit(rules.period.start)
-    return activity.join(returns, keys, "left").withColumn("encounters_change", F.when(has_month_before, change))
+    return lookup(activity, returns, keys).withColumn("encounters_change", F.when(has_month_before, change))
 
 
 def dashboard_cube(gold: DataFrame) -> DataFrame:

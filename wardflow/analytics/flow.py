@@ -59,7 +59,9 @@ def flow_kpis(gold: DataFrame, visits: DataFrame) -> DataFrame:
     )
     fractions = {"median": 0.5, "p90": 0.9}
     side_by_side = [
-        F.max(F.when(F.col("wait") == wait, F.col(name))).alias(f"{name}_{wait}") for wait in WAITS for name in fractions
+        F.max(
+            F.when(F.col("wait") == wait, F.col(name))
+        ).alias(f"{name}_{wait}") for wait in WAITS for name in fractions
     ]
     percentiles = exact_percentiles(tally, [*keys, "wait"], "seconds", fractions).groupBy(*keys).agg(*side_by_side)
     return coverage.join(percentiles, keys, "left")
@@ -86,7 +88,9 @@ def front_door_load(visits: DataFrame, census: DataFrame, period: Period = STAND
     first, end = midnight_micros(period.start), midnight_micros(period.end)
     eve = first - MICROS_PER_HOUR
     instants = (
-        visits.selectExpr("unix_micros(arrived_at) AS begins", "unix_micros(coalesce(admitted_at, departed_at)) AS ends")
+        visits.selectExpr(
+            "unix_micros(arrived_at) AS begins", "unix_micros(coalesce(admitted_at, departed_at)) AS ends"
+        )
         .where(F.expr("begins < ends") & (F.col("ends") > first))
         .selectExpr("stack(2, begins, 1, ends, -1) AS (at, change)")
         .where(F.col("at") < end)

@@ -23,7 +23,10 @@ def current_register(records: DataFrame, date_layout: str = STANDARD_RULES.date_
         records.withColumn("patient_id", standardized("patient_id"))
         .where("patient_id IS NOT NULL")
         .groupBy("patient_id")
-        .agg(F.max(F.struct("updated_at", "record_id", "birth_date", "sex")).alias("last"), F.count("*").alias("versions"))
+        .agg(
+            F.max(F.struct("updated_at", "record_id", "birth_date", "sex")).alias("last"),
+            F.count("*").alias("versions"),
+        )
         .withColumn("birth_text", trimmed("last.birth_date"))
         .select(
             "patient_id",

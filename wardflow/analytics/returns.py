@@ -12,7 +12,8 @@ from wardflow.functions.columns import flag
 from wardflow.functions.frames import before_row, up_to_row, whole_partition
 from wardflow.functions.tallies import tally_count, tally_sum
 from wardflow.operators.calendar import sum_per_step
-from wardflow.operators.cleaning import filter_period
+from wardflow.operators.cleaning import filter_period, is_stay
+from wardflow.operators.fences import fence
 from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import flag_first
 from wardflow.operators.readmissions import (
@@ -82,7 +83,9 @@ def readmission_window_sweep(gold: DataFrame, longest: int = 90) -> DataFrame:
     """The readmission rate for every window from 0 to ``longest`` days."""
     # Gaps that no window covers still count as stays; they are kept on a row past the last window.
     window_needed = F.when(F.col("gap_days").between(0, longest), F.col("gap_days")).otherwise(longest + 1)
-    every_window = gold.sparkSession.range(longest + 1, numPartitions=1).selectExpr("int(id) AS max_days", "0L AS count")
+    every_window = gold.sparkSession.range(longest + 1, numPartitions=1).selectExpr(
+        "int(id) AS max_days", "0L AS count"
+    )
     windows = Window.orderBy("max_days")
     return (
         tally_gaps(gold)
@@ -180,13 +183,14 @@ def _attendances(silver: DataFrame, rules: Rules) -> DataFrame:
 
 def emergency_conversion(silver: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """How many of the period's emergency attendances led to an admission on that day or the next."""
+    relevant = fence(silver.where(is_stay() | (F.col("encounter_type") == rules.emergency_type)), silver.columns)
     converting_days = (
-        patient_stays(silver)
+        patient_stays(relevant)
         .selectExpr("patient_id", "explode(array(admission_date, date_sub(admission_date, 1))) AS encounter_date")
         .distinct()
         .withColumn("admitted", F.lit(True))
     )
-    attendances = filter_period(_attendances(silver, rules), period=rules.period)
+    attendances = filter_period(_attendances(relevant, rules), period=rules.period)
     return (
         lookup(attendances, filter_period(converting_days, period=rules.period), ["patient_id", "encounter_date"])
         .groupBy("department", "primary_diagnosis")

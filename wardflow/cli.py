@@ -48,10 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--out", help="folder for the tables that the job publishes")
-    run.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it")
+    run.add_argument(
+        "--save", metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it"
+    )
     run.set_defaults(command=_run)
 
-    refresh = commands.add_parser("refresh", parents=[rules, mappings], help="rebuild bronze, silver, gold and the KPIs")
+    refresh = commands.add_parser(
+        "refresh", parents=[rules, mappings], help="rebuild bronze, silver, gold and the KPIs"
+    )
     refresh.add_argument("--source", required=True, help="table name or path of the extract")
     refresh.add_argument("--kind", choices=SOURCE_KINDS, default="parquet")
     refresh.add_argument("--line-end", choices=_LINE_ENDS, default="lf", help="what ends a record of a CSV source")
@@ -63,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--out", required=True, help="folder for the job's tables and progress")
-    stream.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "5 minutes" (default: catch up and stop)')
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help='keep running, e.g. "5 minutes" (default: catch up and stop)'
+    )
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(command=_stream)
     return parser

@@ -13,10 +13,6 @@ from importlib.resources import files
 _INCLUDE = re.compile(r"\$([a-z_]+)(?:\(([\w.]+)\))?")
 
 
-def statement_names() -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
-
-
 def statement(name: str, argument: str | None = None) -> str:
     """The self-contained text of ``<name>.sql``."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()

@@ -12,7 +12,8 @@ WITH silver AS (SELECT *, is_admitted = 1 AND admission_date IS NOT NULL AS is_s
                 count(*) FILTER (seen_ago BETWEEN 1 AND 365) AS prior_encounters,
                 count(*) FILTER (seen_ago BETWEEN 1 AND 365 AND encounter_type = 'Emergency') AS prior_emergencies,
                 count(*) FILTER (discharged_ago BETWEEN 1 AND 365) AS prior_stays,
-                coalesce(sum(length_of_stay_days) FILTER (discharged_ago BETWEEN 1 AND 365), 0)::BIGINT AS prior_bed_days,
+                coalesce(sum(length_of_stay_days) FILTER (discharged_ago BETWEEN 1
+                  AND 365), 0)::BIGINT AS prior_bed_days,
                 min(discharged_ago) FILTER (discharged_ago > 0)::INT AS days_since_discharge,
                 (count(*) FILTER (back_after BETWEEN 1 AND 30) > 0)::INT AS returned_30d
          FROM pairs

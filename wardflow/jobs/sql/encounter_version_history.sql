@@ -5,7 +5,8 @@ WITH messages AS (
             $standardized(severity_level), $standardized(is_admitted), $trimmed(length_of_stay_days)] AS texts
     FROM encounter_feed AS feed
 ), versions AS (
-    SELECT *, row_number() OVER sent AS version_no, lead(received_at) OVER sent AS valid_to, lag(texts) OVER sent AS earlier,
+    SELECT *, row_number() OVER sent AS version_no, lead(received_at) OVER sent AS valid_to,
+           lag(texts) OVER sent AS earlier,
            ['patient_id', 'encounter_date', 'admission_date', 'discharge_date', 'encounter_type', 'department',
             'primary_diagnosis', 'severity_level', 'is_admitted', 'length_of_stay_days'] AS names
     FROM messages

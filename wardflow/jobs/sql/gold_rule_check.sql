@@ -12,7 +12,8 @@ WITH known AS (SELECT list(label_field || '/' || canonical_value) AS labels FROM
                                  AND g.severity_level <> 'Unknown_Severity') AS severity_level,
                 count(*) FILTER (discharge_date < admission_date) AS spell_order,
                 count(*) FILTER (is_admitted = 1 AND discharge_date - admission_date IS NULL) AS admitted_dates,
-                count(*) FILTER ((is_admitted = 1) <> (g.encounter_type IN ('Inpatient', 'Observation'))) AS admitted_rule,
+                count(*) FILTER ((is_admitted = 1) <> (g.encounter_type IN ('Inpatient', 'Observation')))
+                    AS admitted_rule,
                 count(*) FILTER (g.encounter_type IN ('Emergency', 'Outpatient')
                                  AND (encounter_date = admission_date AND admission_date = discharge_date) IS NOT TRUE
                 ) AS same_day

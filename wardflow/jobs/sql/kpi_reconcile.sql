@@ -6,7 +6,8 @@ WITH due AS (
            coalesce(e.kpi_name, d.kpi_name) AS kpi_name, coalesce(e.kpi_key, d.kpi_key) AS kpi_key,
            nullif(regexp_extract(kpi_value, '^ *([+-]?\d+(\.\d+)?) *$', 1), '') AS reported, computed, is_computed
     FROM reported_kpis AS e
-    FULL JOIN due AS d ON e.report_id = d.report_id AND e.kpi_name = d.kpi_name AND e.kpi_key IS NOT DISTINCT FROM d.kpi_key
+    FULL JOIN due AS d ON e.report_id = d.report_id AND e.kpi_name = d.kpi_name AND e.kpi_key IS NOT DISTINCT
+    FROM d.kpi_key
 )
 SELECT report_id, entry_id, kpi_name, kpi_key, reported::DOUBLE AS reported_value, computed::DOUBLE AS computed_value,
        reported_value - computed_value AS difference,

@@ -27,5 +27,6 @@ WITH encounters AS (
     FROM figures JOIN scopes USING (scope)
     QUALIFY row_number() OVER (PARTITION BY scope, kpi ORDER BY figure DESC, kpi_key) <= if(kpi = 9, listed, 1)
 )
-SELECT scope, 'kpi_' || kpi AS kpi_name, if(kpi IN (1, 9), figure::BIGINT::VARCHAR, $kpi_text(rounded)) AS kpi_value, kpi_key
+SELECT scope, 'kpi_' || kpi AS kpi_name, if(kpi IN (1, 9), figure::BIGINT::VARCHAR, $kpi_text(rounded)) AS kpi_value,
+       kpi_key
 FROM leaders

@@ -3,7 +3,8 @@ WITH stays AS $gold_stays,
          SELECT this.primary_diagnosis, DATE '2025-12-31' - this.discharge_date AS follow_up,
                 later.admission_date - this.discharge_date AS back_after
          FROM stays AS this
-         ASOF LEFT JOIN stays AS later ON this.patient_id = later.patient_id AND this.discharge_date < later.admission_date
+         ASOF LEFT JOIN stays AS later
+              ON this.patient_id = later.patient_id AND this.discharge_date < later.admission_date
          WHERE this.patient_id IS NOT NULL AND follow_up > 0),
      days AS (
          SELECT primary_diagnosis, range::INT AS day_no,

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT department, date_trunc('month', encounter_date)::DATE AS month_start, primary_diagnosis, count(*) AS encounters
+    SELECT department, date_trunc('month', encounter_date)::DATE AS month_start, primary_diagnosis,
+           count(*) AS encounters
     FROM $gold_build GROUP BY ALL
 )
 SELECT department, month_start,

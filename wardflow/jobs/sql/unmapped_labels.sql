@@ -1,7 +1,8 @@
 WITH unlisted AS (
     SELECT column_name AS label_field, $standardized(value) AS spelling, count(*) AS row_count
     FROM $raw_values
-    WHERE column_name IN ('encounter_type', 'department', 'primary_diagnosis', 'severity_level') AND spelling IS NOT NULL
+    WHERE column_name IN ('encounter_type', 'department', 'primary_diagnosis', 'severity_level')
+      AND spelling IS NOT NULL
     GROUP BY ALL
 ), distances AS (
     -- DuckDB counts edits in bytes. Against ASCII entries, any one byte can stand for a wider character.

@@ -9,6 +9,8 @@ WITH visits AS (
     GROUP BY encounter_id
 )
 SELECT *,
-       if(admitted_at >= arrived_at, (epoch_us(admitted_at) - epoch_us(arrived_at)) // 1000000, NULL) AS seconds_to_admission,
-       if(departed_at >= arrived_at, (epoch_us(departed_at) - epoch_us(arrived_at)) // 1000000, NULL) AS seconds_to_departure
+       if(admitted_at >= arrived_at, (epoch_us(admitted_at) - epoch_us(arrived_at)) // 1000000, NULL)
+           AS seconds_to_admission,
+       if(departed_at >= arrived_at, (epoch_us(departed_at) - epoch_us(arrived_at)) // 1000000, NULL)
+           AS seconds_to_departure
 FROM visits

@@ -105,7 +105,8 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which deduplicated rows need a made-up identifier."""
-    return identity.flag_missing_ids(Inputs(spark, data_dir).silver(repair_ids=False).select(*ID_COLUMNS, *DATE_COLUMNS))
+    unrepaired = Inputs(spark, data_dir).silver(repair_ids=False)
+    return identity.flag_missing_ids(unrepaired.select(*ID_COLUMNS, *DATE_COLUMNS))
 
 
 def sequence_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from wardflow.functions.columns import flag
 from wardflow.functions.dates import in_period, parse_date
 from wardflow.functions.numbers import parse_whole_number
 from wardflow.functions.text import standardized, trimmed
+from wardflow.operators.fences import fence
 from wardflow.schemas import DATE_COLUMNS, DICTIONARY_FIELDS, ID_COLUMNS
 
 MATCHED_COLUMNS = (*ID_COLUMNS, *DICTIONARY_FIELDS)
@@ -32,11 +33,18 @@ def standardize_text(
 
 def parse_dates(df: DataFrame, cols: Sequence[str] = DATE_COLUMNS, fmt: str = STANDARD_RULES.date_layout) -> DataFrame:
     """Turn trimmed date text into dates, null where unreadable. The text stays as ``<column>_txt``."""
+    first, *others = cols
     texts = df.withColumnsRenamed({name: f"{name}_txt" for name in cols})
-    dates = F.struct(*[parse_date(f"{name}_txt", fmt).alias(name) for name in cols])
-    # Spark copies a projection into every filter on it, once per mention. Filters cannot pass
-    # a generator, so unpacking the dates through one has each text parsed a single time.
-    return texts.withColumn("_dates", dates).selectExpr("* EXCEPT (_dates)", "inline(array(_dates))")
+    # The fences have each text parsed once however many filters read the date, and let a filter on
+    # the first date drop a row before its other dates are parsed.
+    dated = fence(texts.withColumn(first, parse_date(f"{first}_txt", fmt)), [first])
+
+    def parsed(name: str) -> Column:
+        # Most visits last one day, so their dates are the same text.
+        repeats_first = F.expr(f"`{name}_txt` = `{first}_txt`")
+        return F.when(repeats_first, F.col(first)).otherwise(parse_date(f"{name}_txt", fmt))
+
+    return fence(dated.withColumns({name: parsed(name) for name in others}), others) if others else dated
 
 
 def flag_spells(df: DataFrame, start: str = "admission_date", end: str = "discharge_date") -> DataFrame:

@@ -1,8 +1,8 @@
 """The ten operational KPIs, as rows of ``kpi_name``, ``kpi_value`` and ``kpi_key``, all text.
 
 The first nine are read off one small tally of gold, whose size depends on the labels and the
-calendar only. Its shuffle is shared by all branches, so gold is scanned once for them and once,
-for the stays alone, for the readmission rate.
+calendar only; the readmission rate comes from a second tally. All branches share their shuffles,
+so an extract that has not been stored as gold is still scanned and cleaned only once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from wardflow.config import STANDARD_RULES, Rules
 from wardflow.functions.numbers import decimal_text
 from wardflow.functions.tallies import tally_mean, tally_percentile, total
 from wardflow.operators.cleaning import stay_days
-from wardflow.operators.readmissions import is_readmission, tally_gaps
+from wardflow.operators.fences import fence
+from wardflow.operators.readmissions import SPAN_DATES, is_readmission, tally_gaps
 
 KPI_NAMES = tuple(f"kpi_{number}" for number in range(1, 11))
 KPI_COLUMNS = ("kpi_name", "kpi_value", "kpi_key")
@@ -174,4 +175,5 @@ def kpi_results(
     With nothing to measure, ``kpi_1`` is 0, the keyed KPIs are absent and the others are null.
     ``groups`` lists values of ``by`` that are to be reported even if they have no rows.
     """
+    gold = fence(gold, ["is_admitted", *SPAN_DATES])
     return kpis_from_tallies(tally_activity(gold, by), tally_readmissions(gold, rules, by), rules, by, groups)

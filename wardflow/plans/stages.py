@@ -14,7 +14,7 @@ from wardflow.operators.identity import ROW_ID
 from wardflow.operators.joins import lookup
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
-from wardflow.schemas import ENCOUNTER_KEY, RAW_COLUMNS, SILVER_COLUMNS, require_columns
+from wardflow.schemas import ELIGIBILITY_FLAGS, ENCOUNTER_KEY, RAW_COLUMNS, SILVER_COLUMNS, require_columns
 from wardflow.session import materialize
 
 BRONZE_VIEW = "encounters_bronze_rowid"
@@ -38,7 +38,11 @@ def view_name(step: str) -> str:
 def build_stages(
     raw: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
 ) -> dict[str, DataFrame]:
-    """Every stage from numbered raw rows to gold, by view name. Only the numbering runs at once."""
+    """Every stage from numbered raw rows to gold, by view name.
+
+    The numbered, the cleaned and the deduplicated rows are checkpointed at once, so that a query on
+    a late stage does not repeat the whole chain.
+    """
     steps = {
         "standard_txt": cleaning.standardize_text,
         "parsed_dates_flagged": lambda df: cleaning.flag_spells(cleaning.parse_dates(df, fmt=rules.date_layout)),
@@ -56,9 +60,8 @@ def build_stages(
             cleaning.derive_is_admitted(df, rules.admitted_types), rules.same_day_types
         ),
         "kpi_eligibility_flags": cleaning.flag_kpi_eligibility,
-        "for_ids": lambda df: df.select(ROW_ID, *SILVER_COLUMNS, "los_eligible_flag", "readmission_eligible_flag"),
-        "dedup_flagged": identity.flag_duplicates,
-        "dedup": lambda df: df.where("duplicate_row_flag = 0"),
+        "for_ids": lambda df: materialize(df.select(ROW_ID, *SILVER_COLUMNS, *ELIGIBILITY_FLAGS)),
+        "dedup": lambda df: materialize(identity.deduplicate(df)),
         "id_flags": identity.flag_missing_ids,
         "id_seq_joined": identity.sequence_missing_ids,
         "encounter_id_synth": identity.synthesize_ids,
@@ -67,6 +70,7 @@ def build_stages(
     stages = {BRONZE_VIEW: rows}
     for step, apply in steps.items():
         stages[view_name(step)] = rows = apply(rows)
+    stages[view_name("dedup_flagged")] = identity.flag_duplicates(stages[view_name("for_ids")])
     stages[view_name("id_null_seq")] = stages[view_name("id_seq_joined")].where("needs_synth_id_flag = 1")
     silver = rows.select(*SILVER_COLUMNS)
     return stages | {SILVER_NAME: silver, GOLD_NAME: layers.to_gold(silver, rules)}

@@ -28,7 +28,8 @@ SILVER_COLUMNS = (
     "is_admitted",
     "length_of_stay_days",
 )
-GOLD_COLUMNS = (*SILVER_COLUMNS, "los_eligible_flag", "readmission_eligible_flag", "is_high_acuity", "is_emergency")
+ELIGIBILITY_FLAGS = ("los_eligible_flag", "readmission_eligible_flag")
+GOLD_COLUMNS = (*SILVER_COLUMNS, *ELIGIBILITY_FLAGS, "is_high_acuity", "is_emergency")
 
 
 def _as_text(columns: Iterable[str]) -> str:

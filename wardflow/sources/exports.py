@@ -24,12 +24,16 @@ QUARANTINED = ("bad_file", "malformed")
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 
+def _unquote(field: Column) -> Column:
+    return F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a CSV line; null if its quoting is broken."""
     led = F.concat(F.lit(","), line)
-    fields = F.regexp_extract_all(led, F.lit(f",({_FIELD})"))
-    unquoted = F.transform(fields, lambda text: F.replace(F.regexp_replace(text, r'^"|"\z', ""), F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(led.rlike(rf"^(?:,(?>{_FIELD}))++\z"), unquoted)
+    well_quoted = led.rlike(rf"^(?:,(?>{_FIELD}))++\z")
+    fields = F.transform(F.regexp_extract_all(led, F.lit(f",({_FIELD})")), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
 
 def _usable_headers(lines: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def track_latest_versions(feed: DataFrame, out_dir: str) -> StreamJob:
     latest = identified_messages(feed).groupBy(SOURCE_ID).agg(F.max(message).alias("message"))
     rows = latest.selectExpr(f"{SOURCE_ID} AS encounter_id", "message.*")
     job = upsert_into_table(rows, f"{out_dir}/latest_encounters", ["encounter_id"], delete=is_void())
-    return StreamJob(job.writers, lambda: job.read().select("encounter_id", "message_id", "received_at", *PAYLOAD_COLUMNS))
+    columns = ["encounter_id", "message_id", "received_at", *PAYLOAD_COLUMNS]
+    return StreamJob(job.writers, lambda: job.read().select(*columns))
 
 
 def monitor_feed(feed: DataFrame, out_dir: str, rules: Rules = STANDARD_RULES) -> StreamJob:
