@@ -16,8 +16,8 @@ from wardflow.operators.labels import load_dictionaries, map_categories
 from wardflow.operators.quality import check_contract, quality_funnel
 from wardflow.operators.readmissions import flag_readmissions
 from wardflow.plans import layers
-from wardflow.plans.stages import GOLD_NAME, SILVER_NAME, build_stages, register_stages
-from wardflow.schemas import LABEL_COLUMNS
+from wardflow.plans.stages import build_stages, register_stages
+from wardflow.schemas import GOLD_TABLE, LABEL_COLUMNS, SILVER_TABLE
 from wardflow.sources.extract import as_text
 
 # Made-up encounters; "~" is null.
@@ -145,8 +145,8 @@ def test_layout_copies_types_and_extra_columns_do_not_change_silver(spark, awkwa
 def test_the_traced_chain_ends_in_the_same_tables(spark, awkward_dir):
     raw = Inputs(spark, awkward_dir).raw
     stages = build_stages(raw)
-    assert_same_rows(stages.pop(SILVER_NAME), layers.build_silver(raw))
-    assert_same_rows(stages.pop(GOLD_NAME), layers.build_gold(raw))
+    assert_same_rows(stages.pop(SILVER_TABLE), layers.build_silver(raw))
+    assert_same_rows(stages.pop(GOLD_TABLE), layers.build_gold(raw))
     assert all("bronze_row_id" in stage.columns for stage in stages.values())
 
 

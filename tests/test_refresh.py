@@ -5,6 +5,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.tables import encounter, frame
 from wardflow.config import STANDARD_DICTIONARIES, Period, Rules
+from wardflow.jobs import kpis, reports
+from wardflow.jobs.inputs import Inputs
 from wardflow.plans.refresh import write_layers
 
 ROWS = [encounter("E1", discharged="04-03-2025"), encounter("E2", admitted="01-03-2024"), encounter(None, on="never")]
@@ -47,6 +49,13 @@ def test_changed_inputs_leave_no_stale_layer_and_earlier_runs_stay_readable(spar
     assert_same_rows(warehouse.read("gold", first).select("encounter_id"), [("e1",)])
 
 
+def test_reports_need_no_extract_once_silver_is_published(spark, awkward_dir, tmp_path):
+    write_layers(Inputs(spark, awkward_dir).raw, str(tmp_path), stop_after="silver")
+    for job in (kpis.kpi_results, reports.daily_bed_census):
+        from_silver = job(spark, str(tmp_path), kpis.FINANCIAL_YEAR_RULES)
+        assert_same_rows(from_silver, job(spark, awkward_dir, kpis.FINANCIAL_YEAR_RULES))
+
+
 def test_bad_inputs_are_refused_before_anything_is_written(spark, tmp_path):
     raw = frame(spark, "raw_encounters", ROWS)
     twice = frame(spark, "raw_value string, canonical_value string", [("icu", "ICU"), ("icu", "Surgery")])

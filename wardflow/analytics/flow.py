@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_RULES, Period
-from wardflow.functions.dates import (
-    MICROS_PER_HOUR,
-    MICROS_PER_SECOND,
-    floor_div,
-    midnight_micros,
-    utc_date,
-    utc_hour,
-)
+from wardflow.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, midnight_micros, utc_date, utc_hour
 from wardflow.functions.frames import up_to_row
 from wardflow.operators.cleaning import stay_days
 from wardflow.operators.quantiles import exact_percentiles

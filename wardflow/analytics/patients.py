@@ -44,31 +44,26 @@ def with_age(stays: DataFrame, register: DataFrame) -> DataFrame:
     return born.withColumn("age_years", completed_years("birth_date", "admission_date")).drop("birth_date")
 
 
-def merge_groups(records: DataFrame, silver: DataFrame) -> DataFrame:
+def master_ids(records: DataFrame) -> DataFrame:
     """Every registered identifier with its master, the smallest identifier that merges connect it to."""
     links = records.select(standardized("patient_id").alias("a"), standardized("merged_into").alias("b"))
     components = connected_components(links).toDF("patient_id", "component")
-    mentions = (
-        links.selectExpr("explode(array(a, b)) AS patient_id", "true AS registered")
-        .unionByName(silver.selectExpr("patient_id", "1 AS encounters"), allowMissingColumns=True)
-        .where("patient_id IS NOT NULL")
-    )
-    patients = materialize(
-        mentions.groupBy("patient_id")
-        .agg(F.bool_or("registered").alias("registered"), total("encounters").alias("encounters"))
-        .where("registered")
-        .join(components, "patient_id", "left")
-    )
-    alone = patients.where("component IS NULL").selectExpr(
-        "patient_id", "patient_id AS master_patient_id", "1L AS group_size", "encounters AS group_encounters"
+    groups = components.groupBy("component").agg(F.min("patient_id").alias("smallest"), F.count("*").alias("size"))
+    registered = links.selectExpr("explode(array(a, b)) AS patient_id").where("patient_id IS NOT NULL").distinct()
+    return registered.join(lookup(components, groups, ["component"]), "patient_id", "left").selectExpr(
+        "patient_id", "coalesce(smallest, patient_id) AS master_patient_id", "coalesce(size, 1) AS group_size"
     )
-    linked = patients.where("component IS NOT NULL")
-    groups = linked.groupBy("component").agg(
-        F.min("patient_id").alias("master_patient_id"),
-        F.count("*").alias("group_size"),
-        F.sum("encounters").alias("group_encounters"),
-    )
-    return alone.unionByName(lookup(linked, groups, ["component"]).select(*alone.columns))
+
+
+def merge_groups(records: DataFrame, silver: DataFrame) -> DataFrame:
+    """:func:`master_ids` with the encounters of each whole group."""
+    seen = silver.groupBy("patient_id").agg(F.count("*").alias("group_encounters"))
+    patients = materialize(master_ids(records).join(seen, "patient_id", "left").fillna({"group_encounters": 0}))
+    # Few patients were ever merged, so only those are shuffled again.
+    merged = patients.where("group_size > 1")
+    totals = merged.groupBy("master_patient_id").agg(F.sum("group_encounters").alias("group_encounters"))
+    with_totals = lookup(merged.drop("group_encounters"), totals, ["master_patient_id"])
+    return patients.where("group_size = 1").unionByName(with_totals)
 
 
 def summarize_patients(gold: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from wardflow.operators.readmissions import (
     flag_followed_stays,
     is_readmission,
     tally_gaps,
+    tally_readmissions,
 )
 from wardflow.operators.tracking import with_visit
 from wardflow.session import materialize
@@ -103,6 +104,27 @@ def readmission_window_sweep(gold: DataFrame, longest: int = 90) -> DataFrame:
     )
 
 
+def readmission_rate_by_identity(gold: DataFrame, masters: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The readmission rate under three answers to the question of who is one patient.
+
+    ``as_recorded`` is the published rate, in which strangers booked to a desk placeholder, or to no
+    patient at all, readmit each other. ``registered`` keeps only identifiers that the register knows.
+    ``merged`` also joins the histories of identifiers that belong to one person.
+    """
+    identities = """stack(3,
+        'as_recorded', patient_id, true,
+        'registered', patient_id, master_patient_id IS NOT NULL,
+        'merged', master_patient_id, master_patient_id IS NOT NULL
+    ) AS (basis, patient_id, counts)"""
+    stays = lookup(gold.where(is_stay()), masters, ["patient_id"]).selectExpr(*SPAN_DATES, "is_admitted", identities)
+    return (
+        tally_readmissions(stays.where("counts"), rules, by=["basis"])
+        .groupBy("basis")
+        .agg(F.sum("stays").alias("stays"), tally_sum("is_readmission", "stays").alias("readmissions"))
+        .withColumn("readmission_rate", F.expr("readmissions / stays"))
+    )
+
+
 def readmission_chains(gold: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Runs of stays in which each one after the first is a readmission."""
     history = up_to_row(Window.partitionBy("patient_id").orderBy(*SPAN_DATES, "is_repeat"))

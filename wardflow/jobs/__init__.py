@@ -2,5 +2,7 @@
 
 Every job is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Jobs that
 store something also take ``out_dir``; without it they write to a new folder under
-``spark.checkpoint.dir``. Jobs only read, wire and publish: the logic lives in the other packages.
+``spark.checkpoint.dir``. Jobs whose result depends on business rules take ``rules``.
+
+Jobs only read, wire and publish: the logic lives in the other packages.
 """

@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.analytics.estimates import draw_audit_sample
+from wardflow.config import STANDARD_RULES, Rules
 from wardflow.jobs.inputs import Inputs
 from wardflow.operators import cleaning, identity, quality
 from wardflow.operators.feed import is_void
 from wardflow.operators.identity import ROW_ID
 from wardflow.operators.labels import MISSING_FLAGS
 from wardflow.plans import layers, stages
-from wardflow.schemas import DATE_COLUMNS, LABEL_COLUMNS
+from wardflow.schemas import DATE_COLUMNS, GOLD_TABLE, LABEL_COLUMNS
 from wardflow.session import materialize, output_folder
 from wardflow.sources.store import publish
 
 _STAY_CHECK = ("source_los", "length_of_stay_days AS computed_los", "flag_los_mismatch")
 
 
-def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.filter_valid_spells(Inputs(spark, data_dir).audited())
+def _valid_rows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return cleaning.filter_valid_spells(Inputs(spark, data_dir, rules).audited())
 
 
-def _traced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return stages.traced_rows(inputs.raw, inputs.dictionaries)
+def _traced_rows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    inputs = Inputs(spark, data_dir, rules)
+    return stages.traced_rows(inputs.raw, inputs.dictionaries, rules)
 
 
 def bronze_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,9 @@ def bronze_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.add_row_id(Inputs(spark, data_dir).raw)
 
 
-def spell_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def spell_date_flags(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show each row's date texts beside the parsed dates and the two spell checks."""
-    return layers.check_spells(Inputs(spark, data_dir).raw).select(
+    return layers.check_spells(Inputs(spark, data_dir).raw, rules).select(
         *[f"{name}_txt" for name in DATE_COLUMNS],
         *DATE_COLUMNS,
         "has_discharge_date",
@@ -43,48 +44,50 @@ def spell_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rejected_spells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Quarantine the rows that fail spell validation, divided by reason."""
-    rejected = layers.rejected_rows(Inputs(spark, data_dir).raw)
+    rejected = layers.rejected_rows(Inputs(spark, data_dir).raw, rules)
     return publish(rejected, f"{output_folder(spark, out_dir)}/rejected_spells", ["reason"])
 
 
-def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_labels(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show each valid row's canonical labels and which of them had to be filled in."""
-    return _valid_rows(spark, data_dir).select("encounter_id", *LABEL_COLUMNS, *MISSING_FLAGS.values())
+    return _valid_rows(spark, data_dir, rules).select("encounter_id", *LABEL_COLUMNS, *MISSING_FLAGS.values())
 
 
-def los_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def los_mismatch_audit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Compare each valid row's stated length of stay with the one that its dates give."""
-    valid = cleaning.filter_valid_spells(layers.check_spells(Inputs(spark, data_dir).raw))
+    valid = cleaning.filter_valid_spells(layers.check_spells(Inputs(spark, data_dir).raw, rules))
     checked = cleaning.flag_los_mismatch(cleaning.recompute_los(valid))
     return checked.selectExpr("encounter_id", "admission_date", "discharge_date", *_STAY_CHECK)
 
 
-def admission_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_conflict_audit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Compare each valid row's stated admission flag with the one that its type gives."""
-    return _valid_rows(spark, data_dir).select(
+    return _valid_rows(spark, data_dir, rules).select(
         "encounter_id", "encounter_type", "source_is_admitted", "is_admitted", "is_admitted_inconsistent_flag"
     )
 
 
-def text_feed_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_feed_rule_audit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Apply the stay and admission checks to the feed, which sends every column as text."""
-    inputs = Inputs(spark, data_dir)
-    audited = layers.audit_rows(inputs.table("encounter_feed").where(~is_void()), inputs.dictionaries)
+    inputs = Inputs(spark, data_dir, rules)
+    audited = layers.audit_rows(inputs.table("encounter_feed").where(~is_void()), inputs.dictionaries, rules)
     checks = (*_STAY_CHECK, "source_is_admitted", "is_admitted_inconsistent_flag")
     return cleaning.filter_valid_spells(audited).selectExpr("message_id", *checks).distinct()
 
 
-def duplicate_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_row_flags(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Rank every valid row within its set of duplicates."""
-    ranked = identity.flag_duplicates(_traced_rows(spark, data_dir).where("is_valid"))
+    ranked = identity.flag_duplicates(_traced_rows(spark, data_dir, rules).where("is_valid"))
     return ranked.select(ROW_ID, "duplicate_rank", "set_size", "duplicate_row_flag")
 
 
-def synthetic_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthetic_id_audit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show for every silver row whether its identifier was made up, and from what."""
-    return stages.audit_ids(_traced_rows(spark, data_dir)).select(
+    return stages.audit_ids(_traced_rows(spark, data_dir, rules)).select(
         ROW_ID,
         "encounter_id",
         "patient_id",
@@ -95,47 +98,54 @@ def synthetic_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def row_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def row_lineage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Store the fate of every raw row as an audit table."""
-    return publish(stages.trace_lineage(_traced_rows(spark, data_dir)), f"{output_folder(spark, out_dir)}/row_lineage")
+    return publish(
+        stages.trace_lineage(_traced_rows(spark, data_dir, rules), rules),
+        f"{output_folder(spark, out_dir)}/row_lineage",
+    )
 
 
-def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_funnel(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Count the rows that each cleaning step leaves."""
-    return quality.quality_funnel(Inputs(spark, data_dir).audited())
+    return quality.quality_funnel(Inputs(spark, data_dir, rules).audited(), rules.period)
 
 
-def defects_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def defects_by_month(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Track each kind of source defect by month, to spot outages and drifting systems."""
-    return quality.defects_by_month(Inputs(spark, data_dir).audited())
+    return quality.defects_by_month(Inputs(spark, data_dir, rules).audited())
 
 
-def cleaning_effect_on_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_effect_on_kpis(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show how far cleaning moves the headline figures from what the source states."""
-    inputs = Inputs(spark, data_dir)
-    audited = layers.audit_rows(inputs.raw.withColumn("stated_flag", F.col("is_admitted")), inputs.dictionaries)
-    return quality.cleaning_effect(audited, F.col("stated_flag").try_cast("boolean"))
+    inputs = Inputs(spark, data_dir, rules)
+    audited = layers.audit_rows(inputs.raw.withColumn("stated_flag", F.col("is_admitted")), inputs.dictionaries, rules)
+    return quality.cleaning_effect(audited, F.col("stated_flag").try_cast("boolean"), rules.period)
 
 
-def gold_rule_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_rule_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Publish gold, then count the stored rows that break each of its guarantees."""
-    inputs = Inputs(spark, data_dir)
-    stored = publish(inputs.gold(), f"{output_folder(spark, out_dir)}/{stages.GOLD_NAME}")
-    return quality.check_contract(stored, inputs.dictionaries)
+    inputs = Inputs(spark, data_dir, rules)
+    stored = publish(inputs.gold(), f"{output_folder(spark, out_dir)}/{GOLD_TABLE}")
+    return quality.check_contract(stored, inputs.dictionaries, rules)
 
 
-def encounter_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_id_conflicts(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Find the identifiers that still sit on several silver rows."""
-    silver = materialize(layers.resolve_encounters(Inputs(spark, data_dir).cleaned()))
+    silver = materialize(layers.resolve_encounters(Inputs(spark, data_dir, rules).cleaned()))
     return quality.id_conflicts(silver, made_up=F.isnotnull(layers.SOURCE_ORDER))
 
 
-def missed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_duplicates(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Find the copies that escaped deduplication only because they had lost their identifier."""
-    silver = layers.resolve_encounters(Inputs(spark, data_dir).cleaned())
+    silver = layers.resolve_encounters(Inputs(spark, data_dir, rules).cleaned())
     return quality.missed_duplicates(silver, made_up=F.isnotnull(layers.SOURCE_ORDER))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Draw a repeatable sample of gold for manual review, with more weight on the sickest."""
-    return draw_audit_sample(Inputs(spark, data_dir).gold(), seed)
+    return draw_audit_sample(Inputs(spark, data_dir, rules).gold(), seed)

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.config import STANDARD_RULES, Rules
 from wardflow.jobs.inputs import Inputs
 from wardflow.operators import stewardship
 from wardflow.operators.feed import version_history
 from wardflow.operators.labels import load_dictionaries
 from wardflow.plans import changes, layers
-from wardflow.plans.stages import GOLD_NAME, SILVER_NAME
 from wardflow.plans.stored import SilverTable
+from wardflow.schemas import GOLD_TABLE, SILVER_TABLE
 from wardflow.session import materialize, output_folder
 from wardflow.sources.store import Table, publish
 
@@ -24,47 +25,60 @@ RESTATEMENT_DATES = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1), date(
 
 def _stored_silver(inputs: Inputs, root: str) -> SilverTable:
     """The silver table under ``root``, first built from the extract if there is none."""
-    silver = SilverTable(inputs.spark, f"{root}/{SILVER_NAME}")
+    silver = SilverTable(inputs.spark, f"{root}/{SILVER_TABLE}")
     if not silver.table.exists():
         silver.rebuild(inputs.cleaned())
     return silver
 
 
 def silver_incremental_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[date] = DELIVERY_CUTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cuts: Sequence[date] = DELIVERY_CUTS,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Merge the feed's additions into stored silver, one delivery at a time."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     silver = _stored_silver(inputs, output_folder(spark, out_dir))
-    changes.apply_deliveries(silver, changes.cut_deliveries(inputs.table("encounter_feed"), cuts), inputs.dictionaries)
+    deliveries = changes.cut_deliveries(inputs.table("encounter_feed"), cuts)
+    changes.apply_deliveries(silver, deliveries, inputs.dictionaries, rules)
     return silver.read()
 
 
-def silver_corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_corrections_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Merge the feed's additions, corrections and withdrawals into stored silver."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules)
     silver = _stored_silver(inputs, output_folder(spark, out_dir))
-    changes.apply_corrections(silver, inputs.table("encounter_feed"), inputs.dictionaries)
+    changes.apply_corrections(silver, inputs.table("encounter_feed"), inputs.dictionaries, rules)
     return silver.read()
 
 
-def gold_version_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_version_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Store gold before and after the feed's corrections as two versions, and list what changed."""
-    inputs = Inputs(spark, data_dir)
-    gold = Table(spark, f"{output_folder(spark, out_dir)}/{GOLD_NAME}")
-    gold.replace(inputs.gold())
+    inputs = Inputs(spark, data_dir, rules)
+    gold = Table(spark, f"{output_folder(spark, out_dir)}/{GOLD_TABLE}")
+    gold.replace(layers.build_gold(inputs.raw, inputs.dictionaries, rules))
     corrected = changes.corrected_extract(inputs.raw, inputs.table("encounter_feed"))
-    gold.replace(layers.build_gold(corrected, inputs.dictionaries))
+    gold.replace(layers.build_gold(corrected, inputs.dictionaries, rules))
     before, after = gold.version_numbers()[-2:]
     return changes.diff_versions(gold.read(before), gold.read(after))
 
 
 def kpi_restatement(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: Sequence[date] = RESTATEMENT_DATES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: Sequence[date] = RESTATEMENT_DATES,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Store the KPIs as they stood on each date after year end, as late rows and corrections came in."""
-    inputs, target = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/kpi_snapshots"
-    return changes.restate_kpis(inputs.raw, inputs.table("encounter_feed"), as_of, target, inputs.dictionaries)
+    inputs, target = Inputs(spark, data_dir, rules), f"{output_folder(spark, out_dir)}/kpi_snapshots"
+    return changes.restate_kpis(inputs.raw, inputs.table("encounter_feed"), as_of, target, inputs.dictionaries, rules)
 
 
 def encounter_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,13 +93,15 @@ def mapping_proposal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stewardship.check_proposals(inputs.table("mapping_proposals"), inputs.table("label_mappings"))
 
 
-def mapping_upsert_relabel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mapping_upsert_relabel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Merge the accepted proposals, rebuild silver with the new dictionaries and report how the labels shift."""
-    inputs, root = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs, root = Inputs(spark, data_dir, rules), output_folder(spark, out_dir)
     checked = materialize(mapping_proposal_check(spark, data_dir))
     publish(checked.where(F.col("status").isin(*stewardship.REFUSED)), f"{root}/refused_proposals")
     merged = publish(stewardship.merge_proposals(inputs.table("label_mappings"), checked), f"{root}/label_mappings")
 
-    silver = SilverTable(spark, f"{root}/{SILVER_NAME}")
-    silver.rebuild(layers.clean_rows(inputs.raw, load_dictionaries(merged)))
-    return stewardship.label_shift(inputs.silver(repair_ids=False), silver.read())
+    silver = SilverTable(spark, f"{root}/{SILVER_TABLE}")
+    silver.rebuild(layers.clean_rows(inputs.raw, load_dictionaries(merged), rules))
+    return stewardship.label_shift(layers.distinct_encounters(inputs.cleaned()), silver.read())

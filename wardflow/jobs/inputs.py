@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics.patients import current_register
 from wardflow.config import STANDARD_RULES, Rules
+from wardflow.operators.cleaning import derive_is_admitted
 from wardflow.operators.labels import Dictionaries, load_dictionaries
 from wardflow.operators.tracking import visit_times
 from wardflow.plans import layers
+from wardflow.plans.stored import SilverTable
+from wardflow.schemas import SILVER_TABLE
 from wardflow.sources.extract import read_table
 
 
@@ -19,7 +22,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = data_dir.rstrip("/")
         self.rules = rules
 
     def table(self, name: str) -> DataFrame:
@@ -39,14 +42,27 @@ class Inputs:
     def audited(self) -> DataFrame:
         return layers.audit_rows(self.raw, self.dictionaries, self.rules)
 
+    @cached_property
+    def _published(self) -> SilverTable | None:
+        silver = SilverTable(self.spark, f"{self.data_dir}/{SILVER_TABLE}")
+        return silver if silver.table.exists() else None
+
     def silver(self, repair_ids: bool = True) -> DataFrame:
-        """Silver. A report that never looks at ``encounter_id`` saves a scan by leaving it unrepaired."""
+        """Silver as published in the data folder, or else cleaned from the extract.
+
+        A report that never looks at ``encounter_id`` saves a scan of the extract by leaving it unrepaired.
+        """
+        if self._published:
+            return derive_is_admitted(self._published.read(), self.rules.admitted_types)
         if repair_ids:
             return layers.build_silver(self.raw, self.dictionaries, self.rules)
         return layers.distinct_encounters(self.cleaned())
 
     def gold(self, repair_ids: bool = True) -> DataFrame:
-        """Gold, with the same choice as :meth:`silver`."""
+        """Gold, from the same rows as :meth:`silver`."""
+        if self._published:
+            rows = derive_is_admitted(self._published.read_period(self.rules.period), self.rules.admitted_types)
+            return layers.add_gold_flags(rows, self.rules)
         if repair_ids:
             return layers.build_gold(self.raw, self.dictionaries, self.rules)
         return layers.to_gold(self.silver(repair_ids=False), self.rules)

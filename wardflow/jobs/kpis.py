@@ -12,7 +12,8 @@ from wardflow.config import STANDARD_RULES, Period, Rules
 from wardflow.jobs.inputs import Inputs
 from wardflow.operators import kpis
 from wardflow.operators.reconcile import DEFAULT_TOLERANCE, reconcile_kpis
-from wardflow.plans.publishing import KPI_TABLE, register_kpi_views, write_kpi_results, write_yearly_kpis
+from wardflow.plans.publishing import register_kpi_views, write_kpi_results, write_yearly_kpis
+from wardflow.schemas import KPI_TABLE
 from wardflow.session import output_folder
 
 # A hospital that reports by financial year and draws its lines more narrowly.
@@ -26,7 +27,7 @@ FINANCIAL_YEAR_RULES = Rules(
 )
 
 
-def _gold(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def _gold(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     return Inputs(spark, data_dir, rules).gold(repair_ids=False)
 
 
@@ -50,63 +51,70 @@ def kpis_with_custom_rules(spark: SparkSession, data_dir: str, rules: Rules = FI
 
 
 def kpis_by_year(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Backfill the KPIs of every encounter year, or recompute only ``years``."""
-    silver = Inputs(spark, data_dir).silver(repair_ids=False)
-    return write_yearly_kpis(silver, f"{output_folder(spark, out_dir)}/kpis_by_year", years=years)
+    silver = Inputs(spark, data_dir, rules).silver(repair_ids=False)
+    return write_yearly_kpis(silver, f"{output_folder(spark, out_dir)}/kpis_by_year", rules, years)
 
 
-def kpi_reconcile(spark: SparkSession, data_dir: str, tolerance: Decimal | float = DEFAULT_TOLERANCE) -> DataFrame:
+def kpi_reconcile(
+    spark: SparkSession, data_dir: str, tolerance: Decimal | float = DEFAULT_TOLERANCE, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Check the figures that teams reported against the computed ones."""
-    return reconcile_kpis(kpi_results(spark, data_dir), Inputs(spark, data_dir).table("reported_kpis"), tolerance)
+    reported = Inputs(spark, data_dir).table("reported_kpis")
+    return reconcile_kpis(kpi_results(spark, data_dir, rules), reported, tolerance)
 
 
-def kpi_total_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_total_encounters(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Count the encounters of the period."""
-    return kpis.kpi_total_encounters(_gold(spark, data_dir))
+    return kpis.kpi_total_encounters(_gold(spark, data_dir, rules))
 
 
-def kpi_admission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_admission_rate(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of encounters that were admissions."""
-    return kpis.kpi_admission_rate(_gold(spark, data_dir))
+    return kpis.kpi_admission_rate(_gold(spark, data_dir, rules))
 
 
-def kpi_avg_los(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_avg_los(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the mean length of stay."""
-    return kpis.kpi_avg_los(_gold(spark, data_dir))
+    return kpis.kpi_avg_los(_gold(spark, data_dir, rules))
 
 
-def kpi_median_los(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_median_los(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the median length of stay."""
-    return kpis.kpi_median_los(_gold(spark, data_dir))
+    return kpis.kpi_median_los(_gold(spark, data_dir, rules))
 
 
-def kpi_high_acuity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_high_acuity_share(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of high-acuity encounters."""
-    return kpis.kpi_high_acuity_share(_gold(spark, data_dir))
+    return kpis.kpi_high_acuity_share(_gold(spark, data_dir, rules))
 
 
-def kpi_emergency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_emergency_share(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of emergency attendances."""
-    return kpis.kpi_emergency_share(_gold(spark, data_dir))
+    return kpis.kpi_emergency_share(_gold(spark, data_dir, rules))
 
 
-def kpi_top_los_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_top_los_department(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Name the department with the longest mean stay."""
-    return kpis.kpi_top_los_department(_gold(spark, data_dir))
+    return kpis.kpi_top_los_department(_gold(spark, data_dir, rules))
 
 
-def kpi_busiest_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_busiest_department(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Name the department with the most encounters."""
-    return kpis.kpi_busiest_department(_gold(spark, data_dir))
+    return kpis.kpi_busiest_department(_gold(spark, data_dir, rules))
 
 
-def kpi_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_top_diagnoses(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Name the three commonest diagnoses."""
-    return kpis.kpi_top_diagnoses(_gold(spark, data_dir))
+    return kpis.kpi_top_diagnoses(_gold(spark, data_dir, rules), rules.top_diagnoses)
 
 
-def kpi_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_readmission_rate(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of stays that began within 30 days of the previous discharge."""
-    return kpis.kpi_readmission_rate(_gold(spark, data_dir))
+    return kpis.kpi_readmission_rate(_gold(spark, data_dir, rules), rules)

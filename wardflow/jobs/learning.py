@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics.patients import summarize_patients
+from wardflow.config import STANDARD_RULES, Rules
 from wardflow.jobs.inputs import Inputs
 from wardflow.models import features, predictions
 from wardflow.models.factors import fit_stay_factors
@@ -19,51 +20,69 @@ TRAIN_BEFORE = date(2025, 7, 1)
 FORECAST_ORIGIN = date(2025, 12, 4)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return features.admission_features(inputs.silver(), inputs.register())
+def _features(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    inputs = Inputs(spark, data_dir, rules)
+    return features.admission_features(inputs.silver(), inputs.register(), rules)
 
 
-def admission_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def admission_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Publish each stay with the patient's earlier history and whether a readmission followed."""
-    return publish(_features(spark, data_dir), f"{output_folder(spark, out_dir)}/admission_features")
+    return publish(_features(spark, data_dir, rules), f"{output_folder(spark, out_dir)}/admission_features")
 
 
 def readmission_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_before: date = TRAIN_BEFORE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Learn the risk of readmission from earlier stays and score the later ones."""
     model_path = f"{output_folder(spark, out_dir)}/readmission_risk_model"
-    return predictions.score_readmission_risk(_features(spark, data_dir), train_before, model_path)
+    return predictions.score_readmission_risk(_features(spark, data_dir, rules), train_before, model_path)
 
 
 def los_prediction_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_before: date = TRAIN_BEFORE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Learn length of stay from earlier stays and predict it for the later ones."""
     model_path = f"{output_folder(spark, out_dir)}/los_prediction_model"
-    return predictions.predict_length_of_stay(_features(spark, data_dir), train_before, model_path)
+    return predictions.predict_length_of_stay(_features(spark, data_dir, rules), train_before, model_path)
 
 
 def acuity_imputation_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_before: date = TRAIN_BEFORE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Estimate how likely encounters of unknown severity were high acuity."""
     model_path = f"{output_folder(spark, out_dir)}/acuity_imputation_model"
-    return predictions.impute_acuity(Inputs(spark, data_dir).gold(), train_before, model_path)
+    return predictions.impute_acuity(Inputs(spark, data_dir, rules).gold(), train_before, model_path)
 
 
-def los_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def los_factor_fit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Separate the effects of department, diagnosis and severity on length of stay."""
-    return fit_stay_factors(Inputs(spark, data_dir).gold(repair_ids=False))
+    return fit_stay_factors(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def patient_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Group patients into five segments by how they use the hospital."""
-    patients = summarize_patients(Inputs(spark, data_dir).gold(repair_ids=False))
+    patients = summarize_patients(Inputs(spark, data_dir, rules).gold(repair_ids=False))
     return segment_patients(patients, f"{output_folder(spark, out_dir)}/segment_means")
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Forecast each department's daily encounters four weeks ahead, beside what came."""
-    return forecast_demand(Inputs(spark, data_dir).silver(repair_ids=False), origin)
+    return forecast_demand(Inputs(spark, data_dir, rules).silver(repair_ids=False), origin)

@@ -7,33 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.config import STANDARD_RULES, Rules
 from wardflow.jobs.inputs import Inputs
 from wardflow.plans import stages
-from wardflow.plans.publishing import KPI_TABLE
 from wardflow.plans.refresh import write_layers
-from wardflow.plans.stages import GOLD_NAME, SILVER_NAME
 from wardflow.plans.stored import SilverTable
+from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
 from wardflow.session import output_folder
 from wardflow.sources.exports import ingest_exports
 from wardflow.sources.store import Table, publish
 
-# The steps after which rows leave or an audit flag appears.
-MILESTONES = (
-    "standard_txt",
-    "parsed_dates_flagged",
-    "parsed_dates",
-    "impute_categoricals",
-    "los",
-    "is_admitted_clean",
-    "kpi_eligibility_flags",
-    "dedup_flagged",
-    "dedup",
-    "encounter_id_synth",
+# The views at which rows leave or an audit flag appears.
+MILESTONE_VIEWS = (
+    "encounters_bronze_rowid",
+    "encounters_silver_standard_txt",
+    "encounters_silver_parsed_dates_flagged",
+    "encounters_silver_parsed_dates",
+    "encounters_silver_impute_categoricals",
+    "encounters_silver_los",
+    "encounters_silver_is_admitted_clean",
+    "encounters_silver_kpi_eligibility_flags",
+    "encounters_silver_dedup_flagged",
+    "encounters_silver_dedup",
+    "encounters_silver_encounter_id_synth",
+    SILVER_TABLE,
+    GOLD_TABLE,
 )
 
 
-def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Clean the extract into the stored master table, divided by encounter year."""
-    silver = SilverTable(spark, f"{output_folder(spark, out_dir)}/{SILVER_NAME}")
-    silver.rebuild(Inputs(spark, data_dir).cleaned())
+    silver = SilverTable(spark, f"{output_folder(spark, out_dir)}/{SILVER_TABLE}")
+    silver.rebuild(Inputs(spark, data_dir, rules).cleaned())
     return silver.read()
 
 
@@ -41,7 +45,7 @@ def gold_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the analysis table of the reporting period in ``rules``."""
-    return publish(Inputs(spark, data_dir, rules).gold(), f"{output_folder(spark, out_dir)}/{GOLD_NAME}")
+    return publish(Inputs(spark, data_dir, rules).gold(), f"{output_folder(spark, out_dir)}/{GOLD_TABLE}")
 
 
 def full_refresh(
@@ -53,13 +57,12 @@ def full_refresh(
     return write_layers(inputs.raw, root, inputs.dictionaries, rules).describe()
 
 
-def stage_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_views(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Publish every cleaning stage as a temporary view and count the rows of the main ones."""
-    inputs = Inputs(spark, data_dir)
-    stages.register_stages(stages.build_stages(inputs.raw, inputs.dictionaries))
+    inputs = Inputs(spark, data_dir, rules)
+    stages.register_stages(stages.build_stages(inputs.raw, inputs.dictionaries, rules))
     stages.register_stages(stages.dictionary_views(inputs.table("label_mappings")))
-    views = [stages.BRONZE_VIEW, *map(stages.view_name, MILESTONES), SILVER_NAME, GOLD_NAME]
-    counts = [f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views]
+    counts = [f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in MILESTONE_VIEWS]
     return spark.sql(" UNION ALL ".join(counts))
 
 
@@ -73,9 +76,11 @@ def export_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_exports(lines, *_export_tables(spark, output_folder(spark, out_dir)))
 
 
-def export_files_to_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_files_to_kpis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Run everything for the outlying sites, from their export files to their KPI table."""
-    inputs, root = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs, root = Inputs(spark, data_dir, rules), output_folder(spark, out_dir)
     bronze, quarantine = _export_tables(spark, root)
     ingest_exports(inputs.table("export_lines"), bronze, quarantine)
-    return write_layers(bronze.read(), f"{root}/sites", inputs.dictionaries).read(KPI_TABLE)
+    return write_layers(bronze.read(), f"{root}/sites", inputs.dictionaries, rules).read(KPI_TABLE)

@@ -1,4 +1,4 @@
-"""Previews of single cleaning steps on the whole extract. They store nothing."""
+"""Previews of single cleaning steps on the whole extract, under the standard rules. They store nothing."""
 
 from __future__ import annotations
 
@@ -105,7 +105,7 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which deduplicated rows need a made-up identifier."""
-    unrepaired = Inputs(spark, data_dir).silver(repair_ids=False)
+    unrepaired = layers.distinct_encounters(Inputs(spark, data_dir).cleaned())
     return identity.flag_missing_ids(unrepaired.select(*ID_COLUMNS, *DATE_COLUMNS))
 
 
@@ -117,7 +117,8 @@ def sequence_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show silver as it would be published."""
-    return Inputs(spark, data_dir).silver()
+    inputs = Inputs(spark, data_dir)
+    return layers.build_silver(inputs.raw, inputs.dictionaries)
 
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +128,5 @@ def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show gold as it would be published."""
-    return Inputs(spark, data_dir).gold()
+    inputs = Inputs(spark, data_dir)
+    return layers.build_gold(inputs.raw, inputs.dictionaries)

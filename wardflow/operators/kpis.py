@@ -18,7 +18,7 @@ from wardflow.functions.numbers import decimal_text
 from wardflow.functions.tallies import tally_mean, tally_percentile, total
 from wardflow.operators.cleaning import stay_days
 from wardflow.operators.fences import fence
-from wardflow.operators.readmissions import SPAN_DATES, is_readmission, tally_gaps
+from wardflow.operators.readmissions import SPAN_DATES, tally_readmissions
 
 KPI_NAMES = tuple(f"kpi_{number}" for number in range(1, 11))
 KPI_COLUMNS = ("kpi_name", "kpi_value", "kpi_key")
@@ -48,12 +48,6 @@ def tally_activity(gold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _tally(gold, *by, "department", "primary_diagnosis", "stay_days", *flags)
 
 
-def tally_readmissions(gold: DataFrame, rules: Rules = STANDARD_RULES, by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``stays`` that are, and that are not, readmissions. Tallies of different patients add up."""
-    flagged = is_readmission(F.col("gap_days"), rules).alias("is_readmission")
-    return tally_gaps(gold, by).groupBy(*by, flagged).agg(F.sum("count").alias("stays"))
-
-
 def _figures(tally: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     wide = tally.groupBy(*by).agg(*[_FIGURES[name]().alias(name) for name in names])
     return wide.unpivot(list(by), list(names), "kpi_name", "kpi_value").selectExpr("*", "string(NULL) AS kpi_key")

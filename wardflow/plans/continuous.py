@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wardflow.config import STANDARD_RULES, Rules
 from wardflow.operators.cleaning import is_stay
 from wardflow.operators.joins import narrow_to
-from wardflow.operators.kpis import kpis_from_tallies, tally_activity, tally_readmissions
+from wardflow.operators.kpis import kpis_from_tallies, tally_activity
+from wardflow.operators.readmissions import tally_readmissions
 from wardflow.plans.layers import SOURCE_ORDER, to_gold
-from wardflow.plans.publishing import KPI_TABLE
-from wardflow.plans.stages import GOLD_NAME, SILVER_NAME
 from wardflow.plans.stored import MADE_UP, YEAR, SilverTable
+from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
 from wardflow.sources.store import MAX_WRITES, Marks, Table
 
 
@@ -28,8 +28,8 @@ class ContinuousWarehouse:
     def __init__(self, spark: SparkSession, root: str, rules: Rules = STANDARD_RULES, max_writes: int = MAX_WRITES):
         self.rules = rules
         self.max_writes = max_writes
-        self.silver = SilverTable(spark, f"{root}/{SILVER_NAME}")
-        self.gold = Table(spark, f"{root}/{GOLD_NAME}", partition_by=(YEAR, MADE_UP))
+        self.silver = SilverTable(spark, f"{root}/{SILVER_TABLE}")
+        self.gold = Table(spark, f"{root}/{GOLD_TABLE}", partition_by=(YEAR, MADE_UP))
         self.tallies = Table(spark, f"{root}/kpi_tallies")
         self.kpis = Table(spark, f"{root}/{KPI_TABLE}")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Rules
 from wardflow.functions.columns import sort_key
+from wardflow.functions.text import trimmed
 from wardflow.operators import cleaning, identity, labels
 from wardflow.operators.labels import Dictionaries
 from wardflow.schemas import DATE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, require_columns
@@ -47,7 +48,7 @@ def clean_rows(
     raw = require_columns(raw, [*RAW_COLUMNS, *carry])
     order = F.struct(sort_key(identity.SPELL_ORDER).alias("spell"), sort_key(identity.DETAIL_ORDER).alias("detail"))
     return (
-        check_spells(raw.withColumn(SOURCE_ORDER, order), rules)
+        check_spells(raw.withColumn(SOURCE_ORDER, F.when(F.isnull(trimmed("encounter_id")), order)), rules)
         .transform(cleaning.filter_valid_spells)
         .transform(map_labels, dictionaries)
         .transform(labels.impute_categoricals)

@@ -11,11 +11,10 @@ from wardflow.config import STANDARD_RULES, Rules
 from wardflow.operators.kpis import KPI_NAMES, kpi_results
 from wardflow.plans.layers import add_gold_flags
 from wardflow.plans.stored import YEAR
+from wardflow.schemas import KPI_TABLE
 from wardflow.sources.extract import write_csv
 from wardflow.sources.store import Table
 
-KPI_TABLE = "kpi_results"
-
 
 def write_kpi_results(kpis: DataFrame, target: str, table_name: str = KPI_TABLE) -> DataFrame:
     """Create or replace the KPI table and return it as read back from the catalog.

@@ -13,9 +13,8 @@ from wardflow.functions.tallies import total
 from wardflow.operators.kpis import kpi_results
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
-from wardflow.plans.publishing import KPI_TABLE
-from wardflow.plans.stages import GOLD_NAME, SILVER_NAME
 from wardflow.plans.stored import YEAR, SilverTable
+from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
 from wardflow.sources.store import Table
 
 LAYERS = ("bronze", "silver", "gold", KPI_TABLE)
@@ -25,11 +24,11 @@ class Warehouse:
     """The four stored layers under one folder. Each version is marked with the run that wrote it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.silver = SilverTable(spark, f"{root}/{SILVER_NAME}")
+        self.silver = SilverTable(spark, f"{root}/{SILVER_TABLE}")
         self.tables = {
             "bronze": Table(spark, f"{root}/bronze"),
             "silver": self.silver.table,
-            "gold": Table(spark, f"{root}/{GOLD_NAME}"),
+            "gold": Table(spark, f"{root}/{GOLD_TABLE}"),
             KPI_TABLE: Table(spark, f"{root}/{KPI_TABLE}"),
         }
 

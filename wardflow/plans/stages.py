@@ -14,27 +14,26 @@ from wardflow.operators.identity import ROW_ID
 from wardflow.operators.joins import lookup
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
-from wardflow.schemas import ELIGIBILITY_FLAGS, ENCOUNTER_KEY, RAW_COLUMNS, SILVER_COLUMNS, require_columns
+from wardflow.schemas import (
+    ELIGIBILITY_FLAGS,
+    ENCOUNTER_KEY,
+    GOLD_TABLE,
+    RAW_COLUMNS,
+    SILVER_COLUMNS,
+    SILVER_TABLE,
+    require_columns,
+)
 from wardflow.session import materialize
 
-BRONZE_VIEW = "encounters_bronze_rowid"
-SILVER_NAME = "silver_encounters_final"
-GOLD_NAME = "gold_encounters_final"
-
-_DICTIONARY_NAMES = {
-    "encounter_type": "encounter_type",
-    "department": "department",
-    "primary_diagnosis": "primary_diagnosis",
-    "severity_level": "severity",
-    "is_admitted": "admitted",
+DICTIONARY_VIEWS = {
+    "map_encounter_type": "encounter_type",
+    "map_department": "department",
+    "map_severity": "severity_level",
+    "map_primary_diagnosis": "primary_diagnosis",
+    "map_admitted": "is_admitted",
 }
 
 
-def view_name(step: str) -> str:
-    """The name of the view that shows the rows after a cleaning step."""
-    return f"encounters_silver_{step}"
-
-
 def build_stages(
     raw: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
 ) -> dict[str, DataFrame]:
@@ -43,44 +42,53 @@ def build_stages(
     The numbered, the cleaned and the deduplicated rows are checkpointed at once, so that a query on
     a late stage does not repeat the whole chain.
     """
-    steps = {
-        "standard_txt": cleaning.standardize_text,
-        "parsed_dates_flagged": lambda df: cleaning.flag_spells(cleaning.parse_dates(df, fmt=rules.date_layout)),
-        "parsed_dates": cleaning.filter_valid_spells,
-        "norm_encounter_type": lambda df: labels.normalize_encounter_type(df, dictionaries["encounter_type"]),
-        "norm_department": lambda df: labels.normalize_department(df, dictionaries["department"]),
-        "norm_severity": lambda df: labels.normalize_severity(df, dictionaries["severity_level"]),
-        "norm_diagnosis": lambda df: labels.normalize_diagnosis(df, dictionaries["primary_diagnosis"]),
-        "norm_admitted": lambda df: labels.normalize_admitted_flag(df, dictionaries["is_admitted"]),
-        "flagged_categoricals": labels.flag_missing_categoricals,
-        "impute_categoricals": labels.impute_categoricals,
-        "core": lambda df: df.select(ROW_ID, *RAW_COLUMNS, "source_is_admitted"),
-        "los": lambda df: cleaning.flag_los_mismatch(cleaning.recompute_los(df)),
-        "is_admitted_clean": lambda df: cleaning.flag_admission_conflict(
-            cleaning.derive_is_admitted(df, rules.admitted_types), rules.same_day_types
-        ),
-        "kpi_eligibility_flags": cleaning.flag_kpi_eligibility,
-        "for_ids": lambda df: materialize(df.select(ROW_ID, *SILVER_COLUMNS, *ELIGIBILITY_FLAGS)),
-        "dedup": lambda df: materialize(identity.deduplicate(df)),
-        "id_flags": identity.flag_missing_ids,
-        "id_seq_joined": identity.sequence_missing_ids,
-        "encounter_id_synth": identity.synthesize_ids,
-    }
-    rows = identity.add_row_id(require_columns(raw, RAW_COLUMNS))
-    stages = {BRONZE_VIEW: rows}
-    for step, apply in steps.items():
-        stages[view_name(step)] = rows = apply(rows)
-    stages[view_name("dedup_flagged")] = identity.flag_duplicates(stages[view_name("for_ids")])
-    stages[view_name("id_null_seq")] = stages[view_name("id_seq_joined")].where("needs_synth_id_flag = 1")
-    silver = rows.select(*SILVER_COLUMNS)
-    return stages | {SILVER_NAME: silver, GOLD_NAME: layers.to_gold(silver, rules)}
+    stages: dict[str, DataFrame] = {}
+
+    def stage(name: str, result: DataFrame) -> DataFrame:
+        stages[name] = result
+        return result
+
+    rows = stage("encounters_bronze_rowid", identity.add_row_id(require_columns(raw, RAW_COLUMNS)))
+    rows = stage("encounters_silver_standard_txt", cleaning.standardize_text(rows))
+    rows = cleaning.parse_dates(rows, fmt=rules.date_layout)
+    rows = stage("encounters_silver_parsed_dates_flagged", cleaning.flag_spells(rows))
+    rows = stage("encounters_silver_parsed_dates", cleaning.filter_valid_spells(rows))
+
+    for name, normalize, field in (
+        ("encounters_silver_norm_encounter_type", labels.normalize_encounter_type, "encounter_type"),
+        ("encounters_silver_norm_department", labels.normalize_department, "department"),
+        ("encounters_silver_norm_severity", labels.normalize_severity, "severity_level"),
+        ("encounters_silver_norm_diagnosis", labels.normalize_diagnosis, "primary_diagnosis"),
+        ("encounters_silver_norm_admitted", labels.normalize_admitted_flag, "is_admitted"),
+    ):
+        rows = stage(name, normalize(rows, dictionaries[field]))
+    rows = stage("encounters_silver_flagged_categoricals", labels.flag_missing_categoricals(rows))
+    rows = stage("encounters_silver_impute_categoricals", labels.impute_categoricals(rows))
+    rows = stage("encounters_silver_core", rows.select(ROW_ID, *RAW_COLUMNS, "source_is_admitted"))
+
+    rows = stage("encounters_silver_los", cleaning.flag_los_mismatch(cleaning.recompute_los(rows)))
+    rows = cleaning.derive_is_admitted(rows, rules.admitted_types)
+    rows = stage("encounters_silver_is_admitted_clean", cleaning.flag_admission_conflict(rows, rules.same_day_types))
+    rows = stage("encounters_silver_kpi_eligibility_flags", cleaning.flag_kpi_eligibility(rows))
+    rows = stage("encounters_silver_for_ids", materialize(rows.select(ROW_ID, *SILVER_COLUMNS, *ELIGIBILITY_FLAGS)))
+
+    stage("encounters_silver_dedup_flagged", identity.flag_duplicates(rows))
+    rows = stage("encounters_silver_dedup", materialize(identity.deduplicate(rows)))
+    rows = stage("encounters_silver_id_flags", identity.flag_missing_ids(rows))
+    rows = stage("encounters_silver_id_seq_joined", identity.sequence_missing_ids(rows))
+    stage("encounters_silver_id_null_seq", rows.where("needs_synth_id_flag = 1"))
+    rows = stage("encounters_silver_encounter_id_synth", identity.synthesize_ids(rows))
+
+    silver = stage(SILVER_TABLE, rows.select(*SILVER_COLUMNS))
+    stage(GOLD_TABLE, layers.to_gold(silver, rules))
+    return stages
 
 
 def dictionary_views(label_mappings: DataFrame) -> dict[str, DataFrame]:
     """Each dictionary of a mapping table by view name, to look at beside the stages."""
     return {
-        f"map_{name}": label_mappings.where(F.col("label_field") == field).drop("label_field")
-        for field, name in _DICTIONARY_NAMES.items()
+        name: label_mappings.where(F.col("label_field") == field).drop("label_field")
+        for name, field in DICTIONARY_VIEWS.items()
     }
 
 

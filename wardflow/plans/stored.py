@@ -44,7 +44,7 @@ class SilverTable:
 
     def rebuild(self, cleaned: DataFrame, marks: Marks | None = None) -> None:
         """Replace the table by the silver of ``cleaned``."""
-        self.table.replace(self._laid_out(layers.resolve_encounters(cleaned)), marks)
+        self.table.replace(_laid_out(layers.resolve_encounters(cleaned)), marks)
 
     def merge(self, cleaned: DataFrame, withdrawn: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Remove the rows whose source identifier is in ``withdrawn``, then add ``cleaned``.
@@ -56,36 +56,38 @@ class SilverTable:
             self.rebuild(cleaned, marks)
             return
 
-        order = f"if(encounter_id IS NULL, {SOURCE_ORDER}, NULL) AS {SOURCE_ORDER}"
-        arrived = materialize(cleaned.selectExpr(*SILVER_COLUMNS, order))
+        arrived = materialize(cleaned.select(*SILVER_COLUMNS, SOURCE_ORDER))
         # At most two rows per calendar year.
-        touched = self._laid_out(arrived).groupBy(YEAR, MADE_UP).count().collect()
+        touched = _laid_out(arrived).groupBy(YEAR, MADE_UP).count().collect()
+        appended_years = {part[YEAR] for part in touched if not part[MADE_UP]}
         renumbered_years = {part[YEAR] for part in touched if part[MADE_UP]}
         stored = self.table.read()
-        identified = stored.where(~F.col(MADE_UP))
+        identified, made_up = stored.where(~F.col(MADE_UP)), stored.where(F.col(MADE_UP))
+
+        rewritten = _renumbered(made_up.where(_in_years(renumbered_years)), arrived)
+        replacing = [{YEAR: year, MADE_UP: True} for year in renumbered_years]
+        arrived_rows = sum(part["count"] for part in touched)
+        known = narrow_to(identified.where(_in_years(appended_years)), arrived, SILVER_COLUMNS, arrived_rows)
 
-        changes = self._renumbered(stored.where(F.col(MADE_UP) & _in_years(renumbered_years)), arrived)
-        rewritten_years: set[int | None] = set()
         if withdrawn is not None:
-            rewritten_years = _years_holding(identified, withdrawn)
-            identified = lookup(identified, withdrawn, ["encounter_id"], "left_anti")
-            changes = changes.unionByName(identified.where(_in_years(rewritten_years)).drop(YEAR, MADE_UP))
+            corrected_years = _years_holding(identified, withdrawn)
+            survivors = lookup(identified.where(_in_years(corrected_years)), withdrawn, ["encounter_id"], "left_anti")
+            rewritten = rewritten.unionByName(survivors.drop(YEAR, MADE_UP))
+            replacing += [{YEAR: year, MADE_UP: False} for year in corrected_years]
+            known = lookup(known, withdrawn, ["encounter_id"], "left_anti")
 
-        neighbours = identified.where(_in_years({part[YEAR] for part in touched if not part[MADE_UP]}))
-        known = narrow_to(neighbours, arrived, SILVER_COLUMNS, sum(part["count"] for part in touched))
         unseen = lookup(layers.identified_encounters(arrived), known, SILVER_COLUMNS, "left_anti")
+        self.table.append(_laid_out(rewritten.unionByName(unseen, allowMissingColumns=True)), marks, replacing)
 
-        replacing = [{YEAR: year, MADE_UP: True} for year in renumbered_years]
-        replacing += [{YEAR: year, MADE_UP: False} for year in rewritten_years]
-        self.table.append(self._laid_out(changes.unionByName(unseen, allowMissingColumns=True)), marks, replacing)
 
-    @staticmethod
-    def _renumbered(made_up: DataFrame, arrived: DataFrame) -> DataFrame:
-        undone = made_up.drop(YEAR, MADE_UP).withColumn("encounter_id", F.lit(None).cast("string"))
-        return layers.repaired_encounters(undone.unionByName(arrived))
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({YEAR: F.year("encounter_date"), MADE_UP: F.isnotnull(SOURCE_ORDER)})
+
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({YEAR: F.year("encounter_date"), MADE_UP: F.isnotnull(SOURCE_ORDER)})
+def _renumbered(made_up: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Stored rows with made-up identifiers and arrived rows without one, repaired together."""
+    undone = made_up.drop(YEAR, MADE_UP).withColumn("encounter_id", F.lit(None).cast("string"))
+    return layers.repaired_encounters(undone.unionByName(arrived))
 
 
 def _in_years(years: Collection[int | None]) -> Column:

@@ -1,4 +1,4 @@
-"""Column lists and declared schemas of the input tables and the published layers."""
+"""Names, column lists and declared schemas of the input tables and the published layers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+SILVER_TABLE = "silver_encounters_final"
+GOLD_TABLE = "gold_encounters_final"
+KPI_TABLE = "kpi_results"
+
 ID_COLUMNS = ("encounter_id", "patient_id")
 DATE_COLUMNS = ("encounter_date", "admission_date", "discharge_date")
 LABEL_COLUMNS = ("encounter_type", "department", "primary_diagnosis", "severity_level")

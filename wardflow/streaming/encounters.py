@@ -15,6 +15,7 @@ from wardflow.operators.labels import Dictionaries
 from wardflow.operators.readmissions import SPAN
 from wardflow.plans import layers
 from wardflow.plans.continuous import ContinuousWarehouse
+from wardflow.schemas import SILVER_COLUMNS
 from wardflow.sources.store import KeyedTable, Table
 from wardflow.streaming.job import StreamJob, append_to_folder, for_each_batch, log_batch, upsert_into_table
 
@@ -78,5 +79,5 @@ def track_kpis(
 ) -> StreamJob:
     """Bring silver, gold and the KPI table up to date after every batch."""
     warehouse = ContinuousWarehouse(raw.sparkSession, out_dir, rules)
-    cleaned = layers.clean_rows(raw, dictionaries, rules)
+    cleaned = layers.clean_rows(raw, dictionaries, rules).select(*SILVER_COLUMNS, layers.SOURCE_ORDER)
     return for_each_batch(cleaned, warehouse.kpis.path, warehouse.absorb, warehouse.kpis.read)
