@@ -14,6 +14,9 @@ from wardflow.sources.store import publish
 
 USAGE = ("encounters", "emergencies", "stays", "bed_days")
 
+# An unlucky start can spend several segments on a few placeholder patients, so the best of these is kept.
+STARTS = 3
+
 
 def segment_patients(patients: DataFrame, means_path: str, segments: int = 5, seed: int = 0) -> DataFrame:
     """Assign each patient to a k-means segment of their log-scaled usage, and publish the segment means.
@@ -24,7 +27,7 @@ def segment_patients(patients: DataFrame, means_path: str, segments: int = 5, se
     patients = materialize(patients.select("patient_id", *USAGE))
     points = materialize(patients.groupBy(*USAGE).count())
     clusters = min(segments, points.count())
-    model = KMeans(k=clusters, seed=seed, weightCol="count").fit(_located(points)) if clusters > 1 else None
+    model = _best_clustering(points, clusters, seed) if clusters > 1 else None
 
     means = [tally_mean(F.log1p(name)).alias(f"mean_log_{name}") for name in USAGE]
     publish(_assigned(points, model).groupBy("segment").agg(F.sum("count").alias("patients"), *means), means_path)
@@ -35,6 +38,12 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*[F.log1p(name) for name in USAGE])))
 
 
+def _best_clustering(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    located = _located(points)
+    fits = [KMeans(k=clusters, seed=seed + start, weightCol="count", tol=0.01).fit(located) for start in range(STARTS)]
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def _assigned(rows: DataFrame, model: KMeansModel | None) -> DataFrame:
     if model is None:
         return rows.withColumn("segment", F.lit(0))
