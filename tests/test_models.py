@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -74,21 +75,20 @@ def test_imputed_acuity_beats_the_base_rate(spark, medium_dir, silver):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_odd_rows_never_give_a_missing_or_negative_estimate(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    jobs = [
         learning.readmission_risk_model,
         learning.los_prediction_model,
         learning.acuity_imputation_model,
         learning.patient_segments,
         learning.demand_forecast,
         learning.los_factor_fit,
-    ],
-)
-def test_odd_rows_never_give_a_missing_or_negative_estimate(spark, request, job, tables):
-    estimates = [row[-1] for row in job(spark, request.getfixturevalue(tables)).collect()]
-    assert bool(estimates) == (tables != "empty_dir")
-    assert all(0 <= estimate < float("inf") for estimate in estimates)
+    ]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job, rows in zip(jobs, pool.map(lambda job: job(spark, data_dir).collect(), jobs)):
+            assert bool(rows) == (tables != "empty_dir"), job.__name__
+            assert all(0 <= row[-1] < float("inf") for row in rows), job.__name__
 
 
 def test_without_training_rows_the_chance_is_even(spark, tmp_path):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,6 +58,13 @@ def test_reading_an_unpublished_table_fails_clearly(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_table_at_a_relative_path_can_be_registered(spark, tmp_path):
+    table = Table(spark, os.path.relpath(tmp_path / "ward 3"))
+    table.replace(spark.range(5))
+    table.register("found_by_name")
+    assert spark.table("found_by_name").count() == 5
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(2).write.saveAsTable("owned_elsewhere")
     table = Table(spark, str(tmp_path))

@@ -11,9 +11,11 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._path_type(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against its warehouse and not the working directory.
+        self.path = self._system.makeQualified(location).toString()
 
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -62,7 +62,11 @@ def for_each_batch(
 
 
 def log_batch(log: Table, batch: DataFrame, number: int) -> DataFrame:
-    """Add a batch to ``log`` unless it is there already, and return its rows for repeated use."""
+    """Add a batch to ``log`` unless it is there already, and return its rows for repeated use.
+
+    Start joins from ``log.read()``: the batch belongs to the stream's own session, in which adaptive
+    execution, and with it the splitting of hot keys, is off.
+    """
     rows = materialize(batch)
     if log.version().marks.get("batch") != number:
         log.append(rows, {"batch": number})
