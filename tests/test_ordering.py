@@ -118,3 +118,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     for node, component in connected_components(frame(spark, "a string, b string", links)).collect():
         members[component].add(node)
     assert sorted(members.values(), key=len) == [set(loop), set(star), set(chain)]
+
+
+def test_a_chain_that_needs_many_passes_is_followed_to_its_end(spark):
+    labels = connected_components(spark.range(50_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert_same_rows(labels.groupBy("component").count().select("count"), [(50_001,)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
-from wardflow.session import materialize
+from wardflow.session import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,27 +18,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges into the member of its neighbourhood with the lowest hash. The graph shrinks by a constant
     factor on average, so even long chains take logarithmically many passes, each cheaper than the last.
     """
-    edges = materialize(_simple_edges(links))
+    edges = materialize_as_table(_simple_edges(links))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merge = materialize(_lowest_neighbour(edges, seed=len(merges)))
+        merge = materialize_as_table(_choose_merges(edges, pass_no=len(merges)))
         merges.append(merge)
-        edges = materialize(_simple_edges(_follow(_follow(edges, "a", merge), "b", merge)))
+        edges = materialize_as_table(_simple_edges(_follow(_follow(edges, "a", merge), "b", merge)))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _follow(merge, "component", labels)
-    return materialize(labels)
+    return materialize_as_table(labels)
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _choose_merges(edges: DataFrame, pass_no: int) -> DataFrame:
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    draws = [F.expr(f"struct(xxhash64({pass_no}, {end}) AS draw, {end} AS winner)") for end in ("node", "neighbour")]
+    target = F.min(F.least(*draws))["winner"]
+    if pass_no % 2:
+        # Leaves that follow their only neighbour dissolve a hub of any size at once. The two ends
+        # of a lone link would only swap places, so this happens in every other pass.
+        target = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(target)
+    return neighbours.groupBy("node").agg(target.alias("component"))
 
 
 def _follow(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -58,3 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops that join.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop their
+    digits grow exponentially until planning takes longer than the work. Files have a real size.
+    """
+    folder = output_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
