@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -99,6 +99,17 @@ def test_restating_one_date_keeps_the_other_snapshots(spark, tmp_path):
     assert_same_rows(totals(map(encounter, ["E1", "E2", "E3"]), [february]), [(january, "1"), (february, "2")])
 
 
+def test_a_daily_restatement_follows_each_message(spark, tmp_path):
+    days = [date(2026, 1, 14) + timedelta(offset) for offset in range(64)]
+    kinds = {1: "void", 2: "amend", 3: "void"}
+    feed = frame(spark, "encounter_feed", [message(month, month, kind, encounter()) for month, kind in kinds.items()])
+    stored = changes.restate_kpis(frame(spark, "raw_encounters", [encounter()]), feed, days, str(tmp_path))
+    # A message received at midnight on the 15th is first known on the 16th.
+    counted = [day for day in days if day <= date(2026, 1, 15) or date(2026, 2, 15) < day <= date(2026, 3, 15)]
+    totals = stored.where("kpi_name = 'kpi_1'").select("as_of", "kpi_value")
+    assert_same_rows(totals, [(day, "1" if day in counted else "0") for day in days])
+
+
 def test_merging_proposals_again_changes_nothing(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     proposals, mappings = inputs.table("mapping_proposals"), inputs.table("label_mappings")

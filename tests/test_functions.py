@@ -1,3 +1,5 @@
+"""The column expressions, on made-up and deliberately damaged values."""
+
 from __future__ import annotations
 
 import re

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
 from random import Random
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import frame, settings
+from wardflow.functions.columns import sort_key
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import narrow_to
 from wardflow.operators.ordering import flag_first, number_rows, row_block, running_total, with_neighbours
@@ -50,6 +52,13 @@ def test_rows_are_numbered_by_code_point_with_nulls_last(numbered, groups):
     assert_same_rows(numbered, [(key, *member) for key, members in groups.items() for member in members])
 
 
+def test_a_sort_key_orders_like_its_columns(spark):
+    texts = [None, "", " ", "~", "a", "a\x00", "a b", "\N{HOSPITAL}", "\N{FULLWIDTH LATIN SMALL LETTER A}"]
+    pairs = list(itertools.product(texts, repeat=2))
+    ordered = frame(spark, "a string, b string", pairs).orderBy(sort_key(["a", "b"]))
+    assert ordered.collect() == sorted(pairs, key=nulls_last)
+
+
 def test_copies_are_spread_over_partitions(spark):
     with settings(spark, KEEP_PARTITIONS):
         copies = number_rows(spark.range(4000).select(F.lit("same").alias("key")), ["key"], "number", copies=True)

@@ -9,12 +9,16 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import arrow_table, encounter, stop_before_publishing, write_tables
+from tests.tables import arrow_table, encounter, frame, stop_before_publishing, write_tables
 from wardflow.jobs import sql
 from wardflow.jobs.catalog import STREAM_JOBS
+from wardflow.operators.kpis import kpi_results
+from wardflow.plans import layers
 from wardflow.plans.continuous import ContinuousWarehouse
 from wardflow.schemas import GOLD_COLUMNS
 from wardflow.sources.extract import read_stream
+from wardflow.sources.store import Table
+from wardflow.streaming.job import log_batch
 
 
 def at(hours: float) -> datetime:
@@ -111,6 +115,19 @@ def test_all_layers_equal_a_rebuild_after_a_batch_was_stopped_halfway(spark, del
     assert_matches_sql(stored.gold.read().select(*GOLD_COLUMNS), whole, sql.statement("gold_build"))
 
 
+def test_compacting_between_batches_loses_and_doubles_nothing(spark, tmp_path):
+    batches = [[encounter("E1"), encounter(None)], [encounter("E2", admitted="09-03-2025")]]
+    batches.append([encounter(None, department="ICU"), encounter("E1")])
+    warehouse, log = ContinuousWarehouse(spark, str(tmp_path), max_writes=1), Table(spark, f"{tmp_path}/log")
+    for number, rows in enumerate(batches):
+        arrived = log_batch(log, frame(spark, "raw_encounters", rows), number, max_writes=1)
+        warehouse.absorb(layers.clean_rows(arrived), number)
+
+    assert len(log.version().folders) == 1
+    assert_same_rows(log.read(), [row for rows in batches for row in rows])
+    assert_same_rows(warehouse.kpis.read(), kpi_results(layers.build_gold(log.read())))
+
+
 def test_an_earlier_end_read_later_revises_the_pair(deliver):
     def send(*events):
         rows = [(number, name, kind, at(hour), None) for number, name, kind, hour in events]

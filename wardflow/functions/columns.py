@@ -37,9 +37,11 @@ def ascending(columns: Iterable[str]) -> list[Column]:
 
 
 def sort_key(columns: Iterable[str]) -> Column:
-    """One storable value that compares the way :func:`ascending` sorts ``columns``."""
-    fields = ", ".join(f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in columns)
-    return F.expr(f"struct({fields})")
+    """One storable text that compares the way :func:`ascending` sorts the text ``columns``.
+
+    Hex digits keep the order of bytes. The separating space sorts before them and the null mark after.
+    """
+    return F.concat_ws(" ", *[F.expr(f"coalesce(hex(string(`{name}`)), '~')") for name in columns])
 
 
 def row_hash(columns: Sequence[str]) -> Column:

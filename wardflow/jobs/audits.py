@@ -49,7 +49,7 @@ def rejected_spells(
 ) -> DataFrame:
     """Quarantine the rows that fail spell validation, divided by reason."""
     rejected = layers.rejected_rows(Inputs(spark, data_dir).raw, rules)
-    return publish(rejected, f"{output_folder(spark, out_dir)}/rejected_spells", ["reason"])
+    return publish(rejected, f"{output_folder(spark, out_dir)}/quarantined_spells", ["reason"])
 
 
 def normalize_labels(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:

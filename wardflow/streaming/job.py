@@ -61,7 +61,7 @@ def for_each_batch(
     return StreamJob([_writer(rows, path).foreachBatch(apply)], read)
 
 
-def log_batch(log: Table, batch: DataFrame, number: int) -> DataFrame:
+def log_batch(log: Table, batch: DataFrame, number: int, max_writes: int = MAX_WRITES) -> DataFrame:
     """Add a batch to ``log`` unless it is there already, and return its rows for repeated use.
 
     Start joins from ``log.read()``: the batch belongs to the stream's own session, in which adaptive
@@ -70,5 +70,5 @@ def log_batch(log: Table, batch: DataFrame, number: int) -> DataFrame:
     rows = materialize(batch)
     if log.version().marks.get("batch") != number:
         log.append(rows, {"batch": number})
-        log.compact(MAX_WRITES)
+        log.compact(max_writes)
     return rows
