@@ -7,6 +7,7 @@ from tests.tables import encounter, frame
 from wardflow.config import STANDARD_DICTIONARIES, Period, Rules
 from wardflow.jobs import kpis, reports
 from wardflow.jobs.inputs import Inputs
+from wardflow.plans.changes import apply_deliveries
 from wardflow.plans.refresh import write_layers
 
 ROWS = [encounter("E1", discharged="04-03-2025"), encounter("E2", admitted="01-03-2024"), encounter(None, on="never")]
@@ -38,6 +39,17 @@ def test_a_restart_finishes_the_run_and_a_rerun_writes_nothing(spark, tmp_path):
     )
 
 
+def test_a_delivery_merged_during_a_stop_is_kept_but_is_not_part_of_the_run(spark, tmp_path):
+    raw = frame(spark, "raw_encounters", ROWS)
+    stopped = write_layers(raw, str(tmp_path), stop_after="silver")
+    apply_deliveries(stopped.silver, {"late": frame(spark, "raw_encounters", [encounter("E7")])})
+    warehouse = write_layers(raw, str(tmp_path))
+
+    (run,) = warehouse.finished_runs()
+    assert warehouse.read("silver").count() == 4
+    assert [warehouse.read(layer, run).count() for layer in ("silver", "gold")] == [3, 1]
+
+
 def test_changed_inputs_leave_no_stale_layer_and_earlier_runs_stay_readable(spark, tmp_path):
     write_layers(frame(spark, "raw_encounters", ROWS), str(tmp_path))
     write_layers(frame(spark, "raw_encounters", ROWS[:1]), str(tmp_path), stop_after="silver")

@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import encounter, frame
+from tests.tables import encounter, frame, settings
 from wardflow.jobs.profiling import profile_extract, raw_peek
 from wardflow.schemas import RAW_COLUMNS
-from wardflow.sources.exports import ingest_exports
+from wardflow.sources.exports import ingest_exports, read_export_lines
 from wardflow.sources.extract import SOURCE_KINDS, as_text, read_encounters, read_table, write_csv
 from wardflow.sources.store import Table
 
@@ -73,6 +73,18 @@ def test_peeking_gives_twenty_rows_of_the_table(spark, awkward_dir):
     assert shown <= Counter(read_table(spark, awkward_dir, "raw_encounters").collect())
 
 
+def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
+    files = {"long.csv": [f"line {number}" if number % 7 else "" for number in range(500)], "short.csv": ["a", "a"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}):
+        read = read_export_lines(spark, str(tmp_path)).collect()
+    assert_same_rows(
+        [(path.rsplit("/", 1)[1], number, text) for path, number, text in read],
+        [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)],
+    )
+
+
 def test_loading_export_files_again_adds_only_new_lines(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "export_lines")
     bronze, quarantine = Table(spark, f"{tmp_path}/bronze"), Table(spark, f"{tmp_path}/quarantine")

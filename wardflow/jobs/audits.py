@@ -49,7 +49,7 @@ def rejected_spells(
 ) -> DataFrame:
     """Quarantine the rows that fail spell validation, divided by reason."""
     rejected = layers.rejected_rows(Inputs(spark, data_dir).raw, rules)
-    return publish(rejected, f"{output_folder(spark, out_dir)}/quarantined_spells", ["reason"])
+    return publish(rejected, f"{output_folder(spark, out_dir)}/quarantine/rejected_spells", ["reason"])
 
 
 def normalize_labels(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -102,10 +102,8 @@ def row_lineage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Store the fate of every raw row as an audit table."""
-    return publish(
-        stages.trace_lineage(_traced_rows(spark, data_dir, rules), rules),
-        f"{output_folder(spark, out_dir)}/row_lineage",
-    )
+    lineage = stages.trace_lineage(_traced_rows(spark, data_dir, rules), rules)
+    return publish(lineage, f"{output_folder(spark, out_dir)}/row_lineage")
 
 
 def quality_funnel(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:

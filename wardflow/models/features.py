@@ -12,7 +12,7 @@ from wardflow.functions.columns import flag
 from wardflow.functions.frames import before_row
 from wardflow.functions.tallies import total
 from wardflow.operators.cleaning import filter_period
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, stack_rows
 from wardflow.operators.readmissions import SPAN
 from wardflow.schemas import LABEL_COLUMNS
 from wardflow.session import materialize
@@ -32,9 +32,7 @@ def _patient_calendar(encounters: DataFrame) -> DataFrame:
     )
     admitted = stays.selectExpr("patient_id", "admission_date AS day", "1 AS admissions")
     days = (
-        seen.where("day IS NOT NULL")
-        .unionByName(discharged, allowMissingColumns=True)
-        .unionByName(admitted, allowMissingColumns=True)
+        stack_rows([seen.where("day IS NOT NULL"), discharged, admitted])
         .groupBy("patient_id", "day")
         .agg(*[total(name).alias(name) for name in (*HISTORY_COUNTS, "admissions")])
         .selectExpr(

@@ -1,13 +1,14 @@
-"""Joins that tolerate hot keys and broadcast only what has been counted."""
+"""Combining tables. The joins tolerate hot keys and broadcast only what has been counted."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Eight bytes each, so a broadcast of this many hashed keys stays in the tens of megabytes.
+# Hashed keys have a fixed width, so this many make a hash table of little over 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -37,3 +38,8 @@ def narrow_to(
     else:
         hashes = wanted.select(*keys).distinct().select(key_hash.alias("_wanted"))
     return df.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
+def stack_rows(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, with nulls in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -8,7 +8,6 @@ so an extract that has not been stored as gold is still scanned and cleaned only
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from wardflow.functions.numbers import decimal_text
 from wardflow.functions.tallies import tally_mean, tally_percentile, total
 from wardflow.operators.cleaning import stay_days
 from wardflow.operators.fences import fence
+from wardflow.operators.joins import stack_rows
 from wardflow.operators.readmissions import SPAN_DATES, tally_readmissions
 
 KPI_NAMES = tuple(f"kpi_{number}" for number in range(1, 11))
@@ -149,16 +149,14 @@ def kpis_from_tallies(
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """All KPI rows from the results of :func:`tally_activity` and :func:`tally_readmissions`."""
-    tallies = activity.unionByName(readmissions, allowMissingColumns=True)
-    if groups is not None:
-        tallies = tallies.unionByName(groups, allowMissingColumns=True)
+    tallies = stack_rows([activity, readmissions] if groups is None else [activity, readmissions, groups])
     parts = [
         _figures(tallies, list(_FIGURES), by),
         _top_los_department(activity, by),
         _busiest_department(activity, by),
         _top_diagnoses(activity, rules.top_diagnoses, by),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return stack_rows(parts)
 
 
 def kpi_results(

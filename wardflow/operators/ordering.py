@@ -67,7 +67,7 @@ def running_total(
     """Add the ``running`` and the ``total`` sum of ``weight`` within each group of ``keys``.
 
     Without a weight these are the row's position from 1 and the size of its group. Null keys match.
-    ``block`` cuts a group into the pieces that tasks work on; it must never fall as ``order_by`` rises.
+    Rows are ordered by ``block`` and then ``order_by``; a task works on one block of a group at a time.
     """
     rows = df.withColumn("_piece", F.struct(*keys, block.alias("_block")))
     amount = F.sum(weight) if weight else F.count("*")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_RULES, Rules
 from wardflow.operators.cleaning import is_stay
-from wardflow.operators.joins import narrow_to
+from wardflow.operators.joins import narrow_to, stack_rows
 from wardflow.operators.kpis import kpis_from_tallies, tally_activity
 from wardflow.operators.readmissions import tally_readmissions
 from wardflow.plans.layers import SOURCE_ORDER, to_gold
@@ -76,7 +74,7 @@ class ContinuousWarehouse:
                 tally_activity(dropped).withColumn("count", -F.col("count")),
                 readmissions_in(current - 1).withColumn("stays", -F.col("stays")),
             ]
-        together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        together = stack_rows(parts)
         sums = [F.sum(name).alias(name) for name in ("count", "stays")]
         summed = together.groupBy(*together.drop("count", "stays").columns).agg(*sums)
         self.tallies.replace(summed.where("coalesce(count, stays) > 0"), marks)

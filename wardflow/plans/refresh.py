@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Rules
 from wardflow.functions.columns import row_hash
 from wardflow.functions.tallies import total
+from wardflow.operators.joins import stack_rows
 from wardflow.operators.kpis import kpi_results
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
@@ -38,29 +39,26 @@ class Warehouse:
         marks = [table.version(number).marks for number in table.version_numbers()]
         return [mark["run"] for mark in marks if "run" in mark]
 
+    def version_of(self, layer: str, run: str) -> int:
+        """The version of a layer that ``run`` last wrote, before any later merge, which keeps its mark."""
+        table = self.tables[layer]
+        marked = {number for number in table.version_numbers() if table.version(number).marks.get("run") == run}
+        if not marked:
+            raise LookupError(f"run {run} did not write {layer}")
+        return max(number for number in marked if number - 1 not in marked)
+
     def read(self, layer: str, run: str | None = None) -> DataFrame:
         """A layer as it is now, or as ``run`` wrote it. Layers read for one finished run fit together."""
-        table, version = self.tables[layer], None
-        if run is not None:
-            written = [number for number in table.version_numbers() if table.version(number).marks == {"run": run}]
-            if not written:
-                raise LookupError(f"run {run} did not write {layer}")
-            version = written[-1]
-        return self.silver.read(version) if layer == "silver" else table.read(version)
+        version = None if run is None else self.version_of(layer, run)
+        return self.silver.read(version) if layer == "silver" else self.tables[layer].read(version)
 
     def describe(self) -> DataFrame:
         """The stored rows per layer; for silver and gold also their bed days, per encounter year."""
         rows, bed_days = F.count("*").alias("row_count"), total("length_of_stay_days").alias("bed_days")
-        summary = None
-        for layer in LAYERS:
-            stored = self.read(layer)
-            if layer in ("silver", "gold"):
-                counts = stored.groupBy(F.year("encounter_date").alias(YEAR)).agg(rows, bed_days)
-            else:
-                counts = stored.agg(rows)
-            counts = counts.withColumn("layer", F.lit(layer))
-            summary = counts if summary is None else summary.unionByName(counts, allowMissingColumns=True)
-        return summary.select("layer", YEAR, "row_count", "bed_days")
+        year = F.year("encounter_date").alias(YEAR)
+        counts = {layer: self.read(layer).groupBy(year).agg(rows, bed_days) for layer in ("silver", "gold")}
+        counts |= {layer: self.read(layer).agg(rows) for layer in ("bronze", KPI_TABLE)}
+        return stack_rows(count.select(F.lit(layer).alias("layer"), "*") for layer, count in counts.items())
 
 
 def _checksum(df: DataFrame) -> tuple:
@@ -93,19 +91,20 @@ def write_layers(
         raise ValueError(f"stop_after must be one of {', '.join(LAYERS)}")
     # Planning the cleaning checks the columns and the dictionaries before anything is written.
     layers.clean_rows(raw, dictionaries, rules)
-    marks = {"run": _run_name(raw, dictionaries, rules)}
-    store = Warehouse(raw.sparkSession, root)
+    run = _run_name(raw, dictionaries, rules)
+    store, marks = Warehouse(raw.sparkSession, root), {"run": run}
 
     for layer in LAYERS[: LAYERS.index(stop_after) + 1]:
         table = store.tables[layer]
-        if table.version().marks == marks:
+        if table.version().marks.get("run") == run:
             continue
         if layer == "bronze":
             table.replace(raw, marks)
         elif layer == "silver":
             store.silver.rebuild(layers.clean_rows(store.read("bronze"), dictionaries, rules), marks)
         elif layer == "gold":
-            table.replace(layers.add_gold_flags(store.silver.read_period(rules.period), rules), marks)
+            in_period = store.silver.read_period(rules.period, store.version_of("silver", run))
+            table.replace(layers.add_gold_flags(in_period, rules), marks)
         else:
             table.replace(kpi_results(store.read("gold"), rules), marks)
     return store

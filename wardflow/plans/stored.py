@@ -37,9 +37,9 @@ class SilverTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.table.read(version).drop(YEAR, MADE_UP, SOURCE_ORDER)
 
-    def read_period(self, period: Period) -> DataFrame:
+    def read_period(self, period: Period, version: int | None = None) -> DataFrame:
         """The rows dated within ``period``. The folders of other years are not opened."""
-        years = self.table.read().where(F.col(YEAR).between(period.start.year, period.last_day.year))
+        years = self.table.read(version).where(F.col(YEAR).between(period.start.year, period.last_day.year))
         return filter_period(years, period=period).drop(YEAR, MADE_UP, SOURCE_ORDER)
 
     def rebuild(self, cleaned: DataFrame, marks: Marks | None = None) -> None:

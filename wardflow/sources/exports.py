@@ -1,4 +1,4 @@
-"""Loading the CSV exports of outlying sites, which arrive as numbered lines.
+"""Loading the CSV exports of outlying sites, line by line.
 
 Every file may order its columns differently, and one broken line must not swallow its neighbours.
 Spark's CSV reader does neither, so the lines are split with column expressions and joined to
@@ -7,11 +7,12 @@ the header of their file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import standardized
 from wardflow.operators.joins import lookup, narrow_to
+from wardflow.operators.ordering import running_total
 from wardflow.schemas import RAW_COLUMNS
 from wardflow.session import materialize
 from wardflow.sources.store import Table
@@ -24,6 +25,18 @@ QUARANTINED = ("bad_file", "malformed")
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text files in ``folder``, numbered from 1 per file. Large files are read in pieces."""
+    lines = spark.read.text(folder).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS piece",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+    )
+    numbered = running_total(materialize(lines), ["file_name"], F.col("piece"), ["position"], "line_no", "lines")
+    return numbered.select(*LINE_KEY, "line_text")
+
+
 def _unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
 
