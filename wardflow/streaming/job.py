@@ -28,13 +28,17 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(self.start(availableNow=True))
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended. None is left running if one fails or the wait is interrupted."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _writer(rows: DataFrame, path: str) -> DataStreamWriter:
