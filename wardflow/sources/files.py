@@ -35,11 +35,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a new file that readers see either whole or not at all."""
         draft, final = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
