@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,10 @@ from wardflow.operators.joins import stack_rows
 from wardflow.operators.ordering import first_per_group
 from wardflow.session import materialize_as_table
 
-STEM_LETTERS = 4
+STEM_LENGTHS = (7, 5, 3)
 SIGNIFICANCE = 0.05
+# So many terms may look toxic by chance. They are rare words, and calibration learns to discount a lone one.
+CHANCE_TERMS = 100
 
 _COUNTING_BYTES = 2 << 20
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()})
@@ -40,7 +43,7 @@ class ToxicityModel:
     """Plain values, so ``dataclasses.asdict`` and JSON can store a model."""
 
     log_odds: Mapping[str, float]
-    """Of the toxic terms. A term is a word, or a stem such as ``idio*`` that stands in for words not listed."""
+    """Of the toxic terms. A term is a word, or a stem such as ``idiot*`` that stands in for words not listed."""
     other_log_odds: float
     rate: float = 1.0
     """K of the extreme-value law."""
@@ -76,10 +79,12 @@ def _verdict(text: str, model: ToxicityModel) -> Column:
 
 def _scan(text: str, model: ToxicityModel) -> Column:
     """The number of words of a text and all its maximal-scoring passages."""
+    terms, log_odds = pa.array(model.log_odds.keys(), pa.string()), pa.array(model.log_odds.values(), pa.float64())
 
     def scan(texts: pa.Array) -> pa.Array:
-        words, known = Words.of(texts), model.log_odds.get
-        scores = np.array([known(word) or known(_stem(word), model.other_log_odds) for word in words.distinct])
+        words = Words.of(texts)
+        known = [log_odds.take(pc.index_in(level, value_set=terms)) for level in _terms(words)]
+        scores = pc.coalesce(*known, model.other_log_odds).to_numpy()
         results = []
         for first, stop in zip(words.bounds.tolist(), words.bounds[1:].tolist()):
             segments = maximal_segments(scores[words.indices[first:stop]])
@@ -90,8 +95,11 @@ def _scan(text: str, model: ToxicityModel) -> Column:
     return map_slices(whole_text(text), scan, "n_words long, passages array<struct<start:int, end:int, log_odds:double>>")
 
 
-def _stem(word: str) -> str:
-    return word[:STEM_LETTERS] + "*"
+def _terms(words: Words) -> list[pa.Array]:
+    """The distinct words, and then their ever shorter stems; null where a word is no longer than the stem."""
+    whole = pa.array(words.distinct, pa.string())
+    stems = {size: pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, size), "*", "") for size in STEM_LENGTHS}
+    return [whole, *[pc.if_else(pc.greater(pc.utf8_length(whole), size), stem, None) for size, stem in stems.items()]]
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -205,9 +213,9 @@ class _TermCounts:
         counts = materialize_as_table(partial.groupBy("term").agg(*sums))
         toxic, clean, tested = (1 + (total or 0) for total in counts.agg(*sums, F.expr("count_if(toxic + clean > 2)")).first())
 
-        # The log likelihood ratio against a term that is as common in both classes. It must exceed what the
-        # luckiest of all tested terms would reach, with each way of leaving one example out.
-        share, min_support = toxic / (toxic + clean), math.log(tested + 1)
+        # Support is the log likelihood ratio against a term that is as common in both classes. Such a term
+        # reaches a support of s with a probability below exp(-s).
+        share, min_support = toxic / (toxic + clean), -math.log(min(SIGNIFICANCE, CHANCE_TERMS / tested))
         variants = {"support": (0, 0), "support_less_toxic": (1, 0), "support_less_clean": (0, 1)}
         supports = {
             name: _support(F.col("toxic") - less_toxic, F.greatest(F.col("clean") - less_clean, F.lit(0)), share)
@@ -245,10 +253,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in spans(offsets(batch["text"]), _COUNTING_BYTES):
             words = Words.of(batch["text"][start:stop])
-            stems = pa.array(map(_stem, words.distinct), pa.string()).dictionary_encode()
-            terms = pa.concat_arrays([pa.array(words.distinct, pa.string()), stems.dictionary])
-            seen = np.stack([words.indices, len(words.distinct) + stems.indices.to_numpy()[words.indices]])
-            sightings = np.sort((words.texts * len(terms) + seen).ravel())
+            levels = _terms(words)
+            numbered = pa.concat_arrays(levels).dictionary_encode()
+            terms, numbers = numbered.dictionary, numbered.indices.fill_null(-1).to_numpy()
+            seen = numbers.reshape(len(levels), -1)[:, words.indices]
+            sightings = np.sort((words.texts * len(terms) + seen)[seen >= 0])
             texts, seen = np.divmod(sightings[np.diff(sightings, prepend=-1) > 0], max(len(terms), 1))
             toxic = batch["toxic"][start:stop].to_numpy(zero_copy_only=False)[texts]
             counts = [np.bincount(seen[chosen], minlength=len(terms)) for chosen in (toxic, ~toxic)]
