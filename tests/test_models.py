@@ -139,9 +139,8 @@ def assert_totals_are_met(fit):
     return cases
 
 
-@pytest.mark.parametrize("max_fetched", [0, 1000])
-def test_fitted_stays_are_a_product_of_three_factors(silver, max_fetched):
-    cases = assert_totals_are_met(fit_stay_factors(layers.to_gold(silver), max_fetched))
+def test_fitted_stays_are_a_product_of_three_factors(silver):
+    cases = assert_totals_are_met(fit_stay_factors(layers.to_gold(silver)))
     design = np.column_stack([cases[name] == label for name in FACTORS for label in cases[name].unique()]).astype(float)
     logs = np.log(cases.fitted_bed_days / cases.stays).to_numpy()
     assert design @ np.linalg.lstsq(design, logs)[0] == pytest.approx(logs)
@@ -158,3 +157,14 @@ def test_factors_are_found_when_some_must_vanish_or_explode(spark, awkward_dir):
     ]
     assert_totals_are_met(fit_stay_factors(layers.build_gold(frame(spark, "raw_encounters", rows))))
     assert_totals_are_met(learning.los_factor_fit(spark, awkward_dir))
+
+
+def test_an_unfinished_fit_is_an_error(silver):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_stay_factors(layers.to_gold(silver), max_steps=1)
+
+
+@pytest.mark.parametrize(("discharged", "fitted"), [([], []), (["01-03-2025"], [0]), (["04-03-2025"], [3])])
+def test_one_case_or_none_is_fitted_exactly(spark, discharged, fitted):
+    gold = layers.build_gold(frame(spark, "raw_encounters", [encounter(discharged=day) for day in discharged]))
+    assert [case.fitted_bed_days for case in fit_stay_factors(gold).collect()] == pytest.approx(fitted, abs=0.01)

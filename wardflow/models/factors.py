@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.length_of_stay import PATHWAY, bed_days_by_case
-from wardflow.functions.columns import mapped_value
+from wardflow.functions.columns import constant_array, mapped_value
 from wardflow.session import materialize
 
 FACTORS = (*PATHWAY, "severity_level")
@@ -15,64 +18,92 @@ FACTORS = (*PATHWAY, "severity_level")
 # The fit is done when every label's bed days are met to this share, or to this many days.
 RELATIVE_TOLERANCE = 5e-5
 TOLERANCE_DAYS = 5e-3
+MAX_STEPS = 100
 
-# The standard dictionaries give 400 cases.
-MAX_FETCHED_CASES = 5_000
+# Multiples of a Newton step that are tried side by side. Long ones help where a factor must vanish.
+_STEP_LENGTHS = (0.25, 0.5, 1.0, 2.0, 4.0)
+_NUMBERS = tuple(f"{name}_no" for name in FACTORS)
 
 
-def fit_stay_factors(gold: DataFrame, max_fetched: int = MAX_FETCHED_CASES) -> DataFrame:
+def fit_stay_factors(gold: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Observed and fitted bed days per case: a department, diagnosis and severity.
 
-    Iterative proportional fitting scales each label in turn until, for every single one, the fitted
-    days add up to the observed ones. A case far from its fitted value is out of line in a way that
-    none of its three labels explains.
+    A case's fitted days are its stays times one factor for each of its labels, such that for every single
+    label the fitted days add up to the observed ones. A case far from its fitted value is out of line in
+    a way that none of its three labels explains.
 
-    The stays are read once. If they make no more than ``max_fetched`` cases, the sweeps over those
-    sums are not worth a Spark job each and run in memory.
+    This is Poisson regression by damped Newton steps. For each step Spark sums the fitted days per pair
+    of labels; only those sums, which the dictionaries bound, are fetched. An unfinished fit is an error.
     """
     cases = materialize(bed_days_by_case(gold))
-    fetched = cases.take(max_fetched + 1)
-    if len(fetched) <= max_fetched:
-        return cases.withColumn("fitted_bed_days", _fitted_in_memory(fetched))
-
-    fitted = cases.withColumn("fitted_bed_days", F.col("stays").cast("double"))
-    while _has_unmet_total(fitted):
-        for name in FACTORS:
-            label = Window.partitionBy(name)
-            ratio = F.try_divide(F.sum("observed_bed_days").over(label), F.sum("fitted_bed_days").over(label))
-            fitted = fitted.withColumn("fitted_bed_days", F.col("fitted_bed_days") * F.coalesce(ratio, F.lit(0)))
-        fitted = materialize(fitted)
-    return fitted
-
-
-def _has_unmet_total(fitted: DataFrame) -> bool:
-    totals = fitted.groupingSets([[name] for name in FACTORS], *FACTORS).agg(
-        F.sum("observed_bed_days").alias("wanted"), F.sum("fitted_bed_days").alias("reached")
+    numbers, wanted = _number_labels(cases)
+    if not len(wanted):
+        return cases.withColumn("fitted_bed_days", F.lit(0.0))
+    cases = cases.withColumns(numbers)
+    # Labels without bed days have no number; their factor is zero.
+    in_play = cases.dropna(subset=list(_NUMBERS))
+
+    candidates = [np.zeros(len(wanted))]
+    for _ in range(max_steps):
+        pairs, sums = _sum_per_pair(in_play, candidates)
+        # Each case lies in three pairs, and in two of them with any one of its labels.
+        best = int(np.nanargmin(sums.sum(axis=0) / 3 - np.array(candidates) @ wanted))
+        effects, sums = candidates[best], sums[:, best]
+        reached = np.bincount(pairs.ravel(), np.repeat(sums, 2), len(wanted)) / 2
+        if (abs(reached - wanted) <= np.maximum(wanted * RELATIVE_TOLERANCE, TOLERANCE_DAYS)).all():
+            return cases.withColumn("fitted_bed_days", F.coalesce(_fitted(effects), F.lit(0.0))).drop(*_NUMBERS)
+
+        step = _newton_step(pairs, sums, reached, wanted)
+        # No logarithm of fitted days rises by more than this, so the damped step is sure to improve the fit.
+        rise = len(FACTORS) * abs(step).max()
+        candidates = [effects + length * step for length in (np.log1p(rise) / rise, *_STEP_LENGTHS)]
+    raise ArithmeticError(f"the stay factors did not converge in {max_steps} steps")
+
+
+def _number_labels(cases: DataFrame) -> tuple[dict[str, Column], np.ndarray]:
+    """Number the labels that have bed days, those of the factor with most labels first, and list their days."""
+    totals = (
+        cases.unpivot("observed_bed_days", list(FACTORS), "factor", "label")
+        .groupBy("factor", "label")
+        .agg(F.sum("observed_bed_days").alias("days"))
+        .where("days > 0")
+        .collect()
+    )
+    by_factor = {name: sorted(row for row in totals if row.factor == name) for name in FACTORS}
+    numbers, wanted = {}, []
+    for name, rows in sorted(by_factor.items(), key=lambda item: -len(item[1])):
+        numbers[f"{name}_no"] = mapped_value(name, {row.label: len(wanted) + at for at, row in enumerate(rows)}, "int")
+        wanted += [row.days for row in rows]
+    return numbers, np.array(wanted, dtype=float)
+
+
+def _fitted(effects: np.ndarray) -> Column:
+    logarithms = constant_array(effects.tolist(), "double")
+    return F.col("stays") * F.exp(sum(logarithms[F.col(number)] for number in _NUMBERS))
+
+
+def _sum_per_pair(cases: DataFrame, candidates: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of labels that share a case, lower number first, and their fitted days under each candidate."""
+    sums = (
+        cases.select(*_NUMBERS, F.array(*map(_fitted, candidates)).alias("fitted"))
+        .groupingSets([list(pair) for pair in combinations(_NUMBERS, 2)], *_NUMBERS)
+        .agg(F.array(*[F.sum(F.col("fitted")[at]) for at in range(len(candidates))]).alias("sums"))
+        .select(F.sort_array(F.array_compact(F.array(*_NUMBERS))), "sums")
     )
-    allowed = F.greatest(F.col("wanted") * RELATIVE_TOLERANCE, F.lit(TOLERANCE_DAYS))
-    return not totals.where(F.expr("abs(reached - wanted)") > allowed).isEmpty()
-
-
-def _fitted_in_memory(cases: list[Row]) -> Column:
-    """The stays of a case times its three factors."""
-    product = F.col("stays").cast("double")
-    if not cases:
-        return product
-    columns = [np.array([case[name] for case in cases], dtype=object) for name in FACTORS]
-    labels, members = zip(*[np.unique(column, return_inverse=True) for column in columns])
-    wanted = [np.bincount(member, [case.observed_bed_days for case in cases]) for member in members]
-    factors = [np.ones(len(values)) for values in labels]
-    fitted = np.array([case.stays for case in cases], dtype=float)
-
-    def is_met(member: np.ndarray, days: np.ndarray) -> bool:
-        return (abs(np.bincount(member, fitted) - days) <= np.maximum(days * RELATIVE_TOLERANCE, TOLERANCE_DAYS)).all()
-
-    while not all(map(is_met, members, wanted)):
-        for member, days, factor in zip(members, wanted, factors):
-            ratio = np.divide(days, np.bincount(member, fitted), out=np.zeros(len(days)), where=days > 0)
-            factor *= ratio
-            fitted *= ratio[member]
-
-    for name, values, factor in zip(FACTORS, labels, factors):
-        product *= mapped_value(name, dict(zip(values, factor)), "double")
-    return product
+    pairs, sums = zip(*sorted(sums.collect()))
+    return np.array(pairs), np.array(sums)
+
+
+def _newton_step(pairs: np.ndarray, sums: np.ndarray, reached: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Solve for the change of the effects, with the curvature scaled to a unit diagonal.
+
+    Labels of one factor share no case, so the first and largest factor is eliminated and only a small system remains.
+    """
+    scale, many = reached**-0.5, pairs[:, 1].min()
+    coupling = np.zeros((len(wanted), len(wanted) - many))
+    coupling[pairs[:, 0], pairs[:, 1] - many] = sums * scale[pairs].prod(axis=1)
+    across, among, shortfall = coupling[:many], coupling[many:], (wanted - reached) * scale
+    remaining = np.eye(len(among)) + among + among.T - across.T @ across
+    # Factors are only defined up to moving a constant from one to another; a tiny ridge settles that.
+    few = np.linalg.solve(remaining + 1e-12 * np.eye(len(among)), shortfall[many:] - across.T @ shortfall[:many])
+    return np.concatenate([shortfall[:many] - across @ few, few]) * scale
