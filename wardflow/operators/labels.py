@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.config import PLACEHOLDERS, STANDARD_DICTIONARIES
 from wardflow.functions.columns import flag, mapped_value
+from wardflow.functions.tallies import total
 from wardflow.schemas import DICTIONARY_FIELDS, LABEL_COLUMNS
 
 # Spelling to label: a Python mapping, or a table of ``raw_value`` and ``canonical_value``.
@@ -18,6 +19,9 @@ Dictionaries = Mapping[str, Dictionary]
 
 # Spark searches a map literal entry by entry, so longer dictionaries are joined instead.
 MAX_INLINE_ENTRIES = 500
+# Labels are few and very unevenly used, so a join on them should not shuffle unless the dictionary is huge.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 64
 
 MISSING_FLAGS = {
     "encounter_type": "flag_missing_encounter_type",
@@ -31,7 +35,7 @@ def load_dictionaries(label_mappings: DataFrame, max_inline: int = MAX_INLINE_EN
     """Split a mapping table into one dictionary per field, refusing a spelling that is listed twice.
 
     A table of at most ``max_inline`` entries is fetched and becomes part of the query, which costs
-    no join. A longer one stays distributed.
+    no join. A longer one stays a table.
     """
     table = label_mappings.select("label_field", "raw_value", "canonical_value").dropna()
     entries = table.take(max_inline + 1)
@@ -64,6 +68,9 @@ def map_categories(df: DataFrame, col: str, mapping: Dictionary, out: str | None
     if isinstance(mapping, DataFrame):
         _require_unique(mapping, ["raw_value"])
         entries = mapping.selectExpr("raw_value AS _spelling", "canonical_value AS _label")
+        size = F.octet_length(F.concat_ws("", "_spelling", "_label")) + _BYTES_PER_ENTRY
+        if entries.agg(total(size)).first()[0] <= MAX_BROADCAST_BYTES:
+            entries = F.broadcast(entries)
         joined = df.join(entries, F.col(col) == F.col("_spelling"), "left")
         return joined.withColumn(out, F.col("_label")).drop("_spelling", "_label")
     return df.withColumn(out, mapped_value(col, mapping))
