@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardflow.operators.digests import digest_of
 from wardflow.schemas import INPUT_SCHEMAS, RAW_COLUMNS, input_columns, require_columns
 
 SOURCE_KINDS = ("table", "parquet", "csv")
@@ -19,26 +20,42 @@ CSV_DIALECT = {
 }
 
 
-def read_encounters(spark: SparkSession, source: str, kind: str = "parquet", line_end: str = "\n") -> DataFrame:
+def read_encounters(
+    spark: SparkSession, source: str, kind: str = "parquet", line_end: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read the eleven extract columns from a catalog table, a Parquet folder or CSV files with headers.
 
     Types are never guessed: tables and Parquet declare theirs and CSV columns are all text.
-    Extra columns are dropped; a missing one is an error that names it. ``line_end`` ends the records
-    of CSV files. It is stated, because detecting it would rewrite the line breaks inside values.
+    Extra columns are dropped; a missing one is an error that names it.
+
+    CSV records end like the header line unless ``line_end`` says otherwise. Values may hold line breaks, so
+    one task has to read each file from its start. If none does, turn ``multi_line`` off and files are read in pieces.
     """
     if kind == "table":
         rows = spark.table(source)
     elif kind == "parquet":
         rows = spark.read.parquet(source)
     elif kind == "csv":
-        rows = _read_csv(spark, source, line_end)
+        rows = _read_csv(spark, source, line_end or _header_end(spark, source), multi_line)
     else:
         raise ValueError(f"the source kind must be one of {', '.join(SOURCE_KINDS)}, not {kind!r}")
     return require_columns(rows, RAW_COLUMNS, source)
 
 
-def _read_csv(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep=line_end)
+def listing_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of the files under ``path``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return digest_of(files.select("path", "length", "modificationTime"))
+
+
+def _header_end(spark: SparkSession, path: str) -> str:
+    """Spark's own detection would also rewrite the line breaks inside values."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _read_csv(spark: SparkSession, path: str, line_end: str, multi_line: bool) -> DataFrame:
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, lineSep=line_end)
     schema = StructType([StructField(name, StringType()) for name in reader.csv(path).columns])
     # Checking each file's header makes a file in another column order fail instead of shifting its values.
     return reader.schema(schema).option("enforceSchema", False).csv(path)
