@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.config import STANDARD_DICTIONARIES
 from wardflow.schemas import INPUT_SCHEMAS
 from wardflow.sources.files import Folder
+from wardflow.sources.store import Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -96,3 +97,11 @@ def stop_before_publishing(table: str, version: int) -> Iterator[None]:
 
     with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def spoil(table: Table, folders: Iterable[str]) -> None:
+    """Overwrite the files in some folders of a test's own table, so that any job that reads them fails."""
+    files = [file for folder in folders for file in Path(table.path, "data", folder).glob("*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")

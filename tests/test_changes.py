@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import encounter, frame, stop_before_publishing
+from tests.tables import encounter, frame, spoil, stop_before_publishing
 from wardflow.config import Period
 from wardflow.jobs import sql
 from wardflow.jobs.inputs import Inputs
@@ -43,7 +43,7 @@ def test_a_late_row_renumbers_its_day_and_rewrites_nothing_else(spark, silver):
             [("e2", "Surgery"), ("e3", "Surgery"), ("p12025030101", "ICU"), ("p12025030102", "Surgery")],
         )
     (replaced,) = before - set(silver.table.version().folders)
-    assert replaced.endswith("encounter_year=2025/id_made_up=true")
+    assert replaced.endswith("encounter_year=2025/id_made_up=true/encounter_month=3")
 
 
 def test_a_restart_resumes_with_the_first_unfinished_delivery(spark, silver):
@@ -56,6 +56,34 @@ def test_a_restart_resumes_with_the_first_unfinished_delivery(spark, silver):
     assert (silver.table.version().number, silver.read().count()) == (4, 7)
 
 
+def test_another_delivery_of_the_same_name_and_size_is_merged_and_a_repeat_is_not(spark, silver):
+    for name in ("D1", "D2", "D2"):
+        changes.apply_deliveries(silver, {"latest": frame(spark, "raw_encounters", [encounter(name)])})
+    assert_same_rows(silver.read().where("encounter_id LIKE 'd%'").select("encounter_id"), [("d1",), ("d2",)])
+    assert silver.table.version().number == 3
+
+
+def test_a_delivery_reads_only_its_own_months(spark, silver):
+    spoil(silver.table, silver.table.version().folders)
+    late = [encounter("E3", admitted="01-04-2025"), encounter(None, admitted="30-04-2025")]
+    silver.merge(layers.clean_rows(frame(spark, "raw_encounters", late)))
+    assert silver.read_period(Period(date(2025, 4, 1), date(2025, 5, 1))).count() == 2
+
+
+def test_a_correction_rewrites_only_its_own_month(spark, tmp_path):
+    raw = frame(spark, "raw_encounters", [encounter(f"E{n}", admitted=f"01-{n % 3 + 1}-2025") for n in range(9)])
+    silver = SilverTable(spark, str(tmp_path))
+    silver.rebuild(layers.clean_rows(raw))
+    before = set(silver.table.version().folders)
+    feed = frame(spark, "encounter_feed", [message(1, 1, "amend", encounter("E1", admitted="09-02-2025"))])
+    changes.apply_corrections(silver, feed)
+
+    changed = {folder.partition("/")[2] for folder in before ^ set(silver.table.version().folders)}
+    assert changed == {"encounter_year=2025/id_made_up=false/encounter_month=2"}
+    silver.register("corrected_silver")
+    assert_same_rows(spark.table("corrected_silver"), layers.build_silver(changes.corrected_extract(raw, feed)))
+
+
 def test_corrections_move_and_remove_rows_but_never_match_made_up_identifiers(spark, silver):
     feed = frame(
         spark,

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import settings
+from tests.tables import encounter, frame, settings
 from wardflow.config import Period
 from wardflow.jobs.catalog import BATCH_JOBS
 from wardflow.jobs.inputs import Inputs
 from wardflow.operators.joins import lookup
+from wardflow.operators.labels import map_categories
 from wardflow.operators.readmissions import flag_readmissions
 from wardflow.plans import layers
+from wardflow.plans.changes import corrected_extract
 from wardflow.plans.stored import SilverTable
+from wardflow.schemas import RAW_COLUMNS
 
 # Thresholds scaled down until a few megabytes behave like a table that is too big to broadcast.
 LIKE_A_CLUSTER = {
@@ -46,8 +50,9 @@ def executed_plan(capsys):
         ("daily_bed_census", 1),
         ("rolling_demand", 1),
         ("emergency_conversion", 1),
-        ("build_gold", 2),
-        ("readmission_flags", 2),
+        ("build_silver", 1),
+        ("build_gold", 1),
+        ("readmission_flags", 1),
     ],
 )
 def test_the_extract_is_scanned_no_more_than_needed(spark, small_dir, executed_plan, job, scans):
@@ -103,3 +108,35 @@ def test_the_history_of_a_hot_patient_is_shared_among_tasks(spark, stays_with_a_
         flagged = flag_readmissions(stays_with_a_hot_patient)
         assert largest_partition_share(flagged) < 0.15
         assert flagged.where("is_30d_readmission = 1").count() == 49_999
+
+
+def test_stays_without_patient_or_identifier_are_shared_among_tasks(spark):
+    stays = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, NULL, string(id)) AS encounter_id",
+        "if(id % 2 = 0, NULL, string(id)) AS patient_id",
+        "date_add(DATE '2025-01-01', int(id % 365)) AS admission_date",
+        "admission_date AS discharge_date",
+        "1 AS is_admitted",
+    )
+    with settings(spark, LIKE_A_CLUSTER):
+        flagged = flag_readmissions(stays)
+        assert largest_partition_share(flagged) < 0.15
+        assert flagged.where("is_30d_readmission = 1").count() == 49_999
+
+
+def test_rows_without_an_identifier_go_round_the_correction_join(spark):
+    others = [f"'x' AS {name}" for name in RAW_COLUMNS[1:]]
+    raw = spark.range(0, 20_000, numPartitions=8).selectExpr("if(id % 2 = 0, ' ', string(id)) AS encounter_id", *others)
+    feed = frame(spark, "encounter_feed", [(1, datetime(2026, 1, 1, tzinfo=timezone.utc), "void", *encounter("1"))])
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        corrected = corrected_extract(raw, feed)
+        assert (largest_partition_share(corrected) < 0.15, corrected.count()) == (True, 19_999)
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1 << 20, True), (1 << 10, False)])
+def test_a_long_dictionary_is_broadcast_only_if_it_is_small(spark, executed_plan, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("wardflow.operators.labels.MAX_BROADCAST_BYTES", limit)
+    dictionary = spark.range(1000).selectExpr("string(id) AS raw_value", "'ICU' AS canonical_value")
+    with settings(spark, LIKE_A_CLUSTER):
+        mapped = map_categories(spark.range(10).selectExpr("string(id) AS department"), "department", dictionary)
+        assert ("BroadcastHashJoin" in executed_plan(mapped)) == is_broadcast

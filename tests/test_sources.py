@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import encounter, frame, settings
+from tests.tables import encounter, frame, settings, write_tables
 from wardflow.jobs.profiling import profile_extract, raw_peek
+from wardflow.jobs.publishing import export_files_to_kpis
 from wardflow.schemas import RAW_COLUMNS
 from wardflow.sources.exports import ingest_exports, read_export_lines
 from wardflow.sources.extract import SOURCE_KINDS, as_text, read_encounters, read_table, write_csv
@@ -62,9 +63,18 @@ def test_csv_files_in_different_column_orders_fail_instead_of_mixing(spark, tmp_
         read_encounters(spark, str(tmp_path), "csv").collect()
 
 
-def test_csv_records_may_end_in_carriage_return_and_line_feed(spark, tmp_path):
+@pytest.mark.parametrize("options", [{}, {"line_end": "\r\n"}, {"multi_line": False}])
+def test_csv_records_may_end_in_carriage_return_and_line_feed(spark, tmp_path, options):
     (tmp_path / "a.csv").write_bytes((",".join(RAW_COLUMNS) + "\r\n" + "x," * 10 + "3\r\n").encode())
-    assert_same_rows(read_encounters(spark, str(tmp_path), "csv", line_end="\r\n"), [(*"x" * 10, "3")])
+    assert_same_rows(read_encounters(spark, str(tmp_path), "csv", **options), [(*"x" * 10, "3")])
+
+
+def test_a_csv_file_without_line_breaks_in_values_is_read_in_pieces(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([",".join(RAW_COLUMNS), *['"a,b",' * 10 + str(n) for n in range(200)]]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}):
+        rows = read_encounters(spark, str(tmp_path), "csv", multi_line=False)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 10
+        assert_same_rows(rows, [(*["a,b"] * 10, str(n)) for n in range(200)])
 
 
 def test_peeking_gives_twenty_rows_of_the_table(spark, awkward_dir):
@@ -94,3 +104,26 @@ def test_loading_export_files_again_adds_only_new_lines(spark, awkward_dir, tmp_
     assert_same_rows(bronze.read(), outcomes.where("status = 'accepted'").drop("status"))
     bad = outcomes.where("status IN ('bad_file', 'malformed')").join(lines, ["file_name", "line_no"])
     assert_same_rows(quarantine.read(), bad.select("file_name", "line_no", "status", "line_text"))
+
+
+def export_file(name, *lines):
+    """A line that starts with E is a whole encounter with that identifier; any other is left as it is."""
+    texts = [",".join(value or "" for value in encounter(line)) if line.startswith("E") else line for line in lines]
+    return [(name, number, text) for number, text in enumerate([",".join(RAW_COLUMNS), *texts], start=1)]
+
+
+def test_a_file_sent_again_replaces_what_was_loaded_under_its_name(spark, tmp_path):
+    def load(out, *files):
+        data_dir = write_tables(tmp_path / f"data{len(list(tmp_path.iterdir()))}", export_lines=sum(files, []))
+        kpis = export_files_to_kpis(spark, data_dir, f"{tmp_path}/{out}")
+        return [Table(spark, f"{tmp_path}/{out}/export_{name}").read() for name in ("bronze", "quarantine")] + [kpis]
+
+    untouched = export_file("c.csv", "E5", "cut")
+    changed, shortened = export_file("a.csv", "E9", "E8"), export_file("b.csv", "torn")
+    load("out", export_file("a.csv", "E1", "broken"), export_file("b.csv", "E2", "E3", "E4"), untouched)
+    after = load("out", changed, shortened)
+    assert_same_rows(after[0].select("file_name", "encounter_id"), [("a.csv", "E9"), ("a.csv", "E8"), ("c.csv", "E5")])
+    for table, fresh in zip(after, load("fresh", changed, shortened, untouched)):
+        assert_same_rows(table, fresh)
+    for table, again in zip(after, load("out", changed, untouched)):
+        assert sorted(table.inputFiles()) == sorted(again.inputFiles())

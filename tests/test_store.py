@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.tables import frame
 from wardflow.session import shared_folder
+from wardflow.sources import names
 from wardflow.sources.files import Folder
 from wardflow.sources.store import KeyedTable, Table
 
@@ -53,6 +55,55 @@ def test_appending_can_swap_partitions_in_the_same_step(spark, tmp_path):
     assert table.version().marks == {"first": 1, "second": 2}
 
 
+def test_compacting_leaves_a_large_old_write_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(50_000))
+    (large,) = table.version().folders
+    for number in range(4):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact(max_writes=2)
+    assert table.version().folders[0] == large
+    assert (len(table.version().folders), table.read().count()) == (2, 50_004)
+
+
+def test_a_deletion_outlasts_the_folding_of_recent_upserts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fold_after=2)
+    table.upsert(spark.range(50_000))
+    (large,) = table.changes.version().folders
+    for number in range(3):
+        table.upsert(spark.range(number, number + 1, numPartitions=1), delete=F.lit(True))
+    assert (table.changes.version().folders[0], table.read().count()) == (large, 49_997)
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(0, 1000, numPartitions=20).selectExpr("int(id % 2) AS year", "id")
+    assert len(Table(spark, str(tmp_path), ["year"]).replace(rows).inputFiles()) == 2
+
+
+def test_a_draft_is_invisible_and_left_to_the_retention_job(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    draft = table.draft(spark.range(5))
+    assert table.read().count() == 1
+    assert [Path(folder).name for folder in table.unused_folders(1)] == draft.folders
+
+
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
+def test_a_name_follows_each_version_and_is_never_dropped(spark, tmp_path, partition_by):
+    table, name = Table(spark, f"{tmp_path}/ward's list", partition_by), f"followed_{len(partition_by)}"
+    spark.range(1).createTempView(name)
+    table.replace(frame(spark, SCHEMA, [(2024, "a"), (None, "b")]))
+    table.register(name)
+    assert_same_rows(spark.table(name), [(2024, "a"), (None, "b")])
+
+    with patch.object(names, "_release", side_effect=AssertionError("the name was dropped")):
+        for rows in ([(None, "c")], []):
+            table.replace(frame(spark, SCHEMA, rows))
+            table.register(name)
+            assert spark.table(name).dtypes == [("year", "int"), ("name", "string")]
+            assert_same_rows(spark.table(name), rows)
+
+
 def test_reading_an_unpublished_table_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table has been published"):
         Table(spark, str(tmp_path)).read()

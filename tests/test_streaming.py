@@ -9,7 +9,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import arrow_table, encounter, frame, stop_before_publishing, write_tables
+from tests.tables import arrow_table, encounter, frame, spoil, stop_before_publishing, write_tables
 from wardflow.jobs import sql
 from wardflow.jobs.catalog import STREAM_JOBS
 from wardflow.operators.kpis import kpi_results
@@ -17,8 +17,7 @@ from wardflow.plans import layers
 from wardflow.plans.continuous import ContinuousWarehouse
 from wardflow.schemas import GOLD_COLUMNS
 from wardflow.sources.extract import read_stream
-from wardflow.sources.store import Table
-from wardflow.streaming.job import log_batch
+from wardflow.sources.store import Table, log_batch
 
 
 def at(hours: float) -> datetime:
@@ -101,7 +100,37 @@ def test_late_stays_create_change_and_withdraw_alerts(deliver):
     assert_same_rows(deliver(name, [encounter("E4", "P1", "10-06-2025", "25-06-2025")]), [between])
 
 
-@pytest.mark.parametrize("stopped_at", ["gold_encounters_final", "kpi_results"])
+def test_only_alerts_that_changed_are_written(spark, deliver, tmp_path):
+    name = "stream_readmission_alerts"
+    deliver(name, [encounter("E1", admitted="01-06-2025"), encounter("E2", admitted="05-06-2025"), encounter("E3", "P2")])
+    deliver(name, [encounter("E4", admitted="01-11-2025")])
+    written = Table(spark, f"{tmp_path}/out/readmission_alerts").read()
+    assert_same_rows(written.select("patient_id", "admission_date", "_deleted"), [("p1", date(2025, 6, 5), False)])
+
+
+def test_a_one_row_batch_reads_neither_other_months_nor_other_patients(spark, deliver, tmp_path):
+    deliver("stream_kpi_results", [encounter(f"E{number}", f"P{number}") for number in range(9)])
+    stored = ContinuousWarehouse(spark, f"{tmp_path}/out")
+    histories = stored.histories.table
+    own = histories.read().where("patient_id = 'p1'").first().bucket
+    spoil(histories, [folder for folder in histories.version().folders if not folder.endswith(f"={own}")])
+    for table in (stored.silver.table, stored.gold):
+        spoil(table, table.version().folders)
+
+    kpis = deliver("stream_kpi_results", [encounter("E9", "P1", "27-02-2025")])
+    assert_same_rows(kpis.where("kpi_name IN ('kpi_1', 'kpi_10')"), [("kpi_1", "10", None), ("kpi_10", "0.1", None)])
+
+
+def test_late_events_leave_the_weeks_between_them_unread(spark, deliver, tmp_path):
+    name, month = "stream_arrival_outcomes", 24 * 30
+    deliver(name, [(number, "E1", "arrival", at(number * month), None) for number in range(3)])
+    log = Table(spark, f"{tmp_path}/out/arrival_outcomes.events")
+    spoil(log, sorted(log.version().folders)[1:2])
+    stored = deliver(name, [(3, "E1", "departure", at(1), None), (4, "E1", "admission", at(2 * month), None)])
+    assert_same_rows(stored.select("event_id", "outcome"), [(0, "departure"), (1, "unresolved"), (2, "admission")])
+
+
+@pytest.mark.parametrize("stopped_at", ["gold_encounters_final", "kpi_tallies", "kpi_results"])
 def test_all_layers_equal_a_rebuild_after_a_batch_was_stopped_halfway(spark, deliver, tmp_path, stopped_at):
     rows = awkward_tables()["raw_encounters"]
     half, whole = (write_tables(tmp_path / name, raw_encounters=part) for name, part in (("a", rows[::2]), ("b", rows)))

@@ -147,13 +147,22 @@ def readmission_chains(gold: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     )
 
 
-def readmission_alerts(stays: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """For every patient and admission date: how many of its stays are readmissions, and their smallest gap."""
-    flagged_gap = F.when(is_readmission(F.col("gap_days"), rules) == 1, F.col("gap_days"))
+def changed_alerts(gaps: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The patients and admission dates whose number of readmissions or smallest gap changed, with the new figures.
+
+    ``gaps`` holds histories as they are now (``is_current``) and as they were. A withdrawn alert has no readmissions.
+    """
+
+    def alert(state: Column) -> Column:
+        gap = F.when(state, F.col("gap_days"))
+        return F.struct(tally_count(gap).alias("readmissions"), F.min(gap).alias("min_gap_days"))
+
     return (
-        tally_gaps(stays)
+        gaps.where(is_readmission(F.col("gap_days"), rules) == 1)
         .groupBy("patient_id", "admission_date")
-        .agg(tally_count(flagged_gap).alias("readmissions"), F.min(flagged_gap).alias("min_gap_days"))
+        .agg(alert(F.col("is_current")).alias("now"), alert(~F.col("is_current")).alias("earlier"))
+        .where("now != earlier")
+        .select("patient_id", "admission_date", "now.*")
     )
 
 

@@ -32,11 +32,15 @@ def is_readmission(gap_days: Column, rules: Rules = STANDARD_RULES) -> Column:
 
 
 def tally_gaps(gold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many stays (``count``) of each span have which ``gap_days``; histories end at the bounds of ``by``.
+    """:func:`span_gaps` of the stays in ``gold``."""
+    return span_gaps(gold.where(is_stay()).groupBy(*by, *SPAN).agg(F.count("*").alias("stays")), by)
+
+
+def span_gaps(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many (``count``) of each span's ``stays`` have which ``gap_days``; histories end at the bounds of ``by``.
 
     A span gives one row for its first stay and, with ``is_repeat`` set, one for all the others.
     """
-    spans = gold.where(is_stay()).groupBy(*by, *SPAN).agg(F.count("*").alias("stays"))
     history = Window.partitionBy(*by, "patient_id").orderBy(*SPAN_DATES)
     first_and_others = """stack(2,
         false, 1L, datediff(admission_date, previous_discharge),
@@ -60,7 +64,7 @@ def _neighbour_date(gold: DataFrame, date: str, out: str, following: bool) -> Da
     ties = [name for name in TIE_BREAKERS if name in gold.columns]
     stays = flag_first(gold.where(is_stay()), SPAN, ties, "_at_edge", from_end=following)
     # Stays inside a span need nothing from the window, so they are scattered over all tasks.
-    scatter = F.when(~F.col("_at_edge"), F.xxhash64(*ties))
+    scatter = F.when(~F.col("_at_edge"), F.xxhash64(*SPAN_DATES, *ties))
     history = Window.partitionBy("patient_id", scatter).orderBy(*SPAN_DATES)
     beyond_span = (F.lead if following else F.lag)(date).over(history)
     return stays.withColumn(out, F.when(F.col("_at_edge"), beyond_span).otherwise(F.col(date))).drop("_at_edge")

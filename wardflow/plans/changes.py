@@ -13,13 +13,14 @@ from wardflow.functions.dates import midnight_micros
 from wardflow.functions.text import standardized
 from wardflow.operators import feed as messages
 from wardflow.operators.cleaning import filter_period
+from wardflow.operators.digests import digest_of
 from wardflow.operators.feed import SOURCE_ID
 from wardflow.operators.joins import lookup, narrow_to
 from wardflow.operators.kpis import kpi_results
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
 from wardflow.plans.stored import SilverTable
-from wardflow.schemas import RAW_COLUMNS, SILVER_COLUMNS
+from wardflow.schemas import RAW_COLUMNS, SILVER_COLUMNS, require_columns
 from wardflow.session import materialize
 from wardflow.sources.store import Table
 
@@ -53,13 +54,13 @@ def apply_deliveries(
 ) -> None:
     """Merge deliveries of raw rows into ``silver`` in order, skipping those that it already includes.
 
-    A delivery's name and size are published together with its rows. A restart therefore resumes with
-    the first unfinished delivery, and one that has grown since is merged again.
+    A delivery's name and digest are published together with its rows. A restart therefore resumes with
+    the first unfinished delivery, and one whose rows have changed in any way is merged again.
     """
     for name, rows in deliveries.items():
-        mark, size = f"delivery {name}", rows.count()
-        if silver.table.version().marks.get(mark) != size:
-            silver.merge(layers.clean_rows(rows, dictionaries, rules), marks={mark: size})
+        mark, content = f"delivery {name}", digest_of(require_columns(rows, RAW_COLUMNS))
+        if silver.table.version().marks.get(mark) != content:
+            silver.merge(layers.clean_rows(rows, dictionaries, rules), marks={mark: content})
 
 
 def apply_corrections(
@@ -95,11 +96,22 @@ def _union_as_text(extract: DataFrame, entering: DataFrame, *extra: str) -> Data
     return extract.selectExpr(*columns).unionByName(entering.selectExpr(*columns))
 
 
+def with_additions(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """The extract, as text, together with the encounters that the feed adds."""
+    return _union_as_text(raw, feed.where(messages.is_addition()))
+
+
+def _join_by_source_id(raw: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Rows without an identifier cannot match and would all meet in one task, so they go round the join."""
+    keyed = raw.withColumn(SOURCE_ID, standardized("encounter_id"))
+    joined = lookup(keyed.where(F.isnotnull(SOURCE_ID)), table, [SOURCE_ID], how)
+    return joined.unionByName(keyed.where(F.isnull(SOURCE_ID)), allowMissingColumns=True)
+
+
 def corrected_extract(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """The extract, as text, after the last message about each encounter has replaced or removed its rows."""
     deciding = messages.deciding_messages(messages.identified_messages(feed))
-    identified = raw.withColumn(SOURCE_ID, standardized("encounter_id"))
-    untouched = lookup(identified, deciding.select(SOURCE_ID), [SOURCE_ID], "left_anti")
+    untouched = _join_by_source_id(raw, deciding.select(SOURCE_ID), "left_anti")
     return _union_as_text(untouched, _entering(deciding, feed))
 
 
@@ -158,6 +170,6 @@ def _rows_with_lifetimes(raw: DataFrame, feed: DataFrame, days: Sequence[date])
     deciding = materialize(deciding.withColumn("counts_on", F.col("counts_on") - overruled_on))
 
     corrected = deciding.groupBy(SOURCE_ID).agg(F.bit_or("counts_on").alias("corrected_on"))
-    extract = lookup(raw.withColumn(SOURCE_ID, standardized("encounter_id")), corrected, [SOURCE_ID])
+    extract = _join_by_source_id(raw, corrected, "left")
     extract = extract.withColumn("counts_on", every_day - F.coalesce("corrected_on", F.lit(0)))
     return _union_as_text(extract, _entering(deciding, known), "counts_on")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_RULES, Rules
 from wardflow.operators.cleaning import is_stay
-from wardflow.operators.joins import narrow_to, stack_rows
+from wardflow.operators.joins import stack_rows
 from wardflow.operators.kpis import kpis_from_tallies, tally_activity
-from wardflow.operators.readmissions import tally_readmissions
+from wardflow.operators.readmissions import SPAN, is_readmission
+from wardflow.plans.histories import StayHistories
 from wardflow.plans.layers import SOURCE_ORDER, to_gold
-from wardflow.plans.stored import MADE_UP, YEAR, SilverTable
+from wardflow.plans.stored import LAYOUT, SilverTable, partitions_of
 from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
 from wardflow.sources.store import MAX_WRITES, Marks, Table
 
@@ -27,7 +28,8 @@ class ContinuousWarehouse:
         self.rules = rules
         self.max_writes = max_writes
         self.silver = SilverTable(spark, f"{root}/{SILVER_TABLE}")
-        self.gold = Table(spark, f"{root}/{GOLD_TABLE}", partition_by=(YEAR, MADE_UP))
+        self.gold = Table(spark, f"{root}/{GOLD_TABLE}", partition_by=LAYOUT)
+        self.histories = StayHistories(spark, f"{root}/stay_histories", max_writes=max_writes)
         self.tallies = Table(spark, f"{root}/kpi_tallies")
         self.kpis = Table(spark, f"{root}/{KPI_TABLE}")
 
@@ -53,27 +55,19 @@ class ContinuousWarehouse:
 
     def _update_gold(self, marks: Marks) -> None:
         added, dropped = self.silver.table.read_last_change()
-        # At most two rows per calendar year.
-        rewritten = [row.asDict() for row in dropped.select(YEAR, MADE_UP).distinct().collect()]
-        self.gold.append(to_gold(added.drop(SOURCE_ORDER), self.rules), marks, replacing=rewritten)
+        self.gold.append(to_gold(added.drop(SOURCE_ORDER), self.rules), marks, replacing=partitions_of(dropped))
 
     def _update_tallies(self, marks: Marks) -> None:
         added, dropped = self.gold.read_last_change()
-        new_stays = added.where(is_stay())
-        new_stay_count = new_stays.count()
-
-        def readmissions_in(version: int) -> DataFrame:
-            histories = narrow_to(self.gold.read(version), new_stays, ["patient_id"], new_stay_count)
-            return tally_readmissions(histories, self.rules)
-
-        current = self.gold.version().number
-        parts = [tally_activity(added), readmissions_in(current)]
-        if self.tallies.exists():
-            parts += [
-                self.tallies.read(),
-                tally_activity(dropped).withColumn("count", -F.col("count")),
-                readmissions_in(current - 1).withColumn("stays", -F.col("stays")),
-            ]
+        # Rows that were only renumbered are both dropped and added, and cancel out.
+        change = added.withColumn("sign", F.lit(1)).unionByName(dropped.withColumn("sign", F.lit(-1)))
+        spans = change.where(is_stay()).groupBy(*SPAN).agg(F.sum("sign").alias("stays")).where("stays != 0")
+        readmissions = self.histories.add(spans, marks["batch"]).select(
+            is_readmission(F.col("gap_days"), self.rules).alias("is_readmission"),
+            F.expr("if(is_current, count, -count) AS stays"),
+        )
+        activity = tally_activity(change, ["sign"]).withColumn("count", F.expr("sign * count")).drop("sign")
+        parts = [activity, readmissions, self.tallies.read()] if self.tallies.exists() else [activity, readmissions]
         together = stack_rows(parts)
         sums = [F.sum(name).alias(name) for name in ("count", "stays")]
         summed = together.groupBy(*together.drop("count", "stays").columns).agg(*sums)

@@ -16,6 +16,7 @@ from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Rules
 from wardflow.functions.columns import sort_key
 from wardflow.functions.text import trimmed
 from wardflow.operators import cleaning, identity, labels
+from wardflow.operators.fences import fence
 from wardflow.operators.labels import Dictionaries
 from wardflow.schemas import DATE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, require_columns
 
@@ -108,7 +109,10 @@ def repaired_encounters(cleaned: DataFrame) -> DataFrame:
 
 def resolve_encounters(cleaned: DataFrame) -> DataFrame:
     """The silver rows, with ``source_order`` set on exactly those whose identifier was made up."""
-    return identified_encounters(cleaned).unionByName(repaired_encounters(cleaned), allowMissingColumns=True)
+    # Behind the fence both branches have the same shuffle, which Spark runs once, so the extract is scanned once.
+    rows = fence(cleaned.selectExpr(*SILVER_COLUMNS, SOURCE_ORDER).distinct(), SILVER_COLUMNS)
+    rows = rows.selectExpr(*SILVER_COLUMNS, SOURCE_ORDER)
+    return rows.where("encounter_id IS NOT NULL").unionByName(repaired_encounters(rows))
 
 
 def build_silver(

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_RULES, Rules
 from wardflow.operators.kpis import KPI_NAMES, kpi_results
 from wardflow.plans.layers import add_gold_flags
 from wardflow.plans.stored import YEAR
-from wardflow.schemas import KPI_TABLE
+from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
 from wardflow.sources.extract import write_csv
 from wardflow.sources.store import Table
 
@@ -36,6 +36,18 @@ def register_kpi_views(kpis: DataFrame) -> None:
         kpis.where(F.col("kpi_name") == name).createOrReplaceTempView(name)
 
 
+def figures_by_name(spark: SparkSession) -> DataFrame:
+    """What an SQL user finds under the published names: encounters per department in silver and gold, and the KPIs."""
+    counts = [
+        f"""SELECT '{name}' AS table_name, 'encounters' AS figure_name, department AS figure_key,
+                   string(count(*)) AS figure_value
+            FROM {name} GROUP BY department"""
+        for name in (SILVER_TABLE, GOLD_TABLE)
+    ]
+    kpis = f"SELECT '{KPI_TABLE}', kpi_name, kpi_key, kpi_value FROM {KPI_TABLE}"
+    return spark.sql(" UNION ALL ".join([*counts, kpis]))
+
+
 def write_yearly_kpis(
     silver: DataFrame, target: str, rules: Rules = STANDARD_RULES, years: Sequence[int] | None = None
 ) -> DataFrame:
@@ -44,4 +56,7 @@ def write_yearly_kpis(
     wanted = F.isnotnull(YEAR) if years is None else F.col(YEAR).isin(list(years))
     kpis = kpi_results(gold.where(wanted), rules, by=[YEAR]).repartition(YEAR)
     table = Table(silver.sparkSession, target, partition_by=[YEAR])
-    return table.replace(kpis) if years is None else table.append(kpis, replacing=[{YEAR: year} for year in years])
+    if years is None:
+        return table.replace(kpis)
+    table.append(kpis, replacing=[{YEAR: year} for year in years])
+    return table.read()

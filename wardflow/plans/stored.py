@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import Period
@@ -12,89 +10,92 @@ from wardflow.operators.cleaning import filter_period
 from wardflow.operators.joins import lookup, narrow_to
 from wardflow.plans import layers
 from wardflow.plans.layers import SOURCE_ORDER
-from wardflow.schemas import SILVER_COLUMNS
+from wardflow.schemas import SILVER_COLUMNS, SILVER_TABLE
 from wardflow.session import materialize
-from wardflow.sources.store import Marks, Table
+from wardflow.sources.store import Marks, Partition, Table
 
 YEAR = "encounter_year"
+MONTH = "encounter_month"
 MADE_UP = "id_made_up"
+LAYOUT = (YEAR, MADE_UP, MONTH)
 
 
 class SilverTable:
-    """Silver divided by encounter year, and within a year by whether the identifier was made up.
+    """Silver divided by encounter year, within a year by whether the identifier was made up, and then by month.
 
     A new row never changes a row that came with an identifier, so that part, nearly all of the
     table, is only appended to. A new row without one can renumber its patient and day, so the small
-    made-up part of its year is rewritten; those rows keep their ``source_order`` for this.
+    made-up part of its month is rewritten; those rows keep their ``source_order`` for this.
 
     The methods that write take cleaned rows, as ``layers.clean_rows`` gives them. Each publishes
     one new version or, if it is stopped, nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=(YEAR, MADE_UP))
+        self.table = Table(spark, path, partition_by=LAYOUT)
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self.table.read(version).drop(YEAR, MADE_UP, SOURCE_ORDER)
+        return self.table.read(version).drop(*LAYOUT, SOURCE_ORDER)
 
     def read_period(self, period: Period, version: int | None = None) -> DataFrame:
-        """The rows dated within ``period``. The folders of other years are not opened."""
-        years = self.table.read(version).where(F.col(YEAR).between(period.start.year, period.last_day.year))
-        return filter_period(years, period=period).drop(YEAR, MADE_UP, SOURCE_ORDER)
+        """The rows dated within ``period``. The folders of other months are not opened."""
+        first, last = period.start, period.last_day
+        in_years = F.col(YEAR).between(first.year, last.year)
+        in_months = (F.col(YEAR) * 12 + F.col(MONTH)).between(first.year * 12 + first.month, last.year * 12 + last.month)
+        years = self.table.read(version, [{YEAR: year} for year in range(first.year, last.year + 1)])
+        return filter_period(years.where(in_years & in_months), period=period).drop(*LAYOUT, SOURCE_ORDER)
+
+    def register(self, name: str = SILVER_TABLE) -> None:
+        """Let SQL find the current rows under ``name``."""
+        self.table.register(name, SILVER_COLUMNS)
 
     def rebuild(self, cleaned: DataFrame, marks: Marks | None = None) -> None:
         """Replace the table by the silver of ``cleaned``."""
-        self.table.replace(_laid_out(layers.resolve_encounters(cleaned)), marks)
+        self.table.commit(self.table.draft(_laid_out(layers.resolve_encounters(cleaned))), marks or {})
 
     def merge(self, cleaned: DataFrame, withdrawn: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Remove the rows whose source identifier is in ``withdrawn``, then add ``cleaned``.
 
         The result is what :meth:`rebuild` gives for all rows together, so merging twice changes nothing.
-        ``withdrawn`` has one ``encounter_id`` per row; made-up identifiers never match it.
+        ``withdrawn`` has one ``encounter_id`` per row; made-up identifiers never match it. Only the months
+        concerned are read, apart from the identifier column when withdrawn rows have to be found.
         """
         if not self.table.exists():
             self.rebuild(cleaned, marks)
             return
 
         arrived = materialize(cleaned.select(*SILVER_COLUMNS, SOURCE_ORDER))
-        # At most two rows per calendar year.
-        touched = _laid_out(arrived).groupBy(YEAR, MADE_UP).count().collect()
-        appended_years = {part[YEAR] for part in touched if not part[MADE_UP]}
-        renumbered_years = {part[YEAR] for part in touched if part[MADE_UP]}
-        stored = self.table.read()
-        identified, made_up = stored.where(~F.col(MADE_UP)), stored.where(F.col(MADE_UP))
-
-        rewritten = _renumbered(made_up.where(_in_years(renumbered_years)), arrived)
-        replacing = [{YEAR: year, MADE_UP: True} for year in renumbered_years]
-        arrived_rows = sum(part["count"] for part in touched)
-        known = narrow_to(identified.where(_in_years(appended_years)), arrived, SILVER_COLUMNS, arrived_rows)
+        touched = partitions_of(_laid_out(arrived))
+        replacing = [part for part in touched if part[MADE_UP]]
+        rewritten = _renumbered(self._read_parts(replacing), arrived)
+        known = self._read_parts([part for part in touched if not part[MADE_UP]])
+        known = narrow_to(known, arrived, SILVER_COLUMNS, arrived.count())
 
         if withdrawn is not None:
-            corrected_years = _years_holding(identified, withdrawn)
-            survivors = lookup(identified.where(_in_years(corrected_years)), withdrawn, ["encounter_id"], "left_anti")
-            rewritten = rewritten.unionByName(survivors.drop(YEAR, MADE_UP))
-            replacing += [{YEAR: year, MADE_UP: False} for year in corrected_years]
+            identified = self.table.read(partitions=[{MADE_UP: False}])
+            corrected = partitions_of(narrow_to(identified, withdrawn, ["encounter_id"], withdrawn.count()))
+            rewritten = rewritten.unionByName(lookup(self._read_parts(corrected), withdrawn, ["encounter_id"], "left_anti"))
+            replacing += corrected
             known = lookup(known, withdrawn, ["encounter_id"], "left_anti")
 
         unseen = lookup(layers.identified_encounters(arrived), known, SILVER_COLUMNS, "left_anti")
         self.table.append(_laid_out(rewritten.unionByName(unseen, allowMissingColumns=True)), marks, replacing)
 
+    def _read_parts(self, partitions: list[Partition]) -> DataFrame:
+        return self.table.read(partitions=partitions).drop(*LAYOUT)
+
+
+def partitions_of(rows: DataFrame) -> list[Partition]:
+    """The partitions in which laid-out ``rows`` lie: at most two per calendar month."""
+    return [row.asDict() for row in rows.select(*LAYOUT).distinct().collect()]
+
 
 def _laid_out(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({YEAR: F.year("encounter_date"), MADE_UP: F.isnotnull(SOURCE_ORDER)})
+    day = F.col("encounter_date")
+    return rows.withColumns({YEAR: F.year(day), MADE_UP: F.isnotnull(SOURCE_ORDER), MONTH: F.month(day)})
 
 
 def _renumbered(made_up: DataFrame, arrived: DataFrame) -> DataFrame:
     """Stored rows with made-up identifiers and arrived rows without one, repaired together."""
-    undone = made_up.drop(YEAR, MADE_UP).withColumn("encounter_id", F.lit(None).cast("string"))
+    undone = made_up.withColumn("encounter_id", F.lit(None).cast("string"))
     return layers.repaired_encounters(undone.unionByName(arrived))
-
-
-def _in_years(years: Collection[int | None]) -> Column:
-    dated = F.col(YEAR).isin([year for year in years if year is not None])
-    return dated | F.isnull(YEAR) if None in years else dated
-
-
-def _years_holding(rows: DataFrame, ids: DataFrame) -> set[int | None]:
-    candidates = narrow_to(rows.select("encounter_id", YEAR), ids, ["encounter_id"], ids.count())
-    return {row[YEAR] for row in candidates.select(YEAR).distinct().collect()}

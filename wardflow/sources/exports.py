@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import standardized
-from wardflow.operators.joins import lookup, narrow_to
+from wardflow.operators.digests import digest
+from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import running_total
 from wardflow.schemas import RAW_COLUMNS
 from wardflow.session import materialize
-from wardflow.sources.store import Table
+from wardflow.sources.store import KeyedTable, Table
 
 LINE_KEY = ("file_name", "line_no")
 QUARANTINED = ("bad_file", "malformed")
@@ -93,17 +94,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def ingest_exports(lines: DataFrame, bronze: Table, quarantine: Table) -> DataFrame:
     """Add accepted lines to ``bronze`` and bad ones to ``quarantine``; return every line's outcome.
 
-    A line that a table already holds is skipped, so a load can be repeated or resumed.
+    ``lines`` holds whole files. A digest of each is kept beside bronze: a file that comes again unchanged is skipped,
+    and one that differs replaces all that was loaded under its name. A stopped load can simply be repeated.
     """
     classified = materialize(classify_lines(lines))
-    _add_unseen(bronze, classified.where("status = 'accepted'").select(*LINE_KEY, *RAW_COLUMNS))
-    _add_unseen(quarantine, classified.where(F.col("status").isin(*QUARANTINED)).drop(*RAW_COLUMNS))
+    ledger = KeyedTable(lines.sparkSession, f"{bronze.path}/files", ["file_name"])
+    files = classified.groupBy("file_name").agg(digest(classified.columns).alias("digest"))
+    if ledger.changes.exists():
+        files = files.join(ledger.read(), ["file_name", "digest"], "left_anti")
+    files = materialize(files)
+
+    if not (files.isEmpty() and quarantine.exists()):
+        names = files.select("file_name")
+        changed = lookup(classified, names, ["file_name"], "left_semi")
+        # Until both tables are done, no version of these files counts as loaded.
+        ledger.upsert(files, delete=F.lit(True))
+        bronze.replace_keys(names, changed.where("status = 'accepted'").select(*LINE_KEY, *RAW_COLUMNS))
+        quarantine.replace_keys(names, changed.where(F.col("status").isin(*QUARANTINED)).drop(*RAW_COLUMNS))
+        ledger.upsert(files)
     return classified.drop("line_text")
-
-
-def _add_unseen(table: Table, lines: DataFrame) -> None:
-    if table.exists():
-        files = materialize(lines.select("file_name").distinct())
-        loaded = narrow_to(table.read().select(*LINE_KEY), files, ["file_name"], files.count())
-        lines = lines.join(loaded, list(LINE_KEY), "left_anti")
-    table.append(lines)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_MARKS = re.compile(r"[][{}*?\\]")
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -27,6 +30,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def nested_names(self, subfolder: str, depth: int) -> list[str]:
+        """The ``column=value`` folders that lie ``depth`` levels down in a subfolder, named from this folder."""
+        found = self._system.globStatus(self._path_type(_GLOB_MARKS.sub(r"\\\g<0>", self.path) + f"/{subfolder}" + "/*=*" * depth))
+        return sorted("/".join(status.getPath().toString().split("/")[-depth - 1 :]) for status in found)
+
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._at(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

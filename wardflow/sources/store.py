@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -17,14 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.operators.joins import lookup, narrow_to
 from wardflow.operators.ordering import first_per_group
+from wardflow.session import materialize
 from wardflow.sources.files import Folder
+from wardflow.sources.names import name_folder, name_query, sql_name, sql_text
 
 Marks = Mapping[str, object]
 Partition = Mapping[str, int | bool | date | None]
 
-# Streaming jobs tidy a table up when it consists of more writes than this.
-MAX_WRITES = 64
+# Streaming jobs tidy a partition up when it consists of more writes than this.
+MAX_WRITES = 32
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -61,10 +67,13 @@ class Table:
             return Version(0, {}, [], {})
         return Version(**json.loads(self._versions.read_text(f"{number:010d}.json")))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version. The result stays the same when the table changes later."""
+    def read(self, version: int | None = None, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its ``partitions``; no other folder is even listed.
+
+        The result stays the same when the table changes later.
+        """
         state = self.version(version)
-        return self._read_folders(state, state.folders)
+        return self._read_folders(state, state.folders if partitions is None else _within(state.folders, partitions))
 
     def read_last_change(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the current version added, and those that it dropped."""
@@ -73,60 +82,116 @@ class Table:
         added, dropped = set(now.folders) - set(before.folders), set(before.folders) - set(now.folders)
         return self._read_folders(now, added), self._read_folders(now, dropped)
 
-    def _read_folders(self, state: Version, folders: Iterable[str]) -> DataFrame:
+    def _read_folders(self, state: Version, folders: Iterable[str], *extra: str) -> DataFrame:
         if state.number == 0:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(state.schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*[f"{self._data.path}/{folder}" for folder in sorted(folders)]).select(*schema.names)
+        rows = reader.parquet(*[f"{self._data.path}/{folder}" for folder in sorted(folders)])
+        return rows.select(*schema.names, *extra)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._publish(self.version(), rows, [], marks or {})
-
-    def append(self, rows: DataFrame, marks: Marks | None = None, replacing: Iterable[Partition] = ()) -> DataFrame:
-        """Add ``rows``, dropping the partitions in ``replacing`` in the same step; return the table."""
-        current = self.version()
-        dropped = [{_folder_name(*item) for item in partition.items()} for partition in replacing]
-        kept = [folder for folder in current.folders if not any(names <= set(folder.split("/")) for names in dropped)]
-        return self._publish(current, rows, kept, {**current.marks, **(marks or {})})
+        self.commit(self.draft(rows), marks or {})
+        return self.read()
 
-    def compact(self, max_writes: int = 0) -> None:
-        """Rewrite the table in one piece if it is spread over more than ``max_writes``. Rows and marks stay."""
+    def append(self, rows: DataFrame, marks: Marks | None = None, replacing: Iterable[Partition] = ()) -> None:
+        """Add ``rows``, dropping the partitions in ``replacing`` in the same step."""
         current = self.version()
-        if len({folder.split("/")[0] for folder in current.folders}) > max_writes:
-            self.replace(self.read().hint("rebalance", *self.partition_by), current.marks)
+        self._swap(current, _within(current.folders, replacing), rows, marks)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop the rows that match one of ``keys`` and add ``rows``. Only writes that hold a match are rewritten."""
+        current, outdated = self.version(), []
+        if current.folders:
+            matches = narrow_to(self._read_folders(current, current.folders, "write"), keys, keys.columns, keys.count())
+            outdated = _within(current.folders, [row.asDict() for row in matches.select("write").distinct().collect()])
+            rows = rows.unionByName(lookup(self._read_folders(current, outdated), keys, keys.columns, "left_anti"))
+        self._swap(current, outdated, rows)
+
+    def compact(self, max_writes: int = 1, reduce: Callable[[DataFrame, bool], DataFrame] | None = None) -> None:
+        """Fold the small, recent writes of each partition that has more than ``max_writes``. Rows and marks stay.
+
+        A write that outweighs all later ones together is left alone, so a row is rewritten only logarithmically
+        often. ``reduce`` may thin out the folded rows, and is told whether they are the whole table.
+        """
+        current, by_partition, folded = self.version(), defaultdict(list), []
+        for folder in current.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        for oldest_first in by_partition.values():
+            if len(oldest_first) > max_writes:
+                sizes = [self._data.size(folder) for folder in oldest_first]
+                folded += oldest_first[next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2) :]
+        if folded:
+            rows = self._read_folders(current, folded)
+            rows = reduce(rows, len(folded) == len(current.folders)) if reduce else rows
+            self._swap(current, folded, rows.hint("rebalance"))
 
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that only versions before the last ``keep_versions`` need, for a retention job."""
+        """The folders that the last ``keep_versions`` do not need, for a retention job that runs while no writer does.
+
+        They include drafts that were never published.
+        """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         listed = [self.version(number).folders for number in self.version_numbers()]
         unused = set().union(*listed[:-keep_versions]).difference(*listed[-keep_versions:])
+        unused |= set(self._data.names()) - {folder.partition("/")[0] for folders in listed for folder in folders}
         return sorted(f"{self._data.path}/{folder}" for folder in unused)
 
-    def _publish(self, current: Version, rows: DataFrame, kept: list[str], marks: Marks) -> DataFrame:
-        written = [f"write=w{uuid.uuid4().hex}"]
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{written[0]}")
-        for _ in self.partition_by:
-            written = [f"{folder}/{name}" for folder in written for name in self._data.names(folder)]
-        version = Version(current.number + 1, rows.schema.jsonValue(), kept + written, dict(marks))
+    def draft(self, rows: DataFrame) -> Version:
+        """Write ``rows`` where no reader looks yet; :meth:`commit` makes them the table."""
+        write = f"write=w{uuid.uuid4().hex}"
+        # Without this shuffle every task would leave a small file in every partition. Large partitions are split.
+        clustered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        number = self.version().number
+        clustered.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
+        return Version(number, rows.schema.jsonValue(), self._data.nested_names(write, len(self.partition_by)), {})
+
+    def commit(self, state: Version, marks: Marks) -> None:
+        """Publish the folders of a draft, or of the current version, as the next version."""
+        version = Version(state.number + 1, state.schema, state.folders, dict(marks))
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        return self.read(version.number)
 
-    def register(self, name: str) -> None:
-        """Create or replace the external catalog table ``name`` over the rows last given to :meth:`replace`."""
-        state, catalog = self.version(), self.spark.catalog
-        if self.partition_by or len(state.folders) != 1:
-            raise ValueError("only an undivided table that was written in one piece can be registered")
-        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table, and replacing it would delete its files")
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-        catalog.createTable(name, f"{self._data.path}/{state.folders[0]}", "parquet", StructType.fromJson(state.schema))
+    def _swap(self, current: Version, dropped: Iterable[str], rows: DataFrame, marks: Marks | None = None) -> None:
+        added, dropped = self.draft(rows), set(dropped)
+        folders = [folder for folder in current.folders if folder not in dropped] + added.folders
+        self.commit(Version(current.number, added.schema, folders, {}), {**current.marks, **(marks or {})})
+
+    def register(self, name: str, columns: Sequence[str] | None = None) -> None:
+        """Let SQL find the current version, or some ``columns`` of it, under ``name`` until this is called again.
+
+        A table that is one folder becomes an external table, and any other a view of its folders.
+        """
+        state = self.version()
+        schema = StructType.fromJson(state.schema)
+        if not columns and not self.partition_by and len(state.folders) == 1:
+            name_folder(self.spark, name, f"{self._data.path}/{state.folders[0]}", schema)
+            return
+        types = {sql_name(column): schema[column].dataType.simpleString() for column in columns or schema.names}
+        selects = ["SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items()) + " WHERE false"]
+        typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
+        levels = [f"'{column}=' || coalesce(string({sql_name(column)}), '{_NULL_FOLDER}')" for column in self.partition_by]
+        by_write = defaultdict(list)
+        for folder in state.folders:
+            write, _, partition = folder.partition("/")
+            by_write[sql_name(f"{self._data.path}/{write}")].append(sql_text(partition))
+        for files, partitions in by_write.items():
+            current = f"concat_ws({', '.join([sql_text('/'), *levels])}) IN ({', '.join(partitions)})"
+            selects.append(f"SELECT {typed} FROM parquet.{files} WHERE {current}")
+        name_query(self.spark, name, " UNION ALL ".join(selects))
+
+
+def _within(folders: Sequence[str], partitions: Iterable[Partition]) -> list[str]:
+    """The folders that lie in any of ``partitions``, which all name the same columns."""
+    partitions = list(partitions)
+    prefixes = tuple(f"{column}=" for partition in partitions[:1] for column in partition)
+    wanted = {frozenset(_folder_name(*item) for item in partition.items()) for partition in partitions}
+    return [name for name in folders if frozenset(part for part in name.split("/") if part.startswith(prefixes)) in wanted]
 
 
 def _folder_name(column: str, value: int | bool | date | None) -> str:
-    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else str(value).lower()}"
+    return f"{column}={_NULL_FOLDER if value is None else str(value).lower()}"
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -134,28 +199,43 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return Table(rows.sparkSession, path, partition_by).replace(rows)
 
 
+def log_batch(
+    log: Table, batch: DataFrame, number: int, max_writes: int = MAX_WRITES, marks: Marks | None = None
+) -> DataFrame:
+    """Add a stream's batch to ``log`` unless it is there already, and return its rows for repeated use.
+
+    Start joins from ``log.read()``: the batch belongs to the stream's own session, in which adaptive
+    execution, and with it the splitting of hot keys, is off.
+    """
+    rows = materialize(batch)
+    if log.version().marks.get("batch") != number:
+        log.append(rows, {**(marks or {}), "batch": number})
+        log.compact(max_writes)
+    return rows
+
+
 class KeyedTable:
     """A table with one row per key that a stream keeps current.
 
     An upsert writes only the changed rows, so its cost follows the batch and not the table; readers
-    take the newest row of each key. Every ``fold_after`` upserts the changes are folded into one piece.
+    take the newest row of each key. Beyond ``fold_after`` pieces, the small recent ones are folded into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = MAX_WRITES):
         self.keys = tuple(keys)
-        self._changes = Table(spark, path)
+        self.changes = Table(spark, path)
         self._fold_after = fold_after
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, but remove the keys where ``delete`` holds. Safe to repeat."""
-        current = self._changes.version()
-        stamps = {"_change": F.lit(current.number + 1), "_deleted": F.lit(False) if delete is None else delete}
-        self._changes.append(rows.withColumns(stamps))
-        if len(current.folders) >= self._fold_after:
-            self._changes.replace(self._newest())
+        change = F.lit(self.changes.version().number + 1)
+        self.changes.append(rows.withColumns({"_change": change, "_deleted": F.lit(False) if delete is None else delete}))
+        self.changes.compact(self._fold_after, self._newest)
 
     def read(self) -> DataFrame:
-        return self._newest().drop("_change", "_deleted")
+        return self._newest(self.changes.read(), is_whole=True).drop("_change", "_deleted")
 
-    def _newest(self) -> DataFrame:
-        return first_per_group(self._changes.read(), self.keys, [F.desc("_change")]).where("_deleted IS NOT TRUE")
+    def _newest(self, changes: DataFrame, is_whole: bool) -> DataFrame:
+        """A deletion must be remembered for as long as an older piece may hold its key."""
+        newest = first_per_group(changes, self.keys, [F.desc("_change")])
+        return newest.where("_deleted IS NOT TRUE") if is_whole else newest

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.beds import patient_stays
-from wardflow.analytics.returns import readmission_alerts
+from wardflow.analytics.returns import changed_alerts
 from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Rules
 from wardflow.functions.tallies import total
 from wardflow.operators.cleaning import filter_period, stay_days
-from wardflow.operators.joins import narrow_to
 from wardflow.operators.labels import Dictionaries
 from wardflow.operators.readmissions import SPAN
 from wardflow.plans import layers
 from wardflow.plans.continuous import ContinuousWarehouse
+from wardflow.plans.histories import StayHistories
 from wardflow.schemas import SILVER_COLUMNS
-from wardflow.sources.store import KeyedTable, Table
-from wardflow.streaming.job import StreamJob, append_to_folder, for_each_batch, log_batch, upsert_into_table
+from wardflow.sources.store import KeyedTable
+from wardflow.streaming.job import StreamJob, append_to_folder, for_each_batch, upsert_into_table
 
 
 def _in_period(raw: DataFrame, dictionaries: Dictionaries, rules: Rules) -> DataFrame:
@@ -58,20 +58,18 @@ def track_readmissions(
 ) -> StreamJob:
     """Keep the list of readmissions current while stays arrive out of order.
 
-    A placeholder's history is too long for one state value, so stays are logged in a table. Each
-    batch reworks the histories of its own patients, which creates, changes or withdraws alerts.
+    Each batch reworks the histories of its own patients, and writes the alerts that this creates, changes or withdraws.
     """
     path = f"{out_dir}/readmission_alerts"
-    log = Table(raw.sparkSession, f"{path}.stays")
+    histories = StayHistories(raw.sparkSession, f"{path}.histories")
     alerts = KeyedTable(raw.sparkSession, path, ["patient_id", "admission_date"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = log_batch(log, batch, number)
-        histories = narrow_to(log.read(), arrived, ["patient_id"], arrived.count())
-        alerts.upsert(readmission_alerts(histories, rules), delete=F.col("readmissions") == 0)
+        spans = batch.groupBy(*SPAN).agg(F.count("*").alias("stays"))
+        alerts.upsert(changed_alerts(histories.add(spans, number), rules), delete=F.col("readmissions") == 0)
 
     stays = layers.distinct_encounters(patient_stays(_in_period(raw, dictionaries, rules)))
-    return for_each_batch(stays.select(*SPAN, "is_admitted"), path, apply, alerts.read)
+    return for_each_batch(stays.select(*SPAN), path, apply, alerts.read)
 
 
 def track_kpis(

@@ -9,8 +9,8 @@ from wardflow.functions.dates import MICROS_PER_DAY, floor_div
 from wardflow.operators.joins import lookup, narrow_to
 from wardflow.operators.tracking import EVENT_KINDS, arrival_outcomes, usable_events
 from wardflow.session import materialize
-from wardflow.sources.store import KeyedTable, Table
-from wardflow.streaming.job import StreamJob, for_each_batch, log_batch, upsert_into_table
+from wardflow.sources.store import KeyedTable, Table, log_batch
+from wardflow.streaming.job import StreamJob, for_each_batch, upsert_into_table
 
 
 def _first_deliveries(events: DataFrame) -> DataFrame:
@@ -25,23 +25,24 @@ def track_arrival_outcomes(events: DataFrame, out_dir: str) -> StreamJob:
     """Keep every arrival paired with the event that ended its wait, in whichever order they are read.
 
     A stream-to-stream join could not revise a pair when an earlier end turns up late. So events are
-    logged in a table, and each batch pairs the arrivals of its own encounters and days again.
+    logged week by week, and each batch pairs the arrivals of its own encounters and days again.
     """
     path, keys = f"{out_dir}/arrival_outcomes", ["encounter_id", "day"]
-    log = Table(events.sparkSession, f"{path}.events")
+    log = Table(events.sparkSession, f"{path}.events", partition_by=["week"])
     outcomes = KeyedTable(events.sparkSession, path, ["event_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = log_batch(log, batch, number)
-        count, first_day, last_day = arrived.agg(F.count("*"), F.min("day"), F.max("day")).first()
+        arrived = log_batch(log, batch.withColumn("week", floor_div(F.col("day"), 7)), number)
+        # At most one row per calendar day.
+        per_day = dict(arrived.groupBy("day").count().collect())
 
         def days_around(*shifts: int) -> DataFrame:
             days = F.array(*[F.col("day") + shift for shift in shifts])
             return arrived.select("encounter_id", F.explode(days).alias("day"))
 
         # An event can end a wait begun that day or the day before, which in turn may end the day after.
-        recent = log.read().where(F.col("day").between(F.lit(first_day) - 1, F.lit(last_day) + 1))
-        pairs = arrival_outcomes(materialize(narrow_to(recent, days_around(-1, 0, 1), keys, 3 * count)))
+        nearby = log.read(partitions=[{"week": (day + shift) // 7} for day in per_day for shift in (-1, 1)])
+        pairs = arrival_outcomes(materialize(narrow_to(nearby, days_around(-1, 0, 1), keys, 3 * sum(per_day.values()))))
         affected = days_around(-1, 0).distinct()
         outcomes.upsert(lookup(pairs.withColumn("day", _day("arrived_at")), affected, keys, "left_semi").drop("day"))
 
