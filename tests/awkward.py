@@ -202,6 +202,27 @@ def _reported_kpis(make: _Maker) -> list[tuple]:
     return [(entry, entry % 7, make.choice(names), make.choice(values), make.choice(keys)) for entry in range(150)]
 
 
+def _department(make: _Maker) -> str | None:
+    return make.sometimes(0.2, BAD_LABELS, make.retyped(make.choice(["icu", "Surgery", "paeds"])))
+
+
+def _staff_roster(make: _Maker) -> list[tuple]:
+    shifts = ["night", " Day", "day", "EVENING", "late", "", None]
+    hours = [8.0, 8.0, 7.5, 0.0, 24.0, 24.25, -0.25, float("nan"), None]
+    return [
+        (entry, make.choice([1, 2, None]), _department(make), make.date_text(make.day()), *map(make.choice, (shifts, hours)))
+        for entry in make.sample(range(999), 500)
+    ]
+
+
+def _bed_stock(make: _Maker) -> list[tuple]:
+    levels, beds = ["general", " Intensive", "HIGH_DEPENDENCY", "cosy", None], [0, 2, 6, 2**31 - 1, -1, None]
+    return [
+        (entry, make.randrange(4), make.date_text(make.day()), _department(make), *map(make.choice, (levels, beds)))
+        for entry in make.sample(range(999), 200)
+    ]
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     extract = _extract(make)
@@ -213,4 +234,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "patient_records": _patient_records(make),
         "mapping_proposals": _mapping_proposals(make),
         "reported_kpis": _reported_kpis(make),
+        "staff_roster": _staff_roster(make),
+        "bed_stock": _bed_stock(make),
     }

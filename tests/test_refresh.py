@@ -3,12 +3,13 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import encounter, frame
+from tests.tables import encounter, frame, write_tables
 from wardflow.config import STANDARD_DICTIONARIES, Period, Rules
-from wardflow.jobs import kpis, reports
-from wardflow.jobs.inputs import Inputs
+from wardflow.jobs import kpis, publishing, reports
+from wardflow.jobs.inputs import Inputs, WithSilver
 from wardflow.plans.changes import apply_deliveries
 from wardflow.plans.refresh import write_layers
+from wardflow.sources.extract import listing_stamp
 
 ROWS = [encounter("E1", discharged="04-03-2025"), encounter("E2", admitted="01-03-2024"), encounter(None, on="never")]
 
@@ -61,13 +62,39 @@ def test_changed_inputs_leave_no_stale_layer_and_earlier_runs_stay_readable(spar
     assert_same_rows(warehouse.read("gold", first).select("encounter_id"), [("e1",)])
 
 
-def test_reports_need_no_extract_once_silver_is_published(spark, awkward_dir, tmp_path):
-    write_layers(Inputs(spark, awkward_dir).raw, str(tmp_path), stop_after="silver")
+def test_reports_need_no_extract_if_given_a_stored_silver(spark, awkward_dir, tmp_path):
+    stored = write_layers(Inputs(spark, awkward_dir).raw, str(tmp_path), stop_after="silver")
     for job in (kpis.kpi_results, reports.daily_bed_census):
-        from_silver = job(spark, str(tmp_path), kpis.FINANCIAL_YEAR_RULES)
+        from_silver = job(spark, WithSilver(str(tmp_path), stored.silver.table.path), kpis.FINANCIAL_YEAR_RULES)
         assert_same_rows(from_silver, job(spark, awkward_dir, kpis.FINANCIAL_YEAR_RULES))
 
 
+def test_an_older_silver_in_the_data_folder_never_stands_in_for_the_extract(spark, tmp_path):
+    write_layers(frame(spark, "raw_encounters", [encounter("E1")]), str(tmp_path))
+    data_dir = write_tables(tmp_path, raw_encounters=[encounter(name) for name in ("E1", "E2", "E3")])
+    assert publishing.gold_build(spark, data_dir, data_dir).count() == 3
+    assert kpis.kpi_results_publish(spark, data_dir, data_dir).where("kpi_name = 'kpi_1'").first().kpi_value == "3"
+
+
+def test_sql_finds_the_current_layers_by_name_after_a_rerun(spark, tmp_path):
+    for rows, counts in ((ROWS, [3, 1]), ([encounter("E8"), encounter("E9")], [2, 2])):
+        data_dir = write_tables(tmp_path / f"data{len(rows)}", raw_encounters=rows)
+        built = [job(spark, data_dir, str(tmp_path)) for job in (publishing.silver_build, publishing.gold_build)]
+        named = [spark.sql(f"SELECT * FROM {layer}_encounters_final") for layer in ("silver", "gold")]
+        assert [(table.dtypes, table.count()) for table in named] == [(t.dtypes, n) for t, n in zip(built, counts)]
+
+
+def test_a_source_whose_files_are_unchanged_is_not_read_again(spark, tmp_path):
+    data_dir, root = write_tables(tmp_path / "data", raw_encounters=ROWS), f"{tmp_path}/out"
+    raw, stamp = Inputs(spark, data_dir).raw, listing_stamp(spark, f"{data_dir}/raw_encounters.parquet")
+    write_layers(raw, root, stop_after="bronze", source_stamp=stamp)
+    unreadable = raw.where("raise_error('the extract was read') IS NULL")
+    assert write_layers(unreadable, root, rules=Rules(Period.year(2024)), source_stamp=stamp).read("gold").count() == 1
+
+    write_tables(tmp_path / "data", raw_encounters=ROWS[:1])
+    assert publishing.full_refresh(spark, data_dir, root).where("layer = 'bronze'").first().row_count == 1
+
+
 def test_bad_inputs_are_refused_before_anything_is_written(spark, tmp_path):
     raw = frame(spark, "raw_encounters", ROWS)
     twice = frame(spark, "raw_value string, canonical_value string", [("icu", "ICU"), ("icu", "Surgery")])

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from tests.compare import assert_same_rows
 from tests.tables import encounter, frame, write_tables
-from wardflow.jobs.reports import staffing_alignment
+from wardflow.jobs.reports import bed_availability, roster_shift_hours, staffing_alignment
+from wardflow.sources.store import Table
 
 
 def test_a_roster_that_ignores_a_sick_night_shift_is_found_out(spark, tmp_path):
@@ -32,3 +33,60 @@ def test_a_roster_that_ignores_a_sick_night_shift_is_found_out(spark, tmp_path):
         verdicts(night=90, evening=10),
         [("night", 1.0, "aligned"), ("day", None, "understaffed"), ("evening", 0.0, "overstaffed")],
     )
+
+
+def test_untracked_stays_count_for_the_bed_mix_but_get_no_verdict(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_encounters=[
+            encounter("E1", discharged="04-03-2025"),
+            encounter("E2", discharged="02-03-2025", department="ICU", severity="High"),
+        ],
+        flow_events=[(1, "E1", "arrival", datetime(2025, 3, 1, 9, tzinfo=timezone.utc), None)],
+    )
+    report = staffing_alignment(spark, data_dir)
+    assert_same_rows(
+        report.select("department", "shift", "arrivals", "staff_share", "verdict", "bed_days", "acuity_per_bed"),
+        [("Surgery", "day", 1, 1.0, "aligned", 3, 0.0), ("ICU", "untracked", 1, None, None, 1, 4.0)],
+    )
+    assert report.first().staffing_basis == "assumed_from_arrivals"
+
+
+def test_roster_corrections_replace_duties_but_unusable_entries_replace_nothing(spark, tmp_path):
+    roster = [
+        (1, 7, "Surgery", "01-03-2025", "day", 8.0),
+        (2, 7, " icu", "1-3-2025", "DAY ", 7.5),
+        (3, 7, "ICU", "01-03-2025", "day", 25.0),
+        (4, 8, "ICU", "01-03-2025", "day", 8.0),
+        (5, 8, "ICU", "01-03-2025", "day", 0.0),
+        (6, None, "ICU", "01-03-2025", "day", 24.0),
+        (7, None, "ICU", "01-03-2025", "day", 24.0),
+        (8, 9, "ICU", "30-02-2025", "day", 8.0),
+        (9, 9, "ICU", "01-03-2025", None, 8.0),
+    ]
+    hours = roster_shift_hours(spark, write_tables(tmp_path, staff_roster=roster), str(tmp_path))
+    assert_same_rows(hours, [("ICU", date(2025, 3, 1), "day", 3, 55.5)])
+    assert_same_rows(
+        Table(spark, f"{tmp_path}/quarantine/roster_entries").read(),
+        [(*roster[2], "impossible_hours"), (*roster[7], "unreadable_date"), (*roster[8], "unknown_shift")],
+    )
+
+
+def test_a_lent_bay_counts_in_one_department_at_a_time(spark, tmp_path):
+    stock = [
+        (1, 1, "01-12-2023", "Surgery", "general", 4),
+        (2, 1, "02-03-2025", "Surgery", "general", 9),
+        (3, 1, "02-03-2025", "ICU", " Intensive", 2),
+        (4, 1, "01-03-2025", "ICU", "general", -1),
+    ]
+    data_dir = write_tables(tmp_path, raw_encounters=[encounter(discharged="03-03-2025")], bed_stock=stock)
+    first, second = date(2025, 3, 1), date(2025, 3, 2)
+    assert_same_rows(
+        bed_availability(spark, data_dir).where(f"census_date IN ('{first}', '{second}')"),
+        [
+            ("Surgery", first, 4, 0, 1, 3, 0.25),
+            ("Surgery", second, 0, 0, 1, -1, None),
+            ("ICU", first, 0, 0, 0, 0, None),
+            ("ICU", second, 2, 2, 0, 2, 0.0),
+        ],
+    )

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.analytics.resources import SHIFTS
 from wardflow.functions.dates import utc_date, utc_hour
 from wardflow.functions.tallies import total
 from wardflow.operators.cleaning import stay_days
 from wardflow.operators.tracking import with_visit
 
 SHIFT_KEY = ("department", "day_type", "shift")
+UNTRACKED = "untracked"
 
-# Eight-hour shifts from midnight UTC.
-SHIFTS = ("night", "day", "evening")
 
+def day_type(day: Column) -> Column:
+    return F.when(F.weekday(day) < 5, "weekday").when(F.isnotnull(day), "weekend")
 
-def _share(name: str) -> Column:
-    """A shift's part of the hospital's total. There are six shifts per department."""
-    return F.try_divide(name, F.sum(name).over(Window.partitionBy()))
+
+def _share(value: Column) -> Column:
+    """A row's part of the hospital's total. There are seven rows per department."""
+    return F.try_divide(value, F.sum(value).over(Window.partitionBy()))
 
 
 def staffing_alignment(
@@ -32,21 +35,23 @@ def staffing_alignment(
 
     ``roster`` gives ``staff_hours`` per ``department``, ``day_type`` (weekday, weekend) and ``shift``
     (night, day, evening). Without one, the plan under test is the usual rule of thumb that staff
-    follow the number of arrivals.
+    follow the number of arrivals. ``staffing_basis`` says which it was.
 
     ``acuity_per_staff`` is the ratio of the two shares. A shift is ``understaffed`` or ``overstaffed``
     if that is further than ``margin`` from 1 and the gap exceeds ``significance`` binomial standard
     errors. ``acuity_per_bed`` is the same ratio for the department's bed days: above 1, it needs more
     than its share of high-dependency beds.
+
+    A department's encounters without an arrival time form one more row, ``untracked``. It gets no staff
+    figures, but its bed days count, so ``arrivals`` and ``bed_days`` add up to those of ``gold``.
     """
-    sick = F.col("is_high_acuity")
+    sick, hour = F.col("is_high_acuity"), utc_hour("arrived_at")
     shifts = (
         with_visit(gold, visits)
-        .where("arrived_at IS NOT NULL")
         .groupBy(
             "department",
-            F.when(F.weekday(utc_date("arrived_at")) < 5, "weekday").otherwise("weekend").alias("day_type"),
-            F.get(F.lit(list(SHIFTS)), (utc_hour("arrived_at") / 8).cast("int")).alias("shift"),
+            F.coalesce(day_type(utc_date("arrived_at")), F.lit(UNTRACKED)).alias("day_type"),
+            F.coalesce(F.get(F.lit(list(SHIFTS)), (hour / 8).cast("int")), F.lit(UNTRACKED)).alias("shift"),
         )
         .agg(
             F.count("*").alias("arrivals"),
@@ -61,28 +66,34 @@ def staffing_alignment(
         hours = roster.groupBy(*SHIFT_KEY).agg(F.sum("staff_hours").alias("staff_hours"))
         staffed = shifts.join(hours, list(SHIFT_KEY), "full").fillna(0)
 
+    tracked = F.col("shift") != UNTRACKED
+    sick_arrivals = F.when(tracked, F.col("high_acuity_arrivals"))
     shares = staffed.withColumns(
         {
-            "staff_share": _share("staff_hours"),
-            "high_acuity_share": _share("high_acuity_arrivals"),
-            "all_high_acuity": F.sum("high_acuity_arrivals").over(Window.partitionBy()),
-            "bed_share": _share("bed_days"),
-            "high_acuity_bed_share": _share("high_acuity_bed_days"),
+            "staff_share": _share(F.when(tracked, F.col("staff_hours"))),
+            "high_acuity_share": _share(sick_arrivals),
+            "all_high_acuity": F.sum(sick_arrivals).over(Window.partitionBy()),
+            "bed_share": _share(F.col("bed_days")),
+            "high_acuity_bed_share": _share(F.col("high_acuity_bed_days")),
         }
     )
     gap = F.expr("high_acuity_share - staff_share")
     error = F.expr("sqrt(try_divide(staff_share * (1 - staff_share), all_high_acuity))")
     allowed = F.greatest(margin * F.col("staff_share"), significance * error)
+    verdict = F.when(gap > allowed, "understaffed").when(gap < -allowed, "overstaffed").when(tracked, "aligned")
     department = Window.partitionBy("department")
     bed_shares = [F.sum(name).over(department) for name in ("high_acuity_bed_share", "bed_share")]
     return shares.select(
         *SHIFT_KEY,
         "arrivals",
         "high_acuity_arrivals",
+        F.lit("assumed_from_arrivals" if roster is None else "roster").alias("staffing_basis"),
         "staff_share",
         "high_acuity_share",
         F.try_divide("high_acuity_share", "staff_share").alias("acuity_per_staff"),
         F.try_divide(gap, error).alias("z_score"),
-        F.when(gap > allowed, "understaffed").when(gap < -allowed, "overstaffed").otherwise("aligned").alias("verdict"),
+        verdict.alias("verdict"),
+        "bed_days",
+        "high_acuity_bed_days",
         F.try_divide(*bed_shares).alias("acuity_per_bed"),
     )

@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 
 from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Period, Rules
 from wardflow.jobs.catalog import BATCH_JOBS, STREAM_JOBS
+from wardflow.jobs.inputs import WithSilver
 from wardflow.operators.labels import Dictionaries, load_dictionaries
 from wardflow.plans.refresh import LAYERS, write_layers
 from wardflow.session import build_session
-from wardflow.sources.extract import SOURCE_KINDS, read_encounters, read_stream
+from wardflow.sources.extract import SOURCE_KINDS, listing_stamp, read_encounters, read_stream
 
 _LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
@@ -47,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[rules], help="run one batch job on a folder of input tables")
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    run.add_argument("--silver", metavar="TABLE", help="stored silver table for reports to start from, not the extract")
     run.add_argument("--out", help="folder for the tables that the job publishes")
     run.add_argument(
         "--save", metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it"
@@ -58,7 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--source", required=True, help="table name or path of the extract")
     refresh.add_argument("--kind", choices=SOURCE_KINDS, default="parquet")
-    refresh.add_argument("--line-end", choices=_LINE_ENDS, default="lf", help="what ends a record of a CSV source")
+    refresh.add_argument("--line-end", choices=_LINE_ENDS, help="what ends a CSV record (default: like the header)")
+    refresh.add_argument(
+        "--single-line", action="store_true", help="no CSV value holds a line break, so files can be read in pieces"
+    )
     refresh.add_argument("--out", required=True, help="folder of the stored layers")
     refresh.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     refresh.set_defaults(command=_refresh)
@@ -103,7 +108,7 @@ def _list(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = BATCH_JOBS[args.job]
     options = _options(args.job, job, out_dir=args.out, rules=_rules(args))
-    result = job(build_session(), args.data, **options)
+    result = job(build_session(), WithSilver(args.data, args.silver) if args.silver else args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -112,8 +117,10 @@ def _run(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     rules, spark = _rules(args) or STANDARD_RULES, build_session()
-    raw = read_encounters(spark, args.source, args.kind, _LINE_ENDS[args.line_end])
-    stored = write_layers(raw, args.out, _dictionaries(spark, args) or STANDARD_DICTIONARIES, rules, args.stop_after)
+    reading = (args.kind, _LINE_ENDS.get(args.line_end), not args.single_line)
+    stamp = None if args.kind == "table" else repr((listing_stamp(spark, args.source), *reading))
+    raw, dictionaries = read_encounters(spark, args.source, *reading), _dictionaries(spark, args)
+    stored = write_layers(raw, args.out, dictionaries or STANDARD_DICTIONARIES, rules, args.stop_after, stamp)
     if args.stop_after == LAYERS[-1]:
         stored.describe().orderBy("layer", "encounter_year").show(truncate=False)
 

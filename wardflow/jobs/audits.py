@@ -57,6 +57,14 @@ def normalize_labels(spark: SparkSession, data_dir: str, rules: Rules = STANDARD
     return _valid_rows(spark, data_dir, rules).select("encounter_id", *LABEL_COLUMNS, *MISSING_FLAGS.values())
 
 
+def label_gap_trace(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Show each row that got a placeholder label with the spelling that failed, from the label stage views."""
+    inputs, flags = Inputs(spark, data_dir, rules), MISSING_FLAGS.values()
+    stages.register_stages(stages.build_stages(inputs.raw, inputs.dictionaries, rules, labels_only=True))
+    steps = [f"{label}_{step}" for label in LABEL_COLUMNS for step in ("txt", "clean", "final")]
+    return spark.table(stages.FILLED_LABELS_VIEW).where(F.greatest(*flags) == 1).select(ROW_ID, *steps, *flags)
+
+
 def los_mismatch_audit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Compare each valid row's stated length of stay with the one that its dates give."""
     valid = cleaning.filter_valid_spells(layers.check_spells(Inputs(spark, data_dir).raw, rules))

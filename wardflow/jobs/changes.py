@@ -43,6 +43,7 @@ def silver_incremental_refresh(
     silver = _stored_silver(inputs, output_folder(spark, out_dir))
     deliveries = changes.cut_deliveries(inputs.table("encounter_feed"), cuts)
     changes.apply_deliveries(silver, deliveries, inputs.dictionaries, rules)
+    silver.register()
     return silver.read()
 
 
@@ -53,6 +54,7 @@ def silver_corrections_upsert(
     inputs = Inputs(spark, data_dir, rules)
     silver = _stored_silver(inputs, output_folder(spark, out_dir))
     changes.apply_corrections(silver, inputs.table("encounter_feed"), inputs.dictionaries, rules)
+    silver.register()
     return silver.read()
 
 

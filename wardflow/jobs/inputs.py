@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,31 @@ from wardflow.operators.labels import Dictionaries, load_dictionaries
 from wardflow.operators.tracking import visit_times
 from wardflow.plans import layers
 from wardflow.plans.stored import SilverTable
-from wardflow.schemas import SILVER_TABLE
 from wardflow.sources.extract import read_table
 
 
+@dataclass(frozen=True)
+class WithSilver:
+    """A data folder whose reports are to start from the silver table at ``silver`` and not from the extract.
+
+    The caller vouches that this table is current; it keeps the dictionaries and date layout that it was built with.
+    """
+
+    folder: str
+    silver: str
+
+
+DataDir = str | WithSilver
+
+
 class Inputs:
     """Reads ``<data_dir>/<table>.parquet``. Nothing is computed until a result is used."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES):
         self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
         self.rules = rules
+        self.data_dir = (data_dir.folder if isinstance(data_dir, WithSilver) else data_dir).rstrip("/")
+        self._published = SilverTable(spark, data_dir.silver) if isinstance(data_dir, WithSilver) else None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -42,15 +57,10 @@ class Inputs:
     def audited(self) -> DataFrame:
         return layers.audit_rows(self.raw, self.dictionaries, self.rules)
 
-    @cached_property
-    def _published(self) -> SilverTable | None:
-        silver = SilverTable(self.spark, f"{self.data_dir}/{SILVER_TABLE}")
-        return silver if silver.table.exists() else None
-
     def silver(self, repair_ids: bool = True) -> DataFrame:
-        """Silver as published in the data folder, or else cleaned from the extract.
+        """Silver cleaned from the extract, unless the caller named a stored table.
 
-        A report that never looks at ``encounter_id`` saves a scan of the extract by leaving it unrepaired.
+        A report that never looks at ``encounter_id`` saves some shuffles by leaving it unrepaired.
         """
         if self._published:
             return derive_is_admitted(self._published.read(), self.rules.admitted_types)

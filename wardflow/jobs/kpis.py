@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.config import STANDARD_RULES, Period, Rules
-from wardflow.jobs.inputs import Inputs
+from wardflow.jobs.inputs import DataDir, Inputs
 from wardflow.operators import kpis
 from wardflow.operators.reconcile import DEFAULT_TOLERANCE, reconcile_kpis
 from wardflow.plans.publishing import register_kpi_views, write_kpi_results, write_yearly_kpis
@@ -27,17 +27,17 @@ FINANCIAL_YEAR_RULES = Rules(
 )
 
 
-def _gold(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+def _gold(spark: SparkSession, data_dir: DataDir, rules: Rules) -> DataFrame:
     return Inputs(spark, data_dir, rules).gold(repair_ids=False)
 
 
-def kpi_results(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_results(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Compute the ten KPIs straight from the extract, storing nothing."""
     return kpis.kpi_results(_gold(spark, data_dir, rules), rules)
 
 
 def kpi_results_publish(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the KPIs as the table ``kpi_results``, as a CSV file and as ten views."""
     published = write_kpi_results(kpi_results(spark, data_dir, rules), f"{output_folder(spark, out_dir)}/{KPI_TABLE}")
@@ -45,14 +45,14 @@ def kpi_results_publish(
     return published
 
 
-def kpis_with_custom_rules(spark: SparkSession, data_dir: str, rules: Rules = FINANCIAL_YEAR_RULES) -> DataFrame:
+def kpis_with_custom_rules(spark: SparkSession, data_dir: DataDir, rules: Rules = FINANCIAL_YEAR_RULES) -> DataFrame:
     """Compute the KPIs under another hospital's rules."""
     return kpi_results(spark, data_dir, rules)
 
 
 def kpis_by_year(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
     rules: Rules = STANDARD_RULES,
@@ -63,58 +63,58 @@ def kpis_by_year(
 
 
 def kpi_reconcile(
-    spark: SparkSession, data_dir: str, tolerance: Decimal | float = DEFAULT_TOLERANCE, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, tolerance: Decimal | float = DEFAULT_TOLERANCE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Check the figures that teams reported against the computed ones."""
     reported = Inputs(spark, data_dir).table("reported_kpis")
     return reconcile_kpis(kpi_results(spark, data_dir, rules), reported, tolerance)
 
 
-def kpi_total_encounters(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_total_encounters(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Count the encounters of the period."""
     return kpis.kpi_total_encounters(_gold(spark, data_dir, rules))
 
 
-def kpi_admission_rate(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_admission_rate(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of encounters that were admissions."""
     return kpis.kpi_admission_rate(_gold(spark, data_dir, rules))
 
 
-def kpi_avg_los(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_avg_los(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the mean length of stay."""
     return kpis.kpi_avg_los(_gold(spark, data_dir, rules))
 
 
-def kpi_median_los(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_median_los(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the median length of stay."""
     return kpis.kpi_median_los(_gold(spark, data_dir, rules))
 
 
-def kpi_high_acuity_share(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_high_acuity_share(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of high-acuity encounters."""
     return kpis.kpi_high_acuity_share(_gold(spark, data_dir, rules))
 
 
-def kpi_emergency_share(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_emergency_share(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of emergency attendances."""
     return kpis.kpi_emergency_share(_gold(spark, data_dir, rules))
 
 
-def kpi_top_los_department(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_top_los_department(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Name the department with the longest mean stay."""
     return kpis.kpi_top_los_department(_gold(spark, data_dir, rules))
 
 
-def kpi_busiest_department(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_busiest_department(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Name the department with the most encounters."""
     return kpis.kpi_busiest_department(_gold(spark, data_dir, rules))
 
 
-def kpi_top_diagnoses(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_top_diagnoses(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Name the three commonest diagnoses."""
     return kpis.kpi_top_diagnoses(_gold(spark, data_dir, rules), rules.top_diagnoses)
 
 
-def kpi_readmission_rate(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_readmission_rate(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give the share of stays that began within 30 days of the previous discharge."""
     return kpis.kpi_readmission_rate(_gold(spark, data_dir, rules), rules)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics.patients import summarize_patients
 from wardflow.config import STANDARD_RULES, Rules
-from wardflow.jobs.inputs import Inputs
+from wardflow.jobs.inputs import DataDir, Inputs
 from wardflow.models import features, predictions
 from wardflow.models.factors import fit_stay_factors
 from wardflow.models.forecast import forecast_demand
@@ -20,13 +20,13 @@ TRAIN_BEFORE = date(2025, 7, 1)
 FORECAST_ORIGIN = date(2025, 12, 4)
 
 
-def _features(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+def _features(spark: SparkSession, data_dir: DataDir, rules: Rules) -> DataFrame:
     inputs = Inputs(spark, data_dir, rules)
     return features.admission_features(inputs.silver(), inputs.register(), rules)
 
 
 def admission_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish each stay with the patient's earlier history and whether a readmission followed."""
     return publish(_features(spark, data_dir, rules), f"{output_folder(spark, out_dir)}/admission_features")
@@ -34,7 +34,7 @@ def admission_features(
 
 def readmission_risk_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
     rules: Rules = STANDARD_RULES,
@@ -46,7 +46,7 @@ def readmission_risk_model(
 
 def los_prediction_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
     rules: Rules = STANDARD_RULES,
@@ -58,7 +58,7 @@ def los_prediction_model(
 
 def acuity_imputation_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
     rules: Rules = STANDARD_RULES,
@@ -68,13 +68,13 @@ def acuity_imputation_model(
     return predictions.impute_acuity(Inputs(spark, data_dir, rules).gold(), train_before, model_path)
 
 
-def los_factor_fit(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def los_factor_fit(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Separate the effects of department, diagnosis and severity on length of stay."""
     return fit_stay_factors(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
 def patient_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Group patients into five segments by how they use the hospital."""
     patients = summarize_patients(Inputs(spark, data_dir, rules).gold(repair_ids=False))
@@ -82,7 +82,7 @@ def patient_segments(
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, origin: date = FORECAST_ORIGIN, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Forecast each department's daily encounters four weeks ahead, beside what came."""
     return forecast_demand(Inputs(spark, data_dir, rules).silver(repair_ids=False), origin)

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_RULES, Rules
-from wardflow.jobs.inputs import Inputs
+from wardflow.jobs.inputs import DataDir, Inputs
+from wardflow.operators.joins import stack_rows
 from wardflow.plans import stages
+from wardflow.plans.changes import with_additions
+from wardflow.plans.publishing import figures_by_name
 from wardflow.plans.refresh import write_layers
 from wardflow.plans.stored import SilverTable
 from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
-from wardflow.session import output_folder
+from wardflow.session import materialize, output_folder
 from wardflow.sources.exports import ingest_exports
-from wardflow.sources.store import Table, publish
+from wardflow.sources.extract import listing_stamp
+from wardflow.sources.store import Table
 
 # The views at which rows leave or an audit flag appears.
 MILESTONE_VIEWS = (
@@ -38,14 +43,18 @@ def silver_build(
     """Clean the extract into the stored master table, divided by encounter year."""
     silver = SilverTable(spark, f"{output_folder(spark, out_dir)}/{SILVER_TABLE}")
     silver.rebuild(Inputs(spark, data_dir, rules).cleaned())
+    silver.register()
     return silver.read()
 
 
 def gold_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the analysis table of the reporting period in ``rules``."""
-    return publish(Inputs(spark, data_dir, rules).gold(), f"{output_folder(spark, out_dir)}/{GOLD_TABLE}")
+    gold = Table(spark, f"{output_folder(spark, out_dir)}/{GOLD_TABLE}")
+    stored = gold.replace(Inputs(spark, data_dir, rules).gold())
+    gold.register(GOLD_TABLE)
+    return stored
 
 
 def full_refresh(
@@ -53,8 +62,20 @@ def full_refresh(
 ) -> DataFrame:
     """Store all four layers in two sittings, stopping after silver, and describe what is stored."""
     inputs, root = Inputs(spark, data_dir, rules), output_folder(spark, out_dir)
-    write_layers(inputs.raw, root, inputs.dictionaries, rules, stop_after="silver")
-    return write_layers(inputs.raw, root, inputs.dictionaries, rules).describe()
+    stamp = listing_stamp(spark, f"{inputs.data_dir}/raw_encounters.parquet")
+    write_layers(inputs.raw, root, inputs.dictionaries, rules, stop_after="silver", source_stamp=stamp)
+    return write_layers(inputs.raw, root, inputs.dictionaries, rules, source_stamp=stamp).describe()
+
+
+def published_tables_by_name(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Publish the extract, then again with the feed's additions, and show what SQL finds by name after each run."""
+    inputs, root, figures = Inputs(spark, data_dir, rules), output_folder(spark, out_dir), []
+    for run_no, extract in enumerate((inputs.raw, with_additions(inputs.raw, inputs.table("encounter_feed"))), start=1):
+        write_layers(extract, root, inputs.dictionaries, rules)
+        figures.append(materialize(figures_by_name(spark).select(F.lit(run_no).alias("run_no"), "*")))
+    return stack_rows(figures)
 
 
 def stage_views(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -83,4 +104,4 @@ def export_files_to_kpis(
     inputs, root = Inputs(spark, data_dir, rules), output_folder(spark, out_dir)
     bronze, quarantine = _export_tables(spark, root)
     ingest_exports(inputs.table("export_lines"), bronze, quarantine)
-    return write_layers(bronze.read(), f"{root}/sites", inputs.dictionaries, rules).read(KPI_TABLE)
+    return write_layers(bronze.read(), f"{root}/sites", inputs.dictionaries, rules, register=False).read(KPI_TABLE)

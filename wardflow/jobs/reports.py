@@ -3,185 +3,211 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.analytics import beds, departments, estimates, flow, length_of_stay, patients, returns, staffing
+from wardflow.analytics import beds, departments, estimates, flow, length_of_stay, patients, resources, returns, staffing
 from wardflow.config import STANDARD_RULES, Rules
-from wardflow.jobs.inputs import Inputs
+from wardflow.jobs.inputs import DataDir, Inputs
+from wardflow.operators.cleaning import filter_period
 from wardflow.operators.readmissions import SPAN, flag_readmissions
 from wardflow.session import output_folder
 from wardflow.sources.store import publish
 
 
-def department_ranking(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def department_ranking(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Rank all departments by volume and by mean stay."""
     return departments.rank_departments(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def top_diagnoses_by_department_month(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def top_diagnoses_by_department_month(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """List each department's three commonest diagnoses, month by month."""
     return departments.monthly_top_diagnoses(Inputs(spark, data_dir, rules).gold(repair_ids=False), rules.top_diagnoses)
 
 
 def department_scorecard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish each department's monthly volume, admissions, stays, acuity and readmissions."""
     scorecard = departments.monthly_scorecard(Inputs(spark, data_dir, rules).gold(), rules)
     return publish(scorecard, f"{output_folder(spark, out_dir)}/department_scorecard")
 
 
-def kpi_cube(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def kpi_cube(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Precompute dashboard figures by quarter, department, type and severity, with all subtotals."""
     return departments.dashboard_cube(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def rolling_demand(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def rolling_demand(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Follow daily demand per department, with a weekly total and four weeks of distinct patients."""
     return departments.rolling_demand(Inputs(spark, data_dir, rules).silver(repair_ids=False), rules.period)
 
 
 def approx_patient_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Store a patient sketch per department and month, and answer all totals from the sketches."""
     sketches = estimates.sketch_patients(Inputs(spark, data_dir, rules).gold(repair_ids=False))
     return estimates.roll_up_patients(publish(sketches, f"{output_folder(spark, out_dir)}/patient_sketches"))
 
 
-def casemix_los_benchmark(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def casemix_los_benchmark(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Benchmark each department's stays per diagnosis against the hospital, allowing for severity."""
     return length_of_stay.casemix_benchmark(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def los_profile(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def los_profile(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Profile length of stay by department, diagnosis and discharge destination."""
     inputs = Inputs(spark, data_dir, rules)
     return length_of_stay.profile_lengths(inputs.gold(), inputs.visits())
 
 
-def long_stays(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def long_stays(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """List the stays beyond their department's 95th percentile."""
     return length_of_stay.long_stays(Inputs(spark, data_dir, rules).gold())
 
 
-def los_trim_points(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def los_trim_points(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Find the ordinary stay of each department and diagnosis by setting aside extreme ones."""
     return length_of_stay.trim_points(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def daily_bed_census(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def daily_bed_census(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Count admissions, discharges and occupied beds per department and day."""
     return beds.bed_census(Inputs(spark, data_dir, rules).silver(repair_ids=False), rules.period)
 
 
-def overlapping_stays(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def bed_availability(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Set each department's open beds against those in use, day by day."""
+    inputs, census = Inputs(spark, data_dir, rules), daily_bed_census(spark, data_dir, rules)
+    return resources.bed_availability(inputs.table("bed_stock"), census, inputs.dictionaries, rules)
+
+
+def overlapping_stays(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Find stays during which the same patient is recorded in another bed."""
     return beds.overlapping_stays(Inputs(spark, data_dir, rules).silver())
 
 
-def continuous_spells(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def continuous_spells(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Merge each patient's overlapping and back-to-back stays into unbroken spells."""
     return beds.continuous_spells(Inputs(spark, data_dir, rules).silver(repair_ids=False))
 
 
-def visit_flow_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_flow_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn tracking events into one row per visit, with its waits."""
     return Inputs(spark, data_dir).visits()
 
 
-def emergency_arrival_profile(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def emergency_arrival_profile(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show when emergency demand arrives, by weekday and hour."""
     inputs = Inputs(spark, data_dir, rules)
     return flow.emergency_arrival_profile(inputs.gold(), inputs.visits())
 
 
-def flow_kpis(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def flow_kpis(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Measure the time from arrival to admission and to departure per department and type."""
     inputs = Inputs(spark, data_dir, rules)
     return flow.flow_kpis(inputs.gold(), inputs.visits())
 
 
-def approx_flow_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_flow_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate monthly percentiles of the time from arrival to admission and to departure."""
     return estimates.estimate_wait_percentiles(Inputs(spark, data_dir).visits())
 
 
-def hourly_front_door_load(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def hourly_front_door_load(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show for every hour how many people wait at the front door, beside the beds in use."""
     census = daily_bed_census(spark, data_dir, rules)
     return flow.front_door_load(visit_flow_times(spark, data_dir), census, rules.period)
 
 
-def acuity_by_department_hour(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def acuity_by_department_hour(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Map the sickest patients to department, hour of arrival and length of stay."""
     inputs = Inputs(spark, data_dir, rules)
     return flow.acuity_by_hour(inputs.gold(), inputs.visits())
 
 
 def staffing_alignment(
-    spark: SparkSession, data_dir: str, roster: DataFrame | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, roster: DataFrame | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Test whether staff and beds are shared out like the sickest patients, shift by shift."""
     inputs = Inputs(spark, data_dir, rules)
     return staffing.staffing_alignment(inputs.gold(), inputs.visits(), roster)
 
 
-def readmission_flags(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def roster_shift_hours(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Publish the rostered hours per department and shift, and quarantine unusable entries."""
+    inputs, root = Inputs(spark, data_dir, rules), output_folder(spark, out_dir)
+    roster = inputs.table("staff_roster")
+    publish(resources.unusable_duties(roster, rules), f"{root}/quarantine/roster_entries")
+    return publish(resources.shift_hours(roster, inputs.dictionaries, rules), f"{root}/shift_hours")
+
+
+def rostered_staffing_alignment(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Test whether the hours on the duty roster are shared out like the sickest patients."""
+    inputs = Inputs(spark, data_dir, rules)
+    hours = resources.shift_hours(inputs.table("staff_roster"), inputs.dictionaries, rules)
+    roster = filter_period(hours, "shift_date", rules.period)
+    return staffing_alignment(spark, data_dir, roster.withColumn("day_type", staffing.day_type(F.col("shift_date"))), rules)
+
+
+def readmission_flags(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Flag each stay that starts within 30 days of the same patient's previous discharge."""
     stays = flag_readmissions(Inputs(spark, data_dir, rules).gold().select("encounter_id", *SPAN, "is_admitted"), rules)
     return stays.drop("is_admitted")
 
 
-def readmission_segments(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def readmission_segments(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show which stays lead to readmissions, by age band, diagnosis and discharge destination."""
     inputs = Inputs(spark, data_dir, rules)
     return returns.readmission_segments(inputs.gold(), inputs.register(), inputs.visits(), rules)
 
 
-def readmission_full_history(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def readmission_full_history(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Flag readmissions against any earlier discharge, also one of another year."""
     return returns.readmissions_over_full_history(Inputs(spark, data_dir, rules).silver(), rules)
 
 
-def readmission_window_sweep(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def readmission_window_sweep(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show how the readmission rate depends on the length of the window."""
     return returns.readmission_window_sweep(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def readmission_rate_by_identity(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def readmission_rate_by_identity(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show how far placeholders and double registrations distort the readmission rate."""
     inputs = Inputs(spark, data_dir, rules)
     masters = patients.master_ids(inputs.table("patient_records"))
     return returns.readmission_rate_by_identity(inputs.gold(repair_ids=False), masters, rules)
 
 
-def readmission_chains(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def readmission_chains(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Find runs of repeated readmissions of one patient."""
     return returns.readmission_chains(Inputs(spark, data_dir, rules).gold(repair_ids=False), rules)
 
 
-def time_to_readmission(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def time_to_readmission(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Estimate per diagnosis the share of discharged patients not yet back on each of the next 90 days."""
     return returns.time_to_readmission(Inputs(spark, data_dir, rules).gold(repair_ids=False), rules.period)
 
 
-def emergency_conversion(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def emergency_conversion(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Benchmark how often an emergency attendance turns into an admission."""
     return returns.emergency_conversion(Inputs(spark, data_dir, rules).silver(repair_ids=False), rules)
 
 
-def emergency_reattendance(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def emergency_reattendance(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Flag emergency attendances after which the patient came back within a week."""
     return returns.emergency_reattendance(Inputs(spark, data_dir, rules).silver(), rules)
 
 
-def patient_register_current(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def patient_register_current(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Reduce the patient register to one current record per patient."""
     return Inputs(spark, data_dir, rules).register()
 
 
 def patient_merge_groups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Publish the master identifier of every patient who is registered under one or several."""
     inputs = Inputs(spark, data_dir, rules)
@@ -189,11 +215,11 @@ def patient_merge_groups(
     return publish(groups, f"{output_folder(spark, out_dir)}/patient_masters")
 
 
-def patient_utilization(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def patient_utilization(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Summarize each patient's use of the hospital and rank frequent attenders."""
     return patients.rank_attenders(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def care_pathway_transitions(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def care_pathway_transitions(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Show where patients go next after each department, and how soon."""
     return patients.pathway_transitions(Inputs(spark, data_dir, rules).gold())

@@ -1,24 +1,2 @@
-WITH shifts AS (
-    SELECT department, if(isodow(arrived_utc) <= 5, 'weekday', 'weekend') AS day_type,
-           ['night', 'day', 'evening'][hour(arrived_utc) // 8 + 1] AS shift,
-           count(*) AS arrivals, sum(is_high_acuity)::BIGINT AS high_acuity_arrivals,
-           coalesce(sum(readmission_eligible_flag * length_of_stay_days), 0) AS days,
-           coalesce(sum(readmission_eligible_flag * length_of_stay_days * is_high_acuity), 0) AS sick_days
-    FROM $tracked_gold
-    WHERE arrived_at IS NOT NULL
-    GROUP BY ALL
-), shares AS (
-    SELECT *, nullif(sum(high_acuity_arrivals) OVER (), 0) AS all_sick,
-           arrivals / sum(arrivals) OVER () AS staff_share, high_acuity_arrivals / all_sick AS high_acuity_share,
-           sum(days) OVER (PARTITION BY department) / nullif(sum(days) OVER (), 0) AS bed_share,
-           sum(sick_days) OVER (PARTITION BY department) / nullif(sum(sick_days) OVER (), 0) AS sick_bed_share
-    FROM shifts
-)
-SELECT department, day_type, shift, arrivals, high_acuity_arrivals, staff_share, high_acuity_share,
-       high_acuity_share / staff_share AS acuity_per_staff,
-       (high_acuity_share - staff_share) / nullif(sqrt(staff_share * (1 - staff_share) / all_sick), 0) AS z_score,
-       CASE WHEN acuity_per_staff > 1.1 AND z_score > 3 THEN 'understaffed'
-            WHEN acuity_per_staff < 0.9 AND z_score < -3 THEN 'overstaffed'
-            ELSE 'aligned' END AS verdict,
-       sick_bed_share / nullif(bed_share, 0) AS acuity_per_bed
-FROM shares
+WITH staffed AS (SELECT *, arrivals AS staff_hours, 'assumed_from_arrivals' AS staffing_basis FROM $arrivals_per_shift)
+SELECT * FROM $staffing_verdicts

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import STANDARD_DICTIONARIES, STANDARD_RULES, Rules
-from wardflow.functions.columns import row_hash
 from wardflow.functions.tallies import total
+from wardflow.operators.digests import digest, digest_of
 from wardflow.operators.joins import stack_rows
 from wardflow.operators.kpis import kpi_results
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
 from wardflow.plans.stored import YEAR, SilverTable
 from wardflow.schemas import GOLD_TABLE, KPI_TABLE, SILVER_TABLE
-from wardflow.sources.store import Table
+from wardflow.sources.store import Marks, Table
 
 LAYERS = ("bronze", "silver", "gold", KPI_TABLE)
 
@@ -60,18 +60,34 @@ class Warehouse:
         counts |= {layer: self.read(layer).agg(rows) for layer in ("bronze", KPI_TABLE)}
         return stack_rows(count.select(F.lit(layer).alias("layer"), "*") for layer, count in counts.items())
 
-
-def _checksum(df: DataFrame) -> tuple:
-    """A digest of the rows of ``df`` that does not depend on their order."""
-    return tuple(df.agg(F.count("*"), F.sum(row_hash(df.columns).cast("decimal(20,0)"))).first())
+    def register(self, layer: str) -> None:
+        """Let SQL find silver, gold or the KPI table under its usual name."""
+        if layer == "silver":
+            self.silver.register()
+        else:
+            self.tables[layer].register(GOLD_TABLE if layer == "gold" else layer)
 
 
-def _run_name(raw: DataFrame, dictionaries: Dictionaries, rules: Rules) -> str:
+def _run_name(rows: str, dictionaries: Dictionaries, rules: Rules) -> str:
     entries = [
-        (field, _checksum(known) if isinstance(known, DataFrame) else sorted(known.items()))
+        (field, digest_of(known) if isinstance(known, DataFrame) else sorted(known.items()))
         for field, known in sorted(dictionaries.items())
     ]
-    return hashlib.sha256(repr((raw.dtypes, _checksum(raw), entries, rules)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((rows, entries, rules)).encode()).hexdigest()[:16]
+
+
+def _store_bronze(raw: DataFrame, bronze: Table, stamp: str | None, dictionaries: Dictionaries, rules: Rules) -> str:
+    """Copy the extract unless its stamp is that of the stored one; return the name of the run."""
+    state = current = bronze.version()
+    rows = current.marks.get("rows")
+    if stamp is None or stamp != current.marks.get("source"):
+        copied = Observation()
+        state = bronze.draft(raw.observe(copied, digest(raw.columns).alias("digest")))
+        rows = f"{raw.schema.simpleString()} {copied.get['digest']}"
+    marks = {"run": _run_name(rows, dictionaries, rules), "rows": rows, "source": stamp}
+    if marks != current.marks:
+        bronze.commit(state, marks)
+    return marks["run"]
 
 
 def write_layers(
@@ -80,31 +96,38 @@ def write_layers(
     dictionaries: Dictionaries = STANDARD_DICTIONARIES,
     rules: Rules = STANDARD_RULES,
     stop_after: str = KPI_TABLE,
+    source_stamp: str | None = None,
+    register: bool = True,
 ) -> Warehouse:
     """Rebuild the layers under ``root`` up to ``stop_after``, each from the stored layer before it.
 
     A run is named after its rows, dictionaries and rules, and skips the layers that already carry
-    its name. A restart thus goes on where the run stopped and a rerun writes nothing, while any
+    its name. A restart thus goes on where the run stopped and a rerun publishes nothing, while any
     change to the inputs rebuilds every layer.
+
+    The extract is read once, and its digest is taken on the way into bronze. ``source_stamp`` is any text that
+    changes whenever ``raw`` does, such as the ``listing_stamp`` of its files; if bronze has the same one,
+    the extract is not read at all. With ``register``, SQL finds silver, gold and the KPIs by name afterwards.
     """
     if stop_after not in LAYERS:
         raise ValueError(f"stop_after must be one of {', '.join(LAYERS)}")
     # Planning the cleaning checks the columns and the dictionaries before anything is written.
     layers.clean_rows(raw, dictionaries, rules)
-    run = _run_name(raw, dictionaries, rules)
-    store, marks = Warehouse(raw.sparkSession, root), {"run": run}
-
-    for layer in LAYERS[: LAYERS.index(stop_after) + 1]:
-        table = store.tables[layer]
-        if table.version().marks.get("run") == run:
-            continue
-        if layer == "bronze":
-            table.replace(raw, marks)
-        elif layer == "silver":
+    store = Warehouse(raw.sparkSession, root)
+    run = _store_bronze(raw, store.tables["bronze"], source_stamp, dictionaries, rules)
+
+    def rebuild(layer: str, marks: Marks) -> None:
+        if layer == "silver":
             store.silver.rebuild(layers.clean_rows(store.read("bronze"), dictionaries, rules), marks)
         elif layer == "gold":
             in_period = store.silver.read_period(rules.period, store.version_of("silver", run))
-            table.replace(layers.add_gold_flags(in_period, rules), marks)
+            store.tables[layer].replace(layers.add_gold_flags(in_period, rules), marks)
         else:
-            table.replace(kpi_results(store.read("gold"), rules), marks)
+            store.tables[layer].replace(kpi_results(store.read("gold"), rules), marks)
+
+    for layer in LAYERS[1 : LAYERS.index(stop_after) + 1]:
+        if store.tables[layer].version().marks.get("run") != run:
+            rebuild(layer, {"run": run})
+        if register:
+            store.register(layer)
     return store

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.labels import Dictionaries
 from wardflow.plans import layers
 from wardflow.schemas import (
+    DICTIONARY_FIELDS,
     ELIGIBILITY_FLAGS,
     ENCOUNTER_KEY,
     GOLD_TABLE,
+    LABEL_COLUMNS,
     RAW_COLUMNS,
     SILVER_COLUMNS,
     SILVER_TABLE,
@@ -25,6 +27,7 @@ from wardflow.schemas import (
 )
 from wardflow.session import materialize
 
+FILLED_LABELS_VIEW = "encounters_silver_impute_categoricals"
 DICTIONARY_VIEWS = {
     "map_encounter_type": "encounter_type",
     "map_department": "department",
@@ -35,10 +38,14 @@ DICTIONARY_VIEWS = {
 
 
 def build_stages(
-    raw: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
+    raw: DataFrame,
+    dictionaries: Dictionaries = STANDARD_DICTIONARIES,
+    rules: Rules = STANDARD_RULES,
+    labels_only: bool = False,
 ) -> dict[str, DataFrame]:
-    """Every stage from numbered raw rows to gold, by view name.
+    """Every stage from numbered raw rows to gold, or with ``labels_only`` to the filled labels, by view name.
 
+    The label stages show each label's spelling (``_txt``), its dictionary entry (``_clean``) and the outcome (``_final``).
     The numbered, the cleaned and the deduplicated rows are checkpointed at once, so that a query on
     a late stage does not repeat the whole chain.
     """
@@ -54,16 +61,22 @@ def build_stages(
     rows = stage("encounters_silver_parsed_dates_flagged", cleaning.flag_spells(rows))
     rows = stage("encounters_silver_parsed_dates", cleaning.filter_valid_spells(rows))
 
+    def copied(df: DataFrame, fields: Sequence[str], suffix: str) -> DataFrame:
+        return df.withColumns({f"{field}_{suffix}": F.col(field) for field in fields})
+
+    rows = copied(rows, DICTIONARY_FIELDS, "txt")
     for name, normalize, field in (
         ("encounters_silver_norm_encounter_type", labels.normalize_encounter_type, "encounter_type"),
         ("encounters_silver_norm_department", labels.normalize_department, "department"),
         ("encounters_silver_norm_severity", labels.normalize_severity, "severity_level"),
         ("encounters_silver_norm_diagnosis", labels.normalize_diagnosis, "primary_diagnosis"),
-        ("encounters_silver_norm_admitted", labels.normalize_admitted_flag, "is_admitted"),
     ):
-        rows = stage(name, normalize(rows, dictionaries[field]))
+        rows = stage(name, copied(normalize(rows, dictionaries[field]), [field], "clean"))
+    rows = stage("encounters_silver_norm_admitted", labels.normalize_admitted_flag(rows, dictionaries["is_admitted"]))
     rows = stage("encounters_silver_flagged_categoricals", labels.flag_missing_categoricals(rows))
-    rows = stage("encounters_silver_impute_categoricals", labels.impute_categoricals(rows))
+    rows = stage(FILLED_LABELS_VIEW, copied(labels.impute_categoricals(rows), LABEL_COLUMNS, "final"))
+    if labels_only:
+        return stages
     rows = stage("encounters_silver_core", rows.select(ROW_ID, *RAW_COLUMNS, "source_is_admitted"))
 
     rows = stage("encounters_silver_los", cleaning.flag_los_mismatch(cleaning.recompute_los(rows)))

@@ -50,6 +50,12 @@ INPUT_SCHEMAS = {
     "patient_records": (
         "record_id bigint, patient_id string, birth_date string, sex string, merged_into string, updated_at timestamp"
     ),
+    "staff_roster": (
+        "entry_id bigint, staff_id bigint, department string, shift_date string, shift string, staff_hours double"
+    ),
+    "bed_stock": (
+        "entry_id bigint, bay_id bigint, effective_date string, department string, care_level string, open_beds int"
+    ),
     "label_mappings": "label_field string, raw_value string, canonical_value string",
     "mapping_proposals": "proposal_id bigint, label_field string, raw_value string, canonical_value string",
     "reported_kpis": "entry_id bigint, report_id bigint, kpi_name string, kpi_value string, kpi_key string",
