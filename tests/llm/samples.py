@@ -31,7 +31,9 @@ ODD_TEXTS = [
 ]
 
 # Repeated rows, a repeated id, ids at the ends of the range, and rows without an id.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (4, "word"), (4, "other"), (-(2**63), "low"), (2**63 - 1, "high"), (None, "nameless")]
+ODD_ROWS = [
+    *enumerate(ODD_TEXTS), (4, "word"), (4, "other"), (-(2**63), "low"), (2**63 - 1, "high"), (None, "nameless")
+]
 
 # Names that the operators use for their own columns.
 CLASHING = "ids decoded n_tokens start length piece offset fingerprint key row draw group part shard pii toxicity toxic"
@@ -66,7 +68,10 @@ def library_ids(name: str, text: str | None) -> list[int]:
 
 def prose(random: Random, words: int) -> list[str]:
     """Words of which about every fourth is a common one."""
-    return [random.choice(["the", "a", "is"]) if random.random() < 0.25 else f"w{random.randrange(3000)}" for _ in range(words)]
+    return [
+        random.choice(["the", "a", "is"]) if random.random() < 0.25 else f"w{random.randrange(3000)}"
+        for _ in range(words)
+    ]
 
 
 def smallest_reachable(ids: list[int], is_linked) -> list[int]:

@@ -20,7 +20,9 @@ def texts_of(formatted, start="text_start", end="text_end"):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(turns=st.lists(st.builds(Turn, st.sampled_from(["user", "assistant"]) | hostile, hostile), min_size=1, max_size=5))
+@given(
+    turns=st.lists(st.builds(Turn, st.sampled_from(["user", "assistant"]) | hostile, hostile), min_size=1, max_size=5)
+)
 def test_no_text_can_pose_as_a_mark(turns):
     formatted = format_turns(turns, INSTRUCT, ["assistant"])
     assert parse_instruct(formatted["text"]) == turns
@@ -56,7 +58,13 @@ def test_a_turn_that_the_template_drops_has_an_empty_span():
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "\N{HOSPITAL}" * 500_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, None, None), (1, 5, "user", "b"), (1, 0, "assistant", long)]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 5, "user", "b"),
+        (1, 5, None, None),
+        (1, 5, "user", "b"),
+        (1, 0, "assistant", long),
+    ]
     turns = with_clashing_columns(frame(spark, SCHEMA, [*rows, (None, 0, "tool", "x")]))
     formatted = {row.conv_id: row for row in format_conversations(turns).collect()}
     assert parse_instruct(formatted[1].text) == [("assistant", long), ("", ""), *[("user", "b")] * 2, ("user", "last")]
@@ -65,7 +73,11 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 
 def test_an_overlong_conversation_goes_on_in_further_parts(spark):
-    rows = [(conv, turn * 1000, "user", str(turn)) for conv, turns in ((1, 25), (2, 10), (None, 11)) for turn in range(turns)]
+    rows = [
+        (conv, turn * 1000, "user", str(turn))
+        for conv, turns in ((1, 25), (2, 10), (None, 11))
+        for turn in range(turns)
+    ]
     parts = format_conversations(frame(spark, SCHEMA, rows[::-1]), max_turns=10).orderBy("conv_id", "part").collect()
     sizes = [(None, 0, 10), (None, 1, 1), (1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 10)]
     assert [(part.conv_id, part.part, len(part.spans)) for part in parts] == sizes

@@ -52,7 +52,9 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
         packing.pack_lengths(np.array([length]), 9)
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (20, " a" * 63), (21, " a" * 64), (22, " a" * 127)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [[*ODD_ROWS, (20, " a" * 63), (21, " a" * 64), (22, " a" * 127)], []], ids=["odd", "empty"]
+)
 def test_every_token_lands_in_one_sequence(spark, rows):
     packed = packing.pack_documents(documents(spark, rows), tokenizer_path(BYTE_BPE), capacity=64)
     assert_same_rows(packed.drop("sequence_id", "offset"), expected_pieces(rows, 64))

@@ -29,16 +29,25 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str) -> list[tuple]:
-    matches = [(kind, match, holds) for kind, (pattern, holds) in PLAIN_RULES.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match, holds in matches if holds(match[0])), key=lambda span: span[1])
+    matches = [
+        (kind, match, holds) for kind, (pattern, holds) in PLAIN_RULES.items() for match in re.finditer(pattern, text)
+    ]
+    return sorted(
+        ((kind, *match.span()) for kind, match, holds in matches if holds(match[0])), key=lambda span: span[1]
+    )
 
 
 def spans_in(spark, texts):
-    return [row.pii for row in find_pii(documents(spark, enumerate(texts))).select("doc_id", "pii").orderBy("doc_id").collect()]
+    return [
+        row.pii
+        for row in find_pii(documents(spark, enumerate(texts))).select("doc_id", "pii").orderBy("doc_id").collect()
+    ]
 
 
 def test_the_basic_kinds_match_plain_regular_expressions(spark):
-    parts = [*"0159.-+@ ()_a\n", "\N{HOSPITAL}", "٣", "255", "256", "00000000000001", "a@b.c", "1.2.3", "+49 30 ", "123456"]
+    parts = [
+        *"0159.-+@ ()_a\n", "\N{HOSPITAL}", "٣", "255", "256", "00000000000001", "a@b.c", "1.2.3", "+49 30 ", "123456"
+    ]
     parts += ["4111 1111 1111 1111", " version ", " order "]
     random = Random(5)
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(3000)]
@@ -94,9 +103,13 @@ def test_the_job_needs_no_python_and_no_shuffle(spark, medium_dir, capsys):
     def report(doc_id, text):
         spans = plain_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        return doc_id, *[sum(span[0] == kind for span in spans) for kind in PLAIN_RULES], sha256(listed.encode()).hexdigest()
+        return doc_id, *[
+            sum(span[0] == kind for span in spans) for kind in PLAIN_RULES
+        ], sha256(listed.encode()).hexdigest()
 
     result = queries.personal_data(spark, medium_dir)
-    assert_same_rows(result.drop("spans"), [report(*row) for row in stored_rows(medium_dir, "documents", "doc_id", "text")])
+    assert_same_rows(
+        result.drop("spans"), [report(*row) for row in stored_rows(medium_dir, "documents", "doc_id", "text")]
+    )
     result.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)

@@ -19,7 +19,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def corpus(spark, rows):
-    return frame(spark, DOCUMENTS, [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in rows])
+    return frame(
+        spark, DOCUMENTS, [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in rows]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,10 @@ def test_the_sequences_hold_what_is_clean_unique_and_redacted(spark, data_dir, t
 
 @pytest.mark.parametrize(
     ("rows", "counts"),
-    [([(1, None), (1, None), (None, "long " * 2500), (2, "blorp snarg zwonk"), (3, "a@b.c")], [4, 3, 3, 4]), ([], [0] * 4)],
+    [
+        ([(1, None), (1, None), (None, "long " * 2500), (2, "blorp snarg zwonk"), (3, "a@b.c")], [4, 3, 3, 4]),
+        ([], [0] * 4),
+    ],
     ids=["odd", "empty"],
 )
 def test_all_stages_but_the_last_keep_the_columns_of_their_input(spark, data_dir, rows, counts):

@@ -43,7 +43,9 @@ def wandering_fingerprints(count: int) -> list[int]:
 )
 def test_the_links_found_connect_what_all_pairs_would(spark, settings):
     prints = wandering_fingerprints(600)
-    found = spanning_links(frame(spark, "fingerprint bigint", [(signed(value),) for value in prints]), settings).collect()
+    found = spanning_links(
+        frame(spark, "fingerprint bigint", [(signed(value),) for value in prints]), settings
+    ).collect()
     links = {frozenset((a % 2**64, b % 2**64)) for a, b in found}
     assert smallest_reachable(prints, lambda a, b: frozenset((prints[a], prints[b])) in links) == smallest_reachable(
         prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= settings.max_distance
@@ -68,7 +70,9 @@ def test_every_row_gets_its_component(spark, rows):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = [(1, None), (3, "a b c"), (5, "twice"), (5, "another text"), (None, "no id")]
-    docs = documents(spark, [*kept, (2, " "), (4, "A  B  C"), (None, "a b c"), (5, "twice"), (None, "no id"), (None, "NO ID")])
+    docs = documents(
+        spark, [*kept, (2, " "), (4, "A  B  C"), (None, "a b c"), (5, "twice"), (None, "no id"), (None, "NO ID")]
+    )
     result = drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
     assert_same_rows(result.selectExpr("doc_id", "lower(text)"), kept)
@@ -76,4 +80,6 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_the_job_agrees_with_comparing_all_pairs(spark, small_dir):
     expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"))
-    assert_same_rows(queries.simhash_components(spark, small_dir), [(i, f"{value:016x}", name) for i, value, name in expected])
+    assert_same_rows(
+        queries.simhash_components(spark, small_dir), [(i, f"{value:016x}", name) for i, value, name in expected]
+    )

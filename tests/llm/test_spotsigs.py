@@ -38,7 +38,18 @@ def drifting_texts(count: int) -> list[str]:
 
 @pytest.mark.parametrize("settings", [SpotSigs(), SpotSigs(frozenset(["the"]), chain_length=2, spot_distance=2)])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, settings):
-    texts = [*drifting_texts(40), None, "", "?!", "the", "the the", "no anchor here", "no anchor there", "The cat.", "the CAT"]
+    texts = [
+        *drifting_texts(40),
+        None,
+        "",
+        "?!",
+        "the",
+        "the the",
+        "no anchor here",
+        "no anchor there",
+        "The cat.",
+        "the CAT",
+    ]
     pairs = list(zip(texts, texts[1:]))
     prints = frame(spark, "a string, b string", pairs).select(*[fingerprint(end, settings).alias(end) for end in "ab"])
     expected = [[plain_signatures(text, settings) for text in pair] for pair in pairs]
@@ -49,7 +60,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, settings):
 def test_menus_around_an_article_do_not_count(spark):
     article = "The ward opened three new beds and a second night shift began work"
     pages = [(f"Home | News | Login {article} Imprint", f"Sports Weather {article} Contact Careers")]
-    assert frame(spark, "a string, b string", pages).select(likeness(fingerprint("a"), fingerprint("b"))).first()[0] == 1
+    assert frame(spark, "a string, b string", pages).select(
+        likeness(fingerprint("a"), fingerprint("b"))
+    ).first()[0] == 1
 
 
 def test_sets_of_very_different_lengths_are_not_compared(spark):

@@ -70,7 +70,9 @@ def test_a_block_decodes_without_the_bits_before_it():
 
 
 @pytest.mark.parametrize(
-    ("rows", "end_id"), [(ODD_ROWS, 2), ([(1, None)], 2), ([(1, "")], None), ([], 2)], ids=["odd", "one", "none", "empty"]
+    ("rows", "end_id"),
+    [(ODD_ROWS, 2), ([(1, None)], 2), ([(1, "")], None), ([], 2)],
+    ids=["odd", "one", "none", "empty"],
 )
 def test_files_hold_all_documents_in_order(spark, tmp_path, rows, end_id):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_path(WORD_BPE), end_id, shard_tokens=10_000)

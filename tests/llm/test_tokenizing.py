@@ -76,7 +76,9 @@ def test_encoding_gives_the_ids_of_the_library(codec, texts):
 @many_examples
 @given(ids=st.lists(st.integers(0, 255) | st.integers(0, 50_300)))
 def test_any_ids_decode_as_in_the_library(codec, ids):
-    assert codec.decode(pa.array([ids], IDS)).to_pylist() == [tokenizer(BYTE_BPE).decode(ids, skip_special_tokens=False)]
+    assert codec.decode(pa.array([ids], IDS)).to_pylist() == [
+        tokenizer(BYTE_BPE).decode(ids, skip_special_tokens=False)
+    ]
 
 
 @many_examples

@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows
 from tests.tables import frame
 from wardflow.llm import queries
-from wardflow.llm.toxicity import ToxicityModel, drop_toxic, maximal_segments, score_toxicity, train_toxicity
+from wardflow.llm.toxicity import ToxicityModel, drop_toxic, maximal_segments, score_toxicity
+from wardflow.llm.toxicity_training import train_toxicity
 
 INSULTS = ["blorp", "snarg", "grumf", "zwonk"]
 LABELS = "doc_id bigint, toxic int"
@@ -68,7 +69,9 @@ def test_every_outburst_in_a_long_text_is_found(spark, model):
     calm = "\N{HOSPITAL} calm words. " * 5000
     text = f"{calm}Blorp, you SNARG zwonk! {calm}grumf blorp grumf {calm}"
     verdict = score_toxicity(documents(spark, [(1, text)]), model).first().toxicity
-    assert [text[passage.start : passage.end] for passage in verdict.passages] == ["Blorp, you SNARG zwonk", "grumf blorp grumf"]
+    assert [
+        text[passage.start : passage.end] for passage in verdict.passages
+    ] == ["Blorp, you SNARG zwonk", "grumf blorp grumf"]
     assert verdict.score >= 0.5
 
 

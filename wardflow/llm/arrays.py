@@ -23,7 +23,11 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
 
     def step(partial: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+
+        def extended(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(partial[at - reach], own))
+
+        return F.transform(partial, extended)
 
     def all_steps(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, step)
@@ -37,8 +41,9 @@ def position_among(bounds: Sequence, value: Column, element_type: str = "string"
     strides = constant_array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
 
     def search(key: Column) -> Column:
-        return F.aggregate(
-            strides, F.lit(0), lambda at, stride: F.when(F.get(table, at + stride - 1) <= key, at + stride).otherwise(at)
-        )
+        def advance(at: Column, stride: Column) -> Column:
+            return F.when(F.get(table, at + stride - 1) <= key, at + stride).otherwise(at)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
     return let(value, search)

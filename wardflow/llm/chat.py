@@ -128,7 +128,7 @@ def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
     cut = materialize_as_table(lookup(rows, overlong, ["conv_id"], "left_semi"))
     cut = number_rows(cut, ["conv_id", "turn", "role", "text"], "number", copies=True)
     cut = lookup(cut, cut.groupBy("conv_id").agg(F.min("number").alias("first")), ["conv_id"])
-    return whole.unionByName(cut.withColumn("part", F.expr(f"(number - first) div {max_turns}")).drop("number", "first"))
+    return whole.unionByName(cut.selectExpr(*rows.columns, f"(number - first) div {max_turns} AS part"))
 
 
 def format_turns(turns: Sequence[Turn], template: ChatTemplate, loss_roles: Collection[str]) -> dict:

@@ -90,7 +90,8 @@ def search(
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
-        .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))")
+        .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
+        .where("forall(embedding, x -> abs(x) < double('inf'))")
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
         .withColumn("dimensions", F.size("embedding"))
@@ -185,7 +186,8 @@ class _Search:
         """Let these rows compete for the best ``k`` of these queries."""
         tree, queries = self._tree, self._queries
         rough = queries.units[who] @ tree.units[start:stop].T
-        lanes, rows = np.nonzero((rough >= self._scores[who, -1:] - _SLACK) & (queries.ids[who, None] != tree.ids[start:stop]))
+        is_other = queries.ids[who, None] != tree.ids[start:stop]
+        lanes, rows = np.nonzero(is_other & (rough >= self._scores[who, -1:] - _SLACK))
         if not len(lanes):
             return
         # A matrix product rounds differently from place to place, which would break ties between equal vectors.

@@ -163,7 +163,8 @@ def redact_pii(
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
     scored = F.concat(*[_scored_matches(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)])
     kept = F.sort_array(F.filter(scored, lambda span: span["score"] >= min_score))
-    return F.transform(kept, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "score")]))
+    fields = ("kind", "start", "end", "score")
+    return F.transform(kept, lambda span: F.struct(*[span[name].alias(name) for name in fields]))
 
 
 def _scored_matches(text: Column, recognizer: Recognizer, rank: int) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import bpe, neighbours, packing, pii, simhash, token_counts, token_files, toxicity
+from wardflow.llm import bpe, neighbours, packing, pii, simhash, spotsigs, token_counts, token_files, toxicity
 from wardflow.llm.token_ids import PACKED_ID
+from wardflow.llm.toxicity_training import train_toxicity
 from wardflow.llm.vocabulary import BYTE_BPE, WORD_BPE, tokenizer_path
 from wardflow.session import output_folder
 
@@ -85,6 +86,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spotsigs_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id that it reaches through SpotSigs likeness of 0.8 or more."""
+    return spotsigs.similar_documents(read_table(spark, data_dir, "documents"), threshold=0.8)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it is among the fifth whose labels were held out from training."""
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
@@ -100,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model trained on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
-    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def _held_out() -> Column:

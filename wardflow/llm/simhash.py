@@ -109,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 
 def _grouped(rows: DataFrame, name: str, settings: SimHash) -> DataFrame:
-    """Each distinct ``fingerprint`` with the smallest ``name`` of its rows, and the ``group`` that it is linked into."""
+    """Each distinct ``fingerprint`` with the smallest ``name`` of its rows, and its ``group`` of linked ones."""
     distinct = materialize_as_table(rows.groupBy("fingerprint").agg(F.min(name).alias(name)))
     groups = connected_components(spanning_links(distinct, settings)).toDF("fingerprint", "group")
     return distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
@@ -179,8 +179,10 @@ def _links(
         active = active[active + apart < tile_ends[active]]
         if not len(active):
             return
-        in_range = active[np.bitwise_count(points[active] ^ points[active + apart]) <= settings.max_distance]
-        near = in_range[np.bitwise_count(fingerprints[in_range] ^ fingerprints[in_range + apart]) <= settings.max_distance]
+        manhattan_distances = np.bitwise_count(points[active] ^ points[active + apart])
+        in_range = active[manhattan_distances <= settings.max_distance]
+        differing_bits = np.bitwise_count(fingerprints[in_range] ^ fingerprints[in_range + apart])
+        near = in_range[differing_bits <= settings.max_distance]
         first_grid = ((points[near] ^ points[near + apart])[:, None] & masks == 0).argmax(axis=1)
         near = near[first_grid == grids[near]]
         yield np.stack([near, near + apart])

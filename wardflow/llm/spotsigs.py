@@ -141,8 +141,9 @@ def _with_class(df: DataFrame, links: DataFrame) -> DataFrame:
 def _pairs_across_classes(members: DataFrame) -> DataFrame:
     """Going through a bucket's classes, not its members, keeps the join from even forming pairs within a class."""
     classes = members.selectExpr("bucket", "class AS other").distinct()
-    facing = lookup(members, classes, ["bucket"], "inner").where("class < other").selectExpr("node AS a", "bucket", "other")
-    return facing.join(members.selectExpr("node AS b", "bucket", "class AS other"), ["bucket", "other"]).select("a", "b")
+    facing = lookup(members.withColumnRenamed("node", "a"), classes, ["bucket"], "inner").where("class < other")
+    others = members.selectExpr("node AS b", "bucket", "class AS other")
+    return facing.join(others, ["bucket", "other"]).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

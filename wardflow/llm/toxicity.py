@@ -7,33 +7,30 @@
 3. In clean text of n words, passages that score S or more occur K·n·exp(-λ·S) times on average (Karlin and
    Altschul, 1990). This extreme-value law gives each passage a p-value that allows for the length of its text.
 4. The surprise of a text's significant passages is added up and mapped to a probability.
+
+Models come from ``toxicity_training``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wardflow.llm.arrays import let
-from wardflow.llm.batches import map_batches, map_slices, offsets, spans, whole_text
+from wardflow.llm.batches import map_slices, whole_text
 from wardflow.llm.words import Words
-from wardflow.operators.joins import stack_rows
-from wardflow.operators.ordering import first_per_group
-from wardflow.session import materialize_as_table
 
 STEM_LENGTHS = (7, 5, 3)
 SIGNIFICANCE = 0.05
-# So many terms may look toxic by chance. They are rare words, and calibration learns to discount a lone one.
-CHANCE_TERMS = 100
 
-_COUNTING_BYTES = 2 << 20
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()})
 _SCAN = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
@@ -69,37 +66,41 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 
 def _verdict(text: str, model: ToxicityModel) -> Column:
     def judged(passages: Column) -> Column:
-        score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(passages)))
+        score = 1 / (1 + F.exp(-model.intercept - model.slope * total_evidence(passages)))
         significant = F.filter(passages, lambda passage: passage["p_value"] <= SIGNIFICANCE)
         reported = F.transform(significant, lambda passage: passage.dropFields("surprise"))
         return F.struct(score.alias("score"), reported.alias("passages"))
 
-    return let(_rated_passages(_scan(text, model), model), judged)
+    return let(rated_passages(scan_passages(text, model), model), judged)
 
 
-def _scan(text: str, model: ToxicityModel) -> Column:
+def scan_passages(text: str, model: ToxicityModel) -> Column:
     """The number of words of a text and all its maximal-scoring passages."""
     terms, log_odds = pa.array(model.log_odds.keys(), pa.string()), pa.array(model.log_odds.values(), pa.float64())
 
     def scan(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        known = [log_odds.take(pc.index_in(level, value_set=terms)) for level in _terms(words)]
+        known = [log_odds.take(pc.index_in(level, value_set=terms)) for level in term_levels(words)]
         scores = pc.coalesce(*known, model.other_log_odds).to_numpy()
         results = []
         for first, stop in zip(words.bounds.tolist(), words.bounds[1:].tolist()):
             segments = maximal_segments(scores[words.indices[first:stop]])
-            passages = [(words.starts[first + start], words.ends[first + end - 1], total) for start, end, total in segments]
-            results.append((stop - first, passages))
+            starts, ends = words.starts[first:stop], words.ends[first:stop]
+            results.append((stop - first, [(starts[start], ends[end - 1], total) for start, end, total in segments]))
         return pa.array(results, _SCAN)
 
-    return map_slices(whole_text(text), scan, "n_words long, passages array<struct<start:int, end:int, log_odds:double>>")
+    return map_slices(whole_text(text), scan, from_arrow_type(_SCAN).simpleString())
 
 
-def _terms(words: Words) -> list[pa.Array]:
+def term_levels(words: Words) -> list[pa.Array]:
     """The distinct words, and then their ever shorter stems; null where a word is no longer than the stem."""
     whole = pa.array(words.distinct, pa.string())
-    stems = {size: pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, size), "*", "") for size in STEM_LENGTHS}
-    return [whole, *[pc.if_else(pc.greater(pc.utf8_length(whole), size), stem, None) for size, stem in stems.items()]]
+
+    def stems(size: int) -> pa.Array:
+        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, size), "*", "")
+        return pc.if_else(pc.greater(pc.utf8_length(whole), size), marked, None)
+
+    return [whole, *map(stems, STEM_LENGTHS)]
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -124,7 +125,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
-def _rated_passages(scanned: Column, model: ToxicityModel) -> Column:
+def rated_passages(scanned: Column, model: ToxicityModel) -> Column:
     """Add to each passage the chance that clean text of that length has one as strong, and minus its logarithm."""
 
     def rate(passage: Column, n_words: Column) -> Column:
@@ -137,151 +138,8 @@ def _rated_passages(scanned: Column, model: ToxicityModel) -> Column:
     return let(scanned, lambda text: F.transform(text["passages"], lambda passage: rate(passage, text["n_words"])))
 
 
-def _evidence(passages: Column) -> Column:
+def total_evidence(passages: Column) -> Column:
     """The surprise of all significant passages, or else of the best one, on a logarithmic scale."""
     significant = F.filter(passages["surprise"], lambda surprise: surprise >= -math.log(SIGNIFICANCE))
     total = F.aggregate(significant, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
     return F.log1p(F.greatest(total, F.array_max(passages["surprise"])))
-
-
-def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_labelled: int = 200_000,
-    max_terms: int = 200_000,
-    prior_weight: float = 1.0,
-    min_log_odds: float = 2.0,
-) -> ToxicityModel:
-    """Fit a model to the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) cover.
-
-    At most ``max_labelled`` labels are used, picked by a hash of their id, and the model keeps the ``max_terms``
-    most significant terms whose log-odds reach ``min_log_odds``. The Dirichlet prior adds ``prior_weight`` neutral
-    sightings to every term. Null labels are ignored, and toxic wins where labels disagree. With no
-    labels at all, every text scores below one half.
-    """
-    examples = materialize_as_table(_examples(docs, labels, max_labelled))
-    counts = _TermCounts.gather(examples, max_terms, prior_weight, min_log_odds)
-
-    # Each example is scanned as if it had not been counted, or its own rare words would give it away.
-    scans = materialize_as_table(
-        stack_rows(
-            examples.where(F.col("toxic") == toxic).select("toxic", _scan("text", counts.model(toxic)).alias("scanned"))
-            for toxic in (False, True)
-        )
-    )
-    model = _fit_extreme_values(scans.where("NOT toxic").select("scanned.*"), counts.model())
-    evidence = F.round(let(_rated_passages(F.col("scanned"), model), _evidence), 2)
-    # Rounded logarithms take a few thousand values at most.
-    intercept, slope = _fit_logistic(scans.groupBy(evidence, "toxic").count().collect())
-    return replace(model, intercept=intercept, slope=slope)
-
-
-def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """``text`` and ``toxic``. Texts that share their lowest-hashing five words count once.
-
-    Otherwise every word of a toxic text with many copies or near copies would look toxic.
-    """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = examples.select("toxic", whole_text("text").alias("text"))
-
-    def lowest_hash(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0)))
-        return F.array_min(F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + step) for step in range(5)])))
-
-    keyed = examples.withColumn("family", let(F.split("text", " "), lowest_hash))
-    return first_per_group(keyed, ["toxic", "family"], [F.xxhash64("text")]).drop("family")
-
-
-@dataclass(frozen=True)
-class _TermCounts:
-    """In how many toxic and clean examples the candidate terms occur, and the same summed over all terms."""
-
-    terms: pa.Table
-    toxic_total: int
-    clean_total: int
-    min_support: float
-    prior_weight: float
-    min_log_odds: float
-
-    @classmethod
-    def gather(cls, examples: DataFrame, max_terms: int, prior_weight: float, min_log_odds: float) -> _TermCounts:
-        partial = map_batches(examples, _count_terms, "term string, toxic long, clean long")
-        sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-        counts = materialize_as_table(partial.groupBy("term").agg(*sums))
-        toxic, clean, tested = (1 + (total or 0) for total in counts.agg(*sums, F.expr("count_if(toxic + clean > 2)")).first())
-
-        # Support is the log likelihood ratio against a term that is as common in both classes. Such a term
-        # reaches a support of s with a probability below exp(-s).
-        share, min_support = toxic / (toxic + clean), -math.log(min(SIGNIFICANCE, CHANCE_TERMS / tested))
-        variants = {"support": (0, 0), "support_less_toxic": (1, 0), "support_less_clean": (0, 1)}
-        supports = {
-            name: _support(F.col("toxic") - less_toxic, F.greatest(F.col("clean") - less_clean, F.lit(0)), share)
-            for name, (less_toxic, less_clean) in variants.items()
-        }
-        candidates = (
-            counts.where(F.col("toxic") / toxic > F.col("clean") / clean)
-            .withColumns(supports)
-            .where(F.col("support_less_clean") >= min_support)
-            .orderBy(F.desc("support"), "term")
-        )
-        return cls(candidates.limit(max_terms).toArrow(), toxic, clean, min_support, prior_weight, min_log_odds)
-
-    def model(self, without_toxic: bool | None = None) -> ToxicityModel:
-        """The word scores from all examples, or from all but one toxic or clean example that has the word."""
-        support = {None: "support", True: "support_less_toxic", False: "support_less_clean"}[without_toxic]
-        toxic = self.terms["toxic"].to_numpy() - (without_toxic is True)
-        clean = np.maximum(self.terms["clean"].to_numpy() - (without_toxic is False), 0)
-        log_odds = self._log_odds(toxic, clean)
-        kept = (log_odds >= self.min_log_odds) & (self.terms[support].to_numpy() >= self.min_support)
-        other = self._log_odds(self.toxic_total - toxic[kept].sum(), self.clean_total - clean[kept].sum())
-        return ToxicityModel(dict(zip(self.terms["term"].filter(kept).to_pylist(), log_odds[kept].tolist())), float(other))
-
-    def _log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        prior = self.prior_weight / (self.toxic_total + self.clean_total)
-        return np.log(toxic / self.toxic_total + prior) - np.log(clean / self.clean_total + prior)
-
-
-def _support(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    parts = ((toxic, toxic_share), (clean, 1 - toxic_share))
-    return sum(F.when(seen > 0, seen * F.ln(seen / (toxic + clean) / share)).otherwise(0.0) for seen, share in parts)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in spans(offsets(batch["text"]), _COUNTING_BYTES):
-            words = Words.of(batch["text"][start:stop])
-            levels = _terms(words)
-            numbered = pa.concat_arrays(levels).dictionary_encode()
-            terms, numbers = numbered.dictionary, numbered.indices.fill_null(-1).to_numpy()
-            seen = numbers.reshape(len(levels), -1)[:, words.indices]
-            sightings = np.sort((words.texts * len(terms) + seen)[seen >= 0])
-            texts, seen = np.divmod(sightings[np.diff(sightings, prepend=-1) > 0], max(len(terms), 1))
-            toxic = batch["toxic"][start:stop].to_numpy(zero_copy_only=False)[texts]
-            counts = [np.bincount(seen[chosen], minlength=len(terms)) for chosen in (toxic, ~toxic)]
-            yield pa.record_batch([terms, *counts], ["term", "toxic", "clean"])
-
-
-def _fit_extreme_values(clean: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """K is the passages per clean word and λ the inverse of their mean score. One made-up passage keeps both finite."""
-    total = F.aggregate("passages", F.lit(0.0), lambda so_far, passage: so_far + passage["log_odds"])
-    sums = clean.agg(F.sum(F.size("passages")), F.sum("n_words"), F.sum(total.cast("decimal(28, 6)"))).first()
-    passages, words, log_odds = (1 + float(value or 0) for value in sums)
-    return replace(model, rate=passages / words, decay=passages / log_odds)
-
-
-def _fit_logistic(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, with a slight ridge because the classes may be fully separated.
-
-    One made-up clean text without evidence and one toxic text with plenty give the curve its direction.
-    """
-    evidence, toxic, weight = np.array([(0.0, False, 1), (4.0, True, 1), *sorted(histogram)], float).T
-    inputs, ridge, fitted = np.column_stack([np.ones_like(evidence), evidence]), 0.1, np.zeros(2)
-    for _ in range(100):
-        predicted = (1 + np.tanh(inputs @ fitted / 2)) / 2
-        curvature = (inputs.T * weight * predicted * (1 - predicted)) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weight * (toxic - predicted)) - ridge * fitted)
-        fitted += step / max(1.0, np.abs(step).max())
-    return float(fitted[0]), max(float(fitted[1]), 0.0)

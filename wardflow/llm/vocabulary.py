@@ -103,7 +103,8 @@ def character_classes() -> tuple[str, str]:
     split = ByteLevel(add_prefix_space=False)
     is_alphanumeric = regex.compile(r"[\p{L}\p{N}]").match
     recent = (letter for letter in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(letter) == "Cn")
-    too_new = [ord(letter) for letter in filter(is_alphanumeric, recent) if len(split.pre_tokenize_str("!" + letter)) == 1]
+    doubtful = filter(is_alphanumeric, recent)
+    too_new = [ord(letter) for letter in doubtful if len(split.pre_tokenize_str("!" + letter)) == 1]
     if not too_new:
         return r"[\p{L}]", r"[\p{N}]"
     runs = ([point for _, point in run] for _, run in groupby(enumerate(too_new), lambda pair: pair[1] - pair[0]))
