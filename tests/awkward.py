@@ -210,7 +210,13 @@ def _staff_roster(make: _Maker) -> list[tuple]:
     shifts = ["night", " Day", "day", "EVENING", "late", "", None]
     hours = [8.0, 8.0, 7.5, 0.0, 24.0, 24.25, -0.25, float("nan"), None]
     return [
-        (entry, make.choice([1, 2, None]), _department(make), make.date_text(make.day()), *map(make.choice, (shifts, hours)))
+        (
+            entry,
+            make.choice([1, 2, None]),
+            _department(make),
+            make.date_text(make.day()),
+            *map(make.choice, (shifts, hours)),
+        )
         for entry in make.sample(range(999), 500)
     ]
 

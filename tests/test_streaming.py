@@ -102,7 +102,9 @@ def test_late_stays_create_change_and_withdraw_alerts(deliver):
 
 def test_only_alerts_that_changed_are_written(spark, deliver, tmp_path):
     name = "stream_readmission_alerts"
-    deliver(name, [encounter("E1", admitted="01-06-2025"), encounter("E2", admitted="05-06-2025"), encounter("E3", "P2")])
+    deliver(
+        name, [encounter("E1", admitted="01-06-2025"), encounter("E2", admitted="05-06-2025"), encounter("E3", "P2")]
+    )
     deliver(name, [encounter("E4", admitted="01-11-2025")])
     written = Table(spark, f"{tmp_path}/out/readmission_alerts").read()
     assert_same_rows(written.select("patient_id", "admission_date", "_deleted"), [("p1", date(2025, 6, 5), False)])

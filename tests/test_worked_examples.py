@@ -25,7 +25,9 @@ def stay(name, first: int, last: int, patient="P1", **labels) -> tuple:
 
 
 def test_identifiers_are_counted_as_stored(run):
-    rows = [encounter(*ids) for ids in [("E1", "P1"), ("E1", "P1"), ("e1", None), ("E1 ", None), ("", None), (None, "")]]
+    rows = [
+        encounter(*ids) for ids in [("E1", "P1"), ("E1", "P1"), ("e1", None), ("E1 ", None), ("", None), (None, "")]
+    ]
     assert_same_rows(run("profile_cardinality", rows), [(6, 4, 2)])
 
 
@@ -38,13 +40,17 @@ def test_blanks_are_missing_except_in_identifiers_and_tabs_never_are(run):
 
 
 def test_missing_and_unlisted_labels_are_flagged_alike(run):
-    rows = [encounter("E1"), encounter("E2", kind=None, diagnosis="gout"), encounter("E3", department=" ", severity="?")]
+    rows = [
+        encounter("E1"), encounter("E2", kind=None, diagnosis="gout"), encounter("E3", department=" ", severity="?")
+    ]
     flags = [f"flag_missing_{label}" for label in ("encounter_type", "department", "diagnosis", "severity")]
     assert_same_rows(run("flag_missing_categoricals", rows).select(*flags), [(0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)])
 
 
 def test_eligibility_needs_both_dates_and_for_readmissions_a_bed(run):
-    rows = [encounter("E1"), encounter("E2", kind="Outpatient"), encounter("E3", admitted=None, discharged="01-03-2025")]
+    rows = [
+        encounter("E1"), encounter("E2", kind="Outpatient"), encounter("E3", admitted=None, discharged="01-03-2025")
+    ]
     assert_same_rows(
         run("flag_kpi_eligibility", rows).select("encounter_id", "los_eligible_flag", "readmission_eligible_flag"),
         [("e1", 1, 1), ("e2", 1, 0), ("e3", 0, 0)],
@@ -79,7 +85,9 @@ def test_a_bed_is_occupied_from_admission_until_the_eve_of_discharge(run):
 def test_touching_stays_do_not_overlap_but_a_same_day_stay_inside_another_does(run):
     rows = [stay("E1", 1, 5), stay("E2", 5, 6), stay("E3", 3, 3), stay("E4", 3, 3), stay("E5", 1, 1)]
     rows += [stay("E6", 1, 9, None), stay("E7", 2, 8, None)]
-    assert_same_rows(run("overlapping_stays", rows).select("encounter_id", "overlap_count"), [("e1", 2), ("e3", 1), ("e4", 1)])
+    assert_same_rows(
+        run("overlapping_stays", rows).select("encounter_id", "overlap_count"), [("e1", 2), ("e3", 1), ("e4", 1)]
+    )
 
 
 def test_a_spell_goes_on_while_stays_share_a_day(run):
@@ -111,7 +119,9 @@ def test_a_short_follow_up_leaves_the_risk_set_without_counting_as_a_return(run)
 def test_a_stay_exactly_three_deviations_above_the_mean_is_kept(run):
     # Among nine stays of no days and one of ten, the mean is 1 and the deviation 3. One more short stay tips it.
     groups = {"Surgery": 9, "ICU": 10}
-    rows = [stay(f"E{n}", 1, 1 if n else 11, department=name) for name, short in groups.items() for n in range(short + 1)]
+    rows = [
+        stay(f"E{n}", 1, 1 if n else 11, department=name) for name, short in groups.items() for n in range(short + 1)
+    ]
     assert_same_rows(
         run("los_trim_points", rows).drop("primary_diagnosis"),
         [("Surgery", 10, 10, 0, 10, 1.0, 0), ("ICU", 11, 10, 1, 0, 0.0, 10)],
@@ -119,7 +129,9 @@ def test_a_stay_exactly_three_deviations_above_the_mean_is_kept(run):
 
 
 def test_an_overlap_ends_a_chain_of_readmissions(run):
-    rows = [encounter("E0", admitted="01-01-2025"), stay("E1", 1, 2), stay("E2", 2, 9), stay("E3", 5, 6), stay("E4", 7, 8)]
+    rows = [
+        encounter("E0", admitted="01-01-2025"), stay("E1", 1, 2), stay("E2", 2, 9), stay("E3", 5, 6), stay("E4", 7, 8)
+    ]
     assert_same_rows(
         run("readmission_chains", rows), [("p1", 1, march(1), march(9), 2, 8), ("p1", 2, march(5), march(8), 2, 2)]
     )
@@ -139,11 +151,16 @@ def test_a_running_stay_hides_no_discharge_of_the_year_before(run):
 
 
 def test_rolling_spans_reach_into_the_year_before_and_count_a_patient_once(run):
-    visits = [("P1", "26-12-2024"), ("P1", "01-01-2025"), (None, "01-01-2025"), ("P2", "05-12-2024"), ("P3", "04-12-2024")]
+    visits = [
+        ("P1", "26-12-2024"), ("P1", "01-01-2025"), (None, "01-01-2025"), ("P2", "05-12-2024"), ("P3", "04-12-2024")
+    ]
     demand = run("rolling_demand", [encounter(f"E{n}", *visit) for n, visit in enumerate(visits)])
     assert_same_rows(
         demand.where("dayofyear(report_date) IN (1, 2, 28, 29)").drop("department"),
-        [(date(2025, 1, day), *counts) for day, counts in {1: (2, 3, 2), 2: (0, 2, 1), 28: (0, 0, 1), 29: (0, 0, 0)}.items()],
+        [
+            (date(2025, 1, day), *counts)
+            for day, counts in {1: (2, 3, 2), 2: (0, 2, 1), 28: (0, 0, 1), 29: (0, 0, 0)}.items()
+        ],
     )
 
 
@@ -165,7 +182,8 @@ def test_features_look_back_365_days_and_forward_30(run):
     ]
     features = run("admission_features", rows, patient_records=[(1, "P1", "02-03-1985", "F", None, None)])
     assert_same_rows(
-        features.select("encounter_id", *features.columns[-7:]), [("e3", 39, 1, 1, 1, 1, 365, 1), ("e4", 40, 1, 0, 1, 0, 30, 0)]
+        features.select("encounter_id", *features.columns[-7:]),
+        [("e3", 39, 1, 1, 1, 1, 365, 1), ("e4", 40, 1, 0, 1, 0, 30, 0)],
     )
 
 
@@ -173,5 +191,10 @@ def test_every_raw_row_has_one_fate(run):
     rows = [encounter(None, "P1"), encounter(None, "p1"), encounter("E2", "P2", "01-03-2024"), stay("E3", 2, 1, "P3")]
     assert_same_rows(
         run("row_lineage", rows),
-        [(1, "gold", 1, "p120250301"), (2, "silver_only", 2, "e2"), (3, "rejected", None, None), (4, "duplicate", 1, "p120250301")],
+        [
+            (1, "gold", 1, "p120250301"),
+            (2, "silver_only", 2, "e2"),
+            (3, "rejected", None, None),
+            (4, "duplicate", 1, "p120250301"),
+        ],
     )

@@ -20,8 +20,8 @@ HIGH_CARE_LEVELS = ("high_dependency", "intensive")
 
 
 def _with_department(entries: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    mapped = normalize_department(entries.withColumn("department", standardized("department")), dictionaries["department"])
-    return mapped.fillna({"department": PLACEHOLDERS["department"]})
+    tidy = entries.withColumn("department", standardized("department"))
+    return normalize_department(tidy, dictionaries["department"]).fillna({"department": PLACEHOLDERS["department"]})
 
 
 def _roster_fault(rules: Rules) -> Column:
@@ -62,7 +62,10 @@ def shift_hours(
 
 
 def bed_availability(
-    stock: DataFrame, census: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
+    stock: DataFrame,
+    census: DataFrame,
+    dictionaries: Dictionaries = STANDARD_DICTIONARIES,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Each department's open beds beside the occupied ones of ``census``, for every day of the period.
 

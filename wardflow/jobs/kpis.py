@@ -63,7 +63,10 @@ def kpis_by_year(
 
 
 def kpi_reconcile(
-    spark: SparkSession, data_dir: DataDir, tolerance: Decimal | float = DEFAULT_TOLERANCE, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: DataDir,
+    tolerance: Decimal | float = DEFAULT_TOLERANCE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Check the figures that teams reported against the computed ones."""
     reported = Inputs(spark, data_dir).table("reported_kpis")

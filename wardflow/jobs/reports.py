@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.analytics import beds, departments, estimates, flow, length_of_stay, patients, resources, returns, staffing
+from wardflow.analytics import (
+    beds,
+    departments,
+    estimates,
+    flow,
+    length_of_stay,
+    patients,
+    resources,
+    returns,
+    staffing,
+)
 from wardflow.config import STANDARD_RULES, Rules
 from wardflow.jobs.inputs import DataDir, Inputs
 from wardflow.operators.cleaning import filter_period
@@ -19,7 +29,9 @@ def department_ranking(spark: SparkSession, data_dir: DataDir, rules: Rules = ST
     return departments.rank_departments(Inputs(spark, data_dir, rules).gold(repair_ids=False))
 
 
-def top_diagnoses_by_department_month(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
+def top_diagnoses_by_department_month(
+    spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """List each department's three commonest diagnoses, month by month."""
     return departments.monthly_top_diagnoses(Inputs(spark, data_dir, rules).gold(repair_ids=False), rules.top_diagnoses)
 
@@ -148,8 +160,8 @@ def rostered_staffing_alignment(spark: SparkSession, data_dir: DataDir, rules: R
     """Test whether the hours on the duty roster are shared out like the sickest patients."""
     inputs = Inputs(spark, data_dir, rules)
     hours = resources.shift_hours(inputs.table("staff_roster"), inputs.dictionaries, rules)
-    roster = filter_period(hours, "shift_date", rules.period)
-    return staffing_alignment(spark, data_dir, roster.withColumn("day_type", staffing.day_type(F.col("shift_date"))), rules)
+    roster = hours.withColumn("day_type", staffing.day_type(F.col("shift_date")))
+    return staffing_alignment(spark, data_dir, filter_period(roster, "shift_date", rules.period), rules)
 
 
 def readmission_flags(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:

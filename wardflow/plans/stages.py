@@ -45,7 +45,7 @@ def build_stages(
 ) -> dict[str, DataFrame]:
     """Every stage from numbered raw rows to gold, or with ``labels_only`` to the filled labels, by view name.
 
-    The label stages show each label's spelling (``_txt``), its dictionary entry (``_clean``) and the outcome (``_final``).
+    Label stages show the spelling (``_txt``), its dictionary entry (``_clean``) and the outcome (``_final``).
     The numbered, the cleaned and the deduplicated rows are checkpointed at once, so that a query on
     a late stage does not repeat the whole chain.
     """

@@ -41,7 +41,7 @@ class SilverTable:
         """The rows dated within ``period``. The folders of other months are not opened."""
         first, last = period.start, period.last_day
         in_years = F.col(YEAR).between(first.year, last.year)
-        in_months = (F.col(YEAR) * 12 + F.col(MONTH)).between(first.year * 12 + first.month, last.year * 12 + last.month)
+        in_months = F.make_date(YEAR, MONTH, F.lit(1)).between(first.replace(day=1), last)
         years = self.table.read(version, [{YEAR: year} for year in range(first.year, last.year + 1)])
         return filter_period(years.where(in_years & in_months), period=period).drop(*LAYOUT, SOURCE_ORDER)
 
@@ -74,7 +74,8 @@ class SilverTable:
         if withdrawn is not None:
             identified = self.table.read(partitions=[{MADE_UP: False}])
             corrected = partitions_of(narrow_to(identified, withdrawn, ["encounter_id"], withdrawn.count()))
-            rewritten = rewritten.unionByName(lookup(self._read_parts(corrected), withdrawn, ["encounter_id"], "left_anti"))
+            survivors = lookup(self._read_parts(corrected), withdrawn, ["encounter_id"], "left_anti")
+            rewritten = rewritten.unionByName(survivors)
             replacing += corrected
             known = lookup(known, withdrawn, ["encounter_id"], "left_anti")
 

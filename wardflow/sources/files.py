@@ -32,7 +32,8 @@ class Folder:
 
     def nested_names(self, subfolder: str, depth: int) -> list[str]:
         """The ``column=value`` folders that lie ``depth`` levels down in a subfolder, named from this folder."""
-        found = self._system.globStatus(self._path_type(_GLOB_MARKS.sub(r"\\\g<0>", self.path) + f"/{subfolder}" + "/*=*" * depth))
+        pattern = _GLOB_MARKS.sub(r"\\\g<0>", f"{self.path}/{subfolder}") + "/*=*" * depth
+        found = self._system.globStatus(self._path_type(pattern))
         return sorted("/".join(status.getPath().toString().split("/")[-depth - 1 :]) for status in found)
 
     def size(self, subfolder: str) -> int:

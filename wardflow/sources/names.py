@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# How Spark writes a null in the name of a partition folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def name_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
     """Make ``name`` an external table over a Parquet ``folder``."""
     full_name = _in_catalog(spark, name)
     if _kind(spark, full_name) == "EXTERNAL" and _is_plain_parquet(spark, full_name, schema):
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {sql_text(folder)}")
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(folder)}")
         spark.catalog.refreshTable(full_name)
     else:
         _release(spark, full_name)
@@ -18,8 +23,26 @@ def name_folder(spark: SparkSession, name: str, folder: str, schema: StructType)
     _uncover(spark, name)
 
 
-def name_query(spark: SparkSession, name: str, query: str) -> None:
-    """Make ``name`` a lasting view of ``query``."""
+def name_partitions(
+    spark: SparkSession,
+    name: str,
+    partitions: Mapping[str, Sequence[str]],
+    partition_by: Sequence[str],
+    schema: StructType,
+) -> None:
+    """Make ``name`` a lasting view of some ``partitions``, such as ``year=2025/month=3``, of each Parquet folder."""
+    types = {_sql_name(field.name): field.dataType.simpleString() for field in schema}
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
+    values = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
+    levels = "".join(f", '{by}=' || coalesce(string({_sql_name(by)}), '{NULL_FOLDER}')" for by in partition_by)
+
+    # The first part gives the view its columns even when there is no folder.
+    parts = [f"SELECT {nulls} WHERE false"]
+    for folder, wanted in partitions.items():
+        is_wanted = f"concat_ws('/'{levels}) IN ({', '.join(map(_sql_text, wanted))})"
+        parts.append(f"SELECT {values} FROM parquet.{_sql_name(folder)} WHERE {is_wanted}")
+    query = " UNION ALL ".join(parts)
+
     full_name = _in_catalog(spark, name)
     if _kind(spark, full_name) == "VIEW":
         spark.sql(f"ALTER VIEW {full_name} AS {query}")
@@ -29,17 +52,17 @@ def name_query(spark: SparkSession, name: str, query: str) -> None:
     _uncover(spark, name)
 
 
-def sql_name(name: str) -> str:
+def _sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_text(text: str) -> str:
+def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _in_catalog(spark: SparkSession, name: str) -> str:
     parts = name.split(".") if "." in name else [spark.catalog.currentDatabase(), name]
-    return ".".join(map(sql_name, parts))
+    return ".".join(map(_sql_name, parts))
 
 
 def _kind(spark: SparkSession, full_name: str) -> str | None:

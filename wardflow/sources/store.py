@@ -22,7 +22,7 @@ from wardflow.operators.joins import lookup, narrow_to
 from wardflow.operators.ordering import first_per_group
 from wardflow.session import materialize
 from wardflow.sources.files import Folder
-from wardflow.sources.names import name_folder, name_query, sql_name, sql_text
+from wardflow.sources.names import NULL_FOLDER, name_folder, name_partitions
 
 Marks = Mapping[str, object]
 Partition = Mapping[str, int | bool | date | None]
@@ -30,8 +30,6 @@ Partition = Mapping[str, int | bool | date | None]
 # Streaming jobs tidy a partition up when it consists of more writes than this.
 MAX_WRITES = 32
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -121,7 +119,8 @@ class Table:
         for oldest_first in by_partition.values():
             if len(oldest_first) > max_writes:
                 sizes = [self._data.size(folder) for folder in oldest_first]
-                folded += oldest_first[next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2) :]
+                outweighed = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+                folded += oldest_first[min(outweighed, default=-2) :]
         if folded:
             rows = self._read_folders(current, folded)
             rows = reduce(rows, len(folded) == len(current.folders)) if reduce else rows
@@ -168,18 +167,12 @@ class Table:
         if not columns and not self.partition_by and len(state.folders) == 1:
             name_folder(self.spark, name, f"{self._data.path}/{state.folders[0]}", schema)
             return
-        types = {sql_name(column): schema[column].dataType.simpleString() for column in columns or schema.names}
-        selects = ["SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items()) + " WHERE false"]
-        typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
-        levels = [f"'{column}=' || coalesce(string({sql_name(column)}), '{_NULL_FOLDER}')" for column in self.partition_by]
-        by_write = defaultdict(list)
+        partitions = defaultdict(list)
         for folder in state.folders:
             write, _, partition = folder.partition("/")
-            by_write[sql_name(f"{self._data.path}/{write}")].append(sql_text(partition))
-        for files, partitions in by_write.items():
-            current = f"concat_ws({', '.join([sql_text('/'), *levels])}) IN ({', '.join(partitions)})"
-            selects.append(f"SELECT {typed} FROM parquet.{files} WHERE {current}")
-        name_query(self.spark, name, " UNION ALL ".join(selects))
+            partitions[f"{self._data.path}/{write}"].append(partition)
+        shown = StructType([schema[column] for column in columns or schema.names])
+        name_partitions(self.spark, name, partitions, self.partition_by, shown)
 
 
 def _within(folders: Sequence[str], partitions: Iterable[Partition]) -> list[str]:
@@ -187,11 +180,15 @@ def _within(folders: Sequence[str], partitions: Iterable[Partition]) -> list[str
     partitions = list(partitions)
     prefixes = tuple(f"{column}=" for partition in partitions[:1] for column in partition)
     wanted = {frozenset(_folder_name(*item) for item in partition.items()) for partition in partitions}
-    return [name for name in folders if frozenset(part for part in name.split("/") if part.startswith(prefixes)) in wanted]
+
+    def partition_of(folder: str) -> frozenset[str]:
+        return frozenset(level for level in folder.split("/") if level.startswith(prefixes))
+
+    return [folder for folder in folders if partition_of(folder) in wanted]
 
 
 def _folder_name(column: str, value: int | bool | date | None) -> str:
-    return f"{column}={_NULL_FOLDER if value is None else str(value).lower()}"
+    return f"{column}={NULL_FOLDER if value is None else str(value).lower()}"
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -228,8 +225,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, but remove the keys where ``delete`` holds. Safe to repeat."""
-        change = F.lit(self.changes.version().number + 1)
-        self.changes.append(rows.withColumns({"_change": change, "_deleted": F.lit(False) if delete is None else delete}))
+        change, deleted = F.lit(self.changes.version().number + 1), F.lit(False) if delete is None else delete
+        self.changes.append(rows.withColumns({"_change": change, "_deleted": deleted}))
         self.changes.compact(self._fold_after, self._newest)
 
     def read(self) -> DataFrame:
