@@ -1,9 +1,9 @@
 from __future__ import annotations
 
-import re
 from random import Random
 
 import pytest
+import regex
 
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, smallest_reachable
@@ -12,7 +12,7 @@ from wardflow.llm.spotsigs import SpotSigs, fingerprint, likeness, similar_docum
 
 
 def plain_signatures(text: str | None, settings: SpotSigs = SpotSigs()) -> set[tuple]:
-    words, chains, following = re.findall(r"[^\W_]+", (text or "").lower()), [], []
+    words, chains, following = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), [], []
     for word in reversed(words):
         chains.append((word, *following[settings.spot_distance - 1 :: settings.spot_distance]))
         if word not in settings.anchors:
