@@ -62,6 +62,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "VISA 4111-1111-1111-1111": [("card", 1.0)],
         "advisable 4111-1111-1111-1111": [("card", 0.8)],
         "visa 4111-1111-1111-1112": [],
+        "4111 1111 1111 1111 12/29": [("embedded_card", 0.6)],
+        "+1 (202) 555-0143 4111111111111111": [("embedded_phone", 0.6), ("embedded_card", 0.6)],
         "version 10.2.3.4": [("ip", 0.5)],
         "to GB82 WEST 1234 5698 7654 32.": [("iban", 0.8)],
         "IBAN NL91ABNA0417164300": [("iban", 1.0)],

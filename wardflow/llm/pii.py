@@ -20,6 +20,12 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.3, 0.2
 # Words that suggest a match is a technical or commercial number.
 DOUBTING_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
+# Words that go with card and phone numbers in English, French, German and Spanish.
+CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "kreditkarte", "mastercard", "tarjeta", "visa")
+PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "telephone", "téléphone")
+
+# The usual ways to write a card number after its first digit: unbroken, as 4-4-4-4 or as 4-6-5.
+_REST_OF_CARD = r"(?:[0-9]{14,15}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,10 @@ def _is_card(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.when(F.length(digits).between(12, 19), passes_luhn(digits)))
 
 
+def _is_phone(match: Column) -> Column:
+    return F.length(_digits(match)).between(9, 15)
+
+
 def _is_iban(match: Column) -> Column:
     return let(F.replace(match, F.lit(" ")), lambda iban: F.length(iban).between(15, 34) & passes_mod97(iban))
 
@@ -93,14 +103,14 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9])++",
         _is_card,
         0.8,
-        ("amex", "card", "carte", "credit", "debit", "kreditkarte", "mastercard", "tarjeta", "visa"),
+        CARD_WORDS,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        lambda match: F.length(_digits(match)).between(9, 15),
+        _is_phone,
         0.7,
-        ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "telephone", "téléphone"),
+        PHONE_WORDS,
         must_contain="+",
     ),
     Recognizer(
@@ -110,6 +120,22 @@ RECOGNIZERS = (
         0.8,
         ("account", "bank", "compte", "cuenta", "iban", "konto"),
     ),
+    # The loose patterns above swallow a neighbouring number, such as an expiry date, and then fail their check.
+    Recognizer(
+        "embedded_card",
+        rf"[3-6](?<![0-9]{{2}})(?:(?<=[0-9][ -].){_REST_OF_CARD}|{_REST_OF_CARD}(?=[ -][0-9]))",
+        _is_card,
+        0.6,
+        CARD_WORDS,
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+[0-9]{1,3}[ .-](?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?=[ ().-]++[0-9])",
+        _is_phone,
+        0.6,
+        PHONE_WORDS,
+        must_contain="+",
+    ),
     # These two have no checksum and look like many other numbers, so they count only with a context word.
     Recognizer(
         "ssn",
@@ -124,7 +150,7 @@ RECOGNIZERS = (
         r"(?=[(0-9])(?<![\w+(]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         lambda match: _digits(match).rlike("^[2-9]..[2-9]"),
         0.3,
-        ("call", "cell", "fax", "mobile", "phone", "tel", "telephone"),
+        PHONE_WORDS,
     ),
 )
 
