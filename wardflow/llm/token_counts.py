@@ -3,7 +3,7 @@
 Texts are cut into short chunks, which a counting transducer reads side by side before it is known in which
 state each is entered. A chunk is summarised as a *state map*: from every entry state to the exit state and
 the tokens emitted. These maps compose associatively, so a parallel prefix scan yields the running count at the
-end of every chunk, and a very long text takes no more sequential steps than a short one.
+end of every chunk, and one very long text keeps as many lanes busy as many short ones.
 """
 
 from __future__ import annotations

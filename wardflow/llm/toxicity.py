@@ -42,6 +42,8 @@ class ToxicityModel:
     log_odds: Mapping[str, float]
     """Of the toxic terms. A term is a word, or a stem such as ``idiot*`` that stands in for words not listed."""
     other_log_odds: float
+    floor: float
+    """No term, and hence no passage, scores less. The S of the extreme-value law is counted from here."""
     rate: float = 1.0
     """K of the extreme-value law."""
     decay: float = 1.0
@@ -129,7 +131,7 @@ def rated_passages(scanned: Column, model: ToxicityModel) -> Column:
     """Add to each passage the chance that clean text of that length has one as strong, and minus its logarithm."""
 
     def rate(passage: Column, n_words: Column) -> Column:
-        log_expected = F.ln(model.rate * n_words) - model.decay * passage["log_odds"]
+        log_expected = F.ln(model.rate * n_words) - model.decay * (passage["log_odds"] - model.floor)
         p_value = -F.expm1(-F.exp(log_expected))
         # A tiny p-value equals the expected count, whose logarithm cannot underflow.
         surprise = F.when(log_expected < -30, -log_expected).otherwise(-F.ln(p_value))

@@ -129,7 +129,7 @@ class _TermCounts:
         kept = (log_odds >= self.min_log_odds) & (self.terms[support].to_numpy() >= self.min_support)
         other = self._log_odds(self.toxic_total - toxic[kept].sum(), self.clean_total - clean[kept].sum())
         terms = self.terms["term"].filter(kept).to_pylist()
-        return ToxicityModel(dict(zip(terms, log_odds[kept].tolist())), float(other))
+        return ToxicityModel(dict(zip(terms, log_odds[kept].tolist())), float(other), self.min_log_odds)
 
     def _log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         prior = self.prior_weight / (self.toxic_total + self.clean_total)
@@ -157,11 +157,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_extreme_values(clean: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """K is the passages per clean word and λ the inverse of their mean score, with one passage as a prior."""
-    total = F.aggregate("passages", F.lit(0.0), lambda so_far, passage: so_far + passage["log_odds"])
+    """K is the passages per clean word and λ the inverse of their mean excess, with one passage as a prior."""
+    total = F.aggregate("passages", F.lit(0.0), lambda so_far, passage: so_far + passage["log_odds"] - model.floor)
     sums = clean.agg(F.sum(F.size("passages")), F.sum("n_words"), F.sum(total.cast("decimal(28, 6)"))).first()
-    passages, words, log_odds = (1 + float(value or 0) for value in sums)
-    return replace(model, rate=passages / words, decay=passages / log_odds)
+    passages, words, excess = (1 + float(value or 0) for value in sums)
+    return replace(model, rate=passages / words, decay=passages / excess)
 
 
 def _fit_logistic(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:
