@@ -81,6 +81,7 @@ def test_an_overlong_conversation_goes_on_in_further_parts(spark):
     parts = format_conversations(frame(spark, SCHEMA, rows[::-1]), max_turns=10).orderBy("conv_id", "part").collect()
     sizes = [(None, 0, 10), (None, 1, 1), (1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 10)]
     assert [(part.conv_id, part.part, len(part.spans)) for part in parts] == sizes
+    assert [part.parts for part in parts] == [2, 2, 3, 3, 3, 1]
     assert parse_instruct("".join(part.text for part in parts[2:5])) == [("user", str(turn)) for turn in range(25)]
 
 

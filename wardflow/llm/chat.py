@@ -25,7 +25,7 @@ from wardflow.operators.ordering import number_rows
 from wardflow.session import materialize_as_table
 
 FORMATTED_SCHEMA = """
-    conv_id long, part long, text string, rewrites_history boolean,
+    conv_id long, part long, parts long, text string, rewrites_history boolean,
     spans array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>
 """
 
@@ -96,7 +96,7 @@ def format_conversations(
 
     Turns are ordered by ``turn``, null last, and then by role and text. Every row is a turn, a repeated one too.
     A null role is empty, and rows without a ``conv_id`` form one conversation. Rendering all prefixes is quadratic, so
-    a conversation goes on in a further row with the next ``part`` number after every ``max_turns`` turns.
+    a conversation goes on in a further row after every ``max_turns`` turns; ``part`` counts its ``parts`` from 0.
     """
     schema = StructType.fromDDL(FORMATTED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -115,20 +115,21 @@ def format_conversations(
         F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
     )
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")))
-    parts = _with_part(rows, max_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = _with_part(rows, max_turns).groupBy("conv_id", "part", "parts").agg(in_order.alias("turns"))
     return map_batches(parts, format_parts, schema)
 
 
 def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
     """Only the rows of overlong conversations pay for being numbered, which is done by a parallel sort."""
-    overlong = materialize_as_table(rows.groupBy("conv_id").count().where(F.col("count") > max_turns).drop("count"))
-    whole = lookup(rows, overlong, ["conv_id"], "left_anti").withColumn("part", F.lit(0).cast("long"))
+    sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / max_turns).alias("parts"))
+    overlong = materialize_as_table(sizes.where("parts > 1"))
+    whole = lookup(rows, overlong, ["conv_id"], "left_anti").selectExpr("*", "0L AS part", "1L AS parts")
     if overlong.isEmpty():
         return whole
-    cut = materialize_as_table(lookup(rows, overlong, ["conv_id"], "left_semi"))
+    cut = materialize_as_table(lookup(rows, overlong, ["conv_id"], "inner"))
     cut = number_rows(cut, ["conv_id", "turn", "role", "text"], "number", copies=True)
     cut = lookup(cut, cut.groupBy("conv_id").agg(F.min("number").alias("first")), ["conv_id"])
-    return whole.unionByName(cut.selectExpr(*rows.columns, f"(number - first) div {max_turns} AS part"))
+    return whole.unionByName(cut.selectExpr(*rows.columns, f"(number - first) div {max_turns} AS part", "parts"))
 
 
 def format_turns(turns: Sequence[Turn], template: ChatTemplate, loss_roles: Collection[str]) -> dict:
