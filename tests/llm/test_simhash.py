@@ -68,7 +68,9 @@ def test_every_row_gets_its_component(spark, rows):
     assert_same_rows(found, [(doc_id, signed(value), name) for doc_id, value, name in brute_force(rows)])
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr("wardflow.llm.simhash.MAX_BROADCAST_KEYS", max_broadcast)
     kept = [(1, None), (3, "a b c"), (5, "twice"), (5, "another text"), (None, "no id")]
     docs = documents(
         spark, [*kept, (2, " "), (4, "A  B  C"), (None, "a b c"), (5, "twice"), (None, "no id"), (None, "NO ID")]

@@ -28,6 +28,9 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import first_per_group
 from wardflow.session import materialize_as_table
 
+# Keys have a fixed width, so this many make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _MEMBERS_PER_SLICE = 1 << 17
 _LINKS_PER_MERGE = 1 << 20
 
@@ -98,14 +101,28 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Keep exactly one row of each group of linked documents, with all its columns.
 
     It is the one with the smallest ``doc_id``, null last. A hash of the row decides between equal ids.
+    Texts are shuffled only if too many rows go for their keys to be broadcast.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text("text")).alias("text_hash"))
-    rows = materialize_as_table(docs.select(key.alias("key"), fingerprint("text", settings).alias("fingerprint")))
-    kept = _grouped(rows, "key", settings).groupBy("group").agg(F.min("key").alias("key"))
+    doc_id = F.col("doc_id").cast("long")
+    key = F.struct(F.isnull(doc_id), doc_id, F.xxhash64(whole_text("text"))).alias("key")
+    rows = materialize_as_table(docs.select(key, fingerprint("text", settings).alias("fingerprint")))
+    winners = _grouped(rows, "key", settings).groupBy("group").agg(F.min("key").alias("key"))
+    contested = materialize_as_table(
+        rows.groupBy("key")
+        .count()
+        .join(winners, "key", "left")
+        .where("group IS NULL OR count > 1")
+        .selectExpr("key", "group IS NOT NULL AS wins")
+    )
+    if contested.count() <= MAX_BROADCAST_KEYS:
+        contested = F.broadcast(contested)
 
     plain = [f"`{name}`" for name, kind in docs.dtypes if name != "text" and "map<" not in kind]
-    keyed = docs.select(key.alias("key"), F.xxhash64(*plain).alias("draw"), F.struct("*").alias("row"))
-    return first_per_group(keyed, ["key"], [F.col("draw")]).join(kept, "key", "left_semi").select("row.*")
+    keyed = docs.select(key, F.xxhash64(*plain).alias("draw"), F.struct("*").alias("row"))
+    kept, repeated = keyed.join(contested, "key", "left_anti"), contested.where("wins")
+    if not repeated.isEmpty():
+        kept = kept.union(first_per_group(keyed.join(repeated, "key", "left_semi"), ["key"], [F.col("draw")]))
+    return kept.select("row.*")
 
 
 def _grouped(rows: DataFrame, name: str, settings: SimHash) -> DataFrame:
