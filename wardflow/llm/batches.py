@@ -22,6 +22,10 @@ from wardflow.sources.files import Folder
 # Vectorised code needs some tens of bytes of working memory for each character or token in a slice.
 SLICE_ITEMS = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that exceeds this, and should still fit a buffer of 4 MiB.
+_BATCH_BYTES = 4_000_000
+
 
 def whole_text(column: ColumnOrName) -> Column:
     """``column`` as valid UTF-8, with null read as the empty text."""
@@ -40,8 +44,9 @@ def map_slices(
         for batch in batches:
             for start, stop in spans(offsets(batch), slice_items):
                 yield function(batch[start:stop])
+            _return_freed_memory()
 
-    ship_library()
+    prepare_workers()
     return F.arrow_udf(apply, returns)(column)
 
 
@@ -49,13 +54,31 @@ def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library()
-    return df.mapInArrow(function, schema)
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _return_freed_memory()
+
+    prepare_workers()
+    return df.mapInArrow(apply, schema)
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the peak of every earlier stage."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
-def ship_library() -> None:
-    """Make Wardflow importable in the Python workers of the active session, whether or not they have it installed."""
-    _ship_once(SparkSession.active().sparkContext)
+
+def prepare_workers() -> None:
+    """Get the active session ready for running this library in its Python workers.
+
+    They are sent Wardflow, whether or not they have it installed. Unless the session has its own limit, Arrow
+    batches are also made small: Spark's default of 64 MB is held several times over per task, outside the heap.
+    """
+    spark = SparkSession.active()
+    _ship_once(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 @lru_cache(maxsize=1)

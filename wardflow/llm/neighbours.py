@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import ship_library
+from wardflow.llm.batches import prepare_workers
 
 LEAF_ROWS = 64
 
@@ -45,7 +45,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 16_384) -> VectorIndex:
         order, radii = _arrange(_Points.of(shard).units)
         return shard.take(order).append_column("position", [np.arange(len(order))]).append_column("radius", [radii])
 
-    ship_library()
+    prepare_workers()
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     rows = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     schema = "vec_id long, embedding array<double>, dimensions int, shard int, position long, radius double"
@@ -72,7 +72,7 @@ def search(
         shard = shard.sort_by("position")
         return _Search(_Points.of(shard), shard["radius"].to_numpy(), _Points.of(block), k, relaxation).run()
 
-    ship_library()
+    prepare_workers()
     blocks = max(1, math.ceil(queries.count() / block_rows))
     keys = ("dimensions", "shard", "block")
     trees = index.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from wardflow.llm.batches import byte_strings, flat_bytes, lists, offsets, spans
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
 # Each slice of texts scans the cache once, so these slices are larger than usual.
 SLICE_BYTES = 4 << 20
 IDS = pa.list_(pa.int32())
