@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardflow.functions.columns import ColumnOrName
 from wardflow.llm.batches import bounds_of, byte_strings, lists, map_slices, offsets, whole_text
@@ -25,7 +29,15 @@ _WORD_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 _WORD_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_WORD_SPLITS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# A blank or line feed and then Latin-1 letters, whose number of bytes no normalizer above changes.
+_PLAIN_WORD = re.compile("[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+")
+# How vocabularies spell those two.
+_BLANKS = "ĠĊ"
 
 
 def packed_ids(text: ColumnOrName, tokenizer_file: str, end_id: int | None = None) -> Column:
@@ -45,6 +57,8 @@ def packed_ids(text: ColumnOrName, tokenizer_file: str, end_id: int | None = Non
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids. It caches words where that provably changes nothing."""
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -52,16 +66,48 @@ def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     def encode_texts(texts: pa.Array) -> pa.ListArray:
         return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], IDS)
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return WordCache(_WordEncoder(tokenizer)).encode if _splits_into_words(json.loads(definition)) else encode_texts
+
+
+class _WordEncoder:
+    """The ids of each of many words.
+
+    The library is almost twice as fast on one text without offsets as on separate words. Plain words are
+    therefore encoded as one text, and its ids are dealt back to them by the letters that each id spells.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        ids, word_end = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix or ""
+        self._letter_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        self._letter_bytes[list(ids.values())] = [len(token.removesuffix(word_end).lstrip(_BLANKS)) for token in ids]
+
+    def __call__(self, words: list[str]) -> pa.ListArray:
+        is_plain = np.fromiter(map(_PLAIN_WORD.fullmatch, words), bool, len(words))
+        plain, others = list(compress(words, is_plain.tolist())), list(compress(words, (~is_plain).tolist()))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([self._together(plain), self._one_by_one(others)]).take(places)
+
+    def _together(self, words: list[str]) -> pa.ListArray:
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids, word_bounds = np.array(encoding.ids, np.int32), bounds_of([len(word.encode()) - 1 for word in words])
+        return lists(ids, np.searchsorted(bounds_of(self._letter_bytes[ids]), word_bounds))
+
+    def _one_by_one(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return lists(np.array(encoding.ids, np.int32), bounds_of(sizes))
 
-    return WordCache(encode_words).encode if _splits_into_words(json.loads(definition)) else encode_texts
-
 
 def _splits_into_words(config: dict) -> bool:
-    normalizers = (config["normalizer"] or {}).get("normalizers")
-    splits = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
-    marks_word_ends = normalizers == _WORD_NORMALIZERS and splits[:1] == [_WORD_SPLIT]
-    return (marks_word_ends or splits_like_byte_level(config)) and has_plain_added_tokens(config)
+    """Whether this is BPE over bytes, with one of the two usual splits and no added token that looks like a word."""
+    model, normalizers = config["model"], (config["normalizer"] or {}).get("normalizers")
+    splits = (config["pre_tokenizer"] or {}).get("pretokenizers")
+    return (
+        model["type"] == "BPE"
+        and not (model.get("dropout") or model.get("continuing_subword_prefix"))
+        and (splits_like_byte_level(config) or (normalizers, splits) == (_WORD_NORMALIZERS, _WORD_SPLITS))
+        and all(byte + (model.get("end_of_word_suffix") or "") in model["vocab"] for byte in ByteLevel.alphabet())
+        and has_plain_added_tokens(config)
+        and not any(re.fullmatch(r"\s*\w*", token["content"]) for token in config["added_tokens"])
+    )
