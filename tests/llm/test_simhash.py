@@ -39,9 +39,11 @@ def wandering_fingerprints(count: int) -> list[int]:
 
 
 @pytest.mark.parametrize(
-    "settings", [SimHash(), SimHash(block_size=16), SimHash(segment_bits=8, groups_per_grid=1), SimHash(max_distance=4)]
+    "settings", [SimHash(), SimHash(block_size=16), SimHash(segment_bits=8), SimHash(max_distance=4)]
 )
-def test_the_links_found_connect_what_all_pairs_would(spark, settings):
+@pytest.mark.parametrize("shuffle_cost", [200, 0.001], ids=["few grids", "many grids"])
+def test_the_links_found_connect_what_all_pairs_would(spark, monkeypatch, settings, shuffle_cost):
+    monkeypatch.setattr("wardflow.llm.simhash._COMPARISONS_PER_SHUFFLED_ROW", shuffle_cost)
     prints = wandering_fingerprints(600)
     found = spanning_links(
         frame(spark, "fingerprint bigint", [(signed(value),) for value in prints]), settings
@@ -52,6 +54,10 @@ def test_the_links_found_connect_what_all_pairs_would(spark, settings):
     )
 
 
+def test_a_larger_corpus_gets_more_and_finer_grids():
+    assert [len(SimHash().grid_masks(10**power)) for power in (3, 7, 9, 11)] == [4, 10, 20, 84]
+
+
 def test_a_dense_group_gives_far_fewer_rows_than_it_has_links(spark):
     # Each of these 1,024 fingerprints is linked to 175 others.
     assert spanning_links(spark.range(1024).toDF("fingerprint")).count() < 5 * 1024

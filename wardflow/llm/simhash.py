@@ -11,6 +11,7 @@ the range differ in so few coordinates that they share a cell in at least one gr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, count, repeat
@@ -31,37 +32,45 @@ from wardflow.session import materialize_as_table
 # Keys have a fixed width, so this many make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# What costs about the same.
+_COMPARISONS_PER_SHUFFLED_ROW = 200
 _MEMBERS_PER_SLICE = 1 << 17
 _LINKS_PER_MERGE = 1 << 20
 
 
 @dataclass(frozen=True)
 class SimHash:
-    """What is fingerprinted and linked; the last three fields only tune the search."""
+    """What is fingerprinted and linked; the last two fields only tune the search."""
 
     shingle_words: int = 3
     seed: int = 42
     max_distance: int = 3
     segment_bits: int = 2
-    groups_per_grid: int = 3
-    """More makes finer cells but more grids: 3 gives 20 grids with cells worth 23 bits, 5 gives 56 with 28 bits."""
     block_size: int = 1024
     """Cells with more fingerprints are compared block against block, in tasks of their own."""
 
     def __post_init__(self) -> None:
-        if self.segment_bits not in (2, 4, 8, 16) or self.max_distance + self.groups_per_grid > 64 // self.segment_bits:
-            raise ValueError("segment_bits must be 2, 4, 8 or 16 and give max_distance + groups_per_grid segments")
+        if self.segment_bits not in (2, 4, 8, 16) or not 0 <= self.max_distance < 64 // self.segment_bits:
+            raise ValueError("segment_bits must be 2, 4, 8 or 16 and give more segments than max_distance")
 
-    def grid_masks(self) -> np.ndarray:
+    def grid_masks(self, fingerprints: int) -> np.ndarray:
         """The bits of the embedding that each grid looks at.
 
-        The coordinates form ``max_distance + groups_per_grid`` groups, of which linked points differ in
-        at most ``max_distance``. There is a grid for every choice of ``groups_per_grid`` groups.
+        The coordinates are dealt into groups, of which linked points differ in at most ``max_distance``, and there
+        is a grid for each way to leave that many out. More groups make more grids with emptier cells. Any
+        number finds the same links, so the cheapest for this many ``fingerprints`` is taken.
         """
-        segments = [(1 << self.segment_bits) - 1 << shift for shift in range(0, 64, self.segment_bits)]
-        groups = self.max_distance + self.groups_per_grid
+        width = self.segment_bits
+        segments = [(1 << width) - 1 << shift for shift in range(0, 64, width)]
+        same_count = math.comb(2 * width, width) / 4**width
+
+        def cost(groups: int) -> float:
+            cell_mates = fingerprints * same_count ** (len(segments) * (1 - self.max_distance / groups))
+            return math.comb(groups, self.max_distance) * (_COMPARISONS_PER_SHUFFLED_ROW + cell_mates)
+
+        groups = min(range(self.max_distance + 1, len(segments) + 1), key=cost)
         masks = [sum(segments[group::groups]) for group in range(groups)]
-        return np.array([sum(chosen) for chosen in combinations(masks, self.groups_per_grid)], np.uint64)
+        return np.array([sum(kept) for kept in combinations(masks, groups - self.max_distance)], np.uint64)
 
 
 def fingerprint(text: ColumnOrName, settings: SimHash = SimHash()) -> Column:
@@ -143,10 +152,10 @@ def embedding(column: str, segment_bits: int) -> Column:
 
 def spanning_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct ``fingerprint`` values that connect exactly what all links would."""
-    masks = constant_array(settings.grid_masks().view(np.int64).tolist(), "long")
+    masks = settings.grid_masks(distinct.count())
     members = (
         distinct.select("fingerprint", embedding("fingerprint", settings.segment_bits).alias("point"))
-        .select("*", F.posexplode(masks).alias("grid", "mask"))
+        .select("*", F.posexplode(constant_array(masks.view(np.int64).tolist(), "long")).alias("grid", "mask"))
         .selectExpr("grid", "point & mask AS cell", "fingerprint", "point")
     )
     blocks = F.ceil(F.count("*") / settings.block_size).cast("int")
@@ -163,18 +172,18 @@ def spanning_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFr
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in spans(offsets(batch["members"]), _MEMBERS_PER_SLICE):
-                yield _spanning_forest(batch[start:stop], settings)
+                yield _spanning_forest(batch[start:stop], masks, settings.max_distance)
 
     return map_batches(tiles.select("grid", "members"), link, "a long, b long")
 
 
-def _spanning_forest(tiles: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch:
+def _spanning_forest(tiles: pa.RecordBatch, masks: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Join each linked fingerprint to the smallest that it reaches in these tiles, so dense groups yield few rows."""
     members = tiles["members"].flatten()
     fingerprints, points = (members.field(name).to_numpy().view(np.uint64) for name in ("fingerprint", "point"))
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     roots, waiting, n_waiting = np.arange(len(nodes)), [], 0
-    for pairs in _links(fingerprints, points, offsets(tiles["members"]), tiles["grid"].to_numpy(), settings):
+    for pairs in _links(fingerprints, points, offsets(tiles["members"]), tiles["grid"].to_numpy(), masks, max_distance):
         waiting.append(node_of[pairs])
         n_waiting += pairs.shape[1]
         if n_waiting >= _LINKS_PER_MERGE:
@@ -186,10 +195,15 @@ def _spanning_forest(tiles: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch
 
 
 def _links(
-    fingerprints: np.ndarray, points: np.ndarray, bounds: np.ndarray, grids: np.ndarray, settings: SimHash
+    fingerprints: np.ndarray,
+    points: np.ndarray,
+    bounds: np.ndarray,
+    grids: np.ndarray,
+    masks: np.ndarray,
+    max_distance: int,
 ) -> Iterator[np.ndarray]:
     """The linked members of each tile, as two rows of indices. A link counts only in the first grid that finds it."""
-    masks, sizes = settings.grid_masks(), np.diff(bounds)
+    sizes = np.diff(bounds)
     grids, tile_ends = np.repeat(grids, sizes), np.repeat(bounds[1:], sizes)
     active = np.arange(len(points))
     for apart in count(1):
@@ -197,9 +211,9 @@ def _links(
         if not len(active):
             return
         manhattan_distances = np.bitwise_count(points[active] ^ points[active + apart])
-        in_range = active[manhattan_distances <= settings.max_distance]
+        in_range = active[manhattan_distances <= max_distance]
         differing_bits = np.bitwise_count(fingerprints[in_range] ^ fingerprints[in_range + apart])
-        near = in_range[differing_bits <= settings.max_distance]
+        near = in_range[differing_bits <= max_distance]
         first_grid = ((points[near] ^ points[near + apart])[:, None] & masks == 0).argmax(axis=1)
         near = near[first_grid == grids[near]]
         yield np.stack([near, near + apart])
