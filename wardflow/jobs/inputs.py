@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics.patients import current_register
 from wardflow.config import STANDARD_RULES, Rules
-from wardflow.operators.cleaning import derive_is_admitted
+from wardflow.operators.cleaning import derive_is_admitted, is_stay
 from wardflow.operators.labels import Dictionaries, load_dictionaries
 from wardflow.operators.tracking import visit_times
 from wardflow.plans import layers
@@ -77,6 +77,12 @@ class Inputs:
             return layers.build_gold(self.raw, self.dictionaries, self.rules)
         return layers.to_gold(self.silver(repair_ids=False), self.rules)
 
+    def stays(self) -> DataFrame:
+        """The stays of :meth:`gold`."""
+        if self._published:
+            return self.gold().where(is_stay())
+        return layers.build_gold(self.raw, self.dictionaries, self.rules, stays_only=True)
+
     def visits(self) -> DataFrame:
         return visit_times(self.table("flow_events"))
 

@@ -70,12 +70,12 @@ def casemix_los_benchmark(spark: SparkSession, data_dir: DataDir, rules: Rules =
 def los_profile(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Profile length of stay by department, diagnosis and discharge destination."""
     inputs = Inputs(spark, data_dir, rules)
-    return length_of_stay.profile_lengths(inputs.gold(), inputs.visits())
+    return length_of_stay.profile_lengths(inputs.stays(), inputs.visits())
 
 
 def long_stays(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """List the stays beyond their department's 95th percentile."""
-    return length_of_stay.long_stays(Inputs(spark, data_dir, rules).gold())
+    return length_of_stay.long_stays(Inputs(spark, data_dir, rules).stays())
 
 
 def los_trim_points(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -166,8 +166,8 @@ def rostered_staffing_alignment(spark: SparkSession, data_dir: DataDir, rules: R
 
 def readmission_flags(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Flag each stay that starts within 30 days of the same patient's previous discharge."""
-    stays = flag_readmissions(Inputs(spark, data_dir, rules).gold().select("encounter_id", *SPAN, "is_admitted"), rules)
-    return stays.drop("is_admitted")
+    stays = Inputs(spark, data_dir, rules).stays().select("encounter_id", *SPAN, "is_admitted")
+    return flag_readmissions(stays, rules).drop("is_admitted")
 
 
 def readmission_segments(spark: SparkSession, data_dir: DataDir, rules: Rules = STANDARD_RULES) -> DataFrame:

@@ -133,12 +133,17 @@ def to_gold(silver: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 
 def build_gold(
-    raw: DataFrame, dictionaries: Dictionaries = STANDARD_DICTIONARIES, rules: Rules = STANDARD_RULES
+    raw: DataFrame,
+    dictionaries: Dictionaries = STANDARD_DICTIONARIES,
+    rules: Rules = STANDARD_RULES,
+    stays_only: bool = False,
 ) -> DataFrame:
-    """The analysis table straight from the extract.
+    """The analysis table, or only its stays, straight from the extract.
 
     Duplicates and made-up identifiers never span two encounter dates, so rows outside the period
-    are dropped before the shuffle.
+    are dropped before the shuffle. So are unwanted rows, unless they take part in making up identifiers.
     """
+    wanted = cleaning.is_stay() if stays_only else F.lit(True)
     in_period = cleaning.filter_period(clean_rows(raw, dictionaries, rules), period=rules.period)
-    return add_gold_flags(resolve_encounters(in_period).drop(SOURCE_ORDER), rules)
+    resolved = resolve_encounters(in_period.where(wanted | F.isnull("encounter_id")))
+    return add_gold_flags(resolved.where(wanted).drop(SOURCE_ORDER), rules)
