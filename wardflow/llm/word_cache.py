@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from wardflow.llm.batches import byte_strings, flat_bytes, lists, offsets, spans
 
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 48 << 20
 # Each slice of texts scans the cache once, so these slices are larger than usual.
 SLICE_BYTES = 4 << 20
 IDS = pa.list_(pa.int32())
@@ -68,9 +68,9 @@ class WordCache:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            # Frequent words turn up early, so the older half is the one to keep.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            # Frequent words turn up early, so the newest entries are the ones to forget.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
 
         wanted = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
