@@ -55,6 +55,13 @@ def test_appending_can_swap_partitions_in_the_same_step(spark, tmp_path):
     assert table.version().marks == {"first": 1, "second": 2}
 
 
+def test_rows_are_never_added_to_a_table_with_another_layout(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [(2024, "a")])
+    Table(spark, str(tmp_path)).replace(rows)
+    with pytest.raises(ValueError, match="must be rebuilt"):
+        Table(spark, str(tmp_path), ["year"]).append(rows)
+
+
 def test_compacting_leaves_a_large_old_write_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(50_000))

@@ -153,6 +153,9 @@ class Table:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _swap(self, current: Version, dropped: Iterable[str], rows: DataFrame, marks: Marks | None = None) -> None:
+        layouts = {tuple(level.partition("=")[0] for level in folder.split("/")[1:]) for folder in current.folders}
+        if layouts - {self.partition_by}:
+            raise ValueError(f"the table at {self.path} is divided by other columns and must be rebuilt first")
         added, dropped = self.draft(rows), set(dropped)
         folders = [folder for folder in current.folders if folder not in dropped] + added.folders
         self.commit(Version(current.number, added.schema, folders, {}), {**current.marks, **(marks or {})})
