@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import pii, queries, simhash, toxicity
+from wardflow.llm import packing, pii, queries, simhash, toxicity
+from wardflow.llm.vocabulary import BYTE_BPE, tokenizer_path
 from wardflow.session import materialize_as_table
 
 
@@ -25,8 +26,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its place there."""
-    return queries.packing_plan(docs)
+    """One row per piece of a document, with its token ids and their checksum, its sequence and its place there.
+
+    ``packing.assemble_sequences`` turns these rows into one per training sequence.
+    """
+    pieces = packing.pack_documents(docs, tokenizer_path(BYTE_BPE), queries.SEQUENCE_TOKENS, end_id=0)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
