@@ -13,6 +13,7 @@ from tests.llm.samples import with_clashing_columns
 from tests.llm.test_packing import expected_pieces, sequences_used
 from tests.llm.test_toxicity import LABELS, example
 from tests.tables import frame
+from wardflow.llm.packing import assemble_sequences
 from wardflow.session import materialize_as_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -42,9 +43,9 @@ def data_dir(spark, tmp_path_factory, texts):
 def test_the_sequences_hold_what_is_clean_unique_and_redacted(spark, data_dir, texts):
     kept = [*[row for row in enumerate(texts) if row[0] % 10], (302, "Write to [EMAIL]"), (303, None)]
     packed = corpus_pipeline.run(spark, data_dir)
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(kept, 2048)]
+    expected = [(*place, zlib.crc32(ids), ids) for *place, ids in expected_pieces(kept, 2048)]
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
-    assert sequences_used(packed, 2048) < len(kept) / 8
+    assert assemble_sequences(packed).count() == sequences_used(packed, 2048) < len(kept) / 8
 
 
 @pytest.mark.parametrize(

@@ -84,6 +84,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
             used += int(sequences.max()) + 1
             placed = portion.drop_columns("sequence_id").append_column("sequence_id", [first_id + sequences])
             yield from placed.append_column("offset", [offsets]).to_batches()
+            # Otherwise this portion stays in memory while the next one fills up.
+            del portion, placed
 
     # Until a piece is placed, its sequence_id holds the number of its pool.
     dealt = pieces.withColumn("sequence_id", F.pmod(draw, F.lit(pools)).cast("int"))

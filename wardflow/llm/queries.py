@@ -46,12 +46,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies when all are packed into sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies when all are packed into sequences of 2,048 tokens.
 
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs`` with a checksum in place of their ids, which then need not be shuffled."""
+    A checksum stands in for the ids of a piece, which then need not be shuffled.
+    """
+    docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_documents(docs, tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS, packing.pools_for(docs))
