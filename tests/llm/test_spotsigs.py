@@ -8,6 +8,7 @@ import regex
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, smallest_reachable
 from tests.tables import frame
+from wardflow.llm import spotsigs
 from wardflow.llm.spotsigs import SpotSigs, fingerprint, likeness, similar_documents
 
 
@@ -79,3 +80,23 @@ def test_classes_are_those_of_comparing_all_pairs(spark, rows, threshold):
     ids, sets = [row[0] for row in rows], [plain_signatures(row[1]) for row in rows]
     expected = smallest_reachable(ids, lambda a, b: jaccard(sets[a], sets[b]) >= threshold)
     assert_same_rows(similar_documents(documents(spark, rows), threshold), zip(ids, expected))
+
+
+@pytest.mark.parametrize("with_bare_passage", [False, True])
+def test_texts_that_share_most_but_not_enough_are_not_paired_with_each_other(spark, monkeypatch, with_bare_passage):
+    def chains(name: str, count: int) -> str:
+        return " ".join(f"the {name}x{number} y z" for number in range(count))
+
+    # Any two of these have a likeness of 17 / 23, and each has 17 / 20 with the passage alone.
+    rows = [(number, f"{chains('shared', 17)} {chains(f'own{number}', 3)}") for number in range(400)]
+    rows += [(400, chains("shared", 17))] * with_bare_passage
+    formed, verified = [], spotsigs._verified
+
+    def counting(pairs, *others):
+        formed.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(spotsigs, "_verified", counting)
+    classes = similar_documents(documents(spark, rows))
+    assert_same_rows(classes, [(doc_id, 0 if with_bare_passage else doc_id) for doc_id, _ in rows])
+    assert sum(formed) < 5 * len(rows)

@@ -91,8 +91,9 @@ def likeness(one: ColumnOrName, other: ColumnOrName, at_least: float = 0.0) -> C
 def similar_documents(docs: DataFrame, threshold: float = 0.8, settings: SpotSigs = SpotSigs()) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and ``class_id``, the smallest id reachable by likeness of ``threshold``.
 
-    No link is missed. Members of a bucket are first compared with one of them, which joins even a very
-    large group of near copies in linear work; after that only members of different classes are compared.
+    No link is missed. Members of a bucket are first compared with the one that has least of its own, which joins
+    even a very large group of near copies in linear work. After that, members of different classes are
+    compared if their lengths and their numbers of rarer signatures leave room for the threshold.
     Texts without words form one class. ``class_id`` is null where no reachable row has an id.
     """
     if not 0 < threshold <= 1:
@@ -103,9 +104,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, settings: SpotSig
     sets = materialize_as_table(sets.withColumn("node", F.monotonically_increasing_id()))
     members = materialize_as_table(_buckets(sets, threshold))
 
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("b"))
-    links = _verified(lookup(members, firsts, ["bucket"]).selectExpr("node AS a", "b"), sets, threshold)
-    links = links.union(_verified(_pairs_across_classes(_with_class(members, links)), sets, threshold))
+    links = _verified(_pairs_with_centres(members, threshold), sets, threshold)
+    links = links.union(_verified(_pairs_across_classes(_with_class(members, links), threshold), sets, threshold))
 
     classes = _with_class(sets.drop("signatures"), links)
     names = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))
@@ -114,10 +114,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, settings: SpotSig
 
 
 def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Rows of ``node`` and ``bucket`` such that similar sets share a bucket.
+    """Rows of ``node``, ``bucket`` and ``shape`` such that similar sets share a bucket.
 
     Sets are partitioned by length so that similar ones lie in the same or neighbouring partitions. Of a set's
     signatures, only so many of the rarest are listed that a set with none of them cannot reach the threshold.
+    A shape is the set's ``length`` and the ``rest`` of it that is no rarer than the bucket's signature.
     """
     postings = sets.selectExpr("node", "size(signatures) AS length", "explode(signatures) AS signature")
     frequencies = postings.groupBy("signature").agg(F.count("*").alias("frequency"))
@@ -129,21 +130,48 @@ def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumn("rarity", rarity)
         .where((F.col("rarity") <= may_differ + 1) & (F.col("frequency") > 1))
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .select("node", F.xxhash64("partition", "signature").alias("bucket"))
+        .withColumn("shape", F.expr("struct(length, length - rarity + 1 AS rest)"))
+        .select("node", F.xxhash64("partition", "signature").alias("bucket"), "shape")
     )
 
 
+def _may_reach(threshold: float) -> Column:
+    """Whether sets of ``shape`` and ``other_shape`` can be similar if they share nothing rarer than this signature.
+
+    Similar sets therefore pass at least in the bucket of the rarest signature that they share.
+    """
+    shared = F.least("shape.rest", "other_shape.rest")
+    return shared >= (F.col("shape.length") + F.col("other_shape.length") - shared) * (threshold - _ROUNDING)
+
+
+def _pairs_with_centres(members: DataFrame, threshold: float) -> DataFrame:
+    centre = F.expr("min(struct(shape.length - shape.rest AS rarer, node, shape))")
+    centres = members.groupBy("bucket").agg(centre["node"].alias("b"), centre["shape"].alias("other_shape"))
+    return lookup(members, centres, ["bucket"]).where(_may_reach(threshold)).selectExpr("node AS a", "b")
+
+
 def _with_class(df: DataFrame, links: DataFrame) -> DataFrame:
     joined = df.join(connected_components(links), "node", "left")
     return joined.withColumn("class", F.coalesce("component", "node")).drop("component")
 
 
-def _pairs_across_classes(members: DataFrame) -> DataFrame:
-    """Going through a bucket's classes, not its members, keeps the join from even forming pairs within a class."""
-    classes = members.selectExpr("bucket", "class AS other").distinct()
-    facing = lookup(members.withColumnRenamed("node", "a"), classes, ["bucket"], "inner").where("class < other")
-    others = members.selectExpr("node AS b", "bucket", "class AS other")
-    return facing.join(others, ["bucket", "other"]).select("a", "b")
+def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a bucket's members that are in different classes and have shapes that allow the threshold.
+
+    The joins go through the bucket's shapes, then the classes of a shape, and only then their members. So no pair
+    is even formed within a class, or between texts that have a common passage and too much besides.
+    """
+    kind = ["bucket", "shape", "class"]
+    other_kind = ["bucket", "other_shape", "other_class"]
+    kinds = materialize_as_table(members.select(kind).distinct())
+    mixed = kinds.groupBy("bucket").agg(F.expr("min(class) < max(class) AS is_mixed")).where("is_mixed")
+    kinds = materialize_as_table(lookup(kinds, mixed, ["bucket"], "left_semi"))
+    others = kinds.toDF(*other_kind)
+
+    facing = lookup(kinds, others.drop("other_class").distinct(), ["bucket"], "inner").where(_may_reach(threshold))
+    facing = facing.join(others, ["bucket", "other_shape"]).where("class < other_class")
+    ends = members.select("node", *kind)
+    return facing.join(ends.toDF("a", *kind), kind).join(ends.toDF("b", *other_kind), other_kind).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
