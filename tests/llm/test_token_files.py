@@ -15,7 +15,7 @@ from tests.llm.samples import ODD_ROWS, documents, library_ids, stored_rows
 from wardflow.llm import queries
 from wardflow.llm.batches import bounds_of
 from wardflow.llm.huffman import BitStreams, HuffmanCode, code_lengths
-from wardflow.llm.token_files import read_token_files, write_token_files
+from wardflow.llm.token_files import read_token_files, read_token_range, write_token_files
 from wardflow.llm.vocabulary import WORD_BPE, tokenizer_path
 
 
@@ -88,6 +88,17 @@ def test_copies_of_one_row_are_spread_over_the_shards(spark, tmp_path):
     assert_same_rows(read_token_files(spark, str(tmp_path), "start >= 1998").select("start"), [(1998,), (1999,)])
 
 
+def test_any_range_of_tokens_can_be_read(spark, tmp_path):
+    rows = [(1, " ".join(map(str, range(30)))), (2, None), (3, "one two three four five six seven eight nine")]
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_path(WORD_BPE), block_tokens=8)
+    for start, stop in [(-5, 1000), (8, 16), (7, 17), (21, 22), (45, 59), (50, 53), (20, 20), (30, 10), (59, 70)]:
+        parts = [
+            (doc_id, max(start, at), ids[4 * max(start - at, 0) : 4 * max(stop - at, 0)])
+            for doc_id, at, ids in expected_documents(rows, end=())
+        ]
+        assert_same_rows(read_token_range(spark, str(tmp_path), start, stop), [part for part in parts if part[2]])
+
+
 def test_damaged_bits_are_noticed(spark, tmp_path):
     write_token_files(documents(spark, [(1, "one two three four")]), f"{tmp_path}/good", tokenizer_path(WORD_BPE))
     # Damage made up for the test.

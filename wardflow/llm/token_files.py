@@ -88,7 +88,39 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str = "tr
     ``where`` picks documents by ``doc_id``, ``start`` or ``n_tokens`` before anything is decoded.
     A document that does not decode to its checksum fails the job.
     """
+    code, shards = _open(spark, folder)
+    damaged = F.raise_error(F.format_string("the tokens at %d are damaged", "start"))
+    intact = F.when(F.crc32("ids") == F.col("checksum"), F.col("ids")).otherwise(damaged)
+    return _decoded(shards.where(where), code).select("doc_id", "start", intact.alias("ids"))
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """The corpus from token ``start`` to before token ``stop``, for example to resume training there.
+
+    Returns the columns of :func:`read_token_files` for the part of each document that lies in the range; no rows if
+    no token does. Only the blocks that the range touches are decoded, so checksums cannot be compared.
+    """
+    code, shards = _open(spark, folder)
+    first, end = F.greatest(start - F.col("start"), F.lit(0)), F.least(stop - F.col("start"), "n_tokens")
+    size = code.block_tokens
+    touched = (
+        shards.where((F.col("start") < stop) & (first < end))
+        .withColumns({"skipped": F.floor(first / size), "end": end})
+        .withColumn("checkpoints", F.expr(f"slice(checkpoints, skipped + 1, ceil(end / {size}) - skipped)"))
+        .withColumn("n_tokens", F.col("end") - F.col("skipped") * size)
+        .withColumn("start", F.col("start") + F.col("skipped") * size)
+    )
+    wanted = F.substr("ids", (first * PACKED_ID.itemsize + 1).cast("int"))
+    return _decoded(touched, code).select("doc_id", (F.col("start") + first).alias("start"), wanted.alias("ids"))
+
+
+def _open(spark: SparkSession, folder: str) -> tuple[HuffmanCode, DataFrame]:
     code = HuffmanCode.from_lengths(**json.loads(Folder(spark, folder).read_text("code.json")))
+    return code, spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/shards")
+
+
+def _decoded(shards: DataFrame, code: HuffmanCode) -> DataFrame:
+    """``doc_id``, ``start``, ``checksum`` and the ``ids`` of the blocks that each row's checkpoints point to."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,11 +133,7 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str = "tr
                 packed = byte_strings(ids.astype(PACKED_ID, copy=False), bounds_of(sizes))
                 yield rows.select(["doc_id", "start", "checksum"]).append_column("ids", packed)
 
-    shards = spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/shards").where(where)
-    damaged = F.raise_error(F.format_string("the tokens at %d are damaged", "start"))
-    intact = F.when(F.crc32("ids") == F.col("checksum"), F.col("ids")).otherwise(damaged)
-    decoded = map_batches(shards, decode, "doc_id long, start long, checksum long, ids binary")
-    return decoded.select("doc_id", "start", intact.alias("ids"))
+    return map_batches(shards, decode, "doc_id long, start long, checksum long, ids binary")
 
 
 def _tokenize_once(docs: DataFrame, tokenizer_file: str, end_id: int | None) -> DataFrame:
