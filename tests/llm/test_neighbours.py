@@ -6,7 +6,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.samples import stored_rows, with_clashing_columns
 from wardflow.llm import queries
-from wardflow.llm.neighbours import build_index, search
+from wardflow.llm.neighbours import VectorIndex, build_index, measure_recall, search
 
 
 def table(spark, rows):
@@ -42,6 +42,19 @@ def test_a_larger_factor_gives_up_recall(spark):
     assert recall(search(index, wanted, relaxation=100), exact) < 0.9 <= recall(search(index, wanted), exact) < 1
 
 
+def test_a_stored_index_reports_the_recall_that_brute_force_shows(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(3000, 6)).tolist()))
+    build_index(table(spark, rows), shard_rows=1000).save(f"{tmp_path}/index")
+    index, wanted = VectorIndex.load(spark, f"{tmp_path}/index"), table(spark, rows[::20])
+    expected = recall(search(index, wanted, relaxation=100), brute_force(rows, 20))
+    assert 0.5 < measure_recall(index, wanted, relaxation=100) == expected < 1
+
+
+def test_an_empty_index_can_be_stored_and_misses_nothing(spark, tmp_path):
+    build_index(table(spark, [])).save(f"{tmp_path}/index")
+    assert measure_recall(VectorIndex.load(spark, f"{tmp_path}/index"), table(spark, [(1, [1.0])])) == 1
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [1e300, 0.0]), (10, [1e300, 0.0]), (11, [3e-300, 4e-300])]

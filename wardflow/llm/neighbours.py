@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import prepare_workers
@@ -31,6 +31,15 @@ class VectorIndex:
     rows: DataFrame
     shards: int
 
+    def save(self, folder: str) -> None:
+        """Write the trees to a new ``folder``. An index that is not loaded from one is built anew by each search."""
+        self.rows.write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        rows = spark.read.parquet(folder)
+        return cls(rows, 1 + (rows.agg(F.max("shard")).first()[0] or 0))
+
 
 def build_index(vectors: DataFrame, shard_rows: int = 16_384) -> VectorIndex:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``).
@@ -87,6 +96,16 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5, relaxation: float = 3.0) -> float:
+    """The share of the true ``k`` nearest that :func:`search` finds with this ``relaxation``; 1 if there are none.
+
+    How much a factor gives up depends on the vectors, so try it on some queries before a large search.
+    """
+    exact, found = (search(index, queries, k, factor) for factor in (1, relaxation))
+    hits = exact.join(found.selectExpr("query_id", "vec_id", "true AS is_found"), ["query_id", "vec_id"], "left")
+    return hits.agg(F.expr("coalesce(try_divide(count(is_found), count(*)), 1D)")).first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
