@@ -13,20 +13,22 @@ Models come from ``toxicity_training``.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardflow.llm.arrays import let
 from wardflow.llm.batches import map_slices, whole_text
 from wardflow.llm.words import Words
+from wardflow.sources.files import Folder
 
 STEM_LENGTHS = (7, 5, 3)
 SIGNIFICANCE = 0.05
@@ -37,7 +39,7 @@ _SCAN = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Plain values, so ``dataclasses.asdict`` and JSON can store a model."""
+    """Word scores, the extreme-value law of clean text, and the curve from evidence to probability."""
 
     log_odds: Mapping[str, float]
     """Of the toxic terms. A term is a word, or a stem such as ``idiot*`` that stands in for words not listed."""
@@ -51,6 +53,14 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 0.0
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``model.json`` into ``folder``; a model that is already there is never replaced."""
+        Folder(spark, folder).publish_text("model.json", json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        return cls(**json.loads(Folder(spark, folder).read_text("model.json")))
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add a struct with each whole text's ``score`` from 0 to 1 and its significant ``passages``.
