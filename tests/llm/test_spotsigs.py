@@ -6,10 +6,10 @@ import pytest
 import regex
 
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_ROWS, documents, prose, smallest_reachable
+from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, prose, smallest_reachable
 from tests.tables import frame
 from wardflow.llm import spotsigs
-from wardflow.llm.spotsigs import SpotSigs, fingerprint, likeness, similar_documents
+from wardflow.llm.spotsigs import SpotSigs, fingerprint, fingerprints, likeness, similar_documents
 
 
 def plain_signatures(text: str | None, settings: SpotSigs = SpotSigs()) -> set[tuple]:
@@ -58,6 +58,15 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, settings):
     assert [(len(signatures), alike) for signatures, alike in found] == [(len(a), jaccard(a, b)) for a, b in expected]
 
 
+def test_several_texts_of_a_row_are_fingerprinted_by_one_worker(spark, capsys):
+    texts = [*ODD_TEXTS, "the very long text " * 70_000, *drifting_texts(10)]
+    pairs = frame(spark, "a string, b string", zip(texts, texts[1:])).coalesce(1)
+    together = pairs.select(fingerprints(["a", "b"]).alias("both")).selectExpr("`both`[0]", "`both`[1]")
+    together.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert_same_rows(together, pairs.select(fingerprint("a"), fingerprint("b")))
+
+
 def test_menus_around_an_article_do_not_count(spark):
     article = "The ward opened three new beds and a second night shift began work"
     pages = [(f"Home | News | Login {article} Imprint", f"Sports Weather {article} Contact Careers")]

@@ -37,7 +37,8 @@ def map_slices(
 ) -> Column:
     """Apply ``function`` to slices of a column of texts, bytes or arrays; it returns one value per row.
 
-    A slice holds about ``slice_items`` bytes or elements, or a single row that is larger.
+    A slice holds about ``slice_items`` bytes or elements, or a single row that is larger. Each such column
+    takes a Python worker of its own in every task, so combine several inputs into one array.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,6 +7,7 @@ an anchor with the chain of content words that follows it, and a text's fingerpr
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardflow.functions.columns import ColumnOrName
-from wardflow.llm.batches import bounds_of, lists, map_slices, whole_text
+from wardflow.llm.batches import SLICE_ITEMS, bounds_of, lists, map_slices, offsets, spans, whole_text
 from wardflow.llm.words import Words
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import lookup
@@ -55,6 +56,22 @@ def fingerprint(text: ColumnOrName, settings: SpotSigs = SpotSigs()) -> Column:
     return map_slices(whole_text(text), lambda texts: _signatures(Words.of(texts), settings), "array<long>")
 
 
+def fingerprints(texts: Sequence[ColumnOrName], settings: SpotSigs = SpotSigs()) -> Column:
+    """An array with the :func:`fingerprint` of each of several texts of a row.
+
+    Separate calls would each keep a Python worker busy in every task. This needs one for all, and
+    works only once on a text that recurs in nearby rows, as it does in a table of pairs.
+    """
+
+    def of_rows(rows: pa.Array) -> pa.Array:
+        numbered = rows.flatten().dictionary_encode()
+        slices = (numbered.dictionary[start:stop] for start, stop in spans(offsets(numbered.dictionary), SLICE_ITEMS))
+        found = pa.concat_arrays([_signatures(Words.of(distinct), settings) for distinct in slices])
+        return lists(found.take(numbered.indices), offsets(rows))
+
+    return map_slices(F.array(*map(whole_text, texts)), of_rows, "array<array<long>>")
+
+
 def _signatures(words: Words, settings: SpotSigs) -> pa.ListArray:
     hashes = np.fromiter((xxh64_intdigest(word.encode()) for word in words.distinct), np.uint64)[words.indices]
     is_anchor = np.fromiter(map(settings.anchors.__contains__, words.distinct), bool)[words.indices]
