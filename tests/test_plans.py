@@ -9,7 +9,9 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import encounter, frame, settings
+from tests.compare import assert_same_rows
+from tests.tables import encounter, frame, settings, write_tables
+from wardflow.analytics.departments import CUBE_DIMENSIONS, dashboard_cube
 from wardflow.config import Period
 from wardflow.jobs.catalog import BATCH_JOBS
 from wardflow.jobs.inputs import Inputs
@@ -80,6 +82,33 @@ def test_a_period_opens_only_its_years_and_the_columns_in_use(spark, small_dir,
     assert "ReadSchema: struct<encounter_date:date,department:string>" in plan
 
 
+def test_the_cube_holds_no_entry_per_patient_and_cell_and_stores_no_copy(spark, executed_plan, tmp_path):
+    plan = executed_plan(BATCH_JOBS["kpi_cube"](spark, write_tables(tmp_path, raw_encounters=[encounter()])))
+    groupings = re.findall(r"Aggregate\(keys?=\[([^\]]*)", plan)
+    assert groupings and not any("patient_id" in keys and "encounter_quarter" in keys for keys in groupings)
+    assert plan.count("FileScan parquet") == 1
+    assert "ExistingRDD" not in plan
+
+
+def test_the_cube_counts_a_patient_who_is_in_thousands_of_cells_once_per_subtotal(spark):
+    gold = spark.range(0, 12_000, numPartitions=4).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 'desk' WHEN id % 11 > 0 THEN string(id % 1009) END AS patient_id",
+        "date_add(DATE '2025-01-01', int(id % 365)) AS encounter_date",
+        "nullif(string(id % 199), '0') AS department",
+        "string(id % 3) AS encounter_type",
+        "string(id % 7) AS severity_level",
+        "encounter_date AS admission_date",
+        "encounter_date AS discharge_date",
+        "0 AS length_of_stay_days",
+        "1 AS is_admitted",
+    )
+    cube = gold.withColumn("encounter_quarter", F.quarter("encounter_date")).cube(*CUBE_DIMENSIONS)
+    assert_same_rows(
+        dashboard_cube(gold).select(*CUBE_DIMENSIONS, "encounters", "patients"),
+        cube.agg(F.count("*"), F.count_distinct("patient_id")),
+    )
+
+
 def largest_partition_share(df) -> float:
     sizes = Counter(partition for partition, _ in df.select(F.spark_partition_id(), F.xxhash64(*df.columns)).collect())
     return max(sizes.values()) / sizes.total()

@@ -14,7 +14,6 @@ from wardflow.operators.cleaning import filter_period, stay_days
 from wardflow.operators.fences import fence
 from wardflow.operators.joins import lookup
 from wardflow.operators.readmissions import SPAN_DATES, flag_readmissions
-from wardflow.session import materialize
 
 CUBE_DIMENSIONS = ("encounter_quarter", "department", "encounter_type", "severity_level")
 
@@ -82,16 +81,15 @@ def monthly_scorecard(gold: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
 
 def dashboard_cube(gold: DataFrame) -> DataFrame:
     """Figures for every combination of quarter, department, type and severity; a null means all."""
-    tally = materialize(
-        gold.withColumns({"encounter_quarter": F.quarter("encounter_date"), "days": stay_days()})
-        .groupBy("patient_id", *CUBE_DIMENSIONS, "is_admitted", "days")
-        .count()
-    )
+    dated = gold.withColumns({"encounter_quarter": F.quarter("encounter_date"), "days": stay_days()})
+    # Duplicates do not matter to a set, so without the fence Spark would clean the extract anew to count patients.
+    rows = fence(dated, ["patient_id"])
     figures = (
-        tally.groupBy(*CUBE_DIMENSIONS, "is_admitted", "days")
-        .agg(F.sum("count").alias("count"))
+        rows.groupBy(*CUBE_DIMENSIONS, "is_admitted", "days")
+        .count()
         .cube(*CUBE_DIMENSIONS)
         .agg(
+            F.grouping_id().alias("subtotal"),
             F.sum("count").alias("encounters"),
             tally_mean("is_admitted").alias("admission_rate"),
             tally_mean("days").alias("mean_los"),
@@ -99,27 +97,36 @@ def dashboard_cube(gold: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(figures, _patients_per_cube_cell(tally), CUBE_DIMENSIONS)
+        lookup(figures, _patients_per_cube_cell(rows), ["subtotal", *CUBE_DIMENSIONS])
         .fillna({"patients": 0})
         .select(*CUBE_DIMENSIONS, "encounters", "patients", "admission_rate", "mean_los", "median_los")
     )
 
 
 def _patients_per_cube_cell(rows: DataFrame) -> DataFrame:
-    """Exact distinct patients per cube cell, without shuffling sixteen copies of every patient.
+    """Exact distinct patients per cube cell, without shuffling or holding sixteen copies of every patient.
 
-    The few finest cells of a patient are brought together first. Their subtotals are then unfolded
-    and made distinct in place, and only the counts are shuffled.
+    The finest cells of a patient are gathered in one row, which the labels bound however many visits there are.
+    For each subtotal they are masked and sorted within that row, so that repeats are neighbours and can be
+    dropped at once. A task keeps only the counts per cell from one patient to the next.
     """
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
-    masked = [f"if(bit_get(subset, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(CUBE_DIMENSIONS)]
+    subtotals = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    # As in grouping_id, a set bit rolls its dimension up. Zipping pads with nulls, which blanks it in every cell.
+    masked = [
+        F.expr(f"if(bit_get(subtotal, {bit}) = 1, array(NULL), cells.{name})").alias(name)
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    ]
+    # On structs, array_distinct would compare all pairs of a placeholder patient's cells.
+    neighbours = F.arrays_zip(F.col("cells").alias("cell"), F.slice("cells", 2, F.size("cells")).alias("next_cell"))
     return (
-        rows.select("patient_id", *CUBE_DIMENSIONS)
-        .repartition("patient_id")
-        .withColumn("subset", F.explode(subsets))
-        .selectExpr("patient_id", *masked)
-        .distinct()
-        .groupBy(*CUBE_DIMENSIONS)
+        rows.groupBy("patient_id")
+        .agg(F.collect_set(F.struct(*CUBE_DIMENSIONS)).alias("cells"))
+        .withColumn("subtotal", F.explode(subtotals))
+        .select("patient_id", "subtotal", F.sort_array(F.arrays_zip(*masked)).alias("cells"))
+        .select("patient_id", "subtotal", F.inline(neighbours))
+        .where("cell IS DISTINCT FROM next_cell")
+        .select("patient_id", "subtotal", "cell.*")
+        .groupBy("subtotal", *CUBE_DIMENSIONS)
         .agg(F.count("patient_id").alias("patients"))
     )
 
