@@ -36,8 +36,10 @@ LIKE_A_CLUSTER = {
 @pytest.fixture
 def executed_plan(capsys):
     def plan_of(df) -> str:
-        df.collect()
-        df.explain()
+        # Spark prints only the first 100 characters of a scan's filters, and column ids lengthen as a session ages.
+        with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+            df.collect()
+            df.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
     return plan_of
